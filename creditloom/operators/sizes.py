@@ -1,0 +1,20 @@
+"""What Spark knows about the size of a frame before running it."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the largest table that the rows are computed from; huge if Spark can't tell."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
+
+
+def has_small_inputs(rows: DataFrame) -> bool:
+    """Whether every table behind the rows is within the session's broadcast threshold."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,0 +1,60 @@
+"""Small file operations on whichever file system Spark resolves a path to."""
+
+import uuid
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
+def any_matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents if they are missing."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The content of a small text file; empty if there is no such file."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return ""
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Set the content of a small text file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new name under ``parent`` that lasts until the application ends."""
+    path = f"{parent.rstrip('/')}/creditloom-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path

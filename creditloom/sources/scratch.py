@@ -1,0 +1,38 @@
+"""Working space that every executor can reach and that outlives the loss of any of them."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from creditloom.sources import files
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for shared working data.
+
+    Only a session that runs on one machine may leave it unset.
+    """
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if named:
+        return named
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+    return f"file://{tempfile.gettempdir()}"
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder in the shared one. It is removed when the application ends."""
+    return files.make_temporary_folder(spark, shared_folder(spark))
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, into a scratch table, and return that table.
+
+    This cuts the lineage, and it gives the planner the true size of the rows for later joins.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

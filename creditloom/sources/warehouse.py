@@ -1,0 +1,152 @@
+"""A namespace of named Parquet tables that a stopped job never leaves half-trusted."""
+
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from creditloom.operators.frames import constant_rows
+from creditloom.sources import files
+from creditloom.sources.scratch import scratch_folder
+
+PARTITION = "part"
+
+_SCHEMA_NOTE = "_SCHEMA"
+_PENDING_NOTE = "_PENDING"
+
+
+class IncompleteTableError(RuntimeError):
+    """The table is missing, or the job that was writing it has not finished."""
+
+
+class Warehouse:
+    """Tables as plain Parquet folders under one root, written by one job at a time.
+
+    A table counts as stored once its schema has been noted beside its files, which happens last.
+    Rows that have a column named ``part`` are partitioned by it. The root is created if it is
+    missing; without a root, the tables go to a scratch folder that ends with the application.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        self.spark = spark
+        self.root = root or scratch_folder(spark)
+        files.make_folder(spark, self.root)
+
+    def path(self, name: str) -> str:
+        """The folder of a table."""
+        return f"{self.root}/{name}"
+
+    def tables(self) -> list[str]:
+        """The names of the stored tables."""
+        notes = files.matching(self.spark, f"{self.root}/*/{_SCHEMA_NOTE}")
+        return sorted(filter(self.has, (note.split("/")[-2] for note in notes)))
+
+    def has(self, name: str) -> bool:
+        """Whether the table has been stored in full."""
+        return bool(files.read_note(self.spark, f"{self.path(name)}/{_SCHEMA_NOTE}"))
+
+    def schema(self, name: str) -> StructType:
+        """The schema of a stored table."""
+        note = files.read_note(self.spark, f"{self.path(name)}/{_SCHEMA_NOTE}")
+        if not note or files.read_note(self.spark, self._pending_note(name)):
+            raise IncompleteTableError(f"{self.path(name)} is missing or only partly written.")
+        return StructType.fromJson(json.loads(note))
+
+    def read(self, name: str) -> DataFrame:
+        """Scan a stored table."""
+        return self.spark.read.schema(self.schema(name)).parquet(self.path(name))
+
+    def create(self, name: str, schema: StructType) -> None:
+        """Create an empty table, unless one of that name is stored."""
+        if self.has(name):
+            return
+        if files.any_matches(self.spark, self.path(name)):
+            self._store(name, constant_rows(self.spark, [], schema))
+        self._note_schema(name, schema)
+
+    def withdraw(self, name: str) -> None:
+        """Stop offering a table and drop any change waiting for it. Its files stay where they are."""
+        self._blank(f"{self.path(name)}/{_SCHEMA_NOTE}")
+        self._blank(self._pending_note(name))
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store rows in place of any earlier content and return them as read back.
+
+        The rows must not come from the table itself; :meth:`rewrite` is for that.
+        """
+        self.withdraw(name)
+        self._store(name, rows)
+        return self.read(name)
+
+    def put_part(self, name: str, part: int, rows: DataFrame) -> None:
+        """Store rows as one numbered part of a table, so that a retry cannot double them."""
+        _write(rows, f"{self.path(name)}/{PARTITION}={part}")
+        self._note_schema(name, rows.withColumn(PARTITION, F.lit(part).cast("bigint")).schema)
+
+    def rewrite(self, name: str, rows: DataFrame, parts: Sequence[int] | None = None) -> None:
+        """Replace a table, or only its listed parts, with rows that may be computed from it.
+
+        The rows are staged in full before the table is touched. A stop before that point leaves
+        the table as it was, and after it :meth:`recover` finishes the change.
+        """
+        _write(rows, self._staging(name))
+        change = {"schema": rows.schema.jsonValue(), "parts": parts}
+        files.write_note(self.spark, self._pending_note(name), json.dumps(change))
+        self.recover(name)
+
+    def recover(self, name: str) -> None:
+        """Apply a staged change to its table, if one is waiting. Writers call this on starting."""
+        note = files.read_note(self.spark, self._pending_note(name))
+        if not note:
+            return
+        change = json.loads(note)
+        schema = StructType.fromJson(change["schema"])
+        staged = self.spark.read.schema(schema).parquet(self._staging(name))
+        if change["parts"] is None:
+            self._store(name, staged)
+        else:
+            self._store_parts(name, staged, change["parts"])
+        self._blank(self._pending_note(name))
+
+    def register(self, database: str) -> None:
+        """Publish the tables in Spark's catalog, so that SQL can name them ``database.table``."""
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [f"`{database}`"])
+        catalog = self.spark.catalog
+        for name in self.tables():
+            table, schema = f"`{database}`.`{name}`", self.schema(name)
+            if not catalog.tableExists(table):
+                catalog.createTable(table, self.path(name), "parquet", schema)
+            if PARTITION in schema.names:
+                catalog.recoverPartitions(table)
+            catalog.refreshTable(table)
+
+    def _staging(self, name: str) -> str:
+        return self.path(f"staging/{name}")
+
+    def _pending_note(self, name: str) -> str:
+        return f"{self._staging(name)}/{_PENDING_NOTE}"
+
+    def _blank(self, note: str) -> None:
+        if files.read_note(self.spark, note):
+            files.write_note(self.spark, note, "")
+
+    def _note_schema(self, name: str, schema: StructType) -> None:
+        files.write_note(self.spark, f"{self.path(name)}/{_SCHEMA_NOTE}", schema.json())
+
+    def _store(self, name: str, rows: DataFrame) -> None:
+        _write(rows, self.path(name))
+        self._note_schema(name, rows.schema)
+
+    def _store_parts(self, name: str, staged: DataFrame, parts: Sequence[int]) -> None:
+        _write(staged, self.path(name), overwrite="dynamic")
+        # A dynamic overwrite skips the parts that have no rows left.
+        folders = files.matching(self.spark, f"{self._staging(name)}/{PARTITION}=*")
+        for part in set(parts) - {int(folder.rpartition("=")[2]) for folder in folders}:
+            _write(staged.drop(PARTITION).limit(0), f"{self.path(name)}/{PARTITION}={part}")
+
+
+def _write(rows: DataFrame, path: str, overwrite: str = "static") -> None:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
+    writer.parquet(path, partitionBy=PARTITION if PARTITION in rows.columns else None)
