@@ -1,0 +1,103 @@
+"""What loading and cleaning had to make up: padded lines, zeros for junk, and default codes."""
+
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from creditloom.cleaning import codes
+from creditloom.cleaning.tables import clean_trans
+from creditloom.functions.numbers import flag, is_junk_number
+from creditloom.functions.text import recode, unquote
+from creditloom.operators.frames import stack
+from creditloom.schemas import FILE_COLUMNS
+from creditloom.sources.archive import data_lines
+from creditloom.sources.extracts import QUOTED_KINDS, split_line
+
+
+class _CodeColumn(NamedTuple):
+    raw_name: str
+    prepare: Callable[[str], Column]
+    codes: Mapping[str, str]
+    default: str | None = None
+
+
+_ACCOUNT_CODES = {
+    "account.frequency": _CodeColumn("frequency", F.col, codes.FREQUENCIES, codes.DEFAULT_FREQUENCY)
+}
+_LEDGER_CODES = {
+    "trans.type": _CodeColumn("trans_type", unquote, codes.ENTRY_TYPES, codes.DEFAULT_ENTRY_TYPE),
+    "trans.operation": _CodeColumn("operation", unquote, codes.OPERATIONS),
+    "trans.k_symbol": _CodeColumn("k_symbol", unquote, codes.ENTRY_PURPOSES),
+}
+
+
+def extract_load_warnings(lines: DataFrame) -> DataFrame:
+    """The archived lines that have too few or too many fields, or junk in a numeric field."""
+    kind, line = F.col("kind"), F.col("line_text")
+    fields = F.when(kind.isin(*QUOTED_KINDS), split_line(line, quoted=True)).otherwise(
+        split_line(line, quoted=False)
+    )
+    numeric_kinds: dict[int, list[str]] = {}
+    for name, columns in FILE_COLUMNS.items():
+        for position, data_type in enumerate(columns.values()):
+            if data_type != "string":
+                numeric_kinds.setdefault(position, []).append(name)
+    bad_numbers = sum(
+        flag(kind.isin(kinds) & is_junk_number(F.trim(F.get("fields", position))))
+        for position, kinds in numeric_kinds.items()
+    )
+    declared = F.coalesce(*(F.when(kind == name, len(FILE_COLUMNS[name])) for name in FILE_COLUMNS))
+    surplus = F.size("fields") - declared
+    counts = {
+        "missing_fields": F.greatest(-surplus, F.lit(0)),
+        "surplus_fields": F.greatest(surplus, F.lit(0)),
+        "bad_numbers": bad_numbers,
+    }
+    # Generating the fields keeps the filter below from splitting the line again for each use.
+    split = data_lines(lines).withColumn("fields", F.explode(F.array(fields)))
+    return (
+        split.withColumns(counts)
+        .where(F.greatest(*counts) > 0)
+        .select("file_name", "line_no", "kind", *counts, "line_text")
+    )
+
+
+def code_translation_audit(raw_account: DataFrame, raw_trans: DataFrame) -> DataFrame:
+    """Each distinct raw code, its translation, and whether it is ``listed`` or fell to a default."""
+    return stack([_audit_codes(raw_account, _ACCOUNT_CODES), _audit_codes(raw_trans, _LEDGER_CODES)])
+
+
+def entries_without_operation(raw_trans: DataFrame) -> DataFrame:
+    """The ledger entries left without an operation, and whether it was missing, blank or unknown."""
+    raw = F.col("raw_operation")
+    reason = (
+        F.when(raw.isNull(), "missing")
+        .when(F.btrim(raw, F.lit('" \r')) == "", "blank")
+        .otherwise("unknown")
+    )
+    return (
+        clean_trans(raw_trans.withColumn("raw_operation", F.col("operation")))
+        .where(F.isnull("operation"))
+        .select("trans_id", "account_id", "date", "amount", "k_symbol", raw, reason.alias("reason"))
+    )
+
+
+def _audit_codes(raw: DataFrame, columns: Mapping[str, _CodeColumn]) -> DataFrame:
+    """Count the raw values of all columns in one scan, then translate each value once."""
+    values = raw.select(*(F.col(column.raw_name).alias(name) for name, column in columns.items()))
+    counted = values.unpivot([], None, "code_column", "raw_value").groupBy("code_column", "raw_value")
+
+    def per_column(value: Callable[[_CodeColumn], Column | str | None]) -> Column:
+        name = F.col("code_column")
+        return F.coalesce(*(F.when(name == key, value(column)) for key, column in columns.items()))
+
+    translation = per_column(lambda column: recode(column.prepare("raw_value"), column.codes))
+    return counted.count().select(
+        "code_column",
+        "raw_value",
+        F.coalesce(translation, per_column(lambda column: column.default)).alias("clean_value"),
+        translation.isNotNull().alias("listed"),
+        F.col("count").alias("row_count"),
+    )
