@@ -16,6 +16,7 @@ ORDER_PURPOSES = {
 # Direction of a ledger entry.
 ENTRY_TYPES = {"PRIJEM": "deposit", "VYBER": "cashwithdrawal"}
 DEFAULT_ENTRY_TYPE = "withdrawal"
+USUAL_WITHDRAWAL_CODE = "VYDAJ"
 
 # How the money of a ledger entry moved.
 OPERATIONS = {

@@ -1,8 +1,12 @@
-"""One cleaning step per extract. Each is a projection: no shuffle, and no row is dropped."""
+"""One cleaning step per extract. Each is a projection: no shuffle, and no row is dropped.
 
-from functools import partial
+Nearly every job starts here, and each operator in an expression costs a call to the JVM, so the
+longer column lists are built once per process.
+"""
 
-from pyspark.sql import DataFrame
+from functools import cache, partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.cleaning import codes
@@ -16,35 +20,27 @@ from creditloom.functions.text import (
     account_number,
     null_if_length,
     recode,
+    recode_quoted,
     replace_tokens,
     strip_quotes,
     unquote,
 )
 from creditloom.schemas import DISTRICT_MEASURES, RAW_COLUMNS
 
+Columns = tuple[Column | str, ...]
+
 
 def clean_account(raw: DataFrame, *, corrected: bool = False) -> DataFrame:
     """Translate the statement cycle and read the opening date.
 
     Weekly statements are reported as monthly unless ``corrected`` is set.
     """
-    frequencies = codes.CORRECTED_FREQUENCIES if corrected else codes.FREQUENCIES
-    return raw.select(
-        "account_id",
-        "district_id",
-        recode("frequency", frequencies, codes.DEFAULT_FREQUENCY).alias("frequency"),
-        compact_date(F.col("datedate")).alias("date"),
-    )
+    return raw.select(*_account_columns(corrected))
 
 
 def clean_client(raw: DataFrame) -> DataFrame:
     """Unpack the birth number into gender and birth date."""
-    return raw.select(
-        "client_id",
-        gender_from_birth_number("birth_date").alias("gender"),
-        date_from_birth_number("birth_date").alias("birth_date"),
-        "district_id",
-    )
+    return raw.select(*_client_columns())
 
 
 def clean_disp(raw: DataFrame) -> DataFrame:
@@ -54,12 +50,7 @@ def clean_disp(raw: DataFrame) -> DataFrame:
 
 def clean_card(raw: DataFrame) -> DataFrame:
     """Reduce the issue stamp to its date."""
-    return raw.select(
-        "card_id",
-        "disp_id",
-        F.col("card_type").alias("type"),
-        compact_date(F.substring("issued", 1, 6)).alias("issued"),
-    )
+    return raw.select(*_card_columns())
 
 
 def clean_order(raw: DataFrame, *, corrected: bool = False) -> DataFrame:
@@ -68,28 +59,12 @@ def clean_order(raw: DataFrame, *, corrected: bool = False) -> DataFrame:
     A one-byte purpose is a placeholder and becomes null. A blank one stays as empty text unless
     ``corrected`` is set.
     """
-    purpose = null_if_length(replace_tokens(F.trim("k_symbol"), codes.ORDER_PURPOSES), 1)
-    return _unquoted(raw, "bank_to", "account_to", "k_symbol").select(
-        "order_id",
-        "account_id",
-        "bank_to",
-        account_number("account_to").alias("account_to"),
-        "amount",
-        (null_if_length(purpose, 0) if corrected else purpose).alias("k_symbol"),
-    )
+    return _unquoted(raw, "bank_to", "account_to", "k_symbol").select(*_order_columns(corrected))
 
 
 def clean_loan(raw: DataFrame) -> DataFrame:
     """Read the grant date and unquote the status letter."""
-    return raw.select(
-        "loan_id",
-        "account_id",
-        compact_date(F.col("loan_date")).alias("date"),
-        "amount",
-        "duration",
-        "payments",
-        unquote("status").alias("status"),
-    )
+    return raw.select(*_loan_columns())
 
 
 def clean_trans(raw: DataFrame, *, exact_money: bool = False) -> DataFrame:
@@ -98,20 +73,8 @@ def clean_trans(raw: DataFrame, *, exact_money: bool = False) -> DataFrame:
     Money is rounded to whole units unless ``exact_money`` is set. Columns beyond the ledger's
     ten, such as a feed's delivery details, are passed on behind them.
     """
-    money = F.col if exact_money else whole_units
-    return _unquoted(raw, "trans_type", "operation", "k_symbol", "bank", "account").select(
-        "trans_id",
-        "account_id",
-        compact_date(F.col("trans_date")).alias("date"),
-        recode("trans_type", codes.ENTRY_TYPES, codes.DEFAULT_ENTRY_TYPE).alias("type"),
-        recode("operation", codes.OPERATIONS).alias("operation"),
-        money("amount").alias("amount"),
-        money("balance").alias("balance"),
-        recode("k_symbol", codes.ENTRY_PURPOSES).alias("k_symbol"),
-        null_if_length(F.col("bank"), 0).alias("bank"),
-        account_number("account").alias("account"),
-        *(name for name in raw.columns if name not in RAW_COLUMNS["trans"]),
-    )
+    extras = [name for name in raw.columns if name not in RAW_COLUMNS["trans"]]
+    return _unquoted(raw, "bank", "account").select(*_trans_columns(exact_money), *extras)
 
 
 def clean_district(raw: DataFrame, *, corrected: bool = False) -> DataFrame:
@@ -119,10 +82,8 @@ def clean_district(raw: DataFrame, *, corrected: bool = False) -> DataFrame:
 
     Text that is no number, such as ``?``, becomes 0, or null if ``corrected`` is set.
     """
-    junk = None if corrected else 0
-    padding = F.lit(" \r")
     numbers = {
-        name: parse_number(F.btrim(name, padding), DISTRICT_MEASURES[name], junk)
+        name: _district_measure(name, junk=None if corrected else 0)
         for name, data_type in raw.dtypes
         if name in DISTRICT_MEASURES and data_type == "string"
     }
@@ -147,3 +108,88 @@ def clean_table(kind: str, raw: DataFrame, *, corrected: bool = False) -> DataFr
 def _unquoted(raw: DataFrame, *columns: str) -> DataFrame:
     # As a step of its own, a value is unquoted once however often the next step refers to it.
     return raw.withColumns({name: unquote(name) for name in columns})
+
+
+@cache
+def _account_columns(corrected: bool) -> Columns:
+    frequencies = codes.CORRECTED_FREQUENCIES if corrected else codes.FREQUENCIES
+    return (
+        "account_id",
+        "district_id",
+        recode("frequency", frequencies, codes.DEFAULT_FREQUENCY).alias("frequency"),
+        compact_date(F.col("datedate")).alias("date"),
+    )
+
+
+@cache
+def _client_columns() -> Columns:
+    return (
+        "client_id",
+        gender_from_birth_number("birth_date").alias("gender"),
+        date_from_birth_number("birth_date").alias("birth_date"),
+        "district_id",
+    )
+
+
+@cache
+def _card_columns() -> Columns:
+    return (
+        "card_id",
+        "disp_id",
+        F.col("card_type").alias("type"),
+        compact_date(F.substring("issued", 1, 6)).alias("issued"),
+    )
+
+
+@cache
+def _order_columns(corrected: bool) -> Columns:
+    purpose = null_if_length(replace_tokens(F.trim("k_symbol"), codes.ORDER_PURPOSES), 1)
+    return (
+        "order_id",
+        "account_id",
+        "bank_to",
+        account_number("account_to").alias("account_to"),
+        "amount",
+        (null_if_length(purpose, 0) if corrected else purpose).alias("k_symbol"),
+    )
+
+
+@cache
+def _loan_columns() -> Columns:
+    return (
+        "loan_id",
+        "account_id",
+        compact_date(F.col("loan_date")).alias("date"),
+        "amount",
+        "duration",
+        "payments",
+        unquote("status").alias("status"),
+    )
+
+
+@cache
+def _trans_columns(exact_money: bool) -> Columns:
+    money = F.col if exact_money else whole_units
+    entry_type = recode_quoted(
+        F.col("trans_type"),
+        codes.ENTRY_TYPES,
+        codes.DEFAULT_ENTRY_TYPE,
+        unlisted=[codes.USUAL_WITHDRAWAL_CODE],
+    )
+    return (
+        "trans_id",
+        "account_id",
+        compact_date(F.col("trans_date")).alias("date"),
+        entry_type.alias("type"),
+        recode_quoted(F.col("operation"), codes.OPERATIONS).alias("operation"),
+        money("amount").alias("amount"),
+        money("balance").alias("balance"),
+        recode_quoted(F.col("k_symbol"), codes.ENTRY_PURPOSES).alias("k_symbol"),
+        null_if_length(F.col("bank"), 0).alias("bank"),
+        account_number("account").alias("account"),
+    )
+
+
+@cache
+def _district_measure(name: str, junk: int | None) -> Column:
+    return parse_number(F.btrim(name, F.lit(" \r")), DISTRICT_MEASURES[name], junk)

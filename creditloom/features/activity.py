@@ -8,9 +8,18 @@ from pyspark.sql import functions as F
 from creditloom.cleaning.codes import ENTRY_PURPOSES
 from creditloom.features.history import distinct_history_entries, monthly_history
 from creditloom.functions.banking import inflow, is_penalty, outflow
-from creditloom.functions.numbers import WIDE_INTEGER, flag, or_zero, ratio
+from creditloom.functions.numbers import or_zero, ratio
 from creditloom.operators.frames import having
-from creditloom.operators.point_in_time import Measure, measured, merged, totals_as_of
+from creditloom.operators.measures import (
+    count_of,
+    count_where,
+    lowest,
+    measured,
+    merged,
+    total,
+    wide_total,
+)
+from creditloom.operators.point_in_time import totals_as_of
 from creditloom.operators.skew import spread_join
 
 WINDOW_DAYS = (30, 90, 180, 365)
@@ -23,15 +32,15 @@ def recent_behaviour_windows(
     """Activity, flows and balances over each of several spans that end the day before a loan."""
     balance = F.col("balance")
     counted = {
-        "entries": Measure(F.lit(1)),
-        "penalty_entries": Measure(flag(is_penalty())),
-        "inflow": Measure(inflow()),
-        "outflow": Measure(outflow()),
+        "entries": count_of(),
+        "penalty_entries": count_where(is_penalty()),
+        "inflow": total(inflow()),
+        "outflow": total(outflow()),
     }
     measures = counted | {
-        "min_balance": Measure(balance, F.min),
-        "balance_sum": Measure(balance.cast(WIDE_INTEGER)),
-        "balance_count": Measure(flag(balance.isNotNull())),
+        "min_balance": lowest(balance),
+        "balance_sum": wide_total(balance),
+        "balance_count": count_of(balance),
     }
     days = (
         distinct_history_entries(trans, loan, "type", "amount", "balance", "k_symbol")
@@ -66,8 +75,8 @@ def payment_purpose_profile(trans: DataFrame, loan: DataFrame) -> DataFrame:
     measures = {}
     for name in (*ENTRY_PURPOSES.values(), "none"):
         matches = purpose == name
-        measures[f"num_{name}"] = Measure(flag(matches))
-        measures[f"sum_{name}"] = Measure(or_zero(F.when(matches, F.col("amount"))))
+        measures[f"num_{name}"] = count_where(matches)
+        measures[f"sum_{name}"] = total(or_zero(F.when(matches, F.col("amount"))))
     entries = distinct_history_entries(trans, loan, "k_symbol", "amount")
     loans = loan.select("loan_id", "account_id", "date").distinct()
     profiles = totals_as_of(entries, loans, "account_id", measures)
@@ -82,7 +91,7 @@ def standing_order_burden(trans: DataFrame, loan: DataFrame, order: DataFrame) -
     loans = loan.distinct()
     entries = distinct_history_entries(trans, loan, "type", "amount")
     incomes = (
-        monthly_history(entries, loans, {"income": Measure(inflow().cast(WIDE_INTEGER))})
+        monthly_history(entries, loans, {"income": wide_total(inflow())})
         .groupBy("loan_id")
         .agg(ratio(or_zero(F.sum("income")), F.count("*")).alias("monthly_income"))
     )

@@ -7,12 +7,13 @@ from creditloom.features.history import history_entries
 from creditloom.functions.banking import is_overdrawn
 from creditloom.functions.numbers import WIDE_INTEGER, flag, ratio
 from creditloom.operators.frames import having
-from creditloom.operators.point_in_time import Measure, totals_as_of
+from creditloom.operators.measures import highest, lowest, total
+from creditloom.operators.point_in_time import totals_as_of
 
 
 def balance_at_loan_date(trans: DataFrame, loan: DataFrame) -> DataFrame:
     """For every loan, the last entry with a balance before it and the idle days since then."""
-    last_entry = Measure(F.struct("date", "trans_id", "balance"), F.max)
+    last_entry = highest(F.struct("date", "trans_id", "balance"))
     loans = totals_as_of(_balances(trans, loan), _loans(loan), "account_id", {"last": last_entry})
     return loans.select(
         "loan_id",
@@ -39,11 +40,11 @@ def time_weighted_balance(trans: DataFrame, loan: DataFrame) -> DataFrame:
     changes = closing.withColumns(
         {f"{name}_change": level - F.lag(level, 1, 0).over(by_day) for name, level in levels.items()}
     )
-    measures = {"first_day": Measure(F.col("date"), F.min)}
+    measures = {"first_day": lowest("date")}
     for name in levels:
         change = F.col(f"{name}_change")
-        measures[f"{name}_level"] = Measure(change)
-        measures[f"{name}_dated"] = Measure(change * F.unix_date("date"))
+        measures[f"{name}_level"] = total(change)
+        measures[f"{name}_dated"] = total(change * F.unix_date("date"))
     loans = having(totals_as_of(changes, _loans(loan), "account_id", measures), "first_day")
 
     def sum_over_days(name: str) -> Column:

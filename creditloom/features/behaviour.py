@@ -9,8 +9,20 @@ from pyspark.sql import functions as F
 
 from creditloom.features.history import distinct_history_entries, history_entries
 from creditloom.functions.banking import default_label, is_penalty
-from creditloom.functions.numbers import WIDE_INTEGER, flag, rounded_ratio
-from creditloom.operators.point_in_time import Measure, measured, merged, totals_as_of
+from creditloom.functions.numbers import flag, rounded_ratio
+from creditloom.operators.measures import (
+    Measure,
+    Measures,
+    count_of,
+    count_where,
+    highest,
+    lowest,
+    measured,
+    merged,
+    total,
+    wide_total,
+)
+from creditloom.operators.point_in_time import totals_as_of
 
 BEHAVIOUR_KEY = ("loan_id", "status")
 
@@ -43,7 +55,7 @@ def distinct_loan_behaviour(
     measures = _entry_measures()
     columns = _ENTRY_COLUMNS
     if count_penalties:
-        measures["sact_int_count"] = Measure(flag(is_penalty()))
+        measures["sact_int_count"] = count_where(is_penalty())
         columns += ("k_symbol",)
     entries = distinct_history_entries(trans, loan, *columns)
     return _totals(entries, loan.distinct(), measures).select(behaviour_columns())
@@ -79,7 +91,7 @@ def behaviour_columns() -> list[Column | str]:
     ]
 
 
-def _totals(entries: DataFrame, loan: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+def _totals(entries: DataFrame, loan: DataFrame, measures: Measures) -> DataFrame:
     terms = loan.drop("amount").withColumn("status", default_label())
     return (
         totals_as_of(entries, terms, "account_id", measures)
@@ -92,17 +104,17 @@ def _totals(entries: DataFrame, loan: DataFrame, measures: dict[str, Measure]) -
 def _entry_measures() -> dict[str, Measure]:
     balance, amount = F.col("balance"), F.col("amount")
     measures = {
-        "entries": Measure(F.lit(1)),
-        "sact_int_count": Measure(F.lit(1)),
-        "balance_count": Measure(flag(balance.isNotNull())),
-        "balance_sum": Measure(balance.cast(WIDE_INTEGER)),
-        "minbal": Measure(balance, F.min),
-        "maxbal": Measure(balance, F.max),
+        "entries": count_of(),
+        "sact_int_count": count_of(),
+        "balance_count": count_of(balance),
+        "balance_sum": wide_total(balance),
+        "minbal": lowest(balance),
+        "maxbal": highest(balance),
     }
     for suffix, operation in _OPERATIONS.items():
         moved = F.when(F.col("operation") == operation, amount)
-        measures[f"num_{suffix}"] = Measure(flag(moved.isNotNull()))
-        measures[f"sum_{suffix}"] = Measure(moved.cast(WIDE_INTEGER))
+        measures[f"num_{suffix}"] = count_of(moved)
+        measures[f"sum_{suffix}"] = wide_total(moved)
     return measures
 
 
@@ -110,16 +122,16 @@ def _loan_measures() -> dict[str, Measure]:
     """Measures over the loan rows that share an id, each weighing as much as its history."""
     payments, entries = F.col("payments"), F.col("entries")
     return {
-        "dur": Measure(F.col("duration"), F.max),
-        "loanpmt": Measure(payments, F.max),
-        "lowest_payment": Measure(payments, F.min),
-        "payment_sum": Measure(payments * entries),
-        "payment_count": Measure(F.when(payments.isNotNull(), entries)),
+        "dur": highest("duration"),
+        "loanpmt": highest(payments),
+        "lowest_payment": lowest(payments),
+        "payment_sum": total(payments * entries),
+        "payment_count": total(F.when(payments.isNotNull(), entries)),
     }
 
 
-def _mean(total: str, count: str) -> Column:
-    return rounded_ratio(F.col(total), F.col(count), 24, 4)
+def _mean(summed: str, count: str) -> Column:
+    return rounded_ratio(F.col(summed), F.col(count), 24, 4)
 
 
 def _instalment_cover() -> Column:

@@ -8,7 +8,8 @@ from creditloom.functions.banking import is_owner
 from creditloom.functions.dates import calendar_age
 from creditloom.functions.numbers import or_zero, rounded_ratio
 from creditloom.operators.frames import having
-from creditloom.operators.point_in_time import Measure, totals_as_of, with_next_day
+from creditloom.operators.measures import count_of, total
+from creditloom.operators.point_in_time import totals_as_of, with_next_day
 from creditloom.operators.skew import spread_join
 
 
@@ -80,8 +81,8 @@ def point_in_time_debt_service(bank: Bank, demographics: DataFrame) -> DataFrame
     """For each loan, the debt-service ratio of its account's district from earlier loans only."""
     loans = having(bank.loan, "date").select("loan_id", "account_id", "date", "payments").distinct()
     placed = spread_join(loans, account_districts(bank.account), "account_id").drop("account_id")
-    measures = {"instalments": Measure(F.col("payments")), "loans": Measure(F.lit(1))}
-    earlier = totals_as_of(with_next_day(having(placed, "payments")), placed, "district_id", measures)
+    measures = {"instalments": total("payments"), "loans": count_of("payments")}
+    earlier = totals_as_of(with_next_day(placed), placed, "district_id", measures)
     return spread_join(earlier, demographics, "district_id").select(
         "loan_id",
         "district_id",

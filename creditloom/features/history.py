@@ -1,19 +1,12 @@
 """A loan's history: the ledger entries of its account that are dated strictly before it."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.banking import default_label, is_overdrawn
 from creditloom.functions.numbers import flag
-from creditloom.operators.point_in_time import (
-    Measure,
-    join_before,
-    measured,
-    merged,
-    with_next_anchor,
-)
+from creditloom.operators.measures import Measures, measured, merged
+from creditloom.operators.point_in_time import join_before, with_next_anchor
 from creditloom.operators.skew import spread_join
 
 
@@ -40,8 +33,8 @@ def history_of_loan(trans: DataFrame, loan: DataFrame, loan_id: int) -> DataFram
     """The rows of :func:`transactions_before_loan` for one loan."""
     chosen = loan.where(F.col("loan_id") == loan_id)
     # Scalar bounds reach the ledger's scan, which can then skip other accounts' row groups.
-    lowest, highest = (chosen.select(pick("account_id")).scalar() for pick in (F.min, F.max))
-    entries = trans.where(F.col("account_id").between(lowest, highest))
+    first, last = (chosen.select(pick("account_id")).scalar() for pick in (F.min, F.max))
+    entries = trans.where(F.col("account_id").between(first, last))
     return transactions_before_loan(entries, chosen)
 
 
@@ -55,9 +48,7 @@ def distinct_history_entries(trans: DataFrame, loan: DataFrame, *columns: str) -
     return history_entries(trans, loan, "trans_id", *columns).distinct()
 
 
-def monthly_history(
-    entries: DataFrame, loan: DataFrame, measures: Mapping[str, Measure]
-) -> DataFrame:
+def monthly_history(entries: DataFrame, loan: DataFrame, measures: Measures) -> DataFrame:
     """The measures over history entries per loan and calendar ``month`` that has any.
 
     Each row also has the loan's ``duration``, ``payments`` and 0/1 ``status``.

@@ -10,7 +10,8 @@ from creditloom.cleaning.bank import Bank
 from creditloom.functions.banking import is_owner
 from creditloom.functions.numbers import flag
 from creditloom.operators.frames import having
-from creditloom.operators.point_in_time import Measure, join_before, totals_as_of, with_next_day
+from creditloom.operators.measures import total
+from creditloom.operators.point_in_time import join_before, totals_as_of, with_next_day
 from creditloom.operators.skew import spread_join
 
 
@@ -31,7 +32,7 @@ def prior_card_counts(bank: Bank) -> DataFrame:
     )
     cards = spread_join(bank.card.select("disp_id", F.col("issued").alias("date")), rights, "disp_id")
     loans = bank.loan.select("loan_id", "account_id", "date")
-    measures = {"cards": Measure(F.col("holdings"))}
+    measures = {"cards": total("holdings")}
     counted = totals_as_of(with_next_day(cards), loans, "account_id", measures)
     return having(counted, "cards").groupBy("loan_id").agg(F.sum("cards").alias("cards"))
 

@@ -7,8 +7,9 @@ from creditloom.functions.banking import is_owner
 from creditloom.functions.dates import LAST_YEAR, month_number, month_start
 from creditloom.functions.numbers import flag, or_zero
 from creditloom.operators.frames import having, stack
+from creditloom.operators.measures import count_of, highest, total
 from creditloom.operators.overlap import overlap_terms
-from creditloom.operators.point_in_time import Measure, totals_as_of, with_next_day
+from creditloom.operators.point_in_time import totals_as_of, with_next_day
 from creditloom.operators.skew import spread_join
 from creditloom.sources.scratch import materialize
 
@@ -35,10 +36,10 @@ def applicant_prior_loans(loan: DataFrame, disp: DataFrame) -> DataFrame:
     events = spread_join(_debt_events(loans), terms.members, "item")
     asked = spread_join(loans.select("loan_id", "item", "date"), materialize(terms.formula), "item")
     measures = {
-        "granted": Measure(flag(F.isnotnull("date"))),
-        "open": Measure(F.col("opens")),
-        "instalments": Measure(F.col("opens") * F.col("payments")),
-        "latest": Measure(F.col("date"), F.max),
+        "granted": count_of("date"),
+        "open": total("opens"),
+        "instalments": total(F.col("opens") * F.col("payments")),
+        "latest": highest("date"),
     }
     sign = F.col("sign")
     return (

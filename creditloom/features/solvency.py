@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from creditloom.features.history import history_entries, monthly_history
 from creditloom.functions.banking import inflow, is_overdrawn, outflow
-from creditloom.functions.numbers import WIDE_INTEGER, flag, ratio, rounded_ratio
-from creditloom.operators.point_in_time import Measure
+from creditloom.functions.numbers import flag, ratio, rounded_ratio
+from creditloom.operators.measures import count_of, highest, wide_total
 
 RATIOS = ("loanpmtcovratio", "solvencyratio", "dpwdratio")
 
@@ -18,10 +18,10 @@ def monthly_solvency_ratios(trans: DataFrame, loan: DataFrame) -> DataFrame:
     the instalment plus the mean withdrawal, and ``dpwdratio`` relates deposits to withdrawals.
     """
     values = {"balance": F.col("balance"), "deposit": inflow(), "withdrawal": outflow()}
-    measures = {"overdrawn": Measure(flag(is_overdrawn()), F.max)}
+    measures = {"overdrawn": highest(flag(is_overdrawn()))}
     for name, value in values.items():
-        measures[f"{name}_sum"] = Measure(value.cast(WIDE_INTEGER))
-        measures[f"{name}_count"] = Measure(flag(value.isNotNull()))
+        measures[f"{name}_sum"] = wide_total(value)
+        measures[f"{name}_count"] = count_of(value)
     entries = history_entries(trans, loan, "type", "amount", "balance")
     months = monthly_history(entries, loan, measures)
 

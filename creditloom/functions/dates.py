@@ -7,28 +7,28 @@ on that: once rows are reduced to one per key and day, no key has more than 36,5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+FIRST_YEAR = 1970
 LAST_YEAR = 2069
 
 _SIX_DIGITS = r"\A[0-9]{6}\z"
-_FIRST_SHORT_YEAR = "70"
 _WOMENS_MONTH_OFFSET = 50
 
 
 def date_from_parts(year: Column, month: Column, day: Column) -> Column:
-    """The date with these parts, which may lack a leading zero; null if there is no such day."""
-    dash = F.lit("-")
-    return F.concat(year, dash, month, dash, day).try_cast("date")
+    """The date with these integer parts; null if there is no such day."""
+    days_in_month = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    in_month = F.when((day <= 28) | (day <= days_in_month), F.make_date(year, month, day))
+    return F.when(month.between(1, 12) & (day >= 1), in_month)
 
 
 def compact_date(text: Column) -> Column:
     """Read ``YYMMDD``, where 70-99 are 19xx and 00-69 are 20xx; null unless it is a real date.
 
-    Spark's own ``yyMMdd`` pattern would put every year in the 2000s.
+    Spark's own ``yyMMdd`` pattern would put every year in the 2000s, and is several times slower.
     """
-    century = F.when(text >= _FIRST_SHORT_YEAR, "19").otherwise("20")
-    year = F.concat(century, F.substring(text, 1, 2))
-    date = date_from_parts(year, F.substring(text, 3, 2), F.substring(text, 5, 2))
-    return F.when(text.rlike(_SIX_DIGITS), date)
+    short_year, month, day = _digit_pairs(text)
+    year = FIRST_YEAR + F.pmod(short_year - FIRST_YEAR, 100)
+    return F.when(text.rlike(_SIX_DIGITS), date_from_parts(year, month, day))
 
 
 def gender_from_birth_number(number: Column | str) -> Column:
@@ -40,10 +40,8 @@ def gender_from_birth_number(number: Column | str) -> Column:
 def date_from_birth_number(number: Column | str) -> Column:
     """Read ``YYMMDD`` in the 1900s, with 50 added to a woman's month, ignoring any suffix."""
     digits = F.substring(number, 1, 6)
-    month_field = F.substring(number, 3, 2).try_cast("int")
-    month = F.when(month_field > 12, month_field - _WOMENS_MONTH_OFFSET).otherwise(month_field)
-    year = F.concat(F.lit("19"), F.substring(number, 1, 2))
-    date = date_from_parts(year, month.cast("string"), F.substring(number, 5, 2))
+    short_year, month_field, day = _digit_pairs(digits)
+    date = date_from_parts(1900 + short_year, month_field % _WOMENS_MONTH_OFFSET, day)
     return F.when(digits.rlike(_SIX_DIGITS), date)
 
 
@@ -69,3 +67,8 @@ def completed_age(on: Column | str, born: Column | str) -> Column:
         return F.month(date) * 100 + F.dayofmonth(date)
 
     return calendar_age(on, born) - (month_and_day(on) < month_and_day(born)).cast("int")
+
+
+def _digit_pairs(digits: Column) -> tuple[Column, Column, Column]:
+    number = digits.try_cast("int")
+    return (number / 10_000).cast("int"), (number / 100).cast("int") % 100, number % 100

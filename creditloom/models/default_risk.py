@@ -13,11 +13,7 @@ from pyspark.sql import functions as F
 
 from creditloom.concurrency import side_by_side
 from creditloom.features.training import LABEL
-from creditloom.functions.banking import (
-    FINISHED_STATUSES,
-    KNOWN_STATUSES,
-    has_status,
-)
+from creditloom.functions.banking import FINISHED_STATUSES, KNOWN_STATUSES, has_status
 from creditloom.models.classifier import ModelKind, area_under_roc, fit_classifier, score
 from creditloom.operators.frames import constant_rows, stack
 from creditloom.sources.scratch import materialize

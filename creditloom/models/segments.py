@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.banking import inflow, outflow
 from creditloom.functions.numbers import or_zero
-from creditloom.operators.frames import having
+from creditloom.operators.frames import dated
 
 SEGMENTS = 5
 
@@ -16,7 +16,7 @@ SEGMENTS = 5
 def account_measures(trans: DataFrame) -> DataFrame:
     """Per account: mean balance, deposit and withdrawal, and entries per active month."""
     values = {"avg_balance": F.col("balance"), "avg_inflow": inflow(), "avg_outflow": outflow()}
-    entries = having(trans, "account_id", "date").select(
+    entries = dated(trans, "account_id").select(
         "trans_id",
         "account_id",
         F.trunc("date", "month").alias("month"),

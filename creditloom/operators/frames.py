@@ -21,6 +21,19 @@ def having(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(reduce(and_, map(F.isnotnull, columns)))
 
 
+def computed_once(rows: DataFrame, name: str) -> DataFrame:
+    """The same rows, with a costly column shielded from being computed again in filters on it.
+
+    Spark copies a column's expression into each such filter, but not past a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(name)))
+
+
+def dated(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows that have a ``date`` and a value in each of the other columns."""
+    return having(computed_once(rows, "date"), "date", *columns)
+
+
 def update_where(rows: DataFrame, name: str, value: Column | None, condition: Column) -> DataFrame:
     """Set a column in the rows where the condition is true. The column keeps its type."""
     value = F.lit(value).cast(rows.schema[name].dataType)

@@ -9,35 +9,17 @@ the facts up along the calendar. The work is then linear even if one key holds a
 both the facts and the anchors.
 """
 
-from collections.abc import Callable, Mapping
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditloom.operators.frames import dated, having, stack
+from creditloom.operators.measures import Measures, measured
 from creditloom.operators.skew import spread_join
 
 
-class Measure(NamedTuple):
-    """A value per fact, and an aggregate that also merges its own results: sum, min or max."""
-
-    value: Column
-    merge: Callable[[Column | str], Column] = F.sum
-
-
-def measured(measures: Mapping[str, Measure]) -> list[Column]:
-    """Aggregates that compute the measures from facts."""
-    return [measure.merge(measure.value).alias(name) for name, measure in measures.items()]
-
-
-def merged(measures: Mapping[str, Measure]) -> list[Column]:
-    """Aggregates that combine rows which already hold the measures."""
-    return [measure.merge(name).alias(name) for name, measure in measures.items()]
-
-
 def join_before(facts: DataFrame, anchors: DataFrame, key: str, anchor_date: str) -> DataFrame:
     """Pair each anchor with all facts of its key that are dated before its ``anchor_date``."""
-    pairs = spread_join(facts, anchors, key, heavy_right=True)
+    pairs = spread_join(dated(facts), anchors, key, heavy_right=True)
     return pairs.where(F.col("date") < F.col(anchor_date))
 
 
@@ -53,7 +35,7 @@ def with_next_anchor(facts: DataFrame, anchors: DataFrame, key: str) -> DataFram
     )
     date, since = F.col("date"), F.col("_since")
     in_period = (date < F.col("cutoff")) & (since.isNull() | (date >= since))
-    return spread_join(facts, periods, key).where(in_period).drop("_since")
+    return spread_join(dated(facts), periods, key).where(in_period).drop("_since")
 
 
 def with_next_day(facts: DataFrame) -> DataFrame:
@@ -61,24 +43,20 @@ def with_next_day(facts: DataFrame) -> DataFrame:
     return facts.withColumn("cutoff", F.date_add("date", 1))
 
 
-def totals_as_of(
-    facts: DataFrame, anchors: DataFrame, key: str, measures: Mapping[str, Measure]
-) -> DataFrame:
+def totals_as_of(facts: DataFrame, anchors: DataFrame, key: str, measures: Measures) -> DataFrame:
     """Add to each anchor the measures over its key's facts with a ``cutoff`` up to its date.
 
     Every anchor row is returned once. Its measures are null if it has no such facts.
     """
-    values = [measure.value.alias(name) for name, measure in measures.items()]
-    events = facts.select(key, F.col("cutoff").alias("date"), *values).unionByName(
-        anchors.select(key, "date", F.lit(True).alias("_asked")), allowMissingColumns=True
-    )
-    # With one row per key and day, the calendar bounds the window below.
-    days = (
-        events.where(F.isnotnull(key) & F.isnotnull("date"))
-        .groupBy(key, "date")
-        .agg(F.max("_asked").alias("_asked"), *merged(measures))
+    totals = having(facts, key, "cutoff").groupBy(key, F.col("cutoff").alias("date"))
+    questions = having(anchors, key, "date").groupBy(key, "date")
+    days = stack([totals.agg(*measured(measures)), questions.agg(F.lit(True).alias("_asked"))])
+    # A key has at most two rows per day, so the calendar bounds this window.
+    so_far = (
+        Window.partitionBy(key)
+        .orderBy("date", F.asc_nulls_first("_asked"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    so_far = Window.partitionBy(key).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     running = [measure.merge(name).over(so_far).alias(name) for name, measure in measures.items()]
     answers = days.select(key, "date", "_asked", *running).where("_asked").drop("_asked")
     return spread_join(anchors, answers, [key, "date"], "left")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.banking import is_deposit
-from creditloom.operators.frames import having
+from creditloom.operators.frames import dated
 from creditloom.operators.ordered import with_previous
 
 
@@ -14,7 +14,7 @@ def ledger_balance_breaks(trans: DataFrame) -> DataFrame:
     Pass a ledger that was cleaned with ``exact_money``, since rounding alone would cause breaks.
     """
     amount = F.col("amount")
-    entries = having(trans, "account_id", "date").select(
+    entries = dated(trans, "account_id").select(
         "trans_id",
         "account_id",
         "date",

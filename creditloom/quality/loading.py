@@ -10,7 +10,7 @@ from creditloom.cleaning import codes
 from creditloom.cleaning.tables import clean_trans
 from creditloom.functions.numbers import flag, is_junk_number
 from creditloom.functions.text import recode, unquote
-from creditloom.operators.frames import stack
+from creditloom.operators.frames import computed_once, stack
 from creditloom.schemas import FILE_COLUMNS
 from creditloom.sources.archive import data_lines
 from creditloom.sources.extracts import QUOTED_KINDS, split_line
@@ -55,8 +55,7 @@ def extract_load_warnings(lines: DataFrame) -> DataFrame:
         "surplus_fields": F.greatest(surplus, F.lit(0)),
         "bad_numbers": bad_numbers,
     }
-    # Generating the fields keeps the filter below from splitting the line again for each use.
-    split = data_lines(lines).withColumn("fields", F.explode(F.array(fields)))
+    split = computed_once(data_lines(lines).withColumn("fields", fields), "fields")
     return (
         split.withColumns(counts)
         .where(F.greatest(*counts) > 0)

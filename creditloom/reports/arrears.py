@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.dates import month_number, month_start
 from creditloom.functions.numbers import flag, or_zero
-from creditloom.operators.frames import having, stack
+from creditloom.operators.frames import dated, having, stack
 
 WORST_STAGE = 3
 
@@ -17,7 +17,7 @@ def loan_arrears_by_month(loan: DataFrame, trans: DataFrame) -> DataFrame:
     latest date. Pass a ledger that was cleaned with ``exact_money``.
     """
     repayments = (
-        having(trans.where(F.col("k_symbol") == "loanpmt"), "account_id", "date")
+        dated(trans.where(F.col("k_symbol") == "loanpmt"), "account_id")
         .select("trans_id", "account_id", month_number("date").alias("since"), "amount")
         .distinct()
     )

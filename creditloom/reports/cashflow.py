@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from creditloom.functions.banking import inflow, outflow
 from creditloom.functions.dates import month_number, month_start
 from creditloom.functions.numbers import or_zero, whole_units
-from creditloom.operators.frames import having
+from creditloom.operators.frames import dated
 from creditloom.operators.skew import spread_join
 
 
 def monthly_account_cashflow(trans: DataFrame) -> DataFrame:
     """A statement per account and month from its first entry to its last, quiet months included."""
-    entries = having(trans, "account_id", "date").select(
+    entries = dated(trans, "account_id").select(
         "trans_id", "account_id", "date", "balance", inflow().alias("in"), outflow().alias("out")
     )
     booked_balance = F.when(F.isnotnull("balance"), F.struct("date", "trans_id", "balance"))
@@ -56,7 +56,7 @@ def standing_order_execution(order: DataFrame, trans: DataFrame) -> DataFrame:
     before they meet the orders, so orders that are alike share one total.
     """
     payment = ["account_id", "bank", "account", "amount"]
-    transfers = having(trans.where(F.col("operation") == "transferout"), "date")
+    transfers = dated(trans.where(F.col("operation") == "transferout"))
     executed = (
         transfers.select("trans_id", "date", *payment)
         .distinct()

@@ -6,15 +6,14 @@ from pyspark.sql import functions as F
 from creditloom.features.districts import account_districts
 from creditloom.features.history import history_entries, monthly_history
 from creditloom.functions.banking import is_overdrawn
-from creditloom.functions.numbers import flag
-from creditloom.operators.frames import having
+from creditloom.operators.frames import dated, having
+from creditloom.operators.measures import count_where
 from creditloom.operators.ordered import with_previous
-from creditloom.operators.point_in_time import Measure
 
 
 def negative_balance_report(trans: DataFrame, loan: DataFrame) -> DataFrame:
     """The overdrawn entries (``negc``) in each month of each loan's history, worst months first."""
-    measures = {"negc": Measure(flag(is_overdrawn()))}
+    measures = {"negc": count_where(is_overdrawn())}
     months = monthly_history(history_entries(trans, loan, "balance"), loan, measures).select(
         "loan_id", F.year("month").alias("year"), F.month("month").alias("month"), "negc"
     )
@@ -27,7 +26,7 @@ def overdraft_episodes(trans: DataFrame) -> DataFrame:
 
     An episode ends on the date of the entry that cleared it; that is null if none did.
     """
-    entries = having(trans, "account_id", "date", "balance").select(
+    entries = dated(trans, "account_id", "balance").select(
         "account_id", "date", "trans_id", "balance"
     )
     overdrawn = is_overdrawn()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.features.districts import account_districts
-from creditloom.operators.frames import having
+from creditloom.operators.frames import dated, having
 from creditloom.operators.skew import spread_join
 
 PERCENTILES = (5, 25, 50, 75, 95)
@@ -21,7 +21,7 @@ _COUNTERS_PER_ITEM = 40
 
 def approx_balance_quantiles(trans: DataFrame, account: DataFrame) -> DataFrame:
     """Percentiles of the ledger's balances per district of the account and calendar year."""
-    balances = having(trans, "date", "balance").select(
+    balances = dated(trans, "balance").select(
         "account_id", F.year("date").alias("year"), "balance"
     )
     fractions = [percent / 100 for percent in PERCENTILES]
@@ -43,7 +43,7 @@ def approx_active_accounts(trans: DataFrame) -> DataFrame:
     """
     distinct = {"active_accounts": F.col("account_id"), "counterparties": _counterparty()}
     months = (
-        having(trans, "date")
+        dated(trans)
         .groupBy(F.year("date").alias("year"), F.month("date").alias("month"))
         .agg(
             F.count("*").alias("entries"),

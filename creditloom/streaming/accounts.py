@@ -13,7 +13,7 @@ from creditloom.features.behaviour import (
 )
 from creditloom.functions.banking import is_overdrawn
 from creditloom.functions.dates import month_number
-from creditloom.operators.frames import having, no_rows, stack
+from creditloom.operators.frames import dated, no_rows, stack
 from creditloom.operators.skew import spread_join
 from creditloom.sources.keyed import DEFAULT_PARTS, KeyedTable, parts_for
 from creditloom.sources.scratch import materialize
@@ -38,7 +38,7 @@ def track_balances(
     """
     last = F.max(F.struct("date", "trans_id", "balance"))
     accounts = (
-        having(clean_trans(raw_entries), "account_id", "date", "balance")
+        dated(clean_trans(raw_entries), "account_id", "balance")
         .groupBy("account_id")
         .agg(
             last["trans_id"].alias("last_trans_id"),
