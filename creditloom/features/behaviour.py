@@ -4,6 +4,8 @@ The features are computed in two steps: totals that can be added up across batch
 then the means and ratios. Streams keep the first and derive the second.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,6 @@ from creditloom.features.history import distinct_history_entries, history_entrie
 from creditloom.functions.banking import default_label, is_penalty
 from creditloom.functions.numbers import flag, rounded_ratio
 from creditloom.operators.measures import (
-    Measure,
     Measures,
     count_of,
     count_where,
@@ -42,7 +43,7 @@ def loan_behaviour(trans: DataFrame, loan: DataFrame) -> DataFrame:
     Repeated rows count again. Despite their names, ``sact_int_count`` counts all entries, and
     ``negbalcount`` is a flag for whether the account was ever overdrawn.
     """
-    return behaviour_totals(trans, loan).select(behaviour_columns())
+    return behaviour_totals(trans, loan).select(*behaviour_columns())
 
 
 def distinct_loan_behaviour(
@@ -52,13 +53,13 @@ def distinct_loan_behaviour(
 
     With ``count_penalties``, ``sact_int_count`` counts only the entries for penalty interest.
     """
-    measures = _entry_measures()
+    measures = dict(_entry_measures())
     columns = _ENTRY_COLUMNS
     if count_penalties:
         measures["sact_int_count"] = count_where(is_penalty())
         columns += ("k_symbol",)
     entries = distinct_history_entries(trans, loan, *columns)
-    return _totals(entries, loan.distinct(), measures).select(behaviour_columns())
+    return _totals(entries, loan.distinct(), measures).select(*behaviour_columns())
 
 
 def behaviour_totals(trans: DataFrame, loan: DataFrame) -> DataFrame:
@@ -68,16 +69,17 @@ def behaviour_totals(trans: DataFrame, loan: DataFrame) -> DataFrame:
 
 def add_behaviour_totals(totals: DataFrame) -> DataFrame:
     """Combine the :func:`behaviour_totals` of several batches."""
-    return totals.groupBy(*BEHAVIOUR_KEY).agg(*merged(_entry_measures() | _loan_measures()))
+    return totals.groupBy(*BEHAVIOUR_KEY).agg(*merged({**_entry_measures(), **_loan_measures()}))
 
 
-def behaviour_columns() -> list[Column | str]:
+@cache
+def behaviour_columns() -> tuple[Column | str, ...]:
     """The features as expressions over :func:`behaviour_totals`."""
     by_operation = []
     for suffix in _OPERATIONS:
         count = f"num_{suffix}"
         by_operation += [count, _mean(f"sum_{suffix}", count).alias(f"avg_{suffix}")]
-    return [
+    return (
         *BEHAVIOUR_KEY,
         "dur",
         "loanpmt",
@@ -88,7 +90,7 @@ def behaviour_columns() -> list[Column | str]:
         *by_operation,
         "sact_int_count",
         flag(F.col("minbal") < 0).alias("negbalcount"),
-    ]
+    )
 
 
 def _totals(entries: DataFrame, loan: DataFrame, measures: Measures) -> DataFrame:
@@ -101,7 +103,8 @@ def _totals(entries: DataFrame, loan: DataFrame, measures: Measures) -> DataFram
     )
 
 
-def _entry_measures() -> dict[str, Measure]:
+@cache
+def _entry_measures() -> Measures:
     balance, amount = F.col("balance"), F.col("amount")
     measures = {
         "entries": count_of(),
@@ -118,7 +121,8 @@ def _entry_measures() -> dict[str, Measure]:
     return measures
 
 
-def _loan_measures() -> dict[str, Measure]:
+@cache
+def _loan_measures() -> Measures:
     """Measures over the loan rows that share an id, each weighing as much as its history."""
     payments, entries = F.col("payments"), F.col("entries")
     return {

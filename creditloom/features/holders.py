@@ -3,6 +3,8 @@
 Repeated input rows count again throughout this module.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,18 +13,16 @@ from creditloom.functions.banking import is_owner
 from creditloom.functions.numbers import flag
 from creditloom.operators.frames import having
 from creditloom.operators.measures import total
-from creditloom.operators.point_in_time import join_before, totals_as_of, with_next_day
-from creditloom.operators.skew import spread_join
+from creditloom.operators.point_in_time import totals_as_of, with_next_day
+from creditloom.operators.skew import salted_join, spread_join
 
 
 def cards_before_loan(bank: Bank) -> DataFrame:
     """One row per loan and card that was issued earlier to a known holder of its account."""
-    cards = bank.card.select("card_id", "disp_id", F.col("issued").alias("date"))
-    held = spread_join(cards, bank.disp.drop("type"), "disp_id", heavy_right=True)
-    known = spread_join(held, bank.client.select("client_id"), "client_id", heavy_right=True)
-    loans = bank.loan.select("loan_id", "account_id", F.col("date").alias("granted"))
-    pairs = join_before(known.drop("client_id", "disp_id"), loans, "account_id", "granted")
-    return pairs.select("card_id", "loan_id", "account_id")
+    held = spread_join(bank.card.drop("type"), bank.disp.drop("type"), "disp_id")
+    known = spread_join(held, bank.client.select("client_id"), "client_id")
+    pairs = spread_join(known, bank.loan.select("loan_id", "account_id", "date"), "account_id")
+    return pairs.where(F.col("issued") < F.col("date")).select("card_id", "loan_id", "account_id")
 
 
 def prior_card_counts(bank: Bank) -> DataFrame:
@@ -74,10 +74,10 @@ def loan_overview(bank: Bank, cards: DataFrame) -> DataFrame:
     clients = bank.client.select("client_id", F.col("client_id").alias("c_id"))
     accounts = bank.account.select("account_id", F.col("account_id").alias("known_account"))
     rights = bank.disp.select("account_id", "client_id")
-    holders = spread_join(rights, clients, "client_id", "left", heavy_right=True).drop("client_id")
-    held = spread_join(accounts, holders, "account_id", "left", heavy_right=True)
-    loans = spread_join(bank.loan, held, "account_id", "left", heavy_right=True)
-    return spread_join(loans, cards.drop("account_id"), "loan_id", "left", heavy_right=True).select(
+    with_all = partial(salted_join, how="left", skewed="both")
+    holders = with_all(rights, clients, "client_id").drop("client_id")
+    loans = with_all(bank.loan, with_all(accounts, holders, "account_id"), "account_id")
+    return with_all(loans, cards.drop("account_id"), "loan_id").select(
         "c_id",
         F.col("known_account").alias("account_id"),
         "loan_id",

@@ -9,7 +9,7 @@ from creditloom.features.districts import district_debt_service, district_demogr
 from creditloom.functions.banking import age_bracket, is_owner
 from creditloom.functions.dates import completed_age
 from creditloom.functions.numbers import flag
-from creditloom.operators.skew import bounded_join, spread_join
+from creditloom.operators.skew import bounded_join, salted_join, spread_join
 
 LABEL = "status"
 
@@ -56,7 +56,7 @@ def training_dataset(
     """
     loans = behaviour.join(accounts, "loan_id").join(applicants, "loan_id")
     card_flags = cards.select("loan_id", flag(F.isnotnull("card_id")).alias("ccflag"))
-    rows = spread_join(loans, card_flags, "loan_id", "left", heavy_right=True).fillna({"ccflag": 0})
+    rows = salted_join(loans, card_flags, "loan_id", "left", skewed="right").fillna({"ccflag": 0})
     return _with_age_bracket(rows).select(LABEL, *FEATURES)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 # A decimal type that holds any bigint.
 WIDE_INTEGER = "decimal(20,0)"
 
+_GUARD_DIGITS = 13
 _LOW_BITS = 20
 _NUMBER_OR_EMPTY = r"\A(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)?\z"
 # Zero with an exponent, or an exponent so small that expanding it would stall a task.
@@ -57,13 +58,19 @@ def rounded_ratio(numerator: Column, denominator: Column, precision: int, scale:
     """The quotient of two whole numbers, rounded exactly once; null if the denominator is 0.
 
     Spark rounds a decimal quotient to a scale of its own, and rounding that again can be off by
-    one in the last place. Dropping the remainder first leaves a quotient that ends one place
-    beyond ``scale``, so the final cast is the only rounding.
+    one in the last place. It cannot be if there are as many guard digits as the denominator
+    has. For larger numbers the remainder is dropped first, which is exact but much slower.
     """
-    dividend = numerator.try_cast(f"decimal(37,{scale + 1})")
+    result = f"decimal({precision},{scale})"
     divisor = denominator.try_cast("decimal(28,0)")
+    guarded = F.try_divide(
+        numerator.try_cast(f"decimal(38,{scale + _GUARD_DIGITS})"),
+        denominator.try_cast(f"decimal({_GUARD_DIGITS},0)"),
+    )
+    dividend = numerator.try_cast(f"decimal(37,{scale + 1})")
     remainder = F.try_mod(dividend, divisor * Decimal(1).scaleb(-scale - 1))
-    return F.try_divide(dividend - remainder, divisor).try_cast(f"decimal({precision},{scale})")
+    truncated = F.try_divide(dividend - remainder, divisor)
+    return F.coalesce(guarded.try_cast(result), truncated.try_cast(result))
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditloom.operators.sizes import skew_matters
 from creditloom.operators.skew import heavy_keys, mark_heavy
 from creditloom.sources.scratch import materialize
 
@@ -22,6 +23,10 @@ def with_previous(
     An ordinary key is one window. A heavy key is cut into blocks of one day and at most about a
     million consecutive serials, and each block is told what the blocks before it ended on.
     """
+    order = [date, serial]
+    if not skew_matters(rows):
+        return rows.distinct().withColumns(values).withColumns(_look_back(values, [key], order))
+
     heavy = materialize(heavy_keys(rows, [key]))
     is_heavy = F.isnotnull("_slices")
     block = [key, "_day", "_run"]
@@ -32,9 +37,10 @@ def with_previous(
         is_heavy.alias("_heavy"),
     )
     within_block = blocked.distinct().withColumns(values)
-    within_block = within_block.withColumns(_look_back(values, block, [date, serial]))
+    within_block = within_block.withColumns(_look_back(values, block, order))
 
-    run_ends = _last_values(blocked.where("_heavy").withColumns(values), values, block, serial)
+    heavy_rows = blocked.where("_heavy").withColumns(values)
+    run_ends = materialize(_last_values(heavy_rows, values, block, serial))
     day_ends = _last_values(run_ends, values, [key, "_day"], "_run")
     within_day = run_ends.withColumns(_look_back(values, [key, "_day"], ["_run"]))
     across_days = day_ends.withColumns(_look_back(values, [key], ["_day"]))

@@ -84,12 +84,12 @@ def _remaining_neighbours(shared: DataFrame) -> DataFrame:
     classes = shared.select("group", "main").distinct()
     through_minor_group = classes.where(~F.array_contains("main", F.col("group")))
     others = classes.withColumnRenamed("main", "other_main")
-    apart = spread_join(through_minor_group, others, "group", heavy_right=True).where(
+    apart = spread_join(through_minor_group, others, "group").where(
         ~F.arrays_overlap("main", "other_main")
     )
-    one_side = spread_join(shared, apart, ["group", "main"], heavy_right=True)
+    one_side = spread_join(shared, apart, ["group", "main"])
     other_side = shared.withColumnsRenamed({"item": "other", "main": "other_main"})
-    pairs = spread_join(one_side, other_side, ["group", "other_main"], heavy_right=True)
+    pairs = spread_join(one_side, other_side, ["group", "other_main"])
     return pairs.select("item", "other").union(pairs.select("other", "item")).distinct()
 
 

@@ -2,6 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Below this many bytes of input, one task handles even a dominant key sooner than it can be split.
+SKEW_THRESHOLD_SETTING = "spark.creditloom.skewThresholdBytes"
+_DEFAULT_SKEW_THRESHOLD = 8 << 20
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the largest table that the rows are computed from; huge if Spark can't tell."""
@@ -9,7 +13,13 @@ def input_bytes(rows: DataFrame) -> int:
     return max(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
 
-def has_small_inputs(rows: DataFrame) -> bool:
+def skew_matters(rows: DataFrame) -> bool:
+    """Whether the rows come from enough data for a heavy key to hold up a job."""
+    threshold = rows.sparkSession.conf.get(SKEW_THRESHOLD_SETTING, str(_DEFAULT_SKEW_THRESHOLD))
+    return input_bytes(rows) > int(threshold)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
     """Whether every table behind the rows is within the session's broadcast threshold."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()

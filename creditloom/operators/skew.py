@@ -1,8 +1,9 @@
-"""Finding the keys that are too heavy for one task, and joining in spite of them.
+"""Equi-joins that give the rows of ``left.join(right, on, how)`` without a hot task.
 
-Spark's adaptive skew handling steps aside when a join shares its partitioning with an aggregate
-or window next to it, and it cannot split the optional side of an outer join. Both are common in
-these jobs, so heavy keys are salted explicitly.
+:func:`spread_join` is lazy and leaves the splitting to adaptive execution. :func:`salted_join`
+first samples the keys; it is for the ledger, where an adaptive split would copy a whole partition
+of the other side to each of thousands of tasks, and for the optional side of an outer join, which
+adaptive execution cannot split at all.
 """
 
 from collections.abc import Sequence
@@ -11,74 +12,67 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.operators.frames import having
-from creditloom.operators.sizes import has_small_inputs, shuffle_partitions
+from creditloom.operators.frames import having, stack
+from creditloom.operators.sizes import fits_broadcast, shuffle_partitions, skew_matters
 from creditloom.sources.scratch import materialize
 
 _SAMPLE_FRACTION = 0.01
 _SLICES_PER_TASK = 4
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Estimate which keys fill more than a quarter of a task, and how many ``_slices`` each needs.
+def spread_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    how: Literal["inner", "left", "left_semi"] = "inner",
+) -> DataFrame:
+    """A join whose heavy partitions adaptive execution is free to split.
 
-    Shares add up to one, so there are fewer than four such keys per shuffle partition however
-    large the input is, and the result is safe to broadcast. It only steers where rows are
-    processed, never which rows are.
+    Spark will not split a join that shares its partitioning with an aggregate, window or join next
+    to it. A second key, derived from the first, gives the join a shuffle of its own.
     """
-    counts = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(*keys).count()
-    all_slices = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    share = F.col("count") / counts.select(F.sum("count")).scalar()
-    sliced = counts.select(
-        F.struct(*keys).alias("_heavy_key"),
-        F.col("count").alias("_sampled"),
-        F.ceil(share * all_slices).alias("_slices"),
-    )
-    return sliced.where(F.col("_slices") > 1)
-
-
-def mark_heavy(rows: DataFrame, heavy: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the ``_slices`` of :func:`heavy_keys` to the rows; null for an ordinary key."""
-    marked = rows.join(F.broadcast(heavy), F.struct(*keys) == F.col("_heavy_key"), "left")
-    return marked.drop("_heavy_key", "_sampled")
+    keys = _as_list(on)
+    if not (skew_matters(left) or (how == "inner" and skew_matters(right))):
+        return left.join(right, keys, how)
+    # As text, equal keys hash alike even where one side has an int and the other a bigint.
+    second_key = F.hash(F.col(keys[0]).cast("string")).alias("_spread")
+    left, right = left.select("*", second_key), right.select("*", second_key)
+    return left.join(right, [*keys, "_spread"], how).drop("_spread")
 
 
-def spread_join(
+def salted_join(
     left: DataFrame,
     right: DataFrame,
     on: str | Sequence[str],
-    how: Literal["inner", "left", "left_semi"] = "inner",
+    how: Literal["inner", "left"] = "inner",
     *,
-    heavy_right: bool = False,
+    skewed: Literal["left", "right", "both"] = "left",
 ) -> DataFrame:
-    """An equi-join that gives the rows of ``left.join(right, on, how)`` without a hot task.
+    """A join that deals the rows of each heavy key on the ``skewed`` side to several tasks.
 
-    If a side comes from small tables, this is the plain join, and Spark decides by its own size
-    check what to broadcast. Otherwise the rows of each heavy left key are dealt to several
-    tasks, and only the matching right rows are copied to each. Pass ``heavy_right`` where one
-    key can also have any number of right rows; each key is then split on its heavier side.
+    Only that key's rows on the other side are copied to each. A key that is heavy on both sides is
+    split on the heavier one. A right side that Spark can broadcast needs no salt.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    if heavy_right and how == "left_semi":
-        raise ValueError("Reduce the right side of a semi-join to distinct keys instead.")
-    if has_small_inputs(right) or (has_small_inputs(left) and not heavy_right):
+    keys = _as_list(on)
+    sides = {"left": left, "right": having(right, *keys)}
+    suspects = [side for side in sides if skewed in (side, "both") and skew_matters(sides[side])]
+    if not suspects or fits_broadcast(right):
         return left.join(right, keys, how)
 
-    heavy = heavy_keys(left, keys).withColumn("_split_left", F.lit(True))
-    if heavy_right:
-        right = having(right, *keys)
-        heavy_on_right = heavy_keys(right, keys).withColumn("_split_left", F.lit(False))
-        heavier = [F.max_by(name, "_sampled").alias(name) for name in ("_slices", "_split_left")]
-        heavy = heavy.unionByName(heavy_on_right).groupBy("_heavy_key").agg(*heavier)
+    estimates = stack(
+        heavy_keys(sides[side], keys).withColumn("_split_left", F.lit(side == "left"))
+        for side in suspects
+    )
+    heavier = F.max(F.struct("_sampled", "_slices", "_split_left")).alias("heavier")
     # Both sides, and every retry of a lost task, must see the same estimate.
-    heavy = materialize(heavy)
+    heavy = materialize(estimates.groupBy("_heavy_key").agg(heavier).select("_heavy_key", "heavier.*"))
 
     split_left = F.col("_split_left")
     salted_left = _salt(left, heavy, keys, split=split_left)
-    salted_right = _salt(right, heavy, keys, split=~split_left)
+    salted_right = _salt(sides["right"], heavy, keys, split=~split_left)
     salted_right = salted_right.drop("_split_left").withColumn("_matched", F.lit(True))
     joined = salted_left.join(salted_right, [*keys, "_salt"], how)
-    if heavy_right and how == "left":
+    if how == "left":
         # A key that was split on the right has matches, though perhaps not in every slice.
         joined = joined.where(F.coalesce("_matched", split_left, F.lit(True)))
     return joined.drop("_salt", "_split_left", "_matched")
@@ -87,13 +81,37 @@ def spread_join(
 def bounded_join(left: DataFrame, right: DataFrame, on: str, bound: DataFrame) -> DataFrame:
     """An inner join to a summary of large tables that has no more rows than ``bound``.
 
-    The summary is broadcast if ``bound`` is small; otherwise this is :func:`spread_join`.
+    The summary is broadcast if ``bound`` is small enough; otherwise this is :func:`spread_join`.
     """
-    if has_small_inputs(bound):
+    if fits_broadcast(bound):
         return left.join(F.broadcast(right), on)
     return spread_join(left, right, on)
 
 
+def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Estimate which keys fill more than a quarter of a task, and how many ``_slices`` each needs.
+
+    Shares add up to one, so there are fewer than four such keys per shuffle partition however
+    large the input is, and the result is safe to broadcast. It only steers where rows are
+    processed, never which rows are.
+    """
+    counts = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(*keys).count()
+    all_slices = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    share = F.col("count") / counts.select(F.sum("count")).scalar()
+    sliced = counts.select(
+        F.struct(*keys).alias("_heavy_key"),
+        F.col("count").alias("_sampled"),
+        F.ceil(share * all_slices).alias("_slices"),
+    )
+    return sliced.where(F.col("_slices") > 1)
+
+
+def mark_heavy(rows: DataFrame, heavy: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the ``_slices`` of :func:`heavy_keys` to the rows; null for an ordinary key."""
+    marked = rows.join(F.broadcast(heavy), F.struct(*keys) == F.col("_heavy_key"), "left")
+    return marked.drop("_heavy_key", "_sampled")
+
+
 def _salt(rows: DataFrame, heavy: DataFrame, keys: Sequence[str], split: Column) -> DataFrame:
     """Send each row of a heavy key to one slice where ``split`` holds, and otherwise to all."""
     slices = F.col("_slices")
@@ -107,3 +125,7 @@ def _salt(rows: DataFrame, heavy: DataFrame, keys: Sequence[str], split: Column)
     )
     salted = mark_heavy(rows, heavy, keys).withColumn("_salt", salts)
     return salted.withColumn("_salt", F.explode("_salt")).drop("_slices")
+
+
+def _as_list(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)

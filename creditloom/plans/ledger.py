@@ -7,11 +7,10 @@ from creditloom.functions.dates import compact_date
 from creditloom.functions.text import strip_quotes
 from creditloom.operators.frames import having, move_column, stack, update_where
 from creditloom.operators.sizes import input_bytes
-from creditloom.sources.keyed import KeyedTable, parts_for
+from creditloom.sources.keyed import KeyedTable
 from creditloom.sources.scratch import materialize
 from creditloom.sources.warehouse import Warehouse
 
-# Revisions are settled once they are larger than this many bytes and this share of the ledger.
 SETTLE_BYTES = 1 << 28
 SETTLE_SHARE = 0.1
 
@@ -26,26 +25,26 @@ class StoredLedger:
 
     Corrections fall all over the ledger, and rewriting it for each small batch would cost far
     more than the batch. :meth:`revise` therefore upserts into a small table of revisions that take
-    precedence on reading, and :meth:`merge` rewrites the ledger's own files.
+    precedence on reading. They are settled into the ledger's own files by :meth:`merge`, or when
+    they have outgrown both ``settle_bytes`` and a tenth of the ledger.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, settle_bytes: int = SETTLE_BYTES):
         self.warehouse = warehouse
+        self._settle_bytes = settle_bytes
         self._entries = KeyedTable(warehouse, "ledger", "trans_id")
         self._revisions = KeyedTable(warehouse, "ledger_revisions", "trans_id")
         self._rejects = KeyedTable(warehouse, "feed_rejects", "feed_id")
 
     def start_from(self, trans: DataFrame) -> None:
         """Get ready for feeds. If there is no ledger yet, store the cleaned extract as one."""
-        self._entries.recover()
         delivery = {
             "delivered_at": F.lit(None).cast("timestamp_ntz"),
             "feed_id": F.lit(None).cast("bigint"),
         }
         entries = trans.distinct().withColumns(delivery)
-        if not self._entries.exists():
-            self._entries.replace(entries.withColumn("origin", F.lit("extract")), parts_for(trans))
-        self._revisions.prepare(entries, self._entries.parts)
+        self._entries.start_from(lambda: entries.withColumn("origin", F.lit("extract")))
+        self._revisions.prepare(entries)
         self._rejects.prepare(entries)
 
     def read(self) -> DataFrame:
@@ -56,10 +55,11 @@ class StoredLedger:
 
     def revise(self, feed: DataFrame) -> None:
         """Apply a feed at a cost that follows its own size, for batches that come often."""
-        records = materialize(_newest(self._set_aside_unnamed(feed)))
-        fed_before = stack([self._revisions.read_near(records), self._entries.read_near(records)])
-        self._revisions.upsert(_unless_outdated(records, having(fed_before, "feed_id")))
-        limit = max(SETTLE_BYTES, SETTLE_SHARE * input_bytes(self._entries.read()))
+        records = self._set_aside_unnamed(feed)
+        newer = _unless_outdated(_newest(records), self._entries_near(records))
+        parts = self._revisions.parts_of(records)
+        self._revisions.rewrite(parts, _newest(stack([self._revisions.read(parts), newer])))
+        limit = max(self._settle_bytes, SETTLE_SHARE * input_bytes(self._entries.read()))
         if input_bytes(self._revisions.read()) > limit:
             self._settle(self._revisions.read())
 
@@ -73,15 +73,20 @@ class StoredLedger:
         return self._entries.read()
 
     def _settle(self, records: DataFrame) -> None:
-        stored = self._entries.read_near(records)
+        parts = self._entries.parts_of(records)
+        stored = self._entries.read(parts)
         in_extract = stored.where(F.col("origin") != "inserted").select(
             "trans_id", F.lit("updated").alias("origin")
         )
-        newer = _unless_outdated(records, having(stored, "feed_id"))
-        changes = newer.join(in_extract, "trans_id", "left").fillna({"origin": "inserted"})
-        self._entries.upsert(materialize(changes))
+        newer = _unless_outdated(records, stored)
+        changed = newer.join(in_extract, "trans_id", "left").fillna({"origin": "inserted"})
+        kept = stored.join(newer, "trans_id", "left_anti")
+        self._entries.rewrite(parts, kept.unionByName(changed))
         self._revisions.clear()
 
+    def _entries_near(self, records: DataFrame) -> DataFrame:
+        return self._entries.read(self._entries.parts_of(records))
+
     def _set_aside_unnamed(self, feed: DataFrame) -> DataFrame:
         self._rejects.insert_new(feed.where(F.isnull("trans_id")))
         return having(feed, "trans_id")
@@ -114,8 +119,10 @@ def _newest(records: DataFrame) -> DataFrame:
     return records.groupBy("trans_id").agg(newest.alias("record")).select("record.*")
 
 
-def _unless_outdated(records: DataFrame, applied: DataFrame) -> DataFrame:
-    """The records for which no equal or newer one has been applied."""
-    applied = applied.select(F.col("trans_id").alias("applied_id"), _version().alias("applied"))
+def _unless_outdated(records: DataFrame, entries: DataFrame) -> DataFrame:
+    """The records whose entry does not stem from the same or a newer record already."""
+    applied = having(entries, "feed_id").select(
+        F.col("trans_id").alias("applied_id"), _version().alias("applied")
+    )
     outdated = (F.col("trans_id") == F.col("applied_id")) & (_version() <= F.col("applied"))
     return records.join(applied, outdated, "left_anti")

@@ -7,7 +7,7 @@ from creditloom.features.behaviour import distinct_loan_behaviour
 from creditloom.operators.frames import having, stack
 from creditloom.operators.skew import spread_join
 from creditloom.plans.ledger import StoredLedger
-from creditloom.sources.keyed import KeyedTable, parts_for
+from creditloom.sources.keyed import KeyedTable
 from creditloom.sources.scratch import materialize
 
 
@@ -22,11 +22,8 @@ class StoredBehaviour:
 
     def start(self) -> None:
         """Get ready for refreshes. If no features are stored yet, compute them for all loans."""
-        self._features.recover()
-        if not self._features.exists():
-            features = distinct_loan_behaviour(self._ledger.read(), self._loan)
-            self._features.replace(features, parts_for(self._loan))
-        self._stale.prepare(self._loan.select("account_id"), parts=1)
+        self._features.start_from(lambda: materialize(self._compute(self._loan)))
+        self._stale.prepare(self._loan.select("account_id"))
 
     def refresh(self, feed: DataFrame) -> DataFrame:
         """Apply a feed to the ledger and recompute only the loans on the accounts that it touches.
@@ -38,14 +35,18 @@ class StoredBehaviour:
         self._stale.insert_new(self._touched_accounts(feed))
         self._ledger.revise(feed)
 
-        loans = materialize(spread_join(self._loan, self._stale.read(), "account_id", "left_semi"))
-        fresh = materialize(self._with_state(distinct_loan_behaviour(self._ledger.read(), loans)))
-        self._features.upsert(fresh.drop("refresh_state"), replacing=loans.distinct())
+        touched = spread_join(self._loan.distinct(), self._stale.read(), "account_id", "left_semi")
+        loans = materialize(touched)
+        fresh = materialize(self._with_state(self._compute(loans)))
+        self._features.upsert(fresh.drop("refresh_state"), replacing=loans)
         self._stale.clear()
 
         states = fresh.select("loan_id", "refresh_state")
         return self._features.read().join(states, "loan_id", "left").fillna({"refresh_state": "same"})
 
+    def _compute(self, loans: DataFrame) -> DataFrame:
+        return distinct_loan_behaviour(self._ledger.read(), loans)
+
     def _touched_accounts(self, feed: DataFrame) -> DataFrame:
         records = having(feed, "trans_id")
         named = records.select("trans_id").distinct()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.features.history import transactions_before_loan
-from creditloom.operators.skew import spread_join
+from creditloom.operators.skew import salted_join
 
 _LONGEST_PURPOSE = len("household")
 
@@ -35,8 +35,9 @@ def distinct_payment_symbols(trans: DataFrame, loan: DataFrame) -> DataFrame:
     An entry is in some history if it precedes its account's last loan, so one scan answers both.
     """
     last_loans = loan.groupBy("account_id").agg(F.max("date").alias("last_loan"))
+    entries = trans.select("account_id", "date", "k_symbol")
     symbols = (
-        spread_join(trans.select("account_id", "date", "k_symbol"), last_loans, "account_id", "left")
+        salted_join(entries, last_loans, "account_id", "left")
         .groupBy("k_symbol")
         .agg(F.max(F.col("date") < F.col("last_loan")).alias("in_history"))
     )

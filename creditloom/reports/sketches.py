@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from creditloom.features.districts import account_districts
 from creditloom.operators.frames import dated, having
-from creditloom.operators.skew import spread_join
+from creditloom.operators.skew import salted_join
 
 PERCENTILES = (5, 25, 50, 75, 95)
 
@@ -27,7 +27,7 @@ def approx_balance_quantiles(trans: DataFrame, account: DataFrame) -> DataFrame:
     fractions = [percent / 100 for percent in PERCENTILES]
     estimates = F.percentile_approx("balance", fractions, _QUANTILE_ACCURACY)
     return (
-        spread_join(balances, account_districts(account), "account_id")
+        salted_join(balances, account_districts(account), "account_id")
         .groupBy("district_id", "year")
         .agg(
             F.count("*").alias("entries"),

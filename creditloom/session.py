@@ -12,16 +12,32 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 partitions Spark averages block sizes, which would hide skew from the planner.
     "spark.shuffle.accurateBlockSkewedFactor": "5.0",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # One feature build generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds code to its session, and isolation would have each stream compile its own classes.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine the data is small, so files are split finely and tasks claim little memory.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xmn1500m -XX:MetaspaceSize=512m"
+        " -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.files.openCostInBytes": "1m",
+}
+
 
 def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
+    local_cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("creditloom")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    """Start or join a session on ``local_cores`` of this machine, or where it was submitted."""
+    builder = SparkSession.builder.appName("creditloom").config(map=DEFAULT_SETTINGS)
+    if local_cores:
+        builder = builder.master(f"local[{local_cores}]").config(map=LOCAL_SETTINGS)
+        builder = builder.config("spark.sql.shuffle.partitions", local_cores)
+    return builder.config(map=dict(settings or {})).getOrCreate()

@@ -1,28 +1,31 @@
 """Stored tables that take inserts, updates and removals without being rewritten whole."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.functions.numbers import or_zero
 from creditloom.operators.sizes import input_bytes
 from creditloom.sources.warehouse import PARTITION, Warehouse
 
-DEFAULT_PARTS = 64
+PART_SIZE_SETTING = "spark.creditloom.partBytes"
 
+_DEFAULT_PART_SIZE = 128 << 20
 _MOST_PARTS = 100_000
-_BYTES_PER_PART = 1 << 30
 _ID_RUN_BITS = 16
-
-
-def parts_for(rows: DataFrame) -> int:
-    """A number of parts that gives each about a gigabyte of the input behind the rows."""
-    return min(max(input_bytes(rows) // _BYTES_PER_PART, DEFAULT_PARTS), _MOST_PARTS)
+# A table is split further once it has grown by this factor.
+_GROWTH = 4
+# Up to this many parts, each task may write a file to each part instead of shuffling first.
+_FEW_PARTS = 4
 
 
 class KeyedTable:
     """A warehouse table with one row per key, whose first key column is an integer id.
 
-    Runs of 65,536 consecutive ids are dealt in turn to a fixed number of parts. New records have
-    neighbouring ids, so a change reads and rewrites a few parts and leaves the rest alone.
+    Runs of 65,536 consecutive ids are dealt in turn to the table's parts, whose number follows its
+    size. New records have neighbouring ids, so a change reads and rewrites a few parts and leaves
+    the rest alone.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, *keys: str):
@@ -30,45 +33,38 @@ class KeyedTable:
         self.name = name
         self.keys = list(keys)
 
-    def replace(self, rows: DataFrame, parts: int = DEFAULT_PARTS) -> None:
-        """Store rows in place of any earlier content. The number of parts stays with the table."""
-        self.warehouse.replace(self.name, self._with_part(rows, parts).hint("rebalance", PARTITION))
-
-    def exists(self) -> bool:
-        """Whether the table has been stored."""
-        return self.warehouse.has(self.name)
-
-    def recover(self) -> None:
-        """Finish a change that an earlier job had begun to apply when it stopped."""
+    def prepare(self, template: DataFrame) -> None:
+        """Get ready for changes, creating the table with the template's columns if it is missing."""
         self.warehouse.recover(self.name)
+        self.warehouse.create(self.name, self._with_part(template, 1).schema)
 
-    def prepare(self, template: DataFrame, parts: int = DEFAULT_PARTS) -> None:
-        """Make the table ready for changes, creating it with the template's columns if need be."""
-        self.recover()
-        self.warehouse.create(self.name, self._with_part(template, parts).schema)
-
-    def clear(self) -> None:
-        """Remove all rows."""
-        stored = self.warehouse.read(self.name)
-        if input_bytes(stored):
-            self.warehouse.rewrite(self.name, stored.limit(0))
-
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self.warehouse.read(self.name).drop(PARTITION)
-
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The parts that the keys of ``rows`` fall in, which is all that a lookup has to read."""
-        return self._read_parts(self._parts_of(rows))
+    def start_from(self, first_rows: Callable[[], DataFrame]) -> None:
+        """Get ready for changes, computing and storing the first rows if the table is missing."""
+        self.warehouse.recover(self.name)
+        if not self.warehouse.has(self.name):
+            rows = first_rows()
+            self.warehouse.replace(self.name, self._placed(rows, self._parts_needed(rows)))
+
+    def read(self, parts: list[int] | None = None) -> DataFrame:
+        """The rows of the listed parts, or all rows."""
+        rows = self.warehouse.read(self.name)
+        return (rows if parts is None else rows.where(F.col(PARTITION).isin(parts))).drop(PARTITION)
+
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """The parts that can hold the keys of these rows. The list is good until the next change."""
+        count = self._part_count()
+        if count == 1:
+            return [0]
+        # At most one small row per part comes back, however many rows there are.
+        found = self._with_part(rows, count).select(PARTITION).distinct().collect()
+        return sorted(row[PARTITION] for row in found)
 
-    def insert_new(self, rows: DataFrame) -> None:
-        """Append the rows whose key is not stored yet, each key once. A repeat adds nothing."""
-        parts = self._parts_of(rows)
-        if not parts:
-            return
-        new = rows.dropDuplicates(self.keys).join(self._read_parts(parts), self.keys, "left_anti")
-        placed = self._with_part(new.select(rows.columns), self.parts).hint("rebalance", PARTITION)
-        placed.write.mode("append").partitionBy(PARTITION).parquet(self.warehouse.path(self.name))
+    def rewrite(self, parts: list[int], rows: DataFrame) -> None:
+        """Make the rows, whose keys must belong there, the whole content of the listed parts."""
+        if parts:
+            placed = self._placed(rows, self._part_count(), len(parts))
+            self.warehouse.rewrite(self.name, placed, parts)
+            self._split_if_grown()
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Insert or update rows, which hold each key once. A repeat changes nothing.
@@ -76,28 +72,41 @@ class KeyedTable:
         ``replacing`` may name more keys than the rows have; those are removed from the table.
         """
         stale = (rows if replacing is None else replacing).select(self.keys)
-        parts = self._parts_of(stale)
-        if not parts:
-            return
-        stored = self._read_parts(parts)
+        parts = self.parts_of(stale)
+        stored = self.read(parts)
         kept = stored.join(stale, self.keys, "left_anti").select(stored.columns)
-        merged = self._with_part(kept.unionByName(rows), self.parts)
-        self.warehouse.rewrite(self.name, merged.hint("rebalance", PARTITION), parts)
+        self.rewrite(parts, kept.unionByName(rows))
+
+    def insert_new(self, rows: DataFrame) -> None:
+        """Append the rows whose key is not stored yet. Rows that share a key must be copies."""
+        parts = self.parts_of(rows)
+        new = rows.distinct().join(self.read(parts), self.keys, "left_anti").select(rows.columns)
+        self.warehouse.append(self.name, self._placed(new, self._part_count(), len(parts)))
+        self._split_if_grown()
+
+    def clear(self) -> None:
+        """Remove all rows."""
+        stored = self.read()
+        if input_bytes(stored):
+            self.warehouse.rewrite(self.name, self._with_part(stored.limit(0), 1))
 
-    @property
-    def parts(self) -> int:
-        """The number of parts that the table was created with."""
+    def _part_count(self) -> int:
         return self.warehouse.schema(self.name)[PARTITION].metadata["parts"]
 
-    def _with_part(self, rows: DataFrame, parts: int) -> DataFrame:
-        part = F.pmod(F.shiftright(self.keys[0], _ID_RUN_BITS), F.lit(parts)).cast("int")
-        return rows.select("*", part.alias(PARTITION, metadata={"parts": parts}))
+    def _parts_needed(self, rows: DataFrame) -> int:
+        part_size = int(self.warehouse.spark.conf.get(PART_SIZE_SETTING, str(_DEFAULT_PART_SIZE)))
+        return min(input_bytes(rows) // part_size + 1, _MOST_PARTS)
 
-    def _parts_of(self, rows: DataFrame) -> list[int]:
-        # At most one small row per part comes back, however many rows there are.
-        found = self._with_part(rows, self.parts).select(PARTITION).distinct().collect()
-        return sorted(row[PARTITION] for row in found)
+    def _split_if_grown(self) -> None:
+        stored = self.read()
+        needed = self._parts_needed(stored)
+        if needed >= _GROWTH * self._part_count():
+            self.warehouse.rewrite(self.name, self._placed(stored, needed))
+
+    def _with_part(self, rows: DataFrame, count: int) -> DataFrame:
+        part = F.pmod(F.shiftright(or_zero(self.keys[0]), _ID_RUN_BITS), count).cast("int")
+        return rows.select("*", part.alias(PARTITION, metadata={"parts": count}))
 
-    def _read_parts(self, parts: list[int]) -> DataFrame:
-        stored = self.warehouse.read(self.name)
-        return stored.where(F.col(PARTITION).isin(parts)).drop(PARTITION)
+    def _placed(self, rows: DataFrame, count: int, touched: int | None = None) -> DataFrame:
+        placed = self._with_part(rows, count)
+        return placed if (touched or count) <= _FEW_PARTS else placed.hint("rebalance", PARTITION)

@@ -3,7 +3,7 @@
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -71,18 +71,22 @@ class Warehouse:
         self._blank(f"{self.path(name)}/{_SCHEMA_NOTE}")
         self._blank(self._pending_note(name))
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, rows_per_file: int | None = None) -> DataFrame:
         """Store rows in place of any earlier content and return them as read back.
 
         The rows must not come from the table itself; :meth:`rewrite` is for that.
         """
         self.withdraw(name)
-        self._store(name, rows)
+        self._store(name, rows, rows_per_file)
         return self.read(name)
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a stored table. After a stop, some of them may be there and others not."""
+        _writer(rows).mode("append").parquet(self.path(name))
+
     def put_part(self, name: str, part: int, rows: DataFrame) -> None:
         """Store rows as one numbered part of a table, so that a retry cannot double them."""
-        _write(rows, f"{self.path(name)}/{PARTITION}={part}")
+        _writer(rows).parquet(self._part_path(name, part))
         self._note_schema(name, rows.withColumn(PARTITION, F.lit(part).cast("bigint")).schema)
 
     def rewrite(self, name: str, rows: DataFrame, parts: Sequence[int] | None = None) -> None:
@@ -91,7 +95,7 @@ class Warehouse:
         The rows are staged in full before the table is touched. A stop before that point leaves
         the table as it was, and after it :meth:`recover` finishes the change.
         """
-        _write(rows, self._staging(name))
+        _writer(rows).parquet(self._staging(name))
         change = {"schema": rows.schema.jsonValue(), "parts": parts}
         files.write_note(self.spark, self._pending_note(name), json.dumps(change))
         self.recover(name)
@@ -105,22 +109,33 @@ class Warehouse:
         schema = StructType.fromJson(change["schema"])
         staged = self.spark.read.schema(schema).parquet(self._staging(name))
         if change["parts"] is None:
-            self._store(name, staged)
+            _writer(staged).parquet(self.path(name))
+            self._note_schema(name, schema)
         else:
             self._store_parts(name, staged, change["parts"])
         self._blank(self._pending_note(name))
 
     def register(self, database: str) -> None:
-        """Publish the tables in Spark's catalog, so that SQL can name them ``database.table``."""
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [f"`{database}`"])
+        """Publish the tables in Spark's catalog, so that SQL can name them ``database.table``.
+
+        They are external tables, which own no files. Publishing again renews their entries.
+        """
         catalog = self.spark.catalog
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
         for name in self.tables():
-            table, schema = f"`{database}`.`{name}`", self.schema(name)
-            if not catalog.tableExists(table):
-                catalog.createTable(table, self.path(name), "parquet", schema)
-            if PARTITION in schema.names:
+            table, schema = f"{_quoted(database)}.{_quoted(name)}", self.schema(name)
+            if catalog.tableExists(table) and catalog.getTable(table).tableType == "EXTERNAL":
+                self.spark.sql(f"DROP TABLE {table}")
+            layout = f"PARTITIONED BY ({PARTITION})" if PARTITION in schema.names else ""
+            self.spark.sql(
+                f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet {layout} LOCATION {{folder}}",
+                folder=files.qualified(self.spark, self.path(name)),
+            )
+            if layout:
                 catalog.recoverPartitions(table)
-            catalog.refreshTable(table)
+
+    def _part_path(self, name: str, part: int) -> str:
+        return f"{self.path(name)}/{PARTITION}={part}"
 
     def _staging(self, name: str) -> str:
         return self.path(f"staging/{name}")
@@ -135,18 +150,25 @@ class Warehouse:
     def _note_schema(self, name: str, schema: StructType) -> None:
         files.write_note(self.spark, f"{self.path(name)}/{_SCHEMA_NOTE}", schema.json())
 
-    def _store(self, name: str, rows: DataFrame) -> None:
-        _write(rows, self.path(name))
+    def _store(self, name: str, rows: DataFrame, rows_per_file: int | None = None) -> None:
+        writer = _writer(rows)
+        if rows_per_file:
+            writer = writer.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(self.path(name))
         self._note_schema(name, rows.schema)
 
     def _store_parts(self, name: str, staged: DataFrame, parts: Sequence[int]) -> None:
-        _write(staged, self.path(name), overwrite="dynamic")
+        _writer(staged).option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
         # A dynamic overwrite skips the parts that have no rows left.
         folders = files.matching(self.spark, f"{self._staging(name)}/{PARTITION}=*")
         for part in set(parts) - {int(folder.rpartition("=")[2]) for folder in folders}:
-            _write(staged.drop(PARTITION).limit(0), f"{self.path(name)}/{PARTITION}={part}")
+            _writer(staged.drop(PARTITION).limit(0)).parquet(self._part_path(name, part))
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"
 
 
-def _write(rows: DataFrame, path: str, overwrite: str = "static") -> None:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
-    writer.parquet(path, partitionBy=PARTITION if PARTITION in rows.columns else None)
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.partitionBy(PARTITION) if PARTITION in rows.columns else writer

@@ -15,7 +15,7 @@ from creditloom.functions.banking import is_overdrawn
 from creditloom.functions.dates import month_number
 from creditloom.operators.frames import dated, no_rows, stack
 from creditloom.operators.skew import spread_join
-from creditloom.sources.keyed import DEFAULT_PARTS, KeyedTable, parts_for
+from creditloom.sources.keyed import KeyedTable
 from creditloom.sources.scratch import materialize
 from creditloom.sources.warehouse import Warehouse
 from creditloom.streaming.inbox import start
@@ -26,10 +26,7 @@ BEHAVIOUR = "current_loan_behaviour"
 
 
 def track_balances(
-    raw_entries: DataFrame,
-    warehouse: Warehouse,
-    interval: str | None = None,
-    parts: int = DEFAULT_PARTS,
+    raw_entries: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``account_balances``: each account's latest and lowest balance.
 
@@ -49,7 +46,7 @@ def track_balances(
         )
     )
     table = KeyedTable(warehouse, BALANCES, "account_id")
-    table.prepare(accounts, parts)
+    table.prepare(accounts)
 
     def on_batch(changed: DataFrame, _batch_id: int) -> None:
         table.upsert(materialize(changed))
@@ -64,10 +61,10 @@ def raise_overdraft_alerts(
     overdrafts = clean_trans(raw_entries).where(is_overdrawn()).select("account_id", "date")
     loans = loan.drop("amount", "status").distinct()
     table = KeyedTable(warehouse, ALERTS, "loan_id", "month_start")
-    table.prepare(_alerts(no_rows(overdrafts), no_rows(loans)), parts_for(loan))
+    table.prepare(_alerts(no_rows(overdrafts), no_rows(loans)))
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        table.insert_new(materialize(_alerts(batch, loans)))
+        table.insert_new(_alerts(batch, loans))
 
     return start(overdrafts, on_batch, warehouse, ALERTS, interval)
 
@@ -81,17 +78,17 @@ def track_loan_behaviour(
     reading earlier entries. Its ``batch_id`` keeps a repeated batch from being added twice.
     """
     entries = clean_trans(raw_entries).select("account_id", "date", "operation", "amount", "balance")
-    key = list(BEHAVIOUR_KEY)
-    table = KeyedTable(warehouse, BEHAVIOUR, *key)
+    table = KeyedTable(warehouse, BEHAVIOUR, *BEHAVIOUR_KEY)
     template = _stored_behaviour(behaviour_totals(no_rows(entries), no_rows(loan)), 0)
-    table.prepare(template, parts_for(loan))
+    table.prepare(template)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(behaviour_totals(batch, loan))
-        stored = table.read_near(arrived)
-        to_add = arrived.join(stored.where(F.col("batch_id") >= batch_id), key, "left_anti")
-        earlier = stored.join(to_add, key, "left_semi").select("totals.*")
-        table.upsert(_stored_behaviour(stack([earlier, to_add]), batch_id), replacing=to_add)
+        parts = table.parts_of(arrived)
+        stored = table.read(parts)
+        if stored.where(F.col("batch_id") == batch_id).isEmpty():
+            totals = stack([stored.select("totals.*"), arrived])
+            table.rewrite(parts, _stored_behaviour(totals, batch_id))
 
     return start(entries, on_batch, warehouse, BEHAVIOUR, interval)
 

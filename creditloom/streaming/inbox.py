@@ -30,10 +30,11 @@ def replay(source: str, table: str, warehouse: Warehouse, batches: int = REPLAY_
     spark, inbox = warehouse.spark, f"inbox/{table}"
     rows, folder = read_table(spark, source, table), table_path(source, table)
     if not warehouse.has(inbox) and len(rows.inputFiles()) < max(batches, 2):
-        warehouse.replace(inbox, rows.repartition(batches * _FILES_PER_REPLAY_BATCH))
+        per_file = math.ceil(rows.count() / (batches * _FILES_PER_REPLAY_BATCH))
+        warehouse.replace(inbox, rows, rows_per_file=per_file)
     if warehouse.has(inbox):
         rows, folder = warehouse.read(inbox), warehouse.path(inbox)
-    return read_inbox(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
+    return read_inbox(spark, folder, table, max(math.ceil(len(rows.inputFiles()) / batches), 1))
 
 
 def start(

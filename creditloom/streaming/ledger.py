@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from creditloom.cleaning.tables import clean_trans
 from creditloom.functions.numbers import or_zero
 from creditloom.plans.ledger import StoredLedger
-from creditloom.sources.keyed import DEFAULT_PARTS, KeyedTable
+from creditloom.sources.keyed import KeyedTable
 from creditloom.sources.warehouse import Warehouse
 from creditloom.streaming.inbox import start
 
@@ -19,10 +19,7 @@ GRACE_DAYS = 3
 
 
 def ingest_entries(
-    raw_entries: DataFrame,
-    warehouse: Warehouse,
-    interval: str | None = None,
-    parts: int = DEFAULT_PARTS,
+    raw_entries: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Clean arriving entries and append each to ``ingested_ledger`` once.
 
@@ -30,7 +27,7 @@ def ingest_entries(
     looking their id up in the stored ledger, so they can come any time apart and no state grows.
     """
     ledger = KeyedTable(warehouse, INGESTED, "trans_id")
-    ledger.prepare(clean_trans(raw_entries), parts)
+    ledger.prepare(clean_trans(raw_entries))
 
     def on_batch(raw: DataFrame, batch_id: int) -> None:
         entries = clean_trans(raw)

@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.cleaning.bank import Bank
 from creditloom.plans.ledger import StoredLedger
-from creditloom.sources.keyed import parts_for
-from creditloom.sources.tables import read_table
 from creditloom.sources.warehouse import PARTITION, Warehouse
 from creditloom.streaming import accounts, ledger
 from creditloom.streaming.inbox import replay
@@ -17,9 +15,7 @@ from creditloom.streaming.inbox import replay
 def stream_ledger_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Clean the ledger batch by batch and append each usable entry to a stored ledger once."""
     warehouse = Warehouse(spark, target)
-    parts = parts_for(read_table(spark, source, "raw_trans"))
-    entries = replay(source, "raw_trans", warehouse)
-    ledger.ingest_entries(entries, warehouse, parts=parts).awaitTermination()
+    ledger.ingest_entries(replay(source, "raw_trans", warehouse), warehouse).awaitTermination()
     return warehouse.read(ledger.INGESTED).drop(PARTITION)
 
 
