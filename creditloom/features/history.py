@@ -32,8 +32,8 @@ def transactions_before_loan(trans: DataFrame, loan: DataFrame) -> DataFrame:
 def history_of_loan(trans: DataFrame, loan: DataFrame, loan_id: int) -> DataFrame:
     """The rows of :func:`transactions_before_loan` for one loan."""
     chosen = loan.where(F.col("loan_id") == loan_id)
-    # Scalar bounds reach the ledger's scan, which can then skip other accounts' row groups.
-    first, last = (chosen.select(pick("account_id")).scalar() for pick in (F.min, F.max))
+    # Constant bounds reach the ledger's scan, which can then skip other accounts' row groups.
+    first, last = chosen.select(F.min("account_id"), F.max("account_id")).first()
     entries = trans.where(F.col("account_id").between(first, last))
     return transactions_before_loan(entries, chosen)
 

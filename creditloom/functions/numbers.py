@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 # A decimal type that holds any bigint.
 WIDE_INTEGER = "decimal(20,0)"
 
+# The pattern of a decimal number with optional sign and exponent, or of nothing.
+NUMBER_OR_EMPTY = r"(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)?"
+
 _GUARD_DIGITS = 13
 _LOW_BITS = 20
-_NUMBER_OR_EMPTY = r"\A(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)?\z"
 # Zero with an exponent, or an exponent so small that expanding it would stall a task.
 _VANISHING = r"\A[+-]?[0.]++[eE]|[eE]-0*+[0-9]{5}"
 
 
 def is_junk_number(text: Column) -> Column:
     """Whether the text is neither empty nor a decimal number with optional sign and exponent."""
-    return ~text.rlike(_NUMBER_OR_EMPTY)
+    return ~text.rlike(rf"\A{NUMBER_OR_EMPTY}\z")
 
 
 def parse_number(text: Column, data_type: str, junk: int | None = 0) -> Column:
@@ -31,10 +33,11 @@ def parse_number(text: Column, data_type: str, junk: int | None = 0) -> Column:
     """
     # A direct cast to an integer type would reject fractions instead of rounding them.
     rounded = text if data_type.startswith("decimal") else text.try_cast(WIDE_INTEGER)
+    has_exponent = text.contains("e") | text.contains("E")
     return (
         F.when(text == "", None)
         .when(is_junk_number(text), junk)
-        .when(text.rlike(_VANISHING), 0)
+        .when(has_exponent & text.rlike(_VANISHING), 0)
         .otherwise(rounded.try_cast(data_type))
         .cast(data_type)
     )

@@ -21,17 +21,21 @@ def having(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(reduce(and_, map(F.isnotnull, columns)))
 
 
-def computed_once(rows: DataFrame, name: str) -> DataFrame:
-    """The same rows, with a costly column shielded from being computed again in filters on it.
+def own_step(rows: DataFrame) -> DataFrame:
+    """The same rows, with the steps before and after them generated as separate methods.
 
-    Spark copies a column's expression into each such filter, but not past a generator.
+    Spark fuses projections into one method, and the JVM only interprets a method of over 8,000
+    bytes, which makes it several times slower. A generator over all columns ends the method.
     """
-    return rows.withColumn(name, F.explode(F.array(name)))
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
 
 
 def dated(rows: DataFrame, *columns: str) -> DataFrame:
-    """The rows that have a ``date`` and a value in each of the other columns."""
-    return having(computed_once(rows, "date"), "date", *columns)
+    """The rows that have a ``date`` and a value in each of the other columns.
+
+    Spark would parse the date again in every filter on it, but it moves none past a generator.
+    """
+    return having(rows.withColumn("date", F.explode(F.array("date"))), "date", *columns)
 
 
 def update_where(rows: DataFrame, name: str, value: Column | None, condition: Column) -> DataFrame:

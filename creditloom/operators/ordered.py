@@ -5,6 +5,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditloom.functions.numbers import or_zero
+from creditloom.operators.frames import dated
 from creditloom.operators.sizes import skew_matters
 from creditloom.operators.skew import heavy_keys, mark_heavy
 from creditloom.sources.scratch import materialize
@@ -12,40 +14,40 @@ from creditloom.sources.scratch import materialize
 ID_RUN_BITS = 20
 
 
-def with_previous(
-    rows: DataFrame, key: str, date: str, serial: str, values: Mapping[str, Column]
-) -> DataFrame:
+def with_previous(rows: DataFrame, key: str, serial: str, values: Mapping[str, Column]) -> DataFrame:
     """Add, for each of ``values``, its last non-null result among the earlier rows of the key.
 
-    Rows are ordered by ``date``, then by the integer ``serial``. None of the three columns may be
-    null, and copies of a row are returned once.
+    Rows are ordered by their ``date``, then by the integer ``serial``. Those that lack a key or
+    date have no place in that order and are left out, and copies of a row are returned once.
 
     An ordinary key is one window. A heavy key is cut into blocks of one day and at most about a
     million consecutive serials, and each block is told what the blocks before it ended on.
     """
-    order = [date, serial]
+
+    def look_back_within(source: DataFrame, group: list[str]) -> DataFrame:
+        own_values = source.distinct().withColumns(values)
+        return own_values.withColumns(_look_back(values, group, ["date", serial]))
+
     if not skew_matters(rows):
-        return rows.distinct().withColumns(values).withColumns(_look_back(values, [key], order))
+        return look_back_within(dated(rows, key), [key])
 
-    heavy = materialize(heavy_keys(rows, [key]))
+    marked = dated(mark_heavy(rows, materialize(heavy_keys(rows, [key])), [key]), key)
     is_heavy = F.isnotnull("_slices")
     block = [key, "_day", "_run"]
-    blocked = mark_heavy(rows, heavy, [key]).select(
-        *rows.columns,
-        F.when(is_heavy, F.unix_date(date)).otherwise(0).alias("_day"),
-        F.when(is_heavy, F.shiftright(serial, ID_RUN_BITS)).otherwise(0).alias("_run"),
-        is_heavy.alias("_heavy"),
+    blocked = marked.withColumns(
+        {
+            "_day": or_zero(F.when(is_heavy, F.unix_date("date"))),
+            "_run": or_zero(F.when(is_heavy, F.shiftright(serial, ID_RUN_BITS))),
+        }
     )
-    within_block = blocked.distinct().withColumns(values)
-    within_block = within_block.withColumns(_look_back(values, block, order))
-
-    heavy_rows = blocked.where("_heavy").withColumns(values)
+    heavy_rows = blocked.where(is_heavy).withColumns(values)
     run_ends = materialize(_last_values(heavy_rows, values, block, serial))
     day_ends = _last_values(run_ends, values, [key, "_day"], "_run")
     within_day = run_ends.withColumns(_look_back(values, [key, "_day"], ["_run"]))
     across_days = day_ends.withColumns(_look_back(values, [key], ["_day"]))
     before_block = _fill_from(within_day, across_days, [key, "_day"], values)
-    return _fill_from(within_block, before_block, block, values).select(*rows.columns, *values)
+    filled = _fill_from(look_back_within(blocked, block), before_block, block, values)
+    return filled.select(*rows.columns, *values)
 
 
 def _look_back(

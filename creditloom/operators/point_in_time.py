@@ -19,7 +19,7 @@ from creditloom.operators.skew import salted_join, spread_join
 
 def join_before(facts: DataFrame, anchors: DataFrame, key: str, anchor_date: str) -> DataFrame:
     """Pair each anchor with all facts of its key that are dated before its ``anchor_date``."""
-    pairs = salted_join(dated(facts), anchors, key, skewed="both")
+    pairs = salted_join(dated(facts), anchors, key, skewed="both", left_keys=facts)
     return pairs.where(F.col("date") < F.col(anchor_date))
 
 
@@ -35,7 +35,7 @@ def with_next_anchor(facts: DataFrame, anchors: DataFrame, key: str) -> DataFram
     )
     date, since = F.col("date"), F.col("_since")
     in_period = (date < F.col("cutoff")) & (since.isNull() | (date >= since))
-    return salted_join(dated(facts), periods, key).where(in_period).drop("_since")
+    return salted_join(dated(facts), periods, key, left_keys=facts).where(in_period).drop("_since")
 
 
 def with_next_day(facts: DataFrame) -> DataFrame:

@@ -47,14 +47,16 @@ def salted_join(
     how: Literal["inner", "left"] = "inner",
     *,
     skewed: Literal["left", "right", "both"] = "left",
+    left_keys: DataFrame | None = None,
 ) -> DataFrame:
     """A join that deals the rows of each heavy key on the ``skewed`` side to several tasks.
 
     Only that key's rows on the other side are copied to each. A key that is heavy on both sides is
-    split on the heavier one. A right side that Spark can broadcast needs no salt.
+    split on the heavier one. A right side that Spark can broadcast needs no salt. ``left_keys`` is
+    sampled in place of the left side, if it has about the same keys and is cheaper to compute.
     """
     keys = _as_list(on)
-    sides = {"left": left, "right": having(right, *keys)}
+    sides = {"left": left if left_keys is None else left_keys, "right": having(right, *keys)}
     suspects = [side for side in sides if skewed in (side, "both") and skew_matters(sides[side])]
     if not suspects or fits_broadcast(right):
         return left.join(right, keys, how)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.banking import is_deposit
-from creditloom.operators.frames import dated
 from creditloom.operators.ordered import with_previous
 
 
@@ -14,7 +13,7 @@ def ledger_balance_breaks(trans: DataFrame) -> DataFrame:
     Pass a ledger that was cleaned with ``exact_money``, since rounding alone would cause breaks.
     """
     amount = F.col("amount")
-    entries = dated(trans, "account_id").select(
+    entries = trans.select(
         "trans_id",
         "account_id",
         "date",
@@ -24,7 +23,7 @@ def ledger_balance_breaks(trans: DataFrame) -> DataFrame:
     previous = {"previous": F.struct("trans_id", "balance")}
     expected = (F.col("previous.balance") + F.col("change")).cast("decimal(14,2)")
     return (
-        with_previous(entries, "account_id", "date", "trans_id", previous)
+        with_previous(entries, "account_id", "trans_id", previous)
         .where(F.col("balance") != expected)
         .select(
             "trans_id",

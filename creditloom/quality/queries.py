@@ -5,25 +5,25 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom.cleaning.bank import Bank
 from creditloom.cleaning.tables import clean_trans
 from creditloom.features.feature_set import FeatureSet
-from creditloom.quality import keys, ledger, loading, loans
+from creditloom.quality import keys, ledger, lines, loans, translations
 from creditloom.sources.tables import read_raw_tables, read_table
 
 
 def extract_load_warnings(spark: SparkSession, source: str) -> DataFrame:
     """The extract lines that are short, too long or have junk for a number."""
-    return loading.extract_load_warnings(read_table(spark, source, "extract_lines"))
+    return lines.extract_load_warnings(read_table(spark, source, "extract_lines"))
 
 
 def code_translation_audit(spark: SparkSession, source: str) -> DataFrame:
     """What each raw code is translated to, and which codes silently fall to a default."""
-    return loading.code_translation_audit(
+    return translations.code_translation_audit(
         read_table(spark, source, "raw_account"), read_table(spark, source, "raw_trans")
     )
 
 
 def entries_without_operation(spark: SparkSession, source: str) -> DataFrame:
     """The ledger entries whose operation is missing or cannot be translated."""
-    return loading.entries_without_operation(read_table(spark, source, "raw_trans"))
+    return translations.entries_without_operation(read_table(spark, source, "raw_trans"))
 
 
 def key_integrity_report(spark: SparkSession, source: str) -> DataFrame:

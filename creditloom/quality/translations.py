@@ -1,4 +1,4 @@
-"""What loading and cleaning had to make up: padded lines, zeros for junk, and default codes."""
+"""What cleaning made of the raw codes, and where it had to fall back on a default."""
 
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
@@ -8,12 +8,8 @@ from pyspark.sql import functions as F
 
 from creditloom.cleaning import codes
 from creditloom.cleaning.tables import clean_trans
-from creditloom.functions.numbers import flag, is_junk_number
 from creditloom.functions.text import recode, unquote
-from creditloom.operators.frames import computed_once, stack
-from creditloom.schemas import FILE_COLUMNS
-from creditloom.sources.archive import data_lines
-from creditloom.sources.extracts import QUOTED_KINDS, split_line
+from creditloom.operators.frames import stack
 
 
 class _CodeColumn(NamedTuple):
@@ -33,36 +29,6 @@ _LEDGER_CODES = {
 }
 
 
-def extract_load_warnings(lines: DataFrame) -> DataFrame:
-    """The archived lines that have too few or too many fields, or junk in a numeric field."""
-    kind, line = F.col("kind"), F.col("line_text")
-    fields = F.when(kind.isin(*QUOTED_KINDS), split_line(line, quoted=True)).otherwise(
-        split_line(line, quoted=False)
-    )
-    numeric_kinds: dict[int, list[str]] = {}
-    for name, columns in FILE_COLUMNS.items():
-        for position, data_type in enumerate(columns.values()):
-            if data_type != "string":
-                numeric_kinds.setdefault(position, []).append(name)
-    bad_numbers = sum(
-        flag(kind.isin(kinds) & is_junk_number(F.trim(F.get("fields", position))))
-        for position, kinds in numeric_kinds.items()
-    )
-    declared = F.coalesce(*(F.when(kind == name, len(FILE_COLUMNS[name])) for name in FILE_COLUMNS))
-    surplus = F.size("fields") - declared
-    counts = {
-        "missing_fields": F.greatest(-surplus, F.lit(0)),
-        "surplus_fields": F.greatest(surplus, F.lit(0)),
-        "bad_numbers": bad_numbers,
-    }
-    split = computed_once(data_lines(lines).withColumn("fields", fields), "fields")
-    return (
-        split.withColumns(counts)
-        .where(F.greatest(*counts) > 0)
-        .select("file_name", "line_no", "kind", *counts, "line_text")
-    )
-
-
 def code_translation_audit(raw_account: DataFrame, raw_trans: DataFrame) -> DataFrame:
     """Each distinct raw code, its translation, and whether it is ``listed`` or fell to a default."""
     return stack([_audit_codes(raw_account, _ACCOUNT_CODES), _audit_codes(raw_trans, _LEDGER_CODES)])

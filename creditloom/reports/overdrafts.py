@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from creditloom.features.districts import account_districts
 from creditloom.features.history import history_entries, monthly_history
 from creditloom.functions.banking import is_overdrawn
-from creditloom.operators.frames import dated, having
+from creditloom.operators.frames import having
 from creditloom.operators.measures import count_where
 from creditloom.operators.ordered import with_previous
 
@@ -26,14 +26,12 @@ def overdraft_episodes(trans: DataFrame) -> DataFrame:
 
     An episode ends on the date of the entry that cleared it; that is null if none did.
     """
-    entries = dated(trans, "account_id", "balance").select(
-        "account_id", "date", "trans_id", "balance"
-    )
+    entries = having(trans, "balance").select("account_id", "date", "trans_id", "balance")
     overdrawn = is_overdrawn()
     previous = {"was_overdrawn": overdrawn, "last_in_credit": F.when(~overdrawn, F.col("trans_id"))}
     # A run and the entry that clears it all look back on the same entry in credit.
     episodes = (
-        with_previous(entries, "account_id", "date", "trans_id", previous)
+        with_previous(entries, "account_id", "trans_id", previous)
         .where(overdrawn | F.col("was_overdrawn"))
         .groupBy("account_id", "last_in_credit")
         .agg(

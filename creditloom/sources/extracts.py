@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import parse_number
 from creditloom.functions.text import null_if_length
-from creditloom.operators.frames import constant_rows, stack
+from creditloom.operators.frames import constant_rows, own_step, stack
 from creditloom.schemas import FILE_COLUMNS, KINDS
 from creditloom.sources import files
 
@@ -21,16 +21,24 @@ QUOTED_KINDS = ("account", "client", "card")
 UNQUOTED_KINDS = tuple(kind for kind in KINDS if kind not in QUOTED_KINDS)
 
 _FIELD_AND_SEPARATOR = r'("[^"]*+(?:""[^"]*+)*+"|[^;]*+);'
-_ENCLOSED = r'(?s)\A".*"\z'
 
 
 def split_line(line: Column, quoted: bool) -> Column:
-    """The fields of a line as an array of text. A final carriage return is not data."""
+    """The fields of a line as they are written. A final carriage return is not data."""
     text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    if not quoted:
-        return F.split(text, ";")
-    fields = F.regexp_extract_all(F.concat(text, F.lit(";")), F.lit(_FIELD_AND_SEPARATOR))
-    return F.transform(fields, _without_enclosure)
+    if quoted:
+        return F.regexp_extract_all(F.concat(text, F.lit(";")), F.lit(_FIELD_AND_SEPARATOR))
+    return F.split(text, ";")
+
+
+def field_at(fields: Column | str, position: Column | int, quoted: bool) -> Column:
+    """One field of :func:`split_line`, from 0, without its enclosure; null if empty or missing."""
+    field = F.get(fields, position)
+    if quoted:
+        inside = F.substring(field, 2, F.length(field) - 2)
+        unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
+        field = F.when(field.like('"%"'), unescaped).otherwise(field)
+    return null_if_length(field, 0)
 
 
 def read_fields(spark: SparkSession, folder: str, kind: str) -> DataFrame:
@@ -38,9 +46,10 @@ def read_fields(spark: SparkSession, folder: str, kind: str) -> DataFrame:
 
     Empty and missing fields are null, and surplus fields are ignored.
     """
-    fields = split_line(F.col("line"), kind in QUOTED_KINDS).alias("fields")
+    quoted = kind in QUOTED_KINDS
+    fields = split_line(F.col("line"), quoted).alias("fields")
     columns = [
-        null_if_length(F.get("fields", position), 0).alias(name)
+        field_at("fields", position, quoted).alias(name)
         for position, name in enumerate(FILE_COLUMNS[kind])
     ]
     return _read_lines(spark, folder, kind).select(fields).select(columns)
@@ -51,12 +60,12 @@ def read_extract(spark: SparkSession, folder: str, kind: str, junk: int | None =
 
     A numeric field that holds no number becomes ``junk``.
     """
-    numbers = {
-        name: parse_number(F.trim(name), data_type, junk)
-        for name, data_type in FILE_COLUMNS[kind].items()
-        if data_type != "string"
-    }
-    return read_fields(spark, folder, kind).withColumns(numbers)
+    numeric = {name: type_ for name, type_ in FILE_COLUMNS[kind].items() if type_ != "string"}
+    return own_step(
+        read_fields(spark, folder, kind)
+        .withColumns({name: F.trim(name) for name in numeric})
+        .withColumns({name: parse_number(F.col(name), numeric[name], junk) for name in numeric})
+    )
 
 
 def read_by_position(spark: SparkSession, folder: str, kinds: Iterable[str]) -> DataFrame:
@@ -87,9 +96,3 @@ def _read_lines(spark: SparkSession, folder: str, kind: str) -> DataFrame:
         quote="",
         recursiveFileLookup=True,
     )
-
-
-def _without_enclosure(field: Column) -> Column:
-    inside = F.substring(field, 2, F.length(field) - 2)
-    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
-    return F.when(field.rlike(_ENCLOSED), unescaped).otherwise(field)

@@ -71,7 +71,7 @@ def test_corrections_keep_weekly_cycles_and_turn_blanks_and_junk_into_null(spark
 
 
 def test_only_a_line_feed_ends_a_line(spark, tmp_path):
-    write_file(tmp_path / "disp.asc", ["#1;a\rb; c ;d\r\r", '"unclosed;\;x'])
+    write_file(tmp_path / "disp.asc", ["#1;a\rb; c ;d\r\r", '"unclosed;\\;x'])
     assert read_fields(spark, str(tmp_path), "disp").collect() == [
         ("#1", "a\rb", " c ", "d\r"),
         ('"unclosed', "\\", "x", None),

@@ -106,4 +106,4 @@ def test_looking_back_in_blocks_matches_one_window_per_key(spark):
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     expected = rows.withColumns({name: F.last(values[name], True).over(earlier) for name in values})
     with_copies = rows.union(rows.where(F.col("serial") % 3 == 0))
-    assert rows_of(with_previous(with_copies, "key", "date", "serial", values)) == rows_of(expected)
+    assert rows_of(with_previous(with_copies, "key", "serial", values)) == rows_of(expected)
