@@ -78,16 +78,11 @@ def clean_trans(raw: DataFrame, *, exact_money: bool = False) -> DataFrame:
 
 
 def clean_district(raw: DataFrame, *, corrected: bool = False) -> DataFrame:
-    """Unquote the names and give the statistics that are still text their declared types.
+    """Unquote the names and give the statistics their declared types.
 
     Text that is no number, such as ``?``, becomes 0, or null if ``corrected`` is set.
     """
-    numbers = {
-        name: _district_measure(name, junk=None if corrected else 0)
-        for name, data_type in raw.dtypes
-        if name in DISTRICT_MEASURES and data_type == "string"
-    }
-    return raw.withColumns({"a2": strip_quotes("a2"), "a3": strip_quotes("a3"), **numbers})
+    return raw.select(*_district_columns(corrected))
 
 
 def clean_table(kind: str, raw: DataFrame, *, corrected: bool = False) -> DataFrame:
@@ -191,5 +186,14 @@ def _trans_columns(exact_money: bool) -> Columns:
 
 
 @cache
-def _district_measure(name: str, junk: int | None) -> Column:
-    return parse_number(F.btrim(name, F.lit(" \r")), DISTRICT_MEASURES[name], junk)
+def _district_columns(corrected: bool) -> Columns:
+    padding, junk = F.lit(" \r"), None if corrected else 0
+    return (
+        "district_id",
+        strip_quotes("a2").alias("a2"),
+        strip_quotes("a3").alias("a3"),
+        *(
+            parse_number(F.btrim(name, padding), data_type, junk).alias(name)
+            for name, data_type in DISTRICT_MEASURES.items()
+        ),
+    )

@@ -38,7 +38,7 @@ def time_weighted_balance(trans: DataFrame, loan: DataFrame) -> DataFrame:
     levels = {"balance": F.col("balance").cast(WIDE_INTEGER), "overdrawn": flag(is_overdrawn())}
     by_day = Window.partitionBy("account_id").orderBy("date")
     changes = closing.withColumns(
-        {f"{name}_change": level - F.lag(level, 1, 0).over(by_day) for name, level in levels.items()}
+        {f"{name}_change": now - F.lag(now, 1, 0).over(by_day) for name, now in levels.items()}
     )
     measures = {"first_day": lowest("date")}
     for name in levels:

@@ -26,6 +26,7 @@ from creditloom.operators.measures import (
 from creditloom.operators.point_in_time import totals_as_of
 
 BEHAVIOUR_KEY = ("loan_id", "status")
+ENTRY_COLUMNS = ("operation", "amount", "balance")
 
 # The operations that get a count and a mean amount, by the suffix of their column names.
 _OPERATIONS = {
@@ -34,7 +35,6 @@ _OPERATIONS = {
     "trin": "transferin",
     "trout": "transferout",
 }
-_ENTRY_COLUMNS = ("operation", "amount", "balance")
 
 
 def loan_behaviour(trans: DataFrame, loan: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def distinct_loan_behaviour(
     With ``count_penalties``, ``sact_int_count`` counts only the entries for penalty interest.
     """
     measures = dict(_entry_measures())
-    columns = _ENTRY_COLUMNS
+    columns = ENTRY_COLUMNS
     if count_penalties:
         measures["sact_int_count"] = count_where(is_penalty())
         columns += ("k_symbol",)
@@ -64,7 +64,7 @@ def distinct_loan_behaviour(
 
 def behaviour_totals(trans: DataFrame, loan: DataFrame) -> DataFrame:
     """The totals behind :func:`loan_behaviour` for any batch of ledger entries."""
-    return _totals(history_entries(trans, loan, *_ENTRY_COLUMNS), loan, _entry_measures())
+    return _totals(history_entries(trans, loan, *ENTRY_COLUMNS), loan, _entry_measures())
 
 
 def add_behaviour_totals(totals: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ def prior_card_counts(bank: Bank) -> DataFrame:
     rights = having(_rights(bank), "client_rows").select(
         "disp_id", "account_id", (F.col("disp_rows") * F.col("client_rows")).alias("holdings")
     )
-    cards = spread_join(bank.card.select("disp_id", F.col("issued").alias("date")), rights, "disp_id")
+    issues = bank.card.select("disp_id", F.col("issued").alias("date"))
+    cards = spread_join(issues, rights, "disp_id")
     loans = bank.loan.select("loan_id", "account_id", "date")
     measures = {"cards": total("holdings")}
     counted = totals_as_of(with_next_day(cards), loans, "account_id", measures)

@@ -58,8 +58,13 @@ def _debt_events(loans: DataFrame) -> DataFrame:
     """A row for each loan's grant, and one without a ``date`` for when it stops being open."""
     runs = F.col("duration") >= 0
     first_closed_month = month_number("date") + F.col("duration") + 1
-    grants = with_next_day(loans).select("item", "date", "cutoff", "payments", flag(runs).alias("opens"))
+    grants = with_next_day(loans).select(
+        "item", "date", "cutoff", "payments", flag(runs).alias("opens")
+    )
     endings = loans.where(runs & (first_closed_month < (LAST_YEAR + 1) * 12)).select(
-        "item", month_start(first_closed_month).alias("cutoff"), "payments", F.lit(-1).alias("opens")
+        "item",
+        month_start(first_closed_month).alias("cutoff"),
+        "payments",
+        F.lit(-1).alias("opens"),
     )
     return stack([grants, endings])

@@ -61,7 +61,7 @@ def district_debt_service(spark: SparkSession, source: str, target: str | None =
 def monthly_solvency_ratios(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Store ``loanratios``: cover and solvency ratios, averaged over the months before each loan."""
+    """Store ``loanratios``: cover and solvency ratios over the months before each loan."""
     return _build_and_store(spark, source, target, "monthly_solvency_ratios")
 
 

@@ -11,7 +11,10 @@ periods AS (
     GROUP BY ALL
 ),
 days AS (
-    SELECT loan_id, account_id, CAST(unnest(range(first_day, granted_on, INTERVAL 1 DAY)) AS DATE) AS date
+    SELECT
+        loan_id,
+        account_id,
+        CAST(unnest(range(first_day, granted_on, INTERVAL 1 DAY)) AS DATE) AS date
     FROM periods
 )
 SELECT

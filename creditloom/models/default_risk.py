@@ -69,7 +69,7 @@ def cross_validated_scores(loans: DataFrame) -> DataFrame:
 
     scores = materialize(stack(side_by_side(spark, score_fold, product(kinds, range(FOLDS)))))
     model = F.col("model")
-    linear, trees = side_by_side(spark, lambda kind: area_under_roc(scores.where(model == kind)), kinds)
+    linear, trees = side_by_side(spark, area_under_roc, [scores.where(model == k) for k in kinds])
     best = "trees" if linear is not None and round(trees - linear, 12) > 0 else "linear"
     area = F.when(model == "linear", linear).otherwise(trees).cast("double")
     return scores.withColumns({"model_auc": area, "chosen": model == best})

@@ -88,6 +88,7 @@ class Scorecard:
         probability = _probability(F.col("total"))
         strongest = F.slice(F.sort_array("effects", asc=False), 1, most)
         log_odds = F.col("effect.log_odds")
+        at_mean = _probability(F.col("total") - log_odds)
         return (
             loans.select("loan_id", effects.alias("effects"))
             .withColumn("total", total)
@@ -102,7 +103,7 @@ class Scorecard:
                 "effect.value",
                 "effect.mean_value",
                 log_odds,
-                (probability - _probability(F.col("total") - log_odds)).alias("probability_increase"),
+                (probability - at_mean).alias("probability_increase"),
             )
         )
 

@@ -40,5 +40,5 @@ def segment_accounts(measures: DataFrame, segments: int = SEGMENTS) -> DataFrame
     points = measures.withColumn("logs", array_to_vector(F.array(*logs)))
     scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True)
     scaled = scaler.fit(points).transform(points)
-    clusters = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=0.01, seed=0).fit(scaled)
-    return clusters.transform(scaled).select(*measures.columns, "segment")
+    k_means = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=0.01, seed=0)
+    return k_means.fit(scaled).transform(scaled).select(*measures.columns, "segment")

@@ -17,7 +17,8 @@ def connected_borrower_groups(bank: Bank) -> DataFrame:
 
     A group is named by its lowest account id, and an unlinked account is a group of one.
     """
-    loans = bank.loan.select("loan_id", "account_id", "amount", has_status(BAD_STATUSES).alias("bad"))
+    bad = has_status(BAD_STATUSES).alias("bad")
+    loans = bank.loan.select("loan_id", "account_id", "amount", bad)
     exposure = (
         loans.distinct()
         .groupBy(F.col("account_id").alias("node"))

@@ -51,7 +51,9 @@ def move_column(rows: DataFrame, name: str, after: str) -> DataFrame:
     return rows.select(order)
 
 
-def constant_rows(spark: SparkSession, rows: Sequence[tuple], schema: str | StructType) -> DataFrame:
+def constant_rows(
+    spark: SparkSession, rows: Sequence[tuple], schema: str | StructType
+) -> DataFrame:
     """A few rows, or none, as a frame whose size Spark knows and that needs no Python worker."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)

@@ -14,7 +14,9 @@ from creditloom.sources.scratch import materialize
 ID_RUN_BITS = 20
 
 
-def with_previous(rows: DataFrame, key: str, serial: str, values: Mapping[str, Column]) -> DataFrame:
+def with_previous(
+    rows: DataFrame, key: str, serial: str, values: Mapping[str, Column]
+) -> DataFrame:
     """Add, for each of ``values``, its last non-null result among the earlier rows of the key.
 
     Rows are ordered by their ``date``, then by the integer ``serial``. Those that lack a key or

@@ -1,4 +1,4 @@
-"""Exact medians of groups that are too large to sort in one task."""
+"""Medians and deciles of groups that are too large to sort in one task."""
 
 from collections.abc import Sequence
 
@@ -31,8 +31,36 @@ def exact_median(
     )
     group = Window.partitionBy(keys)
     ranked = counted.withColumns(
-        {"_through": F.sum("count").over(group.orderBy("_value")), "_all": F.sum("count").over(group)}
+        {
+            "_through": F.sum("count").over(group.orderBy("_value")),
+            "_all": F.sum("count").over(group),
+        }
     )
     through, total = F.col("_through"), F.col("_all")
     middle = ranked.where((through * 2 >= total) & ((through - F.col("count")) * 2 <= total))
     return middle.groupBy(keys).agg(F.avg("_value").alias("median"))
+
+
+def feature_values(rows: DataFrame, keep: str, features: Sequence[str]) -> DataFrame:
+    """One row per input row and ``feature``, with its ``value`` as a double and one kept column."""
+    numbers = rows.select(keep, *(F.col(name).cast("double") for name in features))
+    return numbers.unpivot(keep, None, "feature", "value")
+
+
+def feature_deciles(rows: DataFrame, keep: str, features: Sequence[str]) -> DataFrame:
+    """:func:`feature_values` with the ``decile`` of each value, from 1 to 10; null for null.
+
+    The nine cut points come from a sketch, and equal values stay together. The rows are read twice.
+    """
+    tenths = F.lit([tenth / 10 for tenth in range(1, 10)])
+    numbers = (F.col(name).cast("double") for name in features)
+    sketches = F.array(*(F.percentile_approx(number, tenths) for number in numbers))
+    cut_points = rows.select(F.map_from_arrays(F.lit(list(features)), sketches)).scalar()
+    value = F.col("value")
+    cuts_below = F.filter(F.col("_cuts")[F.col("feature")], lambda cut: cut < value)
+    return (
+        feature_values(rows, keep, features)
+        .withColumn("_cuts", cut_points)
+        .withColumn("decile", F.when(value.isNotNull(), F.size(cuts_below) + 1))
+        .drop("_cuts")
+    )

@@ -66,8 +66,9 @@ def salted_join(
         for side in suspects
     )
     heavier = F.max(F.struct("_sampled", "_slices", "_split_left")).alias("heavier")
+    by_key = estimates.groupBy("_heavy_key").agg(heavier)
     # Both sides, and every retry of a lost task, must see the same estimate.
-    heavy = materialize(estimates.groupBy("_heavy_key").agg(heavier).select("_heavy_key", "heavier.*"))
+    heavy = materialize(by_key.select("_heavy_key", "heavier.*"))
 
     split_left = F.col("_split_left")
     salted_left = _salt(left, heavy, keys, split=split_left)

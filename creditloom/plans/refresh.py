@@ -42,7 +42,8 @@ class StoredBehaviour:
         self._stale.clear()
 
         states = fresh.select("loan_id", "refresh_state")
-        return self._features.read().join(states, "loan_id", "left").fillna({"refresh_state": "same"})
+        features = self._features.read().join(states, "loan_id", "left")
+        return features.fillna({"refresh_state": "same"})
 
     def _compute(self, loans: DataFrame) -> DataFrame:
         return distinct_loan_behaviour(self._ledger.read(), loans)

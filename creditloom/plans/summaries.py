@@ -40,7 +40,7 @@ def column_summary(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
         "table_name string, column_name string, place int, numeric boolean",
     )
     column = ["table_name", "place"]
-    cells = stack(_cells(table).withColumn("table_name", F.lit(name)) for name, table in tables.items())
+    cells = stack(_cells(tables[name]).withColumn("table_name", F.lit(name)) for name in tables)
     values = cells.groupBy(*column, "value").count()
     copies = F.col("count")
     number = F.when(F.col("numeric"), F.col("value").cast("decimal(22,2)"))

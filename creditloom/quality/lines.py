@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import NUMBER_OR_EMPTY, is_junk_number
 from creditloom.operators.frames import own_step
-from creditloom.schemas import FILE_COLUMNS, KINDS
+from creditloom.schemas import DISTRICT_MEASURES, FILE_COLUMNS, KINDS
 from creditloom.sources.archive import data_lines
 from creditloom.sources.extracts import QUOTED_KINDS, field_at, split_line
 
@@ -29,17 +29,24 @@ def extract_load_warnings(lines: DataFrame) -> DataFrame:
     return checked.where(F.greatest(*_COUNTS) > 0)
 
 
+def _numeric_fields(kind: str) -> list[bool]:
+    return [
+        data_type != "string" or name in DISTRICT_MEASURES
+        for name, data_type in FILE_COLUMNS[kind].items()
+    ]
+
+
 def _is_plainly_sound(kind: str) -> Column:
     text = '(?:"[^";]*+"|[^";]*+)' if kind in QUOTED_KINDS else "[^;]*+"
-    fields = (text if type_ == "string" else NUMBER_OR_EMPTY for type_ in FILE_COLUMNS[kind].values())
+    fields = (NUMBER_OR_EMPTY if numeric else text for numeric in _numeric_fields(kind))
     return F.col("line_text").rlike(rf"\A{';'.join(fields)}\r?\z")
 
 
 def _faults(kind: str) -> Column:
-    quoted, types = kind in QUOTED_KINDS, FILE_COLUMNS[kind].values()
+    quoted, declared = kind in QUOTED_KINDS, _numeric_fields(kind)
     fields = split_line(F.col("line_text"), quoted)
-    numeric = F.lit([position for position, type_ in enumerate(types) if type_ != "string"])
-    junk = F.filter(numeric, lambda at: is_junk_number(F.trim(field_at(fields, at, quoted))))
-    surplus = F.size(fields) - len(types)
+    positions = F.lit([position for position, numeric in enumerate(declared) if numeric])
+    junk = F.filter(positions, lambda at: is_junk_number(F.trim(field_at(fields, at, quoted))))
+    surplus = F.size(fields) - len(declared)
     counts = (F.greatest(-surplus, F.lit(0)), F.greatest(surplus, F.lit(0)), F.size(junk))
     return F.struct(*(count.alias(name) for name, count in zip(_COUNTS, counts, strict=True)))

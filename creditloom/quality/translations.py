@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from creditloom.cleaning import codes
 from creditloom.cleaning.tables import clean_trans
 from creditloom.functions.text import recode, unquote
-from creditloom.operators.frames import stack
 
 
 class _CodeColumn(NamedTuple):
@@ -30,12 +29,13 @@ _LEDGER_CODES = {
 
 
 def code_translation_audit(raw_account: DataFrame, raw_trans: DataFrame) -> DataFrame:
-    """Each distinct raw code, its translation, and whether it is ``listed`` or fell to a default."""
-    return stack([_audit_codes(raw_account, _ACCOUNT_CODES), _audit_codes(raw_trans, _LEDGER_CODES)])
+    """Each distinct raw code, its translation, and whether it is ``listed`` or took a default."""
+    accounts = _audit_codes(raw_account, _ACCOUNT_CODES)
+    return accounts.unionByName(_audit_codes(raw_trans, _LEDGER_CODES))
 
 
 def entries_without_operation(raw_trans: DataFrame) -> DataFrame:
-    """The ledger entries left without an operation, and whether it was missing, blank or unknown."""
+    """The entries left without an operation, and whether it was missing, blank or unknown."""
     raw = F.col("raw_operation")
     reason = (
         F.when(raw.isNull(), "missing")
@@ -52,14 +52,15 @@ def entries_without_operation(raw_trans: DataFrame) -> DataFrame:
 def _audit_codes(raw: DataFrame, columns: Mapping[str, _CodeColumn]) -> DataFrame:
     """Count the raw values of all columns in one scan, then translate each value once."""
     values = raw.select(*(F.col(column.raw_name).alias(name) for name, column in columns.items()))
-    counted = values.unpivot([], None, "code_column", "raw_value").groupBy("code_column", "raw_value")
+    group = ["code_column", "raw_value"]
+    counted = values.unpivot([], None, *group).groupBy(group).count()
 
     def per_column(value: Callable[[_CodeColumn], Column | str | None]) -> Column:
         name = F.col("code_column")
         return F.coalesce(*(F.when(name == key, value(column)) for key, column in columns.items()))
 
     translation = per_column(lambda column: recode(column.prepare("raw_value"), column.codes))
-    return counted.count().select(
+    return counted.select(
         "code_column",
         "raw_value",
         F.coalesce(translation, per_column(lambda column: column.default)).alias("clean_value"),

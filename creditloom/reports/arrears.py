@@ -77,6 +77,29 @@ def arrears_roll_rates(arrears: DataFrame) -> DataFrame:
     return moves.withColumn("share", F.col("moves") / all_moves)
 
 
+def arrears_vintage_curves(arrears: DataFrame) -> DataFrame:
+    """How quickly each year's new borrowers fell into serious arrears, month by month.
+
+    An account's ``vintage`` is the year of its first instalment in :func:`loan_arrears_by_month`.
+    ``ever_behind`` counts those of the ``accounts`` still observed after ``months_on_book`` that
+    had by then been at least three instalments behind.
+    """
+    due = F.col("due")
+    so_far = Window.partitionBy("account_id").orderBy("month_start")
+    behind = (due > 0) & (F.col("arrears") >= due * WORST_STAGE)
+    aged = arrears.select(
+        F.year(F.min("month_start").over(so_far)).alias("vintage"),
+        F.row_number().over(so_far).alias("months_on_book"),
+        F.max(behind).over(so_far).alias("fell_behind"),
+    )
+    accounts, ever_behind = F.count("*"), F.count_if("fell_behind")
+    return aged.groupBy("vintage", "months_on_book").agg(
+        accounts.alias("accounts"),
+        ever_behind.alias("ever_behind"),
+        (ever_behind / accounts).alias("share"),
+    )
+
+
 def _changes_in_due(loan: DataFrame) -> DataFrame:
     """Two rows per loan: its instalment starts the month after the grant, and later it stops."""
     payments, duration = F.col("payments"), F.col("duration")

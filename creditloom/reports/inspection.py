@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.features.history import transactions_before_loan
+from creditloom.functions.dates import (
+    compact_date,
+    date_from_birth_number,
+    gender_from_birth_number,
+)
+from creditloom.functions.numbers import flag, is_junk_number, parse_number
 from creditloom.operators.skew import salted_join
+from creditloom.schemas import DISTRICT_MEASURES
 
 _LONGEST_PURPOSE = len("household")
 
@@ -43,3 +50,28 @@ def distinct_payment_symbols(trans: DataFrame, loan: DataFrame) -> DataFrame:
     )
     tables = F.when(F.col("in_history"), F.lit(["trans", "trxb4loan"])).otherwise(F.lit(["trans"]))
     return symbols.select(F.explode(tables).alias("table_name"), "k_symbol")
+
+
+def birth_number_inspection(raw_client: DataFrame) -> DataFrame:
+    """Each raw birth number read as a plain date, beside what cleaning makes of it.
+
+    The plain reading fails for every woman and puts those born before 1970 in the future.
+    """
+    number = F.col("birth_date")
+    return raw_client.select(
+        "client_id",
+        number.alias("birth_number"),
+        compact_date(number).alias("as_plain_date"),
+        gender_from_birth_number(number).alias("gender"),
+        date_from_birth_number(number).alias("birth_date"),
+    )
+
+
+def district_unemployment(raw_district: DataFrame) -> DataFrame:
+    """Each district's unemployment in 1995 and 1996, and whether a 0 there stands for junk."""
+    rates = {"un95": F.btrim("a12", F.lit(" \r")), "un96": F.btrim("a13", F.lit(" \r"))}
+    return raw_district.select(
+        "district_id",
+        *(parse_number(text, DISTRICT_MEASURES["a12"]).alias(name) for name, text in rates.items()),
+        *(flag(is_junk_number(text)).alias(f"{name}_junk") for name, text in rates.items()),
+    )

@@ -10,11 +10,9 @@ from creditloom.features.districts import account_districts
 from creditloom.features.training import LABEL
 from creditloom.functions.banking import BAD_STATUSES, has_status
 from creditloom.functions.numbers import or_zero
-from creditloom.operators.frames import having
 from creditloom.operators.skew import spread_join
 
 SEGMENT_COLUMNS = ("gender", "agebracket", "ccflag", "negbalcount")
-AFFORDABILITY_FEATURES = ("avgbal", "minbal", "dcovratio", "loanpmt")
 
 
 def regional_loan_book(bank: Bank) -> DataFrame:
@@ -32,7 +30,7 @@ def regional_loan_book(bank: Bank) -> DataFrame:
     regions = bank.district.select("district_id", F.col("a3").alias("region"))
     placed = spread_join(loans.distinct(), account_districts(bank.account), "account_id", "left")
     levels = ["region", "district_id", "loan_year"]
-    loan_count, bad_count, default_rate = _default_counts(F.col("bad"))
+    loan_count, bad_count, default_rate = default_counts(F.col("bad"))
     book = (
         spread_join(placed, regions, "district_id", "left")
         .rollup(levels)
@@ -56,41 +54,13 @@ def default_rate_by_segment(
     ``left_out`` has one bit per column outside the subset, the first column's being the highest.
     """
     cube = training.cube(*columns).agg(
-        *_default_counts(F.col(LABEL) == 1), F.grouping_id().cast("int").alias("left_out")
+        *default_counts(F.col(LABEL) == 1), F.grouping_id().cast("int").alias("left_out")
     )
     return cube.select("left_out", *cube.columns[:-1])
 
 
-def default_rate_by_decile(
-    training: DataFrame, features: Sequence[str] = AFFORDABILITY_FEATURES
-) -> DataFrame:
-    """The default rate in each tenth of each feature's values. Equal values stay together.
-
-    The cut points come from a sketch; the counts between them are exact. The training set is read
-    twice, so pass a stored table.
-    """
-    numbers = training.select(LABEL, *(F.col(name).cast("double") for name in features))
-    tenths = [tenth / 10 for tenth in range(1, 10)]
-    cut_points = numbers.select(
-        F.map_from_arrays(
-            F.lit(list(features)), F.array(*(F.percentile_approx(name, tenths) for name in features))
-        )
-    )
-    value = F.col("value")
-    cuts_below = F.filter(F.col("cuts")[F.col("feature")], lambda cut: cut < value)
-    return (
-        having(numbers.unpivot(LABEL, None, "feature", "value"), "value")
-        .withColumn("cuts", cut_points.scalar())
-        .groupBy("feature", (F.size(cuts_below) + 1).alias("decile"))
-        .agg(
-            F.min(value).alias("low_value"),
-            F.max(value).alias("high_value"),
-            *_default_counts(F.col(LABEL) == 1),
-        )
-    )
-
-
-def _default_counts(bad: Column) -> list[Column]:
+def default_counts(bad: Column) -> list[Column]:
+    """Aggregates for the number of loans, of bad ones among them, and their quotient."""
     loans, bad_loans = F.count("*"), F.count_if(bad)
     return [
         loans.alias("loans"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from creditloom.features.training import LABEL, NUMERIC_FEATURES
 from creditloom.functions.numbers import or_zero
 from creditloom.operators.frames import having
-from creditloom.operators.quantiles import exact_median
+from creditloom.operators.quantiles import exact_median, feature_values
 
 _NEGLIGIBLE_CORRELATION = 1e-9
 
@@ -20,8 +20,7 @@ def feature_profile_by_label(
 
     The training set is read three times, so pass a stored table.
     """
-    numbers = training.select(LABEL, *(F.col(name).cast("double") for name in features))
-    values = numbers.unpivot(LABEL, None, "feature", "value")
+    values = feature_values(training, LABEL, features)
     group = ["feature", LABEL]
     summary = values.groupBy(group).agg(
         F.count("value").alias("value_count"),

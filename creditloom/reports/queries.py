@@ -9,6 +9,7 @@ from creditloom.features.queries import corrected_training_dataset, training_dat
 from creditloom.reports import (
     arrears,
     cashflow,
+    deciles,
     inspection,
     overdrafts,
     portfolio,
@@ -33,6 +34,16 @@ def order_symbol_inspection(spark: SparkSession, source: str) -> DataFrame:
     return inspection.order_symbol_inspection(Bank.from_raw(spark, source).order)
 
 
+def birth_number_inspection(spark: SparkSession, source: str) -> DataFrame:
+    """Each birth number read as a plain date, beside the gender and date that it really holds."""
+    return inspection.birth_number_inspection(read_table(spark, source, "raw_client"))
+
+
+def district_unemployment(spark: SparkSession, source: str) -> DataFrame:
+    """The unemployment rates of each district, marking the zeros that stand for junk."""
+    return inspection.district_unemployment(read_table(spark, source, "raw_district"))
+
+
 def distinct_payment_symbols(spark: SparkSession, source: str) -> DataFrame:
     """The payment purposes that occur in the ledger and in the loans' histories."""
     bank = Bank.from_raw(spark, source)
@@ -90,6 +101,11 @@ def arrears_roll_rates(spark: SparkSession, source: str) -> DataFrame:
     return arrears.arrears_roll_rates(loan_arrears_by_month(spark, source))
 
 
+def arrears_vintage_curves(spark: SparkSession, source: str) -> DataFrame:
+    """The share of each year's new borrowers that has fallen behind, by months on the book."""
+    return arrears.arrears_vintage_curves(loan_arrears_by_month(spark, source))
+
+
 def regional_loan_book(spark: SparkSession, source: str) -> DataFrame:
     """Loan volume and defaults by region, district and grant year, with subtotals."""
     return portfolio.regional_loan_book(Bank.from_raw(spark, source))
@@ -102,7 +118,18 @@ def default_rate_by_segment(spark: SparkSession, source: str) -> DataFrame:
 
 def default_rate_by_decile(spark: SparkSession, source: str) -> DataFrame:
     """Default rates across the tenths of the main affordability features."""
-    return portfolio.default_rate_by_decile(corrected_training_dataset(spark, source))
+    return deciles.default_rate_by_decile(corrected_training_dataset(spark, source))
+
+
+def weight_of_evidence(spark: SparkSession, source: str) -> DataFrame:
+    """How well each numeric feature, tenth by tenth, tells good loans from bad ones."""
+    return deciles.weight_of_evidence(corrected_training_dataset(spark, source))
+
+
+def feature_stability_by_year(spark: SparkSession, source: str) -> DataFrame:
+    """How far each numeric feature has drifted in each grant year."""
+    training = corrected_training_dataset(spark, source)
+    return deciles.feature_stability_by_year(training, Bank.from_raw(spark, source).loan)
 
 
 def feature_profile_by_label(spark: SparkSession, source: str) -> DataFrame:

@@ -14,7 +14,7 @@ PERCENTILES = (5, 25, 50, 75, 95)
 # A rank error of 0.1%.
 _QUANTILE_ACCURACY = 1_000
 # 2 ** 14 registers, for a standard error below 1%.
-_DISTINCT_PRECISION = 14
+_REGISTER_BITS = 14
 # Counters per reportable item, which keeps the error of a count below a tenth of the threshold.
 _COUNTERS_PER_ITEM = 40
 
@@ -31,7 +31,7 @@ def approx_balance_quantiles(trans: DataFrame, account: DataFrame) -> DataFrame:
         .groupBy("district_id", "year")
         .agg(
             F.count("*").alias("entries"),
-            *(estimates[place].alias(f"p{percent:02}") for place, percent in enumerate(PERCENTILES)),
+            *(estimates[at].alias(f"p{percent:02}") for at, percent in enumerate(PERCENTILES)),
         )
     )
 
@@ -47,7 +47,7 @@ def approx_active_accounts(trans: DataFrame) -> DataFrame:
         .groupBy(F.year("date").alias("year"), F.month("date").alias("month"))
         .agg(
             F.count("*").alias("entries"),
-            *(F.hll_sketch_agg(distinct[name], _DISTINCT_PRECISION).alias(name) for name in distinct),
+            *(F.hll_sketch_agg(of, _REGISTER_BITS).alias(name) for name, of in distinct.items()),
         )
     )
     periods = months.rollup("year", "month").agg(

@@ -2,7 +2,7 @@
 
 MONEY = "decimal(12,2)"
 
-# The district statistics and the types they are loaded as.
+# The district statistics, which arrive as text, and the types that cleaning gives them.
 DISTRICT_MEASURES = {
     "a4": "int",
     "a5": "int",
@@ -78,7 +78,6 @@ KINDS = tuple(RAW_COLUMNS)
 FILE_COLUMNS = {
     **RAW_COLUMNS,
     "trans": {**RAW_COLUMNS["trans"], "amount": "bigint", "balance": "bigint"},
-    "district": {**RAW_COLUMNS["district"], **DISTRICT_MEASURES},
 }
 
 # The Parquet tables of a source folder.

@@ -85,14 +85,14 @@ def _read_lines(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     pattern = f"{folder}/{{{kind},{kind}[._]*,kind={kind}}}"
     if not files.any_matches(spark, pattern):
         return constant_rows(spark, [], "line string")
-    # The CSV source skips each file's header and blank lines. It is given a separator that no
-    # line can hold, because its own splitting treats a stray carriage return as a line end.
+    # The CSV source skips each file's header and blank lines. It is given a separator and a
+    # quote that no line can hold, because its own splitting mishandles stray carriage returns.
     return spark.read.csv(
         pattern,
         schema="line string",
         header=True,
         sep="\n",
         lineSep="\n",
-        quote="",
+        quote="\n",
         recursiveFileLookup=True,
     )

@@ -57,10 +57,16 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a folder with a new name under ``parent`` that lasts until the application ends."""
-    path = f"{parent.rstrip('/')}/creditloom-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A folder that is created here under a new name, and removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/creditloom-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder ahead of time."""
+        self._file_system.cancelDeleteOnExit(self._location)
+        self._file_system.delete(self._location, True)

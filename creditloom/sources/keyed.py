@@ -34,7 +34,7 @@ class KeyedTable:
         self.keys = list(keys)
 
     def prepare(self, template: DataFrame) -> None:
-        """Get ready for changes, creating the table with the template's columns if it is missing."""
+        """Get ready for changes, creating a missing table with the template's columns."""
         self.warehouse.recover(self.name)
         self.warehouse.create(self.name, self._with_part(template, 1).schema)
 
@@ -51,7 +51,7 @@ class KeyedTable:
         return (rows if parts is None else rows.where(F.col(PARTITION).isin(parts))).drop(PARTITION)
 
     def parts_of(self, rows: DataFrame) -> list[int]:
-        """The parts that can hold the keys of these rows. The list is good until the next change."""
+        """The parts that can hold the keys of these rows, until the table next changes."""
         count = self._part_count()
         if count == 1:
             return [0]

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from creditloom.operators.frames import constant_rows
 from creditloom.sources import files
 from creditloom.sources.scratch import scratch_folder
 
@@ -60,14 +59,11 @@ class Warehouse:
 
     def create(self, name: str, schema: StructType) -> None:
         """Create an empty table, unless one of that name is stored."""
-        if self.has(name):
-            return
-        if files.any_matches(self.spark, self.path(name)):
-            self._store(name, constant_rows(self.spark, [], schema))
-        self._note_schema(name, schema)
+        if not self.has(name):
+            self._note_schema(name, schema)
 
     def withdraw(self, name: str) -> None:
-        """Stop offering a table and drop any change waiting for it. Its files stay where they are."""
+        """Stop offering a table and drop any change waiting for it. Its files stay."""
         self._blank(f"{self.path(name)}/{_SCHEMA_NOTE}")
         self._blank(self._pending_note(name))
 
@@ -128,8 +124,8 @@ class Warehouse:
                 self.spark.sql(f"DROP TABLE {table}")
             layout = f"PARTITIONED BY ({PARTITION})" if PARTITION in schema.names else ""
             self.spark.sql(
-                f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet {layout} LOCATION {{folder}}",
-                folder=files.qualified(self.spark, self.path(name)),
+                f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet {layout} LOCATION {{path}}",
+                path=files.qualified(self.spark, self.path(name)),
             )
             if layout:
                 catalog.recoverPartitions(table)

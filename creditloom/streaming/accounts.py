@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from creditloom.cleaning.tables import clean_trans
 from creditloom.features.behaviour import (
     BEHAVIOUR_KEY,
+    ENTRY_COLUMNS,
     add_behaviour_totals,
     behaviour_columns,
     behaviour_totals,
@@ -18,7 +19,7 @@ from creditloom.operators.skew import spread_join
 from creditloom.sources.keyed import KeyedTable
 from creditloom.sources.scratch import materialize
 from creditloom.sources.warehouse import Warehouse
-from creditloom.streaming.inbox import start
+from creditloom.streaming.batches import in_batch, of_batch, start
 
 BALANCES = "account_balances"
 ALERTS = "overdraft_alerts"
@@ -77,7 +78,7 @@ def track_loan_behaviour(
     Beside its features, each row holds the ``totals`` behind them, so a batch adds to them without
     reading earlier entries. Its ``batch_id`` keeps a repeated batch from being added twice.
     """
-    entries = clean_trans(raw_entries).select("account_id", "date", "operation", "amount", "balance")
+    entries = clean_trans(raw_entries).select("account_id", "date", *ENTRY_COLUMNS)
     table = KeyedTable(warehouse, BEHAVIOUR, *BEHAVIOUR_KEY)
     template = _stored_behaviour(behaviour_totals(no_rows(entries), no_rows(loan)), 0)
     table.prepare(template)
@@ -86,7 +87,7 @@ def track_loan_behaviour(
         arrived = materialize(behaviour_totals(batch, loan))
         parts = table.parts_of(arrived)
         stored = table.read(parts)
-        if stored.where(F.col("batch_id") == batch_id).isEmpty():
+        if of_batch(stored, batch_id).isEmpty():
             totals = stack([stored.select("totals.*"), arrived])
             table.rewrite(parts, _stored_behaviour(totals, batch_id))
 
@@ -106,8 +107,6 @@ def _alerts(overdrafts: DataFrame, loans: DataFrame) -> DataFrame:
 
 
 def _stored_behaviour(totals: DataFrame, batch_id: int) -> DataFrame:
-    return add_behaviour_totals(totals).select(
-        *behaviour_columns(),
-        F.struct(*totals.columns).alias("totals"),
-        F.lit(batch_id).cast("bigint").alias("batch_id"),
-    )
+    kept_totals = F.struct(*totals.columns).alias("totals")
+    features = add_behaviour_totals(totals).select(*behaviour_columns(), kept_totals)
+    return in_batch(features, batch_id)

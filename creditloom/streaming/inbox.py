@@ -1,10 +1,8 @@
-"""Where streams come from and how they are run."""
+"""Where streams come from: a folder that files arrive in, or a table that is replayed."""
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from creditloom.schemas import source_schema
 from creditloom.sources.tables import read_table, table_path
@@ -21,7 +19,9 @@ def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: in
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(source: str, table: str, warehouse: Warehouse, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay(
+    source: str, table: str, warehouse: Warehouse, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """A source table as a stream of several batches, to backfill a continuous job.
 
     A table of many files is read in place. One with too few is first split into an inbox, which
@@ -35,26 +35,3 @@ def replay(source: str, table: str, warehouse: Warehouse, batches: int = REPLAY_
     if warehouse.has(inbox):
         rows, folder = warehouse.read(inbox), warehouse.path(inbox)
     return read_inbox(spark, folder, table, max(math.ceil(len(rows.inputFiles()) / batches), 1))
-
-
-def start(
-    stream: DataFrame,
-    on_batch: Callable[[DataFrame, int], None],
-    warehouse: Warehouse,
-    job: str,
-    interval: str | None,
-    mode: str = "update",
-) -> StreamingQuery:
-    """Hand the rows that each batch puts out to ``on_batch``, saving the job's progress.
-
-    With an ``interval`` such as ``"5 minutes"`` the query keeps running. Without one it works
-    through what has arrived and then ends.
-    """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", warehouse.path(f"progress/{job}"))
-        .trigger(**trigger)
-        .foreachBatch(on_batch)
-        .start()
-    )

@@ -6,14 +6,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creditloom.cleaning.tables import clean_trans
 from creditloom.functions.numbers import or_zero
+from creditloom.operators.frames import stack
+from creditloom.operators.measures import count_of, count_where, highest, measured, merged, total
 from creditloom.plans.ledger import StoredLedger
 from creditloom.sources.keyed import KeyedTable
 from creditloom.sources.warehouse import Warehouse
-from creditloom.streaming.inbox import start
+from creditloom.streaming.batches import in_batch, of_batch, start
 
 INGESTED = "ingested_ledger"
 REJECTED = "ingest_rejects"
 LATENESS = "feed_lateness"
+RECEIPTS = "feed_receipts"
 
 GRACE_DAYS = 3
 
@@ -37,8 +40,10 @@ def ingest_entries(
     return start(raw_entries, on_batch, warehouse, INGESTED, interval)
 
 
-def apply_feed(raw_feed: DataFrame, ledger: StoredLedger, interval: str | None = None) -> StreamingQuery:
-    """Upsert each batch of a feed into a started ledger. Older versions never replace newer ones."""
+def apply_feed(
+    raw_feed: DataFrame, ledger: StoredLedger, interval: str | None = None
+) -> StreamingQuery:
+    """Upsert each batch of a feed into a started ledger. No version replaces a newer one."""
 
     def on_batch(feed: DataFrame, _batch_id: int) -> None:
         ledger.revise(feed)
@@ -49,7 +54,10 @@ def apply_feed(raw_feed: DataFrame, ledger: StoredLedger, interval: str | None =
 def monitor_feed(
     raw_feed: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``feed_lateness``: per delivery day, the volume and how much came late or unusable."""
+    """Keep ``feed_lateness``: per delivery day, the volume and how much came late or unusable.
+
+    ``feed_receipts`` notes the batch in which each record first came, so that it counts once.
+    """
     delivery_day = F.to_date("delivered_at")
     records = clean_trans(raw_feed).select(
         "feed_id",
@@ -58,23 +66,31 @@ def monitor_feed(
         F.datediff(delivery_day, "date").alias("lag"),
         _is_unusable().alias("unusable"),
     )
-    days = (
-        records.dropDuplicates(["feed_id"])
-        .groupBy("delivery_day")
-        .agg(
-            F.count("*").alias("records"),
-            F.count_if("unusable").alias("unusable_records"),
-            F.count_if(F.col("lag") > GRACE_DAYS).alias("late_records"),
-            F.max("lag").alias("max_lag_days"),
-            or_zero(F.sum("amount")).alias("amount"),
-        )
-    )
-    warehouse.create(LATENESS, days.schema)
-
-    def on_batch(all_days: DataFrame, _batch_id: int) -> None:
-        warehouse.replace(LATENESS, all_days)
-
-    return start(days, on_batch, warehouse, LATENESS, interval, mode="complete")
+    measures = {
+        "records": count_of(),
+        "unusable_records": count_where(F.col("unusable")),
+        "late_records": count_where(F.col("lag") > GRACE_DAYS),
+        "max_lag_days": highest("lag"),
+        "amount": total(or_zero("amount")),
+    }
+
+    def by_day(rows: DataFrame, aggregates: list[Column], batch_id: int) -> DataFrame:
+        return in_batch(rows.groupBy("delivery_day").agg(*aggregates), batch_id)
+
+    receipts = KeyedTable(warehouse, RECEIPTS, "feed_id")
+    receipts.prepare(in_batch(records, 0))
+    warehouse.recover(LATENESS)
+    warehouse.create(LATENESS, by_day(records, measured(measures), 0).schema)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        days = warehouse.read(LATENESS)
+        if of_batch(days, batch_id).isEmpty():
+            receipts.insert_new(in_batch(batch, batch_id))
+            first_seen = of_batch(receipts.read(receipts.parts_of(batch)), batch_id)
+            days = stack([days, by_day(first_seen, measured(measures), batch_id)])
+            warehouse.rewrite(LATENESS, by_day(days, merged(measures), batch_id))
+
+    return start(records, on_batch, warehouse, LATENESS, interval)
 
 
 def _is_unusable() -> Column:

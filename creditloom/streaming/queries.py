@@ -9,6 +9,7 @@ from creditloom.cleaning.bank import Bank
 from creditloom.plans.ledger import StoredLedger
 from creditloom.sources.warehouse import PARTITION, Warehouse
 from creditloom.streaming import accounts, ledger
+from creditloom.streaming.batches import BATCH
 from creditloom.streaming.inbox import replay
 
 
@@ -31,7 +32,7 @@ def stream_feed_lateness(spark: SparkSession, source: str, target: str | None =
     """Count the feed's records per delivery day, with those that came late or unusable."""
     warehouse = Warehouse(spark, target)
     ledger.monitor_feed(replay(source, "trans_feed", warehouse), warehouse).awaitTermination()
-    return warehouse.read(ledger.LATENESS)
+    return warehouse.read(ledger.LATENESS).drop(BATCH)
 
 
 def stream_account_balances(
@@ -58,4 +59,4 @@ def stream_loan_behaviour(spark: SparkSession, source: str, target: str | None =
     warehouse = Warehouse(spark, target)
     entries, loan = replay(source, "raw_trans", warehouse), Bank.from_raw(spark, source).loan
     accounts.track_loan_behaviour(entries, loan, warehouse).awaitTermination()
-    return warehouse.read(accounts.BEHAVIOUR).drop("totals", "batch_id", PARTITION)
+    return warehouse.read(accounts.BEHAVIOUR).drop("totals", BATCH, PARTITION)

@@ -31,8 +31,9 @@ ODD_DATES = [None, "", "990229", "000229", "001301", "980100", " 90101", "+90101
 ODD_DATES += ["??????", "99010\n", "९९०१०१", "700101", "691231"]
 ODD_NUMBERS = [None, "", " ", "?", "n/a", " 12 ", "1e3", "-2.5", "+.5", "7.", "1e30", "0", "1,5"]
 ODD_MONEY = [None, "0", "-0.40", "-0.50", "0.50", "9999999999.99", "-9999999999.99"]
-ODD_CODES = [None, "", '""', '" "', '"Z"', '"Ž"', '"SIPO X UVER"', '"Household"', '"nájem 🏠 za byt"']
-ODD_ACCOUNTS = [None, "\r", '"000"', '" 0042 "\r', '"4 2"', f'"{"9" * 20}"', f'"{"0" * 21}"', '"-7"']
+ODD_CODES = [None, "", '""', '" "', '"Z"', '"Ž"', '"SIPO X UVER"', '"Household"']
+ODD_CODES += ['"nájem 🏠 za byt"']
+ODD_ACCOUNTS = [None, "\r", '"000"', '" 0042 "\r', '"4 2"', "9" * 20, "0" * 21, '"-7"']
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
@@ -72,7 +73,7 @@ class AwkwardBank:
         raw["trans"] += [raw["trans"][5]] * 800
         tables = {f"raw_{kind}": self.with_copies(rows) for kind, rows in raw.items()}
         feed = self.with_copies([self.delivery(feed_id) for feed_id in range(400)])
-        return tables | {"raw_district": raw["district"], "trans_feed": feed, "extract_lines": lines}
+        return dict(tables, raw_district=raw["district"], trans_feed=feed, extract_lines=lines)
 
     def account(self, account_id: int) -> tuple:
         cycle = self.pick(list(codes.FREQUENCIES), [None, "poplatek tydne", " X", 'A;"B"'])
@@ -102,8 +103,10 @@ class AwkwardBank:
         duration = self.pick([1, 7, 12, 24], [None, 0, -3, 2**31 - 1])
         payments = self.amount()
         amount = self.pick([round((duration or 0) % 100 * (payments or 0))], [None, 0, -1, 12345])
-        status = self.pick(['"A"', '"B"', '"C"\r', '"D"'], [None, '""', '"a"', '"d"', '"A "', '"X"'])
-        return loan_id, self.reference(self.accounts), self.day(), amount, duration, payments, status
+        odd_statuses = [None, '""', '"a"', '"d"', '"A "', '"X"']
+        status = self.pick(['"A"', '"B"', '"C"\r', '"D"'], odd_statuses)
+        account = self.reference(self.accounts)
+        return loan_id, account, self.day(), amount, duration, payments, status
 
     def trans(self, trans_id: int | None) -> tuple:
         balance = self.pick([f"{self.random.uniform(-3000, 9000):.2f}"], ODD_MONEY[:5])

@@ -8,10 +8,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from creditloom import Warehouse, build_session
-from creditloom.operators.sizes import SKEW_THRESHOLD_SETTING
 from creditloom.session import LOCAL_SETTINGS
-from creditloom.sources.keyed import PART_SIZE_SETTING
 from tests.awkward_bank import AwkwardBank, write_tables
+from tests.helpers import AS_IF_LARGE
 
 JVM_OPTIONS = "spark.driver.extraJavaOptions"
 
@@ -48,14 +47,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, object]], Non
 
 @pytest.fixture
 def as_if_large(configure) -> None:
-    """Makes small tables take the paths of large ones: no broadcasts, salts and several parts."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            SKEW_THRESHOLD_SETTING: 0,
-            PART_SIZE_SETTING: 16_000,
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture

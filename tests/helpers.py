@@ -10,6 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.operators.frames import constant_rows
+from creditloom.operators.sizes import SKEW_THRESHOLD_SETTING
+from creditloom.sources.keyed import PART_SIZE_SETTING
+
+# Settings that make small tables take the paths of large ones: salts, parts and no broadcasts.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    SKEW_THRESHOLD_SETTING: "0",
+    PART_SIZE_SETTING: "16000",
+}
 
 
 class StoppedError(Exception):
@@ -18,8 +27,9 @@ class StoppedError(Exception):
 
 def table(spark: SparkSession, schema: str, text: str) -> DataFrame:
     """A frame from comma-separated lines. Empty and missing fields are null."""
-    lines = constant_rows(spark, [(line.strip(),) for line in text.strip().splitlines()], "l string")
-    return lines.select(F.from_csv("l", schema).alias("row")).select("row.*")
+    texts = [(line.strip(),) for line in text.strip().splitlines()]
+    lines = constant_rows(spark, texts, "line string")
+    return lines.select(F.from_csv("line", schema).alias("row")).select("row.*")
 
 
 def rows_of(frame: DataFrame) -> Counter:

@@ -18,7 +18,8 @@ def test_list_describes_every_query(capsys):
 
 def test_run_passes_parameters_and_writes_the_result(spark, awkward, tmp_path):
     output = str(tmp_path / "result")
-    main(["run", "top_overdrawn_accounts", "--source", awkward, "--set", "places=2", "--output", output])
+    options = ["--source", awkward, "--set", "places=2", "--output", output]
+    main(["run", "top_overdrawn_accounts", *options])
     assert {row.place for row in spark.read.parquet(output).collect()} == {1, 2}
 
 

@@ -1,41 +1,59 @@
 """Every query that has an SQL definition returns exactly what that definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from creditloom.catalog import entry_points
 from creditloom.definitions import definition_sql, definitions
 from tests.comparison import assert_same_rows, run_sql
+from tests.helpers import AS_IF_LARGE
 
 DEFINED = [name for name in entry_points() if name in definitions()]
-
-
-def assert_as_defined(spark, name, source):
-    result = entry_points()[name](spark, source)
-    assert_same_rows(result.toArrow(), run_sql(definition_sql(name), source))
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_sample(spark, small_sample, name):
-    assert_as_defined(spark, name, small_sample)
-
-
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", DEFINED)
-def test_awkward_bank_on_the_paths_for_large_data(spark, awkward, name):
-    assert_as_defined(spark, name, awkward)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "load_bank_database",
-        "build_feature_tables",
-        "key_integrity_report",
-        "merge_ledger_feed",
-        "stream_ledger_ingest",
-        "stream_feed_lateness",
-        "distance_to_default",
-    ],
-)
-def test_empty_tables(spark, empty, name):
-    assert_as_defined(spark, name, empty)
+WITH_STEPS_THAT_COULD_NEED_ROWS = [
+    "load_bank_database",
+    "build_feature_tables",
+    "key_integrity_report",
+    "merge_ledger_feed",
+    "stream_ledger_ingest",
+    "stream_feed_lateness",
+    "distance_to_default",
+]
+CASES = [
+    *((name, "small_sample") for name in DEFINED),
+    *((name, "awkward") for name in DEFINED),
+    *((name, "empty") for name in WITH_STEPS_THAT_COULD_NEED_ROWS),
+]
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The result of each selected case. Jobs this small mostly wait, so they run side by side.
+
+    The awkward bank is run on the paths that large data takes.
+    """
+    as_if_large = spark.newSession()
+    for setting, value in AS_IF_LARGE.items():
+        as_if_large.conf.set(setting, value)
+
+    def compute(name, session, folder):
+        return entry_points()[name](session, folder).toArrow()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {
+            (name, data): pool.submit(
+                compute,
+                name,
+                as_if_large if data == "awkward" else spark,
+                request.getfixturevalue(data),
+            )
+            for name, data in (item.callspec.params.values() for item in selected)
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "data"), CASES)
+def test_query_matches_its_definition(results, request, name, data):
+    expected = run_sql(definition_sql(name), request.getfixturevalue(data))
+    assert_same_rows(results[name, data].result(), expected)

@@ -1,11 +1,13 @@
 """Queries without one right answer keep within their stated bounds of the exact one."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from creditloom.cleaning.bank import Bank
 from creditloom.definitions import definition_sql
-from creditloom.reports import portfolio, queries
+from creditloom.features.training import NUMERIC_FEATURES
+from creditloom.reports import deciles, queries
 from creditloom.reports.sketches import PERCENTILES
 from tests.comparison import run_sql
 from tests.helpers import rows_of
@@ -26,12 +28,17 @@ def entries(source):
             strftime(date, '%Y') AS year,
             account || '/' || bank AS party
         FROM ({definition_sql("clean_trans")})
-        LEFT JOIN (SELECT DISTINCT account_id, coalesce(district_id, -1) AS district FROM raw_account)
+        LEFT JOIN (SELECT DISTINCT account_id, ifnull(district_id, -1) AS district FROM raw_account)
             USING (account_id)
     """
     return run_sql(sql, source).to_pandas()
 
 
+@pytest.fixture(scope="module")
+def training(spark, source):
+    return spark.createDataFrame(run_sql(definition_sql("corrected_training_dataset"), source))
+
+
 def assert_is_quantile(estimate, values, fraction):
     assert estimate in values
     assert np.mean(values < estimate) <= fraction + 0.01
@@ -73,20 +80,50 @@ def test_frequent_counterparties_miss_none_and_invent_none(spark, source, entrie
         assert (exact[estimates.index] - estimates).abs().max() <= 0.001 * total
 
 
-def test_deciles_are_cut_near_the_tenths_and_counted_exactly(spark, source):
-    training = run_sql(definition_sql("corrected_training_dataset"), source)
-    result = portfolio.default_rate_by_decile(spark.createDataFrame(training)).toPandas()
-    for feature in portfolio.AFFORDABILITY_FEATURES:
-        values, labels = training.select([feature, "status"]).drop_null().to_pandas().T.to_numpy(float)
-        deciles = result[result.feature == feature]
-        assert deciles.loans.sum() == len(values)
-        for row in deciles.itertuples():
+def test_deciles_are_cut_near_the_tenths_and_counted_exactly(training):
+    loans, result = training.toPandas(), deciles.default_rate_by_decile(training).toPandas()
+    for feature in deciles.AFFORDABILITY_FEATURES:
+        values, labels = loans[[feature, "status"]].dropna().T.to_numpy(float)
+        tenths = result[result.feature == feature]
+        assert tenths.loans.sum() == len(values)
+        for row in tenths.itertuples():
             inside = labels[(values >= row.low_value) & (values <= row.high_value)]
             assert (row.loans, row.bad_loans) == (len(inside), inside.sum())
             assert row.default_rate == pytest.approx(inside.mean())
             assert_is_quantile(row.high_value, values, row.decile / 10)
 
 
+def exact_deciles(values):
+    """The decile of each value, and 0 for a missing one."""
+    values = values.astype(float)
+    cuts = np.nanquantile(values, np.arange(1, 10) / 10, method="inverted_cdf")
+    return np.where(values.isna(), 0, np.searchsorted(cuts, values) + 1)
+
+
+def test_information_values_match_those_of_exact_deciles(training):
+    loans, result = training.toPandas(), deciles.weight_of_evidence(training).toPandas()
+    assert set(result.feature) == set(NUMERIC_FEATURES)
+    for feature, bins in result.fillna({"decile": 0}).sort_values("decile").groupby("feature"):
+        counts = pd.crosstab(exact_deciles(loans[feature]), loans.status) + 0.5
+        good, bad = (counts / counts.sum()).T.to_numpy()
+        np.testing.assert_allclose(bins.woe, np.log(good / bad), atol=1e-12)
+        np.testing.assert_allclose(bins.information_value, (good - bad) @ np.log(good / bad))
+
+
+def test_stability_indexes_match_those_of_exact_deciles(spark, source, training):
+    loan = Bank.from_raw(spark, source).loan
+    loans = training.join(loan.selectExpr("loan_id", "year(date) AS year").distinct(), "loan_id")
+    loans = loans.toPandas()
+    result = deciles.feature_stability_by_year(training, loan).toPandas()
+    assert set(result.feature) == set(NUMERIC_FEATURES)
+    for feature, years in result.sort_values("loan_year").groupby("feature"):
+        counts = pd.crosstab(loans.year, exact_deciles(loans[feature])).to_numpy()
+        own = (counts + 0.5) / (counts.sum(axis=1, keepdims=True) + 5.5)
+        usual = (counts.sum(axis=0) + 0.5) / (counts.sum() + 5.5)
+        expected = ((own - usual) * np.log(own / usual)).sum(axis=1)
+        np.testing.assert_allclose(years.stability_index, expected)
+
+
 def test_a_preview_shows_five_real_orders(spark, source):
     preview = rows_of(queries.preview_orders(spark, source))
     assert preview.total() == 5

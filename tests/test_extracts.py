@@ -31,7 +31,7 @@ CLEANING_CASES = {
         '3;2;;;;" "': (3, 2, None, None, None, ""),
         '4;2;;;;"Z"': (4, 2, None, None, None, None),
     },
-    "loan": {'1;2;700101;100;12;8.333;"B"': (1, 2, date(1970, 1, 1), 100, 12, Decimal("8.33"), "B")},
+    "loan": {'1;2;700101;99;12;8.333;"B"': (1, 2, date(1970, 1, 1), 99, 12, Decimal("8.33"), "B")},
     "trans": {
         '1;2;;"PRIJEM";"";700.50;-700.50;"UVER";"";': (
             (1, 2, None, "deposit", None, 701, -701, "loanpmt", None, None)
@@ -78,6 +78,13 @@ def test_only_a_line_feed_ends_a_line(spark, tmp_path):
     ]
 
 
+def test_no_character_but_the_semicolon_is_special_without_enclosure(spark, tmp_path):
+    marks = [chr(code) for code in range(128) if chr(code) not in "\n\r;"]
+    write_file(tmp_path / "disp.asc", [f"{mark}a{mark};{mark * 2}" for mark in marks])
+    fields = read_fields(spark, str(tmp_path), "disp")
+    assert fields.collect() == [(f"{mark}a{mark}", mark * 2, None, None) for mark in marks]
+
+
 def test_a_very_long_field_stays_whole(spark, tmp_path):
     value = 'ž;"' * 100_000
     write_file(tmp_path / "card.asc", ['1;2;"' + value.replace('"', '""') + '";x'])

@@ -41,7 +41,8 @@ def test_birth_number_gives_gender_and_date(spark):
     }
 
     def unpack(number):
-        return F.struct(dates.gender_from_birth_number(number), dates.date_from_birth_number(number))
+        gender = dates.gender_from_birth_number(number)
+        return F.struct(gender, dates.date_from_birth_number(number))
 
     assert evaluate(spark, unpack, expected) == expected
 
@@ -64,7 +65,7 @@ def test_a_leap_day_birthday_falls_on_the_first_of_march(spark):
     ],
 )
 def test_parse_number(spark, data_type, expected):
-    assert evaluate(spark, lambda value: numbers.parse_number(value, data_type), expected) == expected
+    assert evaluate(spark, lambda raw: numbers.parse_number(raw, data_type), expected) == expected
 
 
 @pytest.mark.parametrize("scale", [2, 4, 8])
@@ -74,7 +75,8 @@ def test_rounded_ratio_rounds_once_however_close_to_a_half(spark, scale):
     for digits in range(1, 19):
         unit = chance.randrange(10**digits // 2, 10**digits)
         half = (2 * chance.randrange(1000) + 1) * unit
-        fractions += [(sign * half + off, 2 * unit * 10**scale) for sign in (1, -1) for off in (-1, 0, 1)]
+        around_half = [sign * half + off for sign in (1, -1) for off in (-1, 0, 1)]
+        fractions += [(top, 2 * unit * 10**scale) for top in around_half]
     pairs = [(Decimal(top), Decimal(bottom)) for top, bottom in fractions]
     frame = constant_rows(spark, pairs, "top decimal(38,0), bottom decimal(38,0)").repartition(1)
     ratio = numbers.rounded_ratio(F.col("top"), F.col("bottom"), 30, scale)
@@ -85,7 +87,8 @@ def test_rounded_ratio_rounds_once_however_close_to_a_half(spark, scale):
 
 def test_ratios_are_null_for_a_zero_denominator(spark):
     def both(value):
-        return F.array(numbers.rounded_ratio(F.lit(1), value, 14, 2), numbers.ratio(F.lit(1), value))
+        one = F.lit(1)
+        return F.array(numbers.rounded_ratio(one, value, 14, 2), numbers.ratio(one, value))
 
     expected = {0: [None, None], None: [None, None], 8: [0.13, 0.125]}
     assert evaluate(spark, both, expected, "int") == expected
@@ -112,9 +115,9 @@ def test_the_shortcut_for_quoted_codes_changes_no_result(spark):
     spellings = ['"{}"', "{}", '"{}"\r', '"{} "', '""{}', '\r"\r{}']
     words = [*codes.ENTRY_TYPES, "prijem", "VYDAJ", "PŘÍJEM", "", " "]
     values = [None, *(spelling.format(word) for spelling in spellings for word in words)]
-    table_and_default = (codes.ENTRY_TYPES, codes.DEFAULT_ENTRY_TYPE)
-    quick = evaluate(spark, lambda raw: text.recode_quoted(raw, *table_and_default, ["VYDAJ"]), values)
-    assert quick == evaluate(spark, lambda raw: text.recode(text.unquote(raw), *table_and_default), values)
+    lookup = (codes.ENTRY_TYPES, codes.DEFAULT_ENTRY_TYPE)
+    quick = evaluate(spark, lambda raw: text.recode_quoted(raw, *lookup, ["VYDAJ"]), values)
+    assert quick == evaluate(spark, lambda raw: text.recode(text.unquote(raw), *lookup), values)
 
 
 def test_only_good_standing_is_labelled_zero(spark):

@@ -80,7 +80,7 @@ def test_an_older_record_never_wins_whether_or_not_the_newer_is_settled(spark, w
     ledger.revise(feed(spark, delivery(5, 9, entry(1, 1, "", 11))))
     ledger.merge(feed(spark, delivery(6, 9, entry(8, 1, "", 88))))
     ledger.revise(feed(spark, delivery(7, 9, entry(3, 1, "", None))))
-    older = [delivery(number, 9, entry(trans_id, 1, "", -1)) for number, trans_id in enumerate([1, 3, 8])]
+    older = [delivery(-trans_id, 9, entry(trans_id, 1, "", -1)) for trans_id in (1, 3, 8)]
     ledger.revise(feed(spark, *older))
     balances = ledger.read().select("trans_id", "balance")
     assert sorted(balances.collect()) == [(1, 11), (3, None), (4, 50), (8, 88)]

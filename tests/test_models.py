@@ -82,7 +82,9 @@ def test_running_loans_are_ranked_by_what_finished_ones_teach(loans, warehouse):
     np.testing.assert_allclose(scores.amount_at_risk, scores.probability * scores.amount)
 
 
-@pytest.mark.parametrize(("seen", "expected"), [("status = 0", 0), ("status = 1", 1), ("false", 0.5)])
+@pytest.mark.parametrize(
+    ("seen", "expected"), [("status = 0", 0), ("status = 1", 1), ("false", 0.5)]
+)
 def test_without_both_labels_every_loan_gets_the_same_probability(loans, seen, expected):
     scores = score(fit_classifier(loans.where(seen)), loans)
     assert scores.select("probability").distinct().collect() == [(expected,)]
@@ -94,8 +96,10 @@ def test_a_feature_that_was_always_missing_does_no_harm(loans, kind):
     assert score(fit_classifier(training, kind), loans).toPandas().probability.between(0, 1).all()
 
 
-def test_the_scorecard_reaches_the_minimum_that_newtons_method_finds(spark, loans, scorecard):
-    rows = loans.toPandas()
+@pytest.mark.parametrize("one_loan_in", [1, 100])
+def test_the_scorecard_reaches_the_minimum_that_newtons_method_finds(spark, loans, one_loan_in):
+    training = loans.where(F.col("loan_id") % one_loan_in == 0)
+    scorecard, rows = Scorecard.fit(training), training.toPandas()
     inputs = standardised_features(rows).assign(intercept=1.0)
     points, labels = inputs.to_numpy(), rows.status.to_numpy()
     penalty = RIDGE_PENALTY * (inputs.columns != "intercept")

@@ -32,7 +32,7 @@ def search(links, sources):
     found, level, hops = {}, {source: source for source in sources}, 0
     while level:
         found |= {node: (source, hops) for node, source in level.items()}
-        offers = sorted((source, other) for node, source in level.items() for other in neighbours[node])
+        offers = sorted((level[node], other) for node in level for other in neighbours[node])
         level = {other: source for source, other in reversed(offers) if other not in found}
         hops += 1
     return found
@@ -70,7 +70,8 @@ def test_the_nearest_source_is_the_lowest_at_the_least_distance(spark, links_per
         constant_rows(spark, [(node,) for node in sources], "node bigint"),
         links_per_task,
     )
-    assert sorted(reached.collect()) == sorted((n, *best) for n, best in search(links, sources).items())
+    expected = [(node, *nearest) for node, nearest in search(links, sources).items()]
+    assert sorted(reached.collect()) == sorted(expected)
 
 
 def test_overlapping_groups_count_each_neighbour_once(spark):
@@ -101,7 +102,8 @@ def test_large_shared_groups_are_never_paired_up(spark):
 @pytest.mark.parametrize("accuracy", [10, 100_000])
 def test_the_median_is_exact_however_coarse_the_sketch(spark, accuracy):
     chance = random.Random(5)
-    groups = {size: [chance.expovariate(1) for _ in range(size)] for size in (1, 2, 3, 4, 999, 3000)}
+    sizes = (1, 2, 3, 4, 999, 3000)
+    groups = {size: [chance.expovariate(1) for _ in range(size)] for size in sizes}
     groups[0] = [0.0] * 500 + [1.0] * 500
     groups[-1] = [0.0] * 900 + [1.0] * 101
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]

@@ -35,7 +35,7 @@ def test_the_training_set_scans_five_ledger_columns_once_and_joins_only_on_keys(
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan_of(training))
 
 
-def test_loading_the_ledger_stays_below_the_method_size_that_the_jvm_compiles(spark, tmp_path, capsys):
+def test_the_code_for_loading_the_ledger_is_small_enough_to_compile(spark, tmp_path, capsys):
     (tmp_path / "trans.asc").write_text("header")
     Bank.from_extracts(spark, str(tmp_path)).trans.explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000

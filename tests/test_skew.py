@@ -1,4 +1,4 @@
-"""Operators keep their results, and really spread the work, when one key has a third of the rows."""
+"""Operators keep their results and spread their work when one key has a third of the rows."""
 
 import pytest
 from pyspark.sql import Window
@@ -90,7 +90,8 @@ def test_totals_stay_linear_when_a_key_is_heavy_in_facts_and_anchors(spark):
     totals = totals_as_of(with_next_anchor(rows, rows, "key"), rows, "key", measures)
     summary = totals.groupBy(F.col("key") == -1, "earlier", F.datediff("date", "latest")).count()
     expected = {(True, 1000 * days, 1, 1000) for days in range(1, 100)}
-    assert set(summary.collect()) == expected | {(True, None, None, 1000), (False, None, None, 200_000)}
+    expected |= {(True, None, None, 1000), (False, None, None, 200_000)}
+    assert set(summary.collect()) == expected
 
 
 def test_looking_back_in_blocks_matches_one_window_per_key(spark):

@@ -12,6 +12,7 @@ from creditloom.definitions import definition_sql
 from creditloom.operators.frames import constant_rows
 from creditloom.schemas import source_schema
 from creditloom.streaming import accounts, ledger, queries
+from creditloom.streaming.batches import BATCH
 from creditloom.streaming.inbox import read_inbox
 from tests.comparison import assert_same_rows, run_sql
 from tests.helpers import stopping
@@ -35,6 +36,7 @@ def deliver(spark, tmp_path):
     [
         ("stream_ledger_ingest", "append"),
         ("stream_feed_upsert", "rewrite"),
+        ("stream_feed_lateness", "rewrite"),
         ("stream_account_balances", "rewrite"),
         ("stream_overdraft_alerts", "append"),
         ("stream_loan_behaviour", "rewrite"),
@@ -44,7 +46,8 @@ def test_a_batch_that_was_written_but_not_confirmed_counts_once(
     spark, warehouse, awkward, name, last_write
 ):
     job = getattr(queries, name)
-    with stopping(Warehouse, last_write, call=2, after=True), pytest.raises(StreamingQueryException):
+    second_batch_written = stopping(Warehouse, last_write, call=2, after=True)
+    with second_batch_written, pytest.raises(StreamingQueryException):
         job(spark, awkward, warehouse.root)
     [confirmed] = Path(warehouse.root).glob("progress/*/commits")
     assert [path.name for path in confirmed.glob("[0-9]*")] == ["0"]
@@ -77,7 +80,8 @@ def test_a_running_stream_keeps_the_last_booked_balance(warehouse, deliver):
 
 
 def test_an_alert_is_raised_by_the_first_batch_that_shows_it(spark, warehouse, deliver):
-    loan = clean_loan(constant_rows(spark, [raw_loan(7, 1, "010115", 2)], source_schema("raw_loan")))
+    raw = constant_rows(spark, [raw_loan(7, 1, "010115", months=2)], source_schema("raw_loan"))
+    loan = clean_loan(raw)
 
     def alerted_months(*days):
         entries = deliver("raw_trans", *(entry(1, 1, day, -1) for day in days))
@@ -92,12 +96,13 @@ def test_the_feed_monitor_counts_a_record_once_across_restarts(warehouse, delive
     configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
     on_time = delivery(1, 9, entry(1, 1, "020106", 0))
     ledger.monitor_feed(deliver("trans_feed", on_time), warehouse).awaitTermination()
-    more = [on_time, delivery(2, 9, entry(None, 1, "020105", 0)), delivery(3, 2, entry(3, 1, "", 0))]
+    late, undated = entry(None, 1, "020105", 0), entry(3, 1, "", 0)
+    more = [on_time, delivery(2, 9, late), delivery(3, 2, undated)]
     feed = deliver("trans_feed", *more)
-    with stopping(Warehouse, "_note_schema"), pytest.raises(StreamingQueryException):
+    with stopping(Warehouse, "append", after=True), pytest.raises(StreamingQueryException):
         ledger.monitor_feed(feed, warehouse).awaitTermination()
     ledger.monitor_feed(feed, warehouse).awaitTermination()
-    assert sorted(warehouse.read(ledger.LATENESS).collect()) == [
+    assert sorted(warehouse.read(ledger.LATENESS).drop(BATCH).collect()) == [
         (date(2002, 1, 2), 1, 1, 0, None, 10),
         (date(2002, 1, 9), 2, 1, 1, 4, 20),
     ]

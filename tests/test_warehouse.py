@@ -8,16 +8,17 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from creditloom import Warehouse
+from creditloom.operators.frames import constant_rows
 from creditloom.sources.keyed import PART_SIZE_SETTING, KeyedTable
-from creditloom.sources.scratch import materialize, shared_folder
+from creditloom.sources.scratch import materialize, scratch_scope, shared_folder
 from creditloom.sources.warehouse import IncompleteTableError
-from tests.helpers import StoppedError, stopping, table
+from tests.helpers import StoppedError, stopping
 
 RUN = 65_536
 
 
 def values(spark, *pairs):
-    return table(spark, "id long, value string", "\n".join(f"{key},{value}" for key, value in pairs))
+    return constant_rows(spark, pairs, "id long, value string")
 
 
 def data_files(warehouse, name):
@@ -43,7 +44,7 @@ def test_replacing_leaves_only_the_new_rows(spark, warehouse):
 def test_a_half_written_table_is_not_trusted(spark, warehouse):
     warehouse.replace("numbers", spark.range(5))
     with pytest.raises(SparkRuntimeException):
-        warehouse.replace("numbers", spark.range(100).where(F.assert_true(F.col("id") < 99).isNull()))
+        warehouse.replace("numbers", spark.range(100).where("assert_true(id < 99) IS NULL"))
     assert warehouse.tables() == []
     with pytest.raises(IncompleteTableError):
         warehouse.read("numbers")
@@ -113,6 +114,16 @@ def test_working_data_goes_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in written
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
+    shared = Path(shared_folder(spark))
+    earlier = materialize(spark.range(3))
+    before = set(shared.iterdir())
+    with scratch_scope():
+        materialize(earlier)
+        assert set(shared.iterdir()) > before
+    assert set(shared.iterdir()) == before
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://host"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = Mock()

@@ -12,7 +12,8 @@ from tests.helpers import rows_of, table
 
 TABLES = {
     "district": (
-        "district_id long, a10 decimal(12,2), a11 int, a12 decimal(12,2), a13 decimal(12,2), a14 int",
+        "district_id long, a10 decimal(12,2), a11 int, a12 decimal(12,2), a13 decimal(12,2),"
+        " a14 int",
         """
         1,100.00,12000,0.30,0.50,167
         2,45.50,16000,,7.00,108
@@ -57,7 +58,8 @@ TABLES = {
         """,
     ),
     "loan": (
-        "loan_id long, account_id long, date date, duration int, payments decimal(12,2), status string",
+        "loan_id long, account_id long, date date, duration int, payments decimal(12,2),"
+        " status string",
         """
         101,1,1996-01-01,12,2000.00,A
         102,2,1997-01-01,24,1000.00,D
@@ -94,7 +96,11 @@ LOAN_102 = (
 
 
 def make_bank(spark, **more_rows):
-    return Bank(lambda kind: table(spark, TABLES[kind][0], TABLES[kind][1] + more_rows.get(kind, "")))
+    def open_table(kind):
+        schema, lines = TABLES[kind]
+        return table(spark, schema, lines + more_rows.get(kind, "").strip())
+
+    return Bank(open_table)
 
 
 def assert_is_the_training_set(training):
@@ -153,7 +159,8 @@ def test_attrition_says_where_each_loan_went(features):
 
 
 def test_the_corrected_set_has_true_counts_whatever_is_repeated(spark):
-    everything_twice = make_bank(spark, **{kind: TABLES[kind][1].strip() for kind in TABLES.keys() - {"district"}})
+    records = {kind: lines for kind, (_, lines) in TABLES.items() if kind != "district"}
+    everything_twice = make_bank(spark, **records)
     corrected = corrected_training_dataset(everything_twice).select(
         "loan_id", "num_cashwd", "sact_int_count", "ccflag", "acholders", "aplicant_age"
     )
