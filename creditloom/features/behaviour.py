@@ -9,7 +9,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.features.history import distinct_history_entries, history_entries
+from creditloom.features.history import distinct_history_entries, history_entries, with_duration
 from creditloom.functions.banking import default_label, is_penalty
 from creditloom.functions.numbers import flag, rounded_ratio
 from creditloom.operators.measures import (
@@ -46,6 +46,12 @@ def loan_behaviour(trans: DataFrame, loan: DataFrame) -> DataFrame:
     return behaviour_totals(trans, loan).select(*behaviour_columns())
 
 
+def behaviour_of_history(history: DataFrame) -> DataFrame:
+    """:func:`loan_behaviour` from stored rows of ``transactions_before_loan``, without a join."""
+    by_loan = with_duration(history).withColumn("entries", F.lit(1)).groupBy(*BEHAVIOUR_KEY)
+    return by_loan.agg(*measured(_all_measures())).select(*behaviour_columns())
+
+
 def distinct_loan_behaviour(
     trans: DataFrame, loan: DataFrame, *, count_penalties: bool = False
 ) -> DataFrame:
@@ -69,7 +75,7 @@ def behaviour_totals(trans: DataFrame, loan: DataFrame) -> DataFrame:
 
 def add_behaviour_totals(totals: DataFrame) -> DataFrame:
     """Combine the :func:`behaviour_totals` of several batches."""
-    return totals.groupBy(*BEHAVIOUR_KEY).agg(*merged({**_entry_measures(), **_loan_measures()}))
+    return totals.groupBy(*BEHAVIOUR_KEY).agg(*merged(_all_measures()))
 
 
 @cache
@@ -103,6 +109,10 @@ def _totals(entries: DataFrame, loan: DataFrame, measures: Measures) -> DataFram
     )
 
 
+def _all_measures() -> Measures:
+    return {**_entry_measures(), **_loan_measures()}
+
+
 @cache
 def _entry_measures() -> Measures:
     balance, amount = F.col("balance"), F.col("amount")

@@ -10,7 +10,6 @@ from creditloom.features import behaviour, districts, history, holders, solvency
 from creditloom.operators.skew import bounded_join
 
 # The name that each feature table is stored under; existing reports rely on these spellings.
-# The first table feeds others, the last is fed by others, and those between are independent.
 STORED_NAMES = {
     "district_demographics": "demos",
     "cards_before_loan": "client_cc",
@@ -31,6 +30,8 @@ Store = Callable[[str, Callable[[], DataFrame]], DataFrame]
 def _feature_table(compute: Callable[["FeatureSet"], DataFrame]) -> cached_property:
     @wraps(compute)
     def through_store(features: "FeatureSet") -> DataFrame:
+        if features.store is None:
+            return compute(features)
         return features.store(STORED_NAMES[compute.__name__], lambda: compute(features))
 
     return cached_property(through_store)
@@ -40,10 +41,10 @@ class FeatureSet:
     """Builds each feature table on first use, after the tables that it depends on.
 
     By default the tables are frames that compose into one plan. With a ``store`` that writes
-    them, each is computed once and the later ones read it back.
+    them, each is computed once and the later ones read it back, so the ledger is joined only once.
     """
 
-    def __init__(self, bank: Bank, store: Store = lambda name, compute: compute()):
+    def __init__(self, bank: Bank, store: Store | None = None):
         self.bank = bank
         self.store = store
 
@@ -85,11 +86,15 @@ class FeatureSet:
     @_feature_table
     def monthly_solvency_ratios(self) -> DataFrame:
         """Month-weighted cover and solvency ratios per loan."""
+        if self.store:
+            return solvency.solvency_of_history(self.transactions_before_loan)
         return solvency.monthly_solvency_ratios(self.bank.trans, self.bank.loan)
 
     @_feature_table
     def loan_behaviour(self) -> DataFrame:
         """Balances and activity before each loan."""
+        if self.store:
+            return behaviour.behaviour_of_history(self.transactions_before_loan)
         return behaviour.loan_behaviour(self.bank.trans, self.bank.loan)
 
     @_feature_table

@@ -1,6 +1,6 @@
 """A loan's history: the ledger entries of its account that are dated strictly before it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.banking import default_label, is_overdrawn
@@ -38,8 +38,13 @@ def history_of_loan(trans: DataFrame, loan: DataFrame, loan_id: int) -> DataFram
     return transactions_before_loan(entries, chosen)
 
 
+def with_duration(history: DataFrame) -> DataFrame:
+    """Add the loan's ``duration`` in months to rows of :func:`transactions_before_loan`."""
+    return history.withColumn("duration", F.round(F.col("dur") * 12).cast("int"))
+
+
 def history_entries(trans: DataFrame, loan: DataFrame, *columns: str) -> DataFrame:
-    """The ledger rows that are in any loan's history, with the next loan's date as ``cutoff``."""
+    """The ledger rows that are in any loan's history, once each and with a ``cutoff``."""
     return with_next_anchor(trans.select("account_id", "date", *columns), loan, "account_id")
 
 
@@ -59,10 +64,19 @@ def monthly_history(entries: DataFrame, loan: DataFrame, measures: Measures) ->
     terms = loan.select(
         "loan_id", "account_id", "date", "duration", "payments", default_label().alias("status")
     )
-    loan_columns = [F.max(name).alias(name) for name in ("duration", "payments", "status")]
     return (
         spread_join(terms, months, "account_id")
         .where(F.col("cutoff") <= F.col("date"))
         .groupBy("loan_id", "month")
-        .agg(*loan_columns, *merged(measures))
+        .agg(*_loan_terms(), *merged(measures))
     )
+
+
+def months_of_history(history: DataFrame, measures: Measures) -> DataFrame:
+    """:func:`monthly_history` from rows of :func:`transactions_before_loan`."""
+    by_month = with_duration(history).groupBy("loan_id", F.trunc("date", "month").alias("month"))
+    return by_month.agg(*_loan_terms(), *measured(measures))
+
+
+def _loan_terms() -> list[Column]:
+    return [F.max(name).alias(name) for name in ("duration", "payments", "status")]

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.features.history import history_entries, monthly_history
+from creditloom.features.history import history_entries, monthly_history, months_of_history
 from creditloom.functions.banking import inflow, is_overdrawn, outflow
 from creditloom.functions.numbers import flag, ratio, rounded_ratio
-from creditloom.operators.measures import count_of, highest, wide_total
+from creditloom.operators.measures import Measures, count_of, highest, wide_total
 
 RATIOS = ("loanpmtcovratio", "solvencyratio", "dpwdratio")
 
@@ -17,16 +17,42 @@ def monthly_solvency_ratios(trans: DataFrame, loan: DataFrame) -> DataFrame:
     ``loanpmtcovratio`` relates the mean balance to the instalment, ``solvencyratio`` relates it to
     the instalment plus the mean withdrawal, and ``dpwdratio`` relates deposits to withdrawals.
     """
+    entries = history_entries(trans, loan, "type", "amount", "balance")
+    return _ratios(monthly_history(entries, loan, _monthly_measures()))
+
+
+def solvency_of_history(history: DataFrame) -> DataFrame:
+    """:func:`monthly_solvency_ratios` from stored rows of ``transactions_before_loan``."""
+    return _ratios(months_of_history(history, _monthly_measures()))
+
+
+def fill_null_ratios(ratios: DataFrame) -> DataFrame:
+    """Replace each missing ratio by its mean over all loans, and count the replacements per loan.
+
+    The ratios are read twice, so pass a stored table.
+    """
+    means = [
+        rounded_ratio(F.sum(name) * 100, F.count(name) * 100, 24, 2).alias(name) for name in RATIOS
+    ]
+    with_means = ratios.withColumn("means", ratios.select(F.struct(*means)).scalar())
+    filled = {name: F.coalesce(name, f"means.{name}") for name in RATIOS}
+    replaced = sum(flag(F.isnull(name) & F.isnotnull(f"means.{name}")) for name in RATIOS)
+    return with_means.withColumns({**filled, "filled_count": replaced}).drop("means")
+
+
+def _monthly_measures() -> Measures:
     values = {"balance": F.col("balance"), "deposit": inflow(), "withdrawal": outflow()}
     measures = {"overdrawn": highest(flag(is_overdrawn()))}
     for name, value in values.items():
         measures[f"{name}_sum"] = wide_total(value)
         measures[f"{name}_count"] = count_of(value)
-    entries = history_entries(trans, loan, "type", "amount", "balance")
-    months = monthly_history(entries, loan, measures)
+    return measures
+
 
+def _ratios(months: DataFrame) -> DataFrame:
     balance, deposit, withdrawal = (
-        ratio(F.col(f"{name}_sum"), F.col(f"{name}_count")) for name in values
+        ratio(F.col(f"{name}_sum"), F.col(f"{name}_count"))
+        for name in ("balance", "deposit", "withdrawal")
     )
     instalment = F.col("payments").cast("double")
     return months.groupBy("loan_id").agg(
@@ -39,19 +65,5 @@ def monthly_solvency_ratios(trans: DataFrame, loan: DataFrame) -> DataFrame:
     )
 
 
-def fill_null_ratios(ratios: DataFrame) -> DataFrame:
-    """Replace each missing ratio by its mean over all loans, and count the replacements per loan.
-
-    The ratios are read twice, so pass a stored table.
-    """
-    means = [
-        rounded_ratio(F.sum(name) * 100, F.count(name) * 100, 24, 2).alias(name) for name in RATIOS
-    ]
-    with_means = ratios.withColumn("means", ratios.select(F.struct(*means)).scalar())
-    filled = {name: F.coalesce(name, f"means.{name}") for name in RATIOS}
-    replaced = sum(flag(F.isnull(name) & F.isnotnull(f"means.{name}")) for name in RATIOS)
-    return with_means.withColumns({**filled, "filled_count": replaced}).drop("means")
-
-
 def _rounded(value: Column) -> Column:
     return value.try_cast("decimal(24,2)")

@@ -22,10 +22,10 @@ def having(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def own_step(rows: DataFrame) -> DataFrame:
-    """The same rows, with the steps before and after them generated as separate methods.
+    """The same rows, computed once and apart from the steps that follow.
 
-    Spark fuses projections into one method, and the JVM only interprets a method of over 8,000
-    bytes, which makes it several times slower. A generator over all columns ends the method.
+    Spark copies a column's expression into every filter on it, and it fuses steps into one method,
+    which the JVM will not compile beyond 8,000 bytes. A generator over all columns stops both.
     """
     return rows.select(F.inline(F.array(F.struct(*rows.columns))))
 

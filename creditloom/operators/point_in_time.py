@@ -16,6 +16,8 @@ from creditloom.operators.frames import dated, having, stack
 from creditloom.operators.measures import Measures, measured
 from creditloom.operators.skew import salted_join, spread_join
 
+_DATES_LOOKED_UP = 4
+
 
 def join_before(facts: DataFrame, anchors: DataFrame, key: str, anchor_date: str) -> DataFrame:
     """Pair each anchor with all facts of its key that are dated before its ``anchor_date``."""
@@ -24,18 +26,24 @@ def join_before(facts: DataFrame, anchors: DataFrame, key: str, anchor_date: str
 
 
 def with_next_anchor(facts: DataFrame, anchors: DataFrame, key: str) -> DataFrame:
-    """Keep the facts that precede an anchor, once each, with that anchor's date as ``cutoff``.
+    """Keep the facts that precede an anchor, with the next anchor's date as their ``cutoff``.
 
-    All facts between two anchors share a cutoff, so they collapse before the next shuffle.
+    All facts between two anchors then collapse before the next shuffle. Only a key's first few
+    anchor dates are looked up; later facts get the following day, which gives the same totals.
     """
     # A key has at most one date per calendar day, however many anchors it has.
-    dates = anchors.groupBy(key).agg(F.sort_array(F.collect_set("date")).alias("_dates"))
-    periods = dates.select(key, "_dates", F.posexplode("_dates").alias("_place", "cutoff")).select(
-        key, "cutoff", F.get("_dates", F.col("_place") - 1).alias("_since")
+    in_order = F.sort_array(F.collect_set("date"))
+    first_few = {f"_anchor_{place}": F.get(in_order, place) for place in range(_DATES_LOOKED_UP)}
+    dates = anchors.groupBy(key).agg(
+        F.max("date").alias("_last"), *(day.alias(name) for name, day in first_few.items())
+    )
+    date = F.col("date")
+    upcoming = (F.when(date < day, day) for day in map(F.col, first_few))
+    return (
+        salted_join(dated(facts), dates, key, left_keys=facts)
+        .where(date < F.col("_last"))
+        .select(*facts.columns, F.coalesce(*upcoming, F.date_add(date, 1)).alias("cutoff"))
     )
-    date, since = F.col("date"), F.col("_since")
-    in_period = (date < F.col("cutoff")) & (since.isNull() | (date >= since))
-    return salted_join(dated(facts), periods, key, left_keys=facts).where(in_period).drop("_since")
 
 
 def with_next_day(facts: DataFrame) -> DataFrame:

@@ -14,6 +14,18 @@ from creditloom.features.feature_set import STORED_NAMES, FeatureSet, Store
 from creditloom.schemas import KINDS
 from creditloom.sources.warehouse import Warehouse
 
+# The feature tables in steps. Those of one step need only earlier steps and are built side by side.
+_FEATURE_STEPS = (
+    ("transactions_before_loan", "account_features", "cards_before_loan", "district_demographics"),
+    (
+        "loan_behaviour",
+        "monthly_solvency_ratios",
+        "applicant_features",
+        "district_debt_service",
+        "client_demographics",
+    ),
+)
+
 
 def load_bank(
     extracts: str, warehouse: Warehouse, *, corrected: bool = False, resume: bool = False
@@ -28,8 +40,7 @@ def load_bank(
 def build_features(bank: Bank, warehouse: Warehouse, *, resume: bool = False) -> DataFrame:
     """Store the ten feature tables, each after those it needs, and return the training set."""
     features = FeatureSet(bank, _begin(warehouse, STORED_NAMES.values(), resume))
-    first, *independent, last = STORED_NAMES
-    for tables in ([first], independent, [last]):
+    for tables in _FEATURE_STEPS:
         side_by_side(warehouse.spark, lambda table: getattr(features, table), tables)
     return features.training_dataset
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from creditloom.functions.banking import inflow, outflow
 from creditloom.functions.dates import month_number, month_start
 from creditloom.functions.numbers import or_zero, whole_units
-from creditloom.operators.frames import dated
+from creditloom.operators.frames import dated, having, own_step
 from creditloom.operators.skew import spread_join
 
 
@@ -56,9 +56,9 @@ def standing_order_execution(order: DataFrame, trans: DataFrame) -> DataFrame:
     before they meet the orders, so orders that are alike share one total.
     """
     payment = ["account_id", "bank", "account", "amount"]
-    transfers = dated(trans.where(F.col("operation") == "transferout"))
+    transfers = trans.where(F.col("operation") == "transferout")
     executed = (
-        transfers.select("trans_id", "date", *payment)
+        having(own_step(transfers.select("trans_id", "date", *payment)), "date")
         .distinct()
         .groupBy(payment)
         .agg(

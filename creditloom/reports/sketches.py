@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.features.districts import account_districts
-from creditloom.operators.frames import dated, having
+from creditloom.operators.frames import dated
 from creditloom.operators.skew import salted_join
 
 PERCENTILES = (5, 25, 50, 75, 95)
@@ -68,18 +68,19 @@ def frequent_counterparties(trans: DataFrame, share: float = 0.005) -> DataFrame
     None that reaches the share is missed, and none below four fifths of it is reported.
     """
     reported_share = 0.9 * share
-    most_items = math.ceil(1 / (0.8 * share))
+    # As many as can reach four fifths of the share, and one for the transfers without a party.
+    most_items = math.ceil(1 / (0.8 * share)) + 1
     top_items = F.call_function(
         "approx_top_k", F.col("party"), F.lit(most_items), F.lit(most_items * _COUNTERS_PER_ITEM)
     )
     transfers = trans.where(F.col("operation").isin("transferin", "transferout"))
     parts = F.split("item", ":", 2)
     return (
-        having(transfers.withColumn("party", _counterparty()), "party")
+        transfers.select("operation", _counterparty().alias("party"))
         .groupBy("operation")
-        .agg(top_items.alias("top"), F.count("*").alias("operation_total"))
+        .agg(top_items.alias("top"), F.count("party").alias("operation_total"))
         .select("operation", "operation_total", F.inline("top"))
-        .where(F.col("count") >= F.col("operation_total") * reported_share)
+        .where(F.isnotnull("item") & (F.col("count") >= F.col("operation_total") * reported_share))
         .select(
             "operation",
             parts[1].alias("bank"),

@@ -10,10 +10,10 @@ from creditloom.operators.sizes import input_bytes
 from creditloom.sources.warehouse import PARTITION, Warehouse
 
 PART_SIZE_SETTING = "spark.creditloom.partBytes"
+KEY_RUN_BITS = 22
 
 _DEFAULT_PART_SIZE = 128 << 20
 _MOST_PARTS = 100_000
-_ID_RUN_BITS = 16
 # A table is split further once it has grown by this factor.
 _GROWTH = 4
 # Up to this many parts, each task may write a file to each part instead of shuffling first.
@@ -23,9 +23,9 @@ _FEW_PARTS = 4
 class KeyedTable:
     """A warehouse table with one row per key, whose first key column is an integer id.
 
-    Runs of 65,536 consecutive ids are dealt in turn to the table's parts, whose number follows its
-    size. New records have neighbouring ids, so a change reads and rewrites a few parts and leaves
-    the rest alone.
+    Runs of about four million consecutive ids are dealt in turn to the table's parts, whose number
+    follows its size. New records have neighbouring ids, so a change reads and rewrites a few parts
+    and leaves the rest alone.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, *keys: str):
@@ -104,7 +104,7 @@ class KeyedTable:
             self.warehouse.rewrite(self.name, self._placed(stored, needed))
 
     def _with_part(self, rows: DataFrame, count: int) -> DataFrame:
-        part = F.pmod(F.shiftright(or_zero(self.keys[0]), _ID_RUN_BITS), count).cast("int")
+        part = F.pmod(F.shiftright(or_zero(self.keys[0]), KEY_RUN_BITS), count).cast("int")
         return rows.select("*", part.alias(PARTITION, metadata={"parts": count}))
 
     def _placed(self, rows: DataFrame, count: int, touched: int | None = None) -> DataFrame:

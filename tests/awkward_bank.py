@@ -54,7 +54,7 @@ class AwkwardBank:
         self.accounts = [7, -3, 2**62, *range(100, 160)]
         self.clients = [11, -5, 2**40, *range(200, 270)]
         self.rights = list(range(300, 460))
-        self.entries = [-9, *self.random.sample(range(2**32, 2**32 + 2**22), 2500)]
+        self.entries = [-9, *self.random.sample(range(2**32, 2**32 + 2**25), 2500)]
 
     def tables(self) -> dict[str, list[tuple]]:
         """The rows of every source table."""

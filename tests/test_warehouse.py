@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from creditloom import Warehouse
 from creditloom.operators.frames import constant_rows
-from creditloom.sources.keyed import PART_SIZE_SETTING, KeyedTable
+from creditloom.sources.keyed import KEY_RUN_BITS, PART_SIZE_SETTING, KeyedTable
 from creditloom.sources.scratch import materialize, scratch_scope, shared_folder
 from creditloom.sources.warehouse import IncompleteTableError
 from tests.helpers import StoppedError, stopping
 
-RUN = 65_536
+RUN = 1 << KEY_RUN_BITS
 
 
 def values(spark, *pairs):
@@ -99,7 +99,7 @@ def test_an_upsert_that_stops_midway_is_finished_by_the_next_writer(spark, keyed
 
 def test_a_growing_table_is_split_and_still_finds_its_keys(spark, warehouse, configure):
     configure({PART_SIZE_SETTING: 1000})
-    rows = spark.range(-5 * RUN, 5 * RUN, 500)
+    rows = spark.range(-5 * RUN, 5 * RUN, RUN // 128)
     growing = KeyedTable(warehouse, "growing", "id")
     growing.prepare(rows)
     assert growing.parts_of(rows) == [0]
