@@ -3,6 +3,6 @@
 from creditloom.cleaning.bank import Bank
 from creditloom.features.feature_set import FeatureSet
 from creditloom.session import build_session
-from creditloom.sources.warehouse import Warehouse
+from creditloom.storage.warehouse import Warehouse
 
 __all__ = ["Bank", "FeatureSet", "Warehouse", "build_session"]

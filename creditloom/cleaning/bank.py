@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom.cleaning.tables import clean_table
 from creditloom.sources.extracts import read_extract
 from creditloom.sources.tables import read_table
-from creditloom.sources.warehouse import Warehouse
+from creditloom.storage.warehouse import Warehouse
 
 
 class Bank:

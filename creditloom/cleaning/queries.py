@@ -6,7 +6,7 @@ Each replaces the table's earlier content and returns it as read back.
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.cleaning.bank import Bank
-from creditloom.sources.warehouse import Warehouse
+from creditloom.storage.warehouse import Warehouse
 
 
 def clean_account(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

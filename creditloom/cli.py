@@ -12,7 +12,7 @@ from creditloom.cleaning.bank import Bank
 from creditloom.plans.build import build_features, build_training_set, load_bank
 from creditloom.plans.summaries import table_summary
 from creditloom.session import build_session
-from creditloom.sources.warehouse import Warehouse
+from creditloom.storage.warehouse import Warehouse
 
 
 def main(argv: Sequence[str] | None = None) -> None:

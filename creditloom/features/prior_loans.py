@@ -11,7 +11,7 @@ from creditloom.operators.measures import count_of, highest, total
 from creditloom.operators.overlap import overlap_terms
 from creditloom.operators.point_in_time import totals_as_of, with_next_day
 from creditloom.operators.skew import spread_join
-from creditloom.sources.scratch import materialize
+from creditloom.storage.scratch import materialize
 
 
 def applicant_prior_loans(loan: DataFrame, disp: DataFrame) -> DataFrame:

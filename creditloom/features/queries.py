@@ -17,8 +17,8 @@ from creditloom.features import (
     training,
 )
 from creditloom.features.feature_set import STORED_NAMES, FeatureSet
-from creditloom.sources.scratch import materialize
-from creditloom.sources.warehouse import Warehouse
+from creditloom.storage.scratch import materialize
+from creditloom.storage.warehouse import Warehouse
 
 
 def district_demographics(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -16,8 +16,8 @@ from creditloom.features.training import LABEL
 from creditloom.functions.banking import FINISHED_STATUSES, KNOWN_STATUSES, has_status
 from creditloom.models.classifier import ModelKind, area_under_roc, fit_classifier, score
 from creditloom.operators.frames import constant_rows, stack
-from creditloom.sources.scratch import materialize
-from creditloom.sources.warehouse import Warehouse
+from creditloom.storage.scratch import materialize
+from creditloom.storage.warehouse import Warehouse
 
 FOLDS = 5
 

@@ -9,8 +9,8 @@ from creditloom.cleaning.bank import Bank
 from creditloom.features.training import corrected_training_dataset
 from creditloom.models import default_risk, segments
 from creditloom.models.scorecard import RISKY_FROM, Scorecard
-from creditloom.sources.scratch import materialize
-from creditloom.sources.warehouse import Warehouse
+from creditloom.storage.scratch import materialize
+from creditloom.storage.warehouse import Warehouse
 
 
 def default_model_holdout(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

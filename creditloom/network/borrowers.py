@@ -9,7 +9,7 @@ from creditloom.functions.numbers import or_zero
 from creditloom.operators.frames import having
 from creditloom.operators.graph import connected_components, nearest_source, with_component
 from creditloom.operators.skew import spread_join
-from creditloom.sources.scratch import materialize
+from creditloom.storage.scratch import materialize
 
 
 def connected_borrower_groups(bank: Bank) -> DataFrame:

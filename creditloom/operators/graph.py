@@ -1,7 +1,7 @@
 """Graphs in which nodes are linked by sharing a hub, as accounts are by sharing a holder.
 
 A graph is given as distinct ``node, hub`` rows. A hub's nodes are never paired with each other,
-so a hub with a million nodes costs a million rows. Each round of an iteration is written to
+so a hub with a million nodes costs a million rows. Each pass of an iteration is written to
 shared storage, which keeps plans short and survives the loss of an executor.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from creditloom.operators.frames import having, stack
 from creditloom.operators.skew import spread_join
-from creditloom.sources.scratch import materialize
+from creditloom.storage.scratch import materialize
 
 LINKS_PER_TASK = 200_000
 
@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """The lowest node of each ``node``'s ``component``, for the nodes that are not that node.
 
     Large-star and small-star steps alternate until every component is a star (Kiveris et al.,
-    "Connected Components in MapReduce and Beyond", 2014). A round about halves every chain.
+    "Connected Components in MapReduce and Beyond", 2014). A pass about halves every chain.
     """
     lowest = links.groupBy("hub").agg(F.min("node").alias("low"))
     spokes = spread_join(links, lowest, "hub").select(F.col("node").alias("high"), "low")
@@ -47,7 +47,7 @@ def nearest_source(
 
     ``source`` is the lowest source at that distance. A component of at most ``links_per_task``
     links is searched in one go, whatever its depth. Larger ones are searched by the whole
-    cluster, one hop per round.
+    cluster, one hop at a time.
     """
     starts = sources.select("node", F.col("node").alias("source"))
     placed = with_component(spread_join(links, starts, "node", "left"), connected_components(links))

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import or_zero
 from creditloom.operators.frames import dated
-from creditloom.operators.sizes import skew_matters
 from creditloom.operators.skew import heavy_keys, mark_heavy
-from creditloom.sources.scratch import materialize
+from creditloom.storage.scratch import materialize
+from creditloom.storage.sizes import skew_matters
 
-ID_RUN_BITS = 20
+# A 64-bit serial is cut in three, so that no window of a heavy key exceeds 2 ** 24 rows.
+ID_RUN_BITS = 16
+_ID_RANGE_BITS = 40
 
 
 def with_previous(
@@ -19,11 +21,11 @@ def with_previous(
 ) -> DataFrame:
     """Add, for each of ``values``, its last non-null result among the earlier rows of the key.
 
-    Rows are ordered by their ``date``, then by the integer ``serial``. Those that lack a key or
+    Rows are ordered by their ``date``, then by the bigint ``serial``. Those that lack a key or
     date have no place in that order and are left out, and copies of a row are returned once.
 
-    An ordinary key is one window. A heavy key is cut into blocks of one day and at most about a
-    million consecutive serials, and each block is told what the blocks before it ended on.
+    An ordinary key is one window. A heavy key is cut into blocks of one day and at most 65,536
+    consecutive serials, and each block is told what the blocks before it ended on.
     """
 
     def look_back_within(source: DataFrame, group: list[str]) -> DataFrame:
@@ -35,23 +37,30 @@ def with_previous(
 
     marked = dated(mark_heavy(rows, materialize(heavy_keys(rows, [key])), [key]), key)
     is_heavy = F.isnotnull("_slices")
-    block = [key, "_day", "_run"]
-    blocked = marked.withColumns(
-        {
-            "_day": or_zero(F.when(is_heavy, F.unix_date("date"))),
-            "_run": or_zero(F.when(is_heavy, F.shiftright(serial, ID_RUN_BITS))),
-        }
-    )
+    places = {
+        "_day": F.unix_date("date"),
+        "_range": F.shiftright(serial, _ID_RANGE_BITS),
+        "_run": F.shiftright(serial, ID_RUN_BITS),
+    }
+    block = [key, *places]
+    blocked = marked.withColumns({name: or_zero(F.when(is_heavy, places[name])) for name in places})
     heavy_rows = blocked.where(is_heavy).withColumns(values)
-    run_ends = materialize(_last_values(heavy_rows, values, block, serial))
-    day_ends = _last_values(run_ends, values, [key, "_day"], "_run")
-    within_day = run_ends.withColumns(_look_back(values, [key, "_day"], ["_run"]))
-    across_days = day_ends.withColumns(_look_back(values, [key], ["_day"]))
-    before_block = _fill_from(within_day, across_days, [key, "_day"], values)
+    block_ends = materialize(_last_values(heavy_rows, values, block, serial))
+    before_block = _values_before(block_ends, values, block)
     filled = _fill_from(look_back_within(blocked, block), before_block, block, values)
     return filled.select(*rows.columns, *values)
 
 
+def _values_before(ends: DataFrame, names: Iterable[str], block: list[str]) -> DataFrame:
+    """Turn the values that each block ends on into those that precede it, level by level."""
+    *outer, order = block
+    among_siblings = ends.withColumns(_look_back(names, outer, [order]))
+    if len(outer) == 1:
+        return among_siblings
+    before_outer = _values_before(_last_values(ends, names, outer, order), names, outer)
+    return _fill_from(among_siblings, before_outer, outer, names)
+
+
 def _look_back(
     names: Iterable[str], group: Sequence[str], order: Sequence[str]
 ) -> dict[str, Column]:

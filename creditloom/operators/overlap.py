@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from creditloom.operators.frames import stack
 from creditloom.operators.skew import spread_join
-from creditloom.sources.scratch import materialize
+from creditloom.storage.scratch import materialize
 
 MAIN_GROUPS = 4
 

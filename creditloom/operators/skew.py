@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.operators.frames import having, stack
-from creditloom.operators.sizes import fits_broadcast, shuffle_partitions, skew_matters
-from creditloom.sources.scratch import materialize
+from creditloom.storage.scratch import materialize
+from creditloom.storage.sizes import fits_broadcast, shuffle_partitions, skew_matters
 
 _SAMPLE_FRACTION = 0.01
 _SLICES_PER_TASK = 4

@@ -12,7 +12,7 @@ from creditloom.cleaning.bank import Bank
 from creditloom.concurrency import side_by_side
 from creditloom.features.feature_set import STORED_NAMES, FeatureSet, Store
 from creditloom.schemas import KINDS
-from creditloom.sources.warehouse import Warehouse
+from creditloom.storage.warehouse import Warehouse
 
 # The feature tables in steps. Those of one step need only earlier steps and are built side by side.
 _FEATURE_STEPS = (

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from creditloom.functions.dates import compact_date
 from creditloom.functions.text import strip_quotes
 from creditloom.operators.frames import having, move_column, stack, update_where
-from creditloom.operators.sizes import input_bytes
-from creditloom.sources.keyed import KeyedTable
-from creditloom.sources.scratch import materialize
-from creditloom.sources.warehouse import Warehouse
+from creditloom.storage.keyed import KeyedTable
+from creditloom.storage.scratch import materialize
+from creditloom.storage.sizes import input_bytes
+from creditloom.storage.warehouse import Warehouse
 
 SETTLE_BYTES = 1 << 28
 SETTLE_SHARE = 0.1

@@ -12,7 +12,7 @@ from creditloom.plans.summaries import column_summary, table_summary
 from creditloom.schemas import KINDS
 from creditloom.sources.archive import restore_extracts
 from creditloom.sources.tables import read_table
-from creditloom.sources.warehouse import Warehouse
+from creditloom.storage.warehouse import Warehouse
 
 
 def load_bank_database(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

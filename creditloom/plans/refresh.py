@@ -7,8 +7,8 @@ from creditloom.features.behaviour import distinct_loan_behaviour
 from creditloom.operators.frames import having, stack
 from creditloom.operators.skew import spread_join
 from creditloom.plans.ledger import StoredLedger
-from creditloom.sources.keyed import KeyedTable
-from creditloom.sources.scratch import materialize
+from creditloom.storage.keyed import KeyedTable
+from creditloom.storage.scratch import materialize
 
 
 class StoredBehaviour:

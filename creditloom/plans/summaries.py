@@ -8,7 +8,7 @@ from pyspark.sql.types import NumericType
 
 from creditloom.functions.numbers import or_zero
 from creditloom.operators.frames import constant_rows, stack
-from creditloom.sources.warehouse import Warehouse
+from creditloom.storage.warehouse import Warehouse
 
 
 def table_summary(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Repeated ids and broken references. The extracts enforce neither keys nor constraints."""
+"""Repeated ids and broken foreign keys. The extracts enforce no constraints."""
 
 from collections.abc import Mapping
 
@@ -9,8 +9,8 @@ from creditloom.functions.numbers import or_zero
 from creditloom.operators.frames import stack
 from creditloom.schemas import record_id
 
-# Each referring table and the table that it points to, by a column named as the latter's id.
-REFERENCES = (
+# Each child table and its parent. The foreign key has the name of the parent's id.
+FOREIGN_KEYS = (
     ("account", "district"),
     ("client", "district"),
     ("disp", "client"),
@@ -23,8 +23,8 @@ REFERENCES = (
 
 
 def key_integrity_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For each reference between the tables, count the rows where it is null or points nowhere."""
-    return stack(_check_reference(tables, child, parent) for child, parent in REFERENCES)
+    """For each foreign key, count the rows where it is null or points nowhere."""
+    return stack(_check_key(tables, child, parent) for child, parent in FOREIGN_KEYS)
 
 
 def repeated_records(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -37,7 +37,7 @@ def repeated_records(tables: Mapping[str, DataFrame]) -> DataFrame:
     return counted.where(F.col("copies") > 1)
 
 
-def _check_reference(tables: Mapping[str, DataFrame], child: str, parent: str) -> DataFrame:
+def _check_key(tables: Mapping[str, DataFrame], child: str, parent: str) -> DataFrame:
     key = record_id(parent)
     uses = tables[child].select(key, F.lit(1).alias("uses"), F.lit(False).alias("known"))
     targets = tables[parent].select(key, F.lit(0).alias("uses"), F.lit(True).alias("known"))

@@ -27,7 +27,7 @@ def entries_without_operation(spark: SparkSession, source: str) -> DataFrame:
 
 
 def key_integrity_report(spark: SparkSession, source: str) -> DataFrame:
-    """Counts of the null and dangling references between the raw tables."""
+    """Counts of the null and dangling foreign keys of the raw tables."""
     return keys.key_integrity_report(read_raw_tables(spark, source))
 
 

@@ -1 +1 @@
-"""Readers for the bank's extracts and the stored tables that the jobs write."""
+"""Readers for the bank's extracts, as delimited files and as Parquet tables."""

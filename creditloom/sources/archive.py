@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.schemas import KINDS
-from creditloom.sources.scratch import scratch_folder
 from creditloom.sources.tables import read_table
+from creditloom.storage.scratch import scratch_folder
 
 LINES_PER_PIECE = 1_000_000
 

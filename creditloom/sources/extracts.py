@@ -14,7 +14,7 @@ from creditloom.functions.numbers import parse_number
 from creditloom.functions.text import null_if_length
 from creditloom.operators.frames import constant_rows, own_step, stack
 from creditloom.schemas import FILE_COLUMNS, KINDS
-from creditloom.sources import files
+from creditloom.storage import files
 
 # In these kinds a field may be enclosed in double quotes. In the others a quote is plain data.
 QUOTED_KINDS = ("account", "client", "card")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.sources.archive import restore_extracts
 from creditloom.sources.extracts import QUOTED_KINDS, UNQUOTED_KINDS, read_by_position, read_extract
-from creditloom.sources.warehouse import Warehouse
+from creditloom.storage.warehouse import Warehouse
 
 
 def read_quoted_extracts(spark: SparkSession, source: str) -> DataFrame:

@@ -36,23 +36,24 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def read_note(spark: SparkSession, path: str) -> str:
-    """The content of a small text file; empty if there is no such file."""
+    """The one line in a file; empty if it is missing or was not written to its end."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return ""
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        content = bytes(stream.readAllBytes())
     finally:
         stream.close()
+    return content.rpartition(b"\n")[0].decode()
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Set the content of a small text file."""
+    """Make one line of text the content of a file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(f"{text}\n".encode())
     finally:
         stream.close()
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import or_zero
-from creditloom.operators.sizes import input_bytes
-from creditloom.sources.warehouse import PARTITION, Warehouse
+from creditloom.storage.sizes import input_bytes
+from creditloom.storage.warehouse import PARTITION, Warehouse
 
 PART_SIZE_SETTING = "spark.creditloom.partBytes"
 KEY_RUN_BITS = 22

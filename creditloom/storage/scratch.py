@@ -7,7 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.sources import files
+from creditloom.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

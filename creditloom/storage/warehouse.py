@@ -1,19 +1,21 @@
 """A namespace of named Parquet tables that a stopped job never leaves half-trusted."""
 
 import json
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from creditloom.sources import files
-from creditloom.sources.scratch import scratch_folder
+from creditloom.storage import files
+from creditloom.storage.scratch import scratch_folder
 
 PARTITION = "part"
 
 _SCHEMA_NOTE = "_SCHEMA"
 _PENDING_NOTE = "_PENDING"
+_COMMIT_ATTEMPT = "mapreduce.job.application.attempt.id"
 
 
 class IncompleteTableError(RuntimeError):
@@ -78,7 +80,9 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a stored table. After a stop, some of them may be there and others not."""
-        _writer(rows).mode("append").parquet(self.path(name))
+        # Under a fixed attempt number, Hadoop would also commit the leftovers of a killed job.
+        writer = _writer(rows).option(_COMMIT_ATTEMPT, secrets.randbits(31))
+        writer.mode("append").parquet(self.path(name))
 
     def put_part(self, name: str, part: int, rows: DataFrame) -> None:
         """Store rows as one numbered part of a table, so that a retry cannot double them."""

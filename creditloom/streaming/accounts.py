@@ -16,9 +16,9 @@ from creditloom.functions.banking import is_overdrawn
 from creditloom.functions.dates import month_number
 from creditloom.operators.frames import dated, no_rows, stack
 from creditloom.operators.skew import spread_join
-from creditloom.sources.keyed import KeyedTable
-from creditloom.sources.scratch import materialize
-from creditloom.sources.warehouse import Warehouse
+from creditloom.storage.keyed import KeyedTable
+from creditloom.storage.scratch import materialize
+from creditloom.storage.warehouse import Warehouse
 from creditloom.streaming.batches import in_batch, of_batch, start
 
 BALANCES = "account_balances"

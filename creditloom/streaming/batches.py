@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from creditloom.sources.scratch import scratch_scope
-from creditloom.sources.warehouse import Warehouse
+from creditloom.storage.scratch import scratch_scope
+from creditloom.storage.warehouse import Warehouse
 
 BATCH = "batch_id"
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.schemas import source_schema
 from creditloom.sources.tables import read_table, table_path
-from creditloom.sources.warehouse import Warehouse
+from creditloom.storage.warehouse import Warehouse
 
 REPLAY_BATCHES = 3
 

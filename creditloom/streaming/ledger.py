@@ -9,8 +9,8 @@ from creditloom.functions.numbers import or_zero
 from creditloom.operators.frames import stack
 from creditloom.operators.measures import count_of, count_where, highest, measured, merged, total
 from creditloom.plans.ledger import StoredLedger
-from creditloom.sources.keyed import KeyedTable
-from creditloom.sources.warehouse import Warehouse
+from creditloom.storage.keyed import KeyedTable
+from creditloom.storage.warehouse import Warehouse
 from creditloom.streaming.batches import in_batch, of_batch, start
 
 INGESTED = "ingested_ledger"

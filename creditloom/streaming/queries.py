@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.cleaning.bank import Bank
 from creditloom.plans.ledger import StoredLedger
-from creditloom.sources.warehouse import PARTITION, Warehouse
+from creditloom.storage.warehouse import PARTITION, Warehouse
 from creditloom.streaming import accounts, ledger
 from creditloom.streaming.batches import BATCH
 from creditloom.streaming.inbox import replay

@@ -1,7 +1,7 @@
 """A small, made-up bank with everything that an extract can get wrong.
 
 All values, the corrupted ones included, are invented for the tests. One account, one client and
-one district each take about a third of the references to their kind, and one ledger entry is sent
+one district each take about a third of the links to their kind, and one ledger entry is sent
 hundreds of times. The only rules kept are that record ids are never null and that rows with the
 same id are copies; the extract files keep not even those.
 """
@@ -77,26 +77,26 @@ class AwkwardBank:
 
     def account(self, account_id: int) -> tuple:
         cycle = self.pick(list(codes.FREQUENCIES), [None, "poplatek tydne", " X", 'A;"B"'])
-        return account_id, self.reference(self.districts), cycle, self.day()
+        return account_id, self.link(self.districts), cycle, self.day()
 
     def client(self, client_id: int) -> tuple:
         month = self.random.randint(1, 12) + self.random.choice([0, 50])
         number = f"{self.random.randint(20, 85)}{month:02}{self.random.randint(1, 28):02}"
         odd = [None, "", "605229", "000229", "701301", "705001", "7162", "71x213", "716213/1234"]
-        return client_id, self.pick([number], odd), self.reference(self.districts[:-1])
+        return client_id, self.pick([number], odd), self.link(self.districts[:-1])
 
     def disp(self, disp_id: int) -> tuple:
         odd = [None, '""', '"owner"', '" OWNER"\r', '"CO-OWNER"', '"OW"NER 2"']
         role = self.pick(['"OWNER"\r', '"OWNER"', '"DISPONENT"\r'], odd)
-        return disp_id, self.reference(self.clients), self.reference(self.accounts), role
+        return disp_id, self.link(self.clients), self.link(self.accounts), role
 
     def card(self, card_id: int) -> tuple:
         issued = self.day()
         kind = self.pick(["classic", "gold"], [None, 'gold "plus"', "classic; spare", '"'])
-        return card_id, self.reference(self.rights), kind, issued and f"{issued} 00:00:00\r"
+        return card_id, self.link(self.rights), kind, issued and f"{issued} 00:00:00\r"
 
     def order(self, order_id: int) -> tuple:
-        account = self.reference(self.accounts)
+        account = self.link(self.accounts)
         return order_id, account, *self.payee(), self.amount(), self.code(codes.ORDER_PURPOSES)
 
     def loan(self, loan_id: int) -> tuple:
@@ -105,14 +105,14 @@ class AwkwardBank:
         amount = self.pick([round((duration or 0) % 100 * (payments or 0))], [None, 0, -1, 12345])
         odd_statuses = [None, '""', '"a"', '"d"', '"A "', '"X"']
         status = self.pick(['"A"', '"B"', '"C"\r', '"D"'], odd_statuses)
-        account = self.reference(self.accounts)
+        account = self.link(self.accounts)
         return loan_id, account, self.day(), amount, duration, payments, status
 
     def trans(self, trans_id: int | None) -> tuple:
         balance = self.pick([f"{self.random.uniform(-3000, 9000):.2f}"], ODD_MONEY[:5])
         return (
             trans_id,
-            self.reference(self.accounts),
+            self.link(self.accounts),
             self.day(),
             self.code([*codes.ENTRY_TYPES, codes.USUAL_WITHDRAWAL_CODE]),
             self.code(codes.OPERATIONS),
@@ -156,7 +156,7 @@ class AwkwardBank:
     def pick(self, usual: list, odd: list):
         return self.random.choice(odd if self.random.random() < 0.12 else usual)
 
-    def reference(self, ids: list[int]) -> int | None:
+    def link(self, ids: list[int]) -> int | None:
         return ids[0] if self.random.random() < 0.33 else self.pick(ids, [None, 999_999])
 
     def day(self) -> str | None:

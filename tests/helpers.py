@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.operators.frames import constant_rows
-from creditloom.operators.sizes import SKEW_THRESHOLD_SETTING
-from creditloom.sources.keyed import PART_SIZE_SETTING
+from creditloom.storage.keyed import PART_SIZE_SETTING
+from creditloom.storage.sizes import SKEW_THRESHOLD_SETTING
 
 # Settings that make small tables take the paths of large ones: salts, parts and no broadcasts.
 AS_IF_LARGE = {

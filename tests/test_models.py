@@ -12,7 +12,7 @@ from creditloom.models import default_risk, queries, segments
 from creditloom.models.classifier import fit_classifier, score
 from creditloom.models.scorecard import RIDGE_PENALTY, RISKY_FROM, Scorecard
 from creditloom.operators.frames import update_where
-from creditloom.sources.scratch import materialize
+from creditloom.storage.scratch import materialize
 from tests.comparison import run_sql
 
 

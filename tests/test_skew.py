@@ -8,7 +8,7 @@ from creditloom.operators.measures import count_of, highest
 from creditloom.operators.ordered import ID_RUN_BITS, with_previous
 from creditloom.operators.point_in_time import totals_as_of, with_next_anchor
 from creditloom.operators.skew import heavy_keys, salted_join, spread_join
-from creditloom.sources.scratch import materialize
+from creditloom.storage.scratch import materialize
 from tests.helpers import plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -99,7 +99,7 @@ def test_looking_back_in_blocks_matches_one_window_per_key(spark):
     rows = skewed(spark, 7).select(
         (F.col("key") % 500).alias("key"),
         F.date_from_unix_date(F.pmod(F.hash(number), 40)).alias("date"),
-        ((number - ROWS // 2) * (1 << ID_RUN_BITS - 12)).alias("serial"),
+        (F.shiftleft(number, ID_RUN_BITS - 12) + F.shiftleft(number % 5 - 2, 50)).alias("serial"),
         F.when(number % 501 == 0, number).alias("rare"),
     )
     values = {"previous": F.col("serial"), "previous_rare": F.col("rare")}

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from creditloom import Warehouse
 from creditloom.operators.frames import constant_rows
-from creditloom.sources.keyed import KEY_RUN_BITS, PART_SIZE_SETTING, KeyedTable
-from creditloom.sources.scratch import materialize, scratch_scope, shared_folder
-from creditloom.sources.warehouse import IncompleteTableError
+from creditloom.storage.keyed import KEY_RUN_BITS, PART_SIZE_SETTING, KeyedTable
+from creditloom.storage.scratch import materialize, scratch_scope, shared_folder
+from creditloom.storage.warehouse import IncompleteTableError
 from tests.helpers import StoppedError, stopping
 
 RUN = 1 << KEY_RUN_BITS
@@ -97,6 +97,14 @@ def test_an_upsert_that_stops_midway_is_finished_by_the_next_writer(spark, keyed
     assert sorted(keyed.read().collect()) == [(0, "new"), (RUN, "b"), (2 * RUN, "c")]
 
 
+def test_what_a_killed_append_left_behind_is_never_added(spark, warehouse, keyed):
+    row = values(spark, (1, "once"))
+    finished_task = "_temporary/0/task_202001010000000000_0001_m_000000"
+    row.write.parquet(f"{warehouse.path('keyed')}/{finished_task}/part=0")
+    keyed.insert_new(row)
+    assert keyed.read().where("id = 1").count() == 1
+
+
 def test_a_growing_table_is_split_and_still_finds_its_keys(spark, warehouse, configure):
     configure({PART_SIZE_SETTING: 1000})
     rows = spark.range(-5 * RUN, 5 * RUN, RUN // 128)
