@@ -30,18 +30,22 @@ def client_demographics(client: DataFrame, demographics: DataFrame) -> DataFrame
     return spread_join(client, demographics, "district_id", "left").drop("district_id")
 
 
+def owner_profiles(bank: Bank) -> DataFrame:
+    """The distinct combinations of gender, year ``born`` and home district per account's owners."""
+    traits = ["gender", "born", "district_id"]
+    people = bank.client.withColumn("born", F.trunc("birth_date", "year"))
+    ownerships = bank.disp.where(is_owner(F.trim("type"))).select("client_id", "account_id")
+    owners = spread_join(ownerships, people.select("client_id", *traits).distinct(), "client_id")
+    return owners.select("account_id", *traits).distinct()
+
+
 def applicant_features(bank: Bank, demographics: DataFrame) -> DataFrame:
     """Gender, age and home-district demographics of the owners of each loan's account.
 
     Owners who are alike in these share a row. The age ignores whether the birthday has passed.
     """
-    traits = ["gender", "born", "district_id"]
-    people = bank.client.withColumn("born", F.trunc("birth_date", "year"))
-    ownerships = bank.disp.where(is_owner(F.trim("type"))).select("client_id", "account_id")
-    owners = spread_join(ownerships, people.select("client_id", *traits).distinct(), "client_id")
-    # However many owners an account has, they come in few combinations of these traits.
-    profiles = owners.select("account_id", *traits).distinct()
-    loans = spread_join(bank.loan.select("loan_id", "account_id", "date"), profiles, "account_id")
+    dates = bank.loan.select("loan_id", "account_id", "date")
+    loans = spread_join(dates, owner_profiles(bank), "account_id")
     applicants = loans.select(
         "loan_id", "gender", calendar_age("date", "born").alias("aplicant_age"), "district_id"
     ).distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from creditloom.functions.banking import is_owner
 from creditloom.functions.dates import LAST_YEAR, month_number, month_start
 from creditloom.functions.numbers import flag, or_zero
-from creditloom.operators.frames import having, stack
+from creditloom.operators.frames import dated, having, stack
 from creditloom.operators.measures import count_of, highest, total
 from creditloom.operators.overlap import overlap_terms
 from creditloom.operators.point_in_time import totals_as_of, with_next_day
@@ -21,7 +21,7 @@ def applicant_prior_loans(loan: DataFrame, disp: DataFrame) -> DataFrame:
     ``open_payments`` sums the instalments of the open ones.
     """
     loans = (
-        having(loan, "account_id", "date")
+        dated(loan, "account_id")
         .select("loan_id", F.col("account_id").alias("item"), "date", "duration", "payments")
         .distinct()
     )

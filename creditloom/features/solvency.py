@@ -66,4 +66,5 @@ def _ratios(months: DataFrame) -> DataFrame:
 
 
 def _rounded(value: Column) -> Column:
-    return value.try_cast("decimal(24,2)")
+    # Ten decimals first, so that a half which floating point left a hair short still rounds up.
+    return value.try_cast("decimal(38,10)").try_cast("decimal(24,2)")

@@ -9,6 +9,7 @@ from creditloom.features.districts import district_debt_service, district_demogr
 from creditloom.functions.banking import age_bracket, is_owner
 from creditloom.functions.dates import completed_age
 from creditloom.functions.numbers import flag
+from creditloom.operators.frames import own_step
 from creditloom.operators.skew import bounded_join, salted_join, spread_join
 
 LABEL = "status"
@@ -54,7 +55,7 @@ def training_dataset(
     ``applicants`` includes the debt service of their districts. A loan has one row per applicant
     and earlier card, and none if it lacks a history, account features or an applicant.
     """
-    loans = behaviour.join(accounts, "loan_id").join(applicants, "loan_id")
+    loans = own_step(behaviour).join(accounts, "loan_id").join(applicants, "loan_id")
     card_flags = cards.select("loan_id", flag(F.isnotnull("card_id")).alias("ccflag"))
     rows = salted_join(loans, card_flags, "loan_id", "left", skewed="right").fillna({"ccflag": 0})
     return _with_age_bracket(rows).select(LABEL, *FEATURES)
@@ -87,7 +88,7 @@ def corrected_training_dataset(bank: Bank) -> DataFrame:
         }
     )
     behaviour = distinct_loan_behaviour(bank.trans, bank.loan, count_penalties=True)
-    rows = behaviour.join(described, "loan_id")
+    rows = own_step(behaviour).join(described, "loan_id")
     return _with_age_bracket(rows).select("loan_id", LABEL, *FEATURES)
 
 

@@ -5,7 +5,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.functions.numbers import or_zero
 from creditloom.operators.frames import dated
 from creditloom.operators.skew import heavy_keys, mark_heavy
 from creditloom.storage.scratch import materialize
@@ -27,28 +26,38 @@ def with_previous(
     An ordinary key is one window. A heavy key is cut into blocks of one day and at most 65,536
     consecutive serials, and each block is told what the blocks before it ended on.
     """
+    if not skew_matters(rows):
+        return _within_groups(dated(rows, key), [key], serial, values)
+    marked = mark_heavy(rows, materialize(heavy_keys(rows, [key])), [key])
+    ordinary = dated(marked.where(F.isnull("_slices")).drop("_slices"), key)
+    heavy = dated(marked.where(F.isnotnull("_slices")).drop("_slices"), key)
+    in_blocks = _within_blocks(heavy, key, serial, values)
+    return _within_groups(ordinary, [key], serial, values).unionByName(in_blocks)
 
-    def look_back_within(source: DataFrame, group: list[str]) -> DataFrame:
-        own_values = source.distinct().withColumns(values)
-        return own_values.withColumns(_look_back(values, group, ["date", serial]))
 
-    if not skew_matters(rows):
-        return look_back_within(dated(rows, key), [key])
+def _within_groups(
+    rows: DataFrame, group: list[str], serial: str, values: Mapping[str, Column]
+) -> DataFrame:
+    order = ["date", serial]
+    # Sorting puts copies side by side, so dropping them needs no shuffle of its own.
+    is_copy = F.lag(serial).over(Window.partitionBy(group).orderBy(order)).eqNullSafe(F.col(serial))
+    looked_back = {**_look_back(values, group, order), "_copy": is_copy}
+    return rows.withColumns(values).withColumns(looked_back).where(~F.col("_copy")).drop("_copy")
 
-    marked = dated(mark_heavy(rows, materialize(heavy_keys(rows, [key])), [key]), key)
-    is_heavy = F.isnotnull("_slices")
+
+def _within_blocks(
+    rows: DataFrame, key: str, serial: str, values: Mapping[str, Column]
+) -> DataFrame:
     places = {
         "_day": F.unix_date("date"),
         "_range": F.shiftright(serial, _ID_RANGE_BITS),
         "_run": F.shiftright(serial, ID_RUN_BITS),
     }
     block = [key, *places]
-    blocked = marked.withColumns({name: or_zero(F.when(is_heavy, places[name])) for name in places})
-    heavy_rows = blocked.where(is_heavy).withColumns(values)
-    block_ends = materialize(_last_values(heavy_rows, values, block, serial))
-    before_block = _values_before(block_ends, values, block)
-    filled = _fill_from(look_back_within(blocked, block), before_block, block, values)
-    return filled.select(*rows.columns, *values)
+    ends = materialize(_last_values(rows.withColumns({**places, **values}), values, block, serial))
+    # A key may be heavy through copies of one row, and those would all share a block.
+    own_block = _within_groups(rows.distinct().withColumns(places), block, serial, values)
+    return _fill_from(own_block, _values_before(ends, values, block), block, values).drop(*places)
 
 
 def _values_before(ends: DataFrame, names: Iterable[str], block: list[str]) -> DataFrame:

@@ -7,7 +7,6 @@ groups, so it is applied to each item's few largest groups. Neighbours that are
 through a smaller one are then listed explicitly.
 """
 
-from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,8 +35,7 @@ def overlap_terms(items: DataFrame, memberships: DataFrame) -> OverlapTerms:
     """The terms for distinct ``item`` ids, given their distinct ``item, group`` memberships."""
     shared = materialize(_shared_memberships(memberships))
     main_groups = shared.select("item", "main").distinct()
-    by_subset = main_groups.select("item", F.inline(_subsets(F.col("main")))).where("complete")
-    by_subset = by_subset.drop("complete")
+    by_subset = _subset_terms(main_groups)
 
     alone = items.join(main_groups, "item", "left_anti").withColumn("other", F.col("item"))
     listed = stack([alone, _remaining_neighbours(shared)])
@@ -62,19 +60,17 @@ def _shared_memberships(memberships: DataFrame) -> DataFrame:
     return spread_join(shared.drop("count"), main, "item")
 
 
-def _subsets(groups: Column) -> Column:
-    """A term and sign per subset of positions; ``complete`` if the array has all of them."""
-    at = [F.get(groups, position).cast("string") for position in range(MAIN_GROUPS)]
-    return F.array(
-        *(
-            F.struct(
-                F.concat_ws("&", *subset).alias("term"),
-                F.lit(1 if size % 2 else -1).alias("sign"),
-                subset[-1].isNotNull().alias("complete"),
-            )
-            for size in range(1, MAIN_GROUPS + 1)
-            for subset in combinations(at, size)
-        )
+def _subset_terms(main_groups: DataFrame) -> DataFrame:
+    """A term and sign for each non-empty subset of an item's main groups, taken as a bit mask."""
+    masks = F.sequence(F.lit(1), F.pow(2, F.size("main")).cast("int") - 1)
+    chosen = (
+        F.when(F.bit_get("mask", F.lit(place)) == 1, F.get("main", place))
+        for place in range(MAIN_GROUPS)
+    )
+    return main_groups.withColumn("mask", F.explode(masks)).select(
+        "item",
+        F.concat_ws("&", *chosen).alias("term"),
+        F.when(F.bit_count("mask") % 2 == 1, 1).otherwise(-1).alias("sign"),
     )
 
 

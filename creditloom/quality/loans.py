@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.features.districts import owner_profiles
 from creditloom.features.feature_set import FeatureSet
 from creditloom.features.holders import prior_card_counts
 from creditloom.functions.banking import KNOWN_STATUSES, default_label, has_status
 from creditloom.functions.numbers import or_zero
-from creditloom.operators.skew import spread_join
+from creditloom.operators.skew import bounded_join, spread_join
 
 
 def loan_record_violations(loan: DataFrame, account: DataFrame) -> DataFrame:
@@ -38,30 +39,34 @@ def training_set_attrition(features: FeatureSet) -> DataFrame:
     """For every loan, its number of training rows, or the first step at which it drops out."""
     bank = features.bank
     first_entries = bank.trans.groupBy("account_id").agg(F.min("date").alias("first_entry"))
+    accounts = first_entries.join(_applicants_per_account(features), "account_id", "left")
+    described = features.account_features.select("loan_id", F.lit(True).alias("described"))
     loans = (
-        spread_join(bank.loan, first_entries, "account_id", "left")
-        .groupBy("loan_id")
-        .agg(
-            F.max(default_label()).alias("status"),
-            F.max(F.when(F.col("first_entry") < F.col("date"), 1)).alias("histories"),
-        )
-        .join(_rows_per_loan(features.account_features, "accounts"), "loan_id", "left")
-        .join(_rows_per_loan(features.applicant_features, "applicants"), "loan_id", "left")
-        .join(_rows_per_loan(features.rated_applicants, "rated"), "loan_id", "left")
+        spread_join(bank.loan.distinct(), accounts, "account_id", "left")
+        .join(described, "loan_id", "left")
         .join(prior_card_counts(bank), "loan_id", "left")
     )
+    has_history = F.coalesce(F.col("first_entry") < F.col("date"), F.lit(False))
     outcome = (
-        F.when(F.isnull("histories"), "no_history")
-        .when(F.isnull("accounts"), "no_account_features")
-        .when(F.isnull("applicants"), "no_applicant")
-        .when(F.isnull("rated"), "no_district_ratio")
+        F.when(~has_history, "no_history")
+        .when(F.isnull("described"), "no_account_features")
+        .when(F.isnull("rated"), "no_applicant")
+        .when(F.col("rated") == 0, "no_district_ratio")
         .otherwise("included")
     )
-    rows = F.col("histories") * F.col("accounts") * F.col("rated") * F.coalesce("cards", F.lit(1))
+    rows = F.when(outcome == "included", F.col("rated") * F.coalesce("cards", F.lit(1)))
     return loans.select(
-        "loan_id", "status", outcome.alias("outcome"), or_zero(rows).alias("training_rows")
+        "loan_id",
+        default_label().alias("status"),
+        outcome.alias("outcome"),
+        or_zero(rows).alias("training_rows"),
     )
 
 
-def _rows_per_loan(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy("loan_id").agg(F.count("*").alias(name))
+def _applicants_per_account(features: FeatureSet) -> DataFrame:
+    """For each account that has applicants, how many are ``rated`` by a debt-service row."""
+    rated = features.district_debt_service.select("district_id", F.lit(True).alias("rated"))
+    known = features.district_demographics.select("district_id")
+    districts = known.join(rated, "district_id", "left")
+    applicants = bounded_join(owner_profiles(features.bank), districts, "district_id", known)
+    return applicants.groupBy("account_id").agg(F.count("rated").alias("rated"))

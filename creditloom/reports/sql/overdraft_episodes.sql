@@ -1,7 +1,7 @@
 WITH numbered AS (
     SELECT
         *,
-        count(*) FILTER (balance >= 0) OVER booked AS spell,
+        sum(if(balance >= 0, 1, 0)) OVER booked AS spell,
         lead(date) OVER booked AS next_date
     FROM distinct_entries
     WHERE account_id IS NOT NULL AND date IS NOT NULL AND balance IS NOT NULL
