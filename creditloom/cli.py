@@ -13,6 +13,8 @@ from creditloom.plans.build import build_features, build_training_set, load_bank
 from creditloom.plans.summaries import table_summary
 from creditloom.session import build_session
 from creditloom.storage.warehouse import Warehouse
+from creditloom.streaming.inbox import read_inbox
+from creditloom.streaming.jobs import STREAMS
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -56,6 +58,14 @@ def _parser() -> argparse.ArgumentParser:
         build.add_argument("--resume", action="store_true", help="keep what a stopped run finished")
         build.add_argument("--database", help="also publish the tables in Spark's catalog")
         build.set_defaults(run=_build)
+
+    follow = commands.add_parser("follow", help="run a stream over the files in an inbox")
+    follow.add_argument("stream", choices=STREAMS)
+    follow.add_argument("--inbox", required=True, help="folder that Parquet files arrive in")
+    follow.add_argument("--warehouse", required=True, help="folder of the stored tables")
+    follow.add_argument("--interval", help="keep running, with a batch every '5 minutes', say")
+    follow.add_argument("--files-per-batch", type=int, default=1000)
+    follow.set_defaults(run=_follow)
     return parser
 
 
@@ -88,6 +98,15 @@ def _build(arguments: argparse.Namespace) -> None:
     table_summary(warehouse, tables).show(len(tables))
 
 
+def _follow(arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(arguments.local), arguments.warehouse)
+    stream = STREAMS[arguments.stream]
+    arriving = read_inbox(warehouse.spark, arguments.inbox, stream.reads, arguments.files_per_batch)
+    bank = Bank.from_warehouse(warehouse)
+    stream.start(arriving, bank, warehouse, arguments.interval).awaitTermination()
+    stream.result(warehouse).show()
+
+
 def _parameters(query: Callable[..., DataFrame], settings: Sequence[str]) -> dict[str, object]:
     """Read ``name=value`` pairs, each as the type of that parameter's default."""
     defaults = {

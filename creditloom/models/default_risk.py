@@ -4,6 +4,7 @@ The jobs read the loans many times, so pass a stored table.
 """
 
 import logging
+from datetime import UTC, datetime
 from itertools import product
 from typing import get_args
 
@@ -38,17 +39,18 @@ def with_known_outcome(training: DataFrame, loan: DataFrame) -> DataFrame:
 def holdout_scores(loans: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Fit on four fifths of the loans and score all of them, marking the ``held_out`` fifth.
 
-    The model is saved as ``models/holdout``, and its area under the ROC curve on the held-out
-    loans is logged and stored in the table ``holdout_metrics``.
+    The model is saved under ``models/holdout``. Its area under the ROC curve on the held-out loans
+    is logged, and stored with the model's path in the table ``holdout_metrics``.
     """
     loans = loans.withColumn("held_out", _fold() == 0)
     model = fit_classifier(loans.where(~F.col("held_out")))
-    model.write().overwrite().save(warehouse.path("models/holdout"))
+    path = _save(model, warehouse, "holdout")
     scores = score(model, loans).select("loan_id", LABEL, "held_out", "probability")
 
     area = area_under_roc(scores.where("held_out"))
     _log.info("Area under the ROC curve on the held-out loans: %s", area)
-    warehouse.replace("holdout_metrics", constant_rows(warehouse.spark, [(area,)], "auc double"))
+    metrics = constant_rows(warehouse.spark, [(path, area)], "model string, auc double")
+    warehouse.replace("holdout_metrics", metrics)
     return scores
 
 
@@ -78,11 +80,10 @@ def cross_validated_scores(loans: DataFrame) -> DataFrame:
 def running_loan_scores(loans: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Learn from the finished loans, then store the default risk of the running ones.
 
-    The model is saved as ``models/finished_loans`` and applied as loaded back, as a later
+    The model is saved under ``models/finished_loans`` and applied as loaded back, as a later
     scoring run would. The scores replace the table ``running_loan_scores``.
     """
-    path = warehouse.path("models/finished_loans")
-    fit_classifier(loans.where("finished")).write().overwrite().save(path)
+    path = _save(fit_classifier(loans.where("finished")), warehouse, "finished_loans")
     scores = score(PipelineModel.load(path), loans.where(~F.col("finished"))).select(
         "loan_id",
         "amount",
@@ -92,5 +93,13 @@ def running_loan_scores(loans: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.replace("running_loan_scores", scores)
 
 
+def _save(model: PipelineModel, warehouse: Warehouse, name: str) -> str:
+    """Save a model beside its earlier versions, which past scores may have to be traced to."""
+    path = warehouse.path(f"models/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+    model.save(path)
+    _log.info("Saved the model as %s", path)
+    return path
+
+
 def _fold() -> Column:
     return F.pmod("loan_id", F.lit(FOLDS)).cast("int")

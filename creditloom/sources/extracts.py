@@ -80,7 +80,7 @@ def read_by_position(spark: SparkSession, folder: str, kinds: Iterable[str]) ->
 
 
 def _read_lines(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    if not files.any_matches(spark, folder):
+    if not files.exists(spark, folder):
         raise FileNotFoundError(f"There is no extract folder {folder}.")
     pattern = f"{folder}/{{{kind},{kind}[._]*,kind={kind}}}"
     if not files.any_matches(spark, pattern):

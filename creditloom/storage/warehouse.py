@@ -13,8 +13,6 @@ from creditloom.storage.scratch import scratch_folder
 
 PARTITION = "part"
 
-_SCHEMA_NOTE = "_SCHEMA"
-_PENDING_NOTE = "_PENDING"
 _COMMIT_ATTEMPT = "mapreduce.job.application.attempt.id"
 
 
@@ -23,11 +21,13 @@ class IncompleteTableError(RuntimeError):
 
 
 class Warehouse:
-    """Tables as plain Parquet folders under one root, written by one job at a time.
+    """Tables as plain Parquet folders under one root, each written by one job at a time.
 
-    A table counts as stored once its schema has been noted beside its files, which happens last.
-    Rows that have a column named ``part`` are partitioned by it. The root is created if it is
-    missing; without a root, the tables go to a scratch folder that ends with the application.
+    A table counts as stored once its schema has been noted, which happens last. A folder that the
+    warehouse did not create is never written to. Rows that have a column named ``part`` are
+    partitioned by it.
+
+    The root is created if it is missing. Without one, the tables go to scratch space.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -41,16 +41,16 @@ class Warehouse:
 
     def tables(self) -> list[str]:
         """The names of the stored tables."""
-        notes = files.matching(self.spark, f"{self.root}/*/{_SCHEMA_NOTE}")
-        return sorted(filter(self.has, (note.split("/")[-2] for note in notes)))
+        notes = files.names_matching(self.spark, self._schema_note("*"))
+        return sorted(filter(self.has, (note.removesuffix(".json") for note in notes)))
 
     def has(self, name: str) -> bool:
         """Whether the table has been stored in full."""
-        return bool(files.read_note(self.spark, f"{self.path(name)}/{_SCHEMA_NOTE}"))
+        return bool(files.read_note(self.spark, self._schema_note(name)))
 
     def schema(self, name: str) -> StructType:
         """The schema of a stored table."""
-        note = files.read_note(self.spark, f"{self.path(name)}/{_SCHEMA_NOTE}")
+        note = files.read_note(self.spark, self._schema_note(name))
         if not note or files.read_note(self.spark, self._pending_note(name)):
             raise IncompleteTableError(f"{self.path(name)} is missing or only partly written.")
         return StructType.fromJson(json.loads(note))
@@ -62,11 +62,13 @@ class Warehouse:
     def create(self, name: str, schema: StructType) -> None:
         """Create an empty table, unless one of that name is stored."""
         if not self.has(name):
+            self._claim(name)
+            files.make_folder(self.spark, self.path(name))
             self._note_schema(name, schema)
 
     def withdraw(self, name: str) -> None:
         """Stop offering a table and drop any change waiting for it. Its files stay."""
-        self._blank(f"{self.path(name)}/{_SCHEMA_NOTE}")
+        self._blank(self._schema_note(name))
         self._blank(self._pending_note(name))
 
     def replace(self, name: str, rows: DataFrame, rows_per_file: int | None = None) -> DataFrame:
@@ -74,8 +76,13 @@ class Warehouse:
 
         The rows must not come from the table itself; :meth:`rewrite` is for that.
         """
+        self._claim(name)
         self.withdraw(name)
-        self._store(name, rows, rows_per_file)
+        writer = _writer(rows)
+        if rows_per_file:
+            writer = writer.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(self.path(name))
+        self._note_schema(name, rows.schema)
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -86,8 +93,8 @@ class Warehouse:
 
     def put_part(self, name: str, part: int, rows: DataFrame) -> None:
         """Store rows as one numbered part of a table, so that a retry cannot double them."""
+        self.create(name, rows.withColumn(PARTITION, F.lit(part).cast("bigint")).schema)
         _writer(rows).parquet(self._part_path(name, part))
-        self._note_schema(name, rows.withColumn(PARTITION, F.lit(part).cast("bigint")).schema)
 
     def rewrite(self, name: str, rows: DataFrame, parts: Sequence[int] | None = None) -> None:
         """Replace a table, or only its listed parts, with rows that may be computed from it.
@@ -95,6 +102,7 @@ class Warehouse:
         The rows are staged in full before the table is touched. A stop before that point leaves
         the table as it was, and after it :meth:`recover` finishes the change.
         """
+        self._claim(name)
         _writer(rows).parquet(self._staging(name))
         change = {"schema": rows.schema.jsonValue(), "parts": parts}
         files.write_note(self.spark, self._pending_note(name), json.dumps(change))
@@ -138,30 +146,34 @@ class Warehouse:
         return f"{self.path(name)}/{PARTITION}={part}"
 
     def _staging(self, name: str) -> str:
-        return self.path(f"staging/{name}")
+        return self.path(f"_staging/{name}")
+
+    def _schema_note(self, name: str) -> str:
+        return self.path(f"_schemas/{name}.json")
 
     def _pending_note(self, name: str) -> str:
-        return f"{self._staging(name)}/{_PENDING_NOTE}"
+        return f"{self._staging(name)}/_PENDING"
+
+    def _claim(self, name: str) -> None:
+        """Mark a table's folder as the warehouse's own, by a schema note that is still blank."""
+        if files.exists(self.spark, self._schema_note(name)):
+            return
+        if files.exists(self.spark, self.path(name)):
+            raise FileExistsError(f"{self.path(name)} exists and is not a table of this warehouse.")
+        files.write_note(self.spark, self._schema_note(name), "")
 
     def _blank(self, note: str) -> None:
         if files.read_note(self.spark, note):
             files.write_note(self.spark, note, "")
 
     def _note_schema(self, name: str, schema: StructType) -> None:
-        files.write_note(self.spark, f"{self.path(name)}/{_SCHEMA_NOTE}", schema.json())
-
-    def _store(self, name: str, rows: DataFrame, rows_per_file: int | None = None) -> None:
-        writer = _writer(rows)
-        if rows_per_file:
-            writer = writer.option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(self.path(name))
-        self._note_schema(name, rows.schema)
+        files.write_note(self.spark, self._schema_note(name), schema.json())
 
     def _store_parts(self, name: str, staged: DataFrame, parts: Sequence[int]) -> None:
         _writer(staged).option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
         # A dynamic overwrite skips the parts that have no rows left.
-        folders = files.matching(self.spark, f"{self._staging(name)}/{PARTITION}=*")
-        for part in set(parts) - {int(folder.rpartition("=")[2]) for folder in folders}:
+        folders = files.names_matching(self.spark, f"{self._staging(name)}/{PARTITION}=*")
+        for part in set(parts) - {int(folder.partition("=")[2]) for folder in folders}:
             _writer(staged.drop(PARTITION).limit(0)).parquet(self._part_path(name, part))
 
 

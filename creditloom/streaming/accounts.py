@@ -25,6 +25,8 @@ BALANCES = "account_balances"
 ALERTS = "overdraft_alerts"
 BEHAVIOUR = "current_loan_behaviour"
 
+TOTALS = "totals"
+
 
 def track_balances(
     raw_entries: DataFrame, warehouse: Warehouse, interval: str | None = None
@@ -88,7 +90,7 @@ def track_loan_behaviour(
         parts = table.parts_of(arrived)
         stored = table.read(parts)
         if of_batch(stored, batch_id).isEmpty():
-            totals = stack([stored.select("totals.*"), arrived])
+            totals = stack([stored.select(f"{TOTALS}.*"), arrived])
             table.rewrite(parts, _stored_behaviour(totals, batch_id))
 
     return start(entries, on_batch, warehouse, BEHAVIOUR, interval)
@@ -107,6 +109,6 @@ def _alerts(overdrafts: DataFrame, loans: DataFrame) -> DataFrame:
 
 
 def _stored_behaviour(totals: DataFrame, batch_id: int) -> DataFrame:
-    kept_totals = F.struct(*totals.columns).alias("totals")
+    kept_totals = F.struct(*totals.columns).alias(TOTALS)
     features = add_behaviour_totals(totals).select(*behaviour_columns(), kept_totals)
     return in_batch(features, batch_id)

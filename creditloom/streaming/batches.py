@@ -27,7 +27,7 @@ def start(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", warehouse.path(f"progress/{job}"))
+        .option("checkpointLocation", warehouse.path(f"_progress/{job}"))
         .trigger(**trigger)
         .foreachBatch(scratch_scope()(on_batch))
         .start()

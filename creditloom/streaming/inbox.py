@@ -27,7 +27,7 @@ def replay(
     A table of many files is read in place. One with too few is first split into an inbox, which
     stays in the warehouse so that a restart finds the same files.
     """
-    spark, inbox = warehouse.spark, f"inbox/{table}"
+    spark, inbox = warehouse.spark, f"_inbox/{table}"
     rows, folder = read_table(spark, source, table), table_path(source, table)
     if not warehouse.has(inbox) and len(rows.inputFiles()) < max(batches, 2):
         per_file = math.ceil(rows.count() / (batches * _FILES_PER_REPLAY_BATCH))

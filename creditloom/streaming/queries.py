@@ -6,57 +6,47 @@ Running one again with the same ``target`` resumes where it stopped.
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.cleaning.bank import Bank
-from creditloom.plans.ledger import StoredLedger
-from creditloom.storage.warehouse import PARTITION, Warehouse
-from creditloom.streaming import accounts, ledger
-from creditloom.streaming.batches import BATCH
+from creditloom.storage.warehouse import Warehouse
 from creditloom.streaming.inbox import replay
+from creditloom.streaming.jobs import STREAMS, Stream
 
 
 def stream_ledger_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Clean the ledger batch by batch and append each usable entry to a stored ledger once."""
-    warehouse = Warehouse(spark, target)
-    ledger.ingest_entries(replay(source, "raw_trans", warehouse), warehouse).awaitTermination()
-    return warehouse.read(ledger.INGESTED).drop(PARTITION)
+    return _backfill(spark, source, target, STREAMS["ingest"])
 
 
 def stream_feed_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Apply the feed to the stored ledger batch by batch, so that each newest version stands."""
-    stored = StoredLedger(Warehouse(spark, target))
-    stored.start_from(Bank.from_raw(spark, source).trans)
-    ledger.apply_feed(replay(source, "trans_feed", stored.warehouse), stored).awaitTermination()
-    return stored.read().drop("delivered_at")
+    return _backfill(spark, source, target, STREAMS["upsert"])
 
 
 def stream_feed_lateness(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Count the feed's records per delivery day, with those that came late or unusable."""
-    warehouse = Warehouse(spark, target)
-    ledger.monitor_feed(replay(source, "trans_feed", warehouse), warehouse).awaitTermination()
-    return warehouse.read(ledger.LATENESS).drop(BATCH)
+    return _backfill(spark, source, target, STREAMS["lateness"])
 
 
 def stream_account_balances(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Keep each account's current and lowest balance while entries arrive out of order."""
-    warehouse = Warehouse(spark, target)
-    accounts.track_balances(replay(source, "raw_trans", warehouse), warehouse).awaitTermination()
-    return warehouse.read(accounts.BALANCES).drop(PARTITION)
+    return _backfill(spark, source, target, STREAMS["balances"])
 
 
 def stream_overdraft_alerts(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Raise one alert per loan and month in which its account was overdrawn during the term."""
-    warehouse = Warehouse(spark, target)
-    entries, loan = replay(source, "raw_trans", warehouse), Bank.from_raw(spark, source).loan
-    accounts.raise_overdraft_alerts(entries, loan, warehouse).awaitTermination()
-    return warehouse.read(accounts.ALERTS).drop(PARTITION)
+    return _backfill(spark, source, target, STREAMS["alerts"])
 
 
 def stream_loan_behaviour(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep every loan's behaviour features current while entries arrive."""
+    return _backfill(spark, source, target, STREAMS["behaviour"])
+
+
+def _backfill(spark: SparkSession, source: str, target: str | None, stream: Stream) -> DataFrame:
     warehouse = Warehouse(spark, target)
-    entries, loan = replay(source, "raw_trans", warehouse), Bank.from_raw(spark, source).loan
-    accounts.track_loan_behaviour(entries, loan, warehouse).awaitTermination()
-    return warehouse.read(accounts.BEHAVIOUR).drop("totals", BATCH, PARTITION)
+    arriving = replay(source, stream.reads, warehouse)
+    stream.start(arriving, Bank.from_raw(spark, source), warehouse, None).awaitTermination()
+    return stream.result(warehouse)

@@ -3,9 +3,12 @@
 import pytest
 
 from creditloom.catalog import entry_points
+from creditloom.cleaning.bank import Bank
 from creditloom.cli import main
 from creditloom.definitions import definition_sql
 from creditloom.sources.archive import restore_extracts
+from creditloom.sources.tables import read_table
+from creditloom.streaming.jobs import STREAMS
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -34,3 +37,12 @@ def test_load_and_features_publish_the_training_set_for_sql(spark, small_sample,
     main(["features", *warehouse, "--database", "bank"])
     expected = run_sql(definition_sql("extracts_to_training_set"), small_sample)
     assert_same_rows(spark.sql("SELECT * FROM bank.mldataset_1").toArrow(), expected)
+
+
+def test_follow_checks_an_inbox_against_the_stored_loans(spark, awkward, warehouse, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    read_table(spark, awkward, "raw_trans").write.parquet(inbox)
+    warehouse.replace("loan", Bank.from_raw(spark, awkward).loan)
+    main(["follow", "alerts", "--inbox", inbox, "--warehouse", warehouse.root])
+    expected = run_sql(definition_sql("stream_overdraft_alerts"), awkward)
+    assert_same_rows(STREAMS["alerts"].result(warehouse).toArrow(), expected)

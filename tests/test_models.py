@@ -47,8 +47,9 @@ def test_the_holdout_model_ranks_unseen_loans_and_is_saved(loans, warehouse):
     assert (scores.held_out == (scores.loan_id % 5 == 0)).all()
     assert area_by_pairs(held_out) >= 0.75
     assert log_loss(seen.status, seen.probability) < log_loss(seen.status, seen.status.mean())
-    assert warehouse.read("holdout_metrics").first().auc == pytest.approx(area_by_pairs(held_out))
-    again = score(PipelineModel.load(warehouse.path("models/holdout")), loans).toPandas()
+    reported = warehouse.read("holdout_metrics").first()
+    assert reported.auc == pytest.approx(area_by_pairs(held_out))
+    again = score(PipelineModel.load(reported.model), loans).toPandas()
     assert again.probability.tolist() == scores.probability.tolist()
 
 

@@ -49,7 +49,7 @@ def test_a_batch_that_was_written_but_not_confirmed_counts_once(
     second_batch_written = stopping(Warehouse, last_write, call=2, after=True)
     with second_batch_written, pytest.raises(StreamingQueryException):
         job(spark, awkward, warehouse.root)
-    [confirmed] = Path(warehouse.root).glob("progress/*/commits")
+    [confirmed] = Path(warehouse.root).glob("_progress/*/commits")
     assert [path.name for path in confirmed.glob("[0-9]*")] == ["0"]
 
     result = job(spark, awkward, warehouse.root)

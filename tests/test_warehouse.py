@@ -41,6 +41,15 @@ def test_replacing_leaves_only_the_new_rows(spark, warehouse):
     assert warehouse.tables() == ["numbers"]
 
 
+def test_a_folder_that_the_warehouse_did_not_create_is_left_alone(spark, warehouse):
+    extract = Path(warehouse.path("trans")) / "january.asc"
+    extract.parent.mkdir()
+    extract.touch()
+    with pytest.raises(FileExistsError):
+        warehouse.replace("trans", spark.range(1))
+    assert extract.exists()
+
+
 def test_a_half_written_table_is_not_trusted(spark, warehouse):
     warehouse.replace("numbers", spark.range(5))
     with pytest.raises(SparkRuntimeException):
