@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.cleaning.tables import clean_district
+from creditloom.features.districts import district_demographics
 from creditloom.features.history import transactions_before_loan
 from creditloom.functions.dates import (
     compact_date,
     date_from_birth_number,
     gender_from_birth_number,
 )
-from creditloom.functions.numbers import flag, is_junk_number, parse_number
+from creditloom.functions.numbers import flag, or_zero
 from creditloom.operators.skew import salted_join
-from creditloom.schemas import DISTRICT_MEASURES
 
 _LONGEST_PURPOSE = len("household")
 
@@ -67,11 +68,20 @@ def birth_number_inspection(raw_client: DataFrame) -> DataFrame:
     )
 
 
-def district_unemployment(raw_district: DataFrame) -> DataFrame:
-    """Each district's unemployment in 1995 and 1996, and whether a 0 there stands for junk."""
-    rates = {"un95": F.btrim("a12", F.lit(" \r")), "un96": F.btrim("a13", F.lit(" \r"))}
-    return raw_district.select(
+def district_unemployment(raw_district: DataFrame, client: DataFrame) -> DataFrame:
+    """Each district's unemployment in 1995 and 1996, and the ``residents`` that it describes.
+
+    ``junk_rates`` counts the rates that are 0 only because the extract held no number.
+    """
+    rates = district_demographics(clean_district(raw_district))
+    stated = clean_district(raw_district, corrected=True)
+    residents = client.groupBy("district_id").agg(F.count_distinct("client_id").alias("residents"))
+    junk = flag(F.isnotnull("un95") & F.isnull("a12")) + flag(F.isnotnull("un96") & F.isnull("a13"))
+    districts = rates.join(stated, "district_id").join(residents, "district_id", "left")
+    return districts.select(
         "district_id",
-        *(parse_number(text, DISTRICT_MEASURES["a12"]).alias(name) for name, text in rates.items()),
-        *(flag(is_junk_number(text)).alias(f"{name}_junk") for name, text in rates.items()),
+        "un95",
+        "un96",
+        junk.alias("junk_rates"),
+        or_zero("residents").alias("residents"),
     )

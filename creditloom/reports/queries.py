@@ -40,8 +40,9 @@ def birth_number_inspection(spark: SparkSession, source: str) -> DataFrame:
 
 
 def district_unemployment(spark: SparkSession, source: str) -> DataFrame:
-    """The unemployment rates of each district, marking the zeros that stand for junk."""
-    return inspection.district_unemployment(read_table(spark, source, "raw_district"))
+    """Each district's unemployment rates, how many are junk, and how many clients they describe."""
+    raw_district = read_table(spark, source, "raw_district")
+    return inspection.district_unemployment(raw_district, Bank.from_raw(spark, source).client)
 
 
 def distinct_payment_symbols(spark: SparkSession, source: str) -> DataFrame:

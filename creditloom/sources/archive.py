@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from creditloom.schemas import KINDS
 from creditloom.sources.tables import read_table
 from creditloom.storage.scratch import scratch_folder
+from creditloom.storage.sizes import input_bytes, shuffle_partitions
 
-LINES_PER_PIECE = 1_000_000
-
+_FEWEST_LINES_PER_PIECE = 20_000
+_MOST_LINES_PER_PIECE = 2_000_000
+_STORED_BYTES_PER_LINE = 16
 _STAND_IN_HEADER = "header"
 _NOT_BLANK = r"[^\x00-\x20]"
 
@@ -20,9 +22,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") > 1) & F.col("line_text").rlike(_NOT_BLANK))
 
 
-def write_extract_files(
-    lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE
-) -> None:
+def write_extract_files(lines: DataFrame, folder: str, lines_per_piece: int) -> None:
     """Write archived lines into a new extract folder, with their order and line endings.
 
     A long file is written as several pieces, so that no task has to hold all of it. Each piece
@@ -49,5 +49,7 @@ def restore_extracts(spark: SparkSession, source: str, kinds: Sequence[str] = KI
     """Restore the files in a source's ``extract_lines`` to scratch space and return the folder."""
     folder = f"{scratch_folder(spark)}/extracts"
     lines = read_table(spark, source, "extract_lines")
-    write_extract_files(lines.where(F.col("kind").isin(*kinds)), folder)
+    lines_per_task = input_bytes(lines) // _STORED_BYTES_PER_LINE // shuffle_partitions(spark)
+    lines_per_piece = min(max(lines_per_task, _FEWEST_LINES_PER_PIECE), _MOST_LINES_PER_PIECE)
+    write_extract_files(lines.where(F.col("kind").isin(*kinds)), folder, lines_per_piece)
     return folder

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Below this many bytes of input, one task handles even a dominant key sooner than it can be split.
 SKEW_THRESHOLD_SETTING = "spark.creditloom.skewThresholdBytes"
-_DEFAULT_SKEW_THRESHOLD = 8 << 20
+_DEFAULT_SKEW_THRESHOLD = 1 << 20
 
 
 def input_bytes(rows: DataFrame) -> int:

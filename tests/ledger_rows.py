@@ -1,4 +1,4 @@
-"""Raw ledger, feed and loan rows in which only what a test is about has to be given."""
+"""Made-up raw ledger, feed and loan rows in which only what a test is about has to be given."""
 
 from datetime import datetime
 from decimal import Decimal

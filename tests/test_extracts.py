@@ -1,4 +1,4 @@
-"""Delimited files, from bytes on disk to cleaned rows. The damaged lines are made up."""
+"""Delimited files, from bytes on disk to cleaned rows. All lines are made up for the tests."""
 
 from datetime import date
 from decimal import Decimal

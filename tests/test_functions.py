@@ -1,4 +1,7 @@
-"""Column expressions, against values worked out by hand or in exact Python arithmetic."""
+"""Column expressions, against values worked out by hand or in exact Python arithmetic.
+
+The birth numbers, account numbers and corrupted text are made up for the tests.
+"""
 
 import math
 import random

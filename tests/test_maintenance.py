@@ -7,11 +7,13 @@ import pytest
 from creditloom import Bank, Warehouse
 from creditloom.cleaning.tables import clean_trans
 from creditloom.definitions import definition_sql
+from creditloom.features.feature_set import STORED_NAMES, FeatureSet
 from creditloom.operators.frames import constant_rows
 from creditloom.plans import queries
 from creditloom.plans.build import build_features
 from creditloom.plans.ledger import StoredLedger
 from creditloom.schemas import source_schema
+from creditloom.sources.archive import restore_extracts
 from tests.awkward_bank import write_tables
 from tests.comparison import assert_same_rows, run_sql
 from tests.helpers import StoppedError, stopping
@@ -40,18 +42,24 @@ def feed(spark, *deliveries):
     return clean_trans(constant_rows(spark, deliveries, source_schema("trans_feed")))
 
 
-def test_a_resumed_build_keeps_finished_tables_and_no_older_ones(spark, warehouse, small_sample):
+def test_a_resumed_build_keeps_finished_tables_and_no_older_ones(spark, warehouse, awkward):
     warehouse.replace("mldataset_1", spark.range(3))
-    bank = Bank.from_raw(spark, small_sample)
+    bank = Bank.from_raw(spark, awkward)
     with stopping(Warehouse, "_note_schema", call=5), pytest.raises(StoppedError):
         build_features(bank, warehouse)
     finished = [next(Path(warehouse.path(name)).glob("*.parquet")) for name in warehouse.tables()]
     assert len(finished) == 8
 
-    training = build_features(bank, warehouse, resume=True)
+    build_features(bank, warehouse, resume=True)
     assert all(path.exists() for path in finished)
-    assert len(warehouse.tables()) == 10
-    assert_same_rows(training.toArrow(), run_sql(definition_sql("training_dataset"), small_sample))
+    for table, name in STORED_NAMES.items():
+        assert_same_rows(warehouse.read(name).toArrow(), run_sql(definition_sql(table), awkward))
+
+
+def test_files_give_the_same_training_set_without_storing_anything(spark, awkward):
+    features = FeatureSet(Bank.from_extracts(spark, restore_extracts(spark, awkward)))
+    expected = run_sql(definition_sql("extracts_to_training_set"), awkward)
+    assert_same_rows(features.training_dataset.toArrow(), expected)
 
 
 def test_a_stopped_rewrite_is_finished_and_a_repeat_alters_nothing(spark, warehouse, awkward):

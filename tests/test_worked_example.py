@@ -1,4 +1,4 @@
-"""Four loans whose features were worked out by hand, quirks included."""
+"""Four made-up loans whose features were worked out by hand, quirks included."""
 
 from decimal import Decimal
 
