@@ -1,15 +1,12 @@
-"""One cleaning step per extract. Each is a projection: no shuffle, and no row is dropped.
+"""One cleaning step per extract. Each is a projection: no shuffle, and no row is dropped."""
 
-Nearly every job starts here, and each operator in an expression costs a call to the JVM, so the
-longer column lists are built once per process.
-"""
-
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.cleaning import codes
+from creditloom.functions.caching import built_once
 from creditloom.functions.dates import (
     compact_date,
     date_from_birth_number,
@@ -105,7 +102,7 @@ def _unquoted(raw: DataFrame, *columns: str) -> DataFrame:
     return raw.withColumns({name: unquote(name) for name in columns})
 
 
-@cache
+@built_once
 def _account_columns(corrected: bool) -> Columns:
     frequencies = codes.CORRECTED_FREQUENCIES if corrected else codes.FREQUENCIES
     return (
@@ -116,7 +113,7 @@ def _account_columns(corrected: bool) -> Columns:
     )
 
 
-@cache
+@built_once
 def _client_columns() -> Columns:
     return (
         "client_id",
@@ -126,7 +123,7 @@ def _client_columns() -> Columns:
     )
 
 
-@cache
+@built_once
 def _card_columns() -> Columns:
     return (
         "card_id",
@@ -136,7 +133,7 @@ def _card_columns() -> Columns:
     )
 
 
-@cache
+@built_once
 def _order_columns(corrected: bool) -> Columns:
     purpose = null_if_length(replace_tokens(F.trim("k_symbol"), codes.ORDER_PURPOSES), 1)
     return (
@@ -149,7 +146,7 @@ def _order_columns(corrected: bool) -> Columns:
     )
 
 
-@cache
+@built_once
 def _loan_columns() -> Columns:
     return (
         "loan_id",
@@ -162,7 +159,7 @@ def _loan_columns() -> Columns:
     )
 
 
-@cache
+@built_once
 def _trans_columns(exact_money: bool) -> Columns:
     money = F.col if exact_money else whole_units
     entry_type = recode_quoted(
@@ -185,7 +182,7 @@ def _trans_columns(exact_money: bool) -> Columns:
     )
 
 
-@cache
+@built_once
 def _district_columns(corrected: bool) -> Columns:
     padding, junk = F.lit(" \r"), None if corrected else 0
     return (

@@ -4,13 +4,12 @@ The features are computed in two steps: totals that can be added up across batch
 then the means and ratios. Streams keep the first and derive the second.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.features.history import distinct_history_entries, history_entries, with_duration
 from creditloom.functions.banking import default_label, is_penalty
+from creditloom.functions.caching import built_once
 from creditloom.functions.numbers import flag, rounded_ratio
 from creditloom.operators.measures import (
     Measures,
@@ -78,7 +77,7 @@ def add_behaviour_totals(totals: DataFrame) -> DataFrame:
     return totals.groupBy(*BEHAVIOUR_KEY).agg(*merged(_all_measures()))
 
 
-@cache
+@built_once
 def behaviour_columns() -> tuple[Column | str, ...]:
     """The features as expressions over :func:`behaviour_totals`."""
     by_operation = []
@@ -113,7 +112,7 @@ def _all_measures() -> Measures:
     return {**_entry_measures(), **_loan_measures()}
 
 
-@cache
+@built_once
 def _entry_measures() -> Measures:
     balance, amount = F.col("balance"), F.col("amount")
     measures = {
@@ -131,7 +130,7 @@ def _entry_measures() -> Measures:
     return measures
 
 
-@cache
+@built_once
 def _loan_measures() -> Measures:
     """Measures over the loan rows that share an id, each weighing as much as its history."""
     payments, entries = F.col("payments"), F.col("entries")

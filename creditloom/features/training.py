@@ -73,12 +73,11 @@ def corrected_training_dataset(bank: Bank) -> DataFrame:
     demographics = district_demographics(bank.district)
     debt_service = district_debt_service(once, demographics).drop("urbanratio")
     districts = demographics.join(debt_service, "district_id")
-    applicants = bounded_join(once.client, districts, "district_id", bound=demographics)
 
     openings = once.account.select("account_id", F.col("date").alias("opened"))
-    accounts = spread_join(_account_holders(once), applicants, "client_id").join(
-        openings, "account_id"
-    )
+    held = _account_holders(bank).join(openings, "account_id")
+    applicants = spread_join(held, once.client, "client_id")
+    accounts = bounded_join(applicants, districts, "district_id", bound=demographics)
     loans = spread_join(once.loan.select("loan_id", "account_id", "date"), accounts, "account_id")
     described = loans.withColumns(
         {
@@ -96,12 +95,12 @@ def _account_holders(bank: Bank) -> DataFrame:
     """Per account: its number of known holders, its first owner and its first card's date."""
     first_cards = bank.card.groupBy("disp_id").agg(F.min("issued").alias("first_card"))
     holders = (
-        bank.disp.join(first_cards, "disp_id", "left")
+        spread_join(bank.disp, first_cards, "disp_id", "left")
         .groupBy("account_id", "client_id")
         .agg(F.max(is_owner(F.trim("type"))).alias("owns"), F.min("first_card").alias("first_card"))
     )
     return (
-        spread_join(holders, bank.client.select("client_id"), "client_id", "left_semi")
+        spread_join(holders, bank.client.select("client_id").distinct(), "client_id")
         .groupBy("account_id")
         .agg(
             F.count("*").alias("acholders"),

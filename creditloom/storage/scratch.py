@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,14 +18,18 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for shared working data.
 
-    Only a session that runs on one machine may leave it unset.
+    Where none is named, a session on one machine uses that machine's temporary folder, and a
+    cluster uses its SQL warehouse folder if that is on a shared file system.
     """
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if spark.sparkContext.master.startswith("local"):
+        return f"file://{tempfile.gettempdir()}"
+    sql_warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if urlparse(sql_warehouse).scheme in ("", "file"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    return f"file://{tempfile.gettempdir()}"
+    return sql_warehouse
 
 
 def scratch_folder(spark: SparkSession) -> str:

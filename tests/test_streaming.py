@@ -11,6 +11,7 @@ from creditloom.cleaning.tables import clean_loan
 from creditloom.definitions import definition_sql
 from creditloom.operators.frames import constant_rows
 from creditloom.schemas import source_schema
+from creditloom.sources.tables import read_table, table_path
 from creditloom.streaming import accounts, ledger, queries
 from creditloom.streaming.batches import BATCH
 from creditloom.streaming.inbox import read_inbox
@@ -57,6 +58,16 @@ def test_a_batch_that_was_written_but_not_confirmed_counts_once(
     assert_same_rows(result.toArrow(), run_sql(definition_sql(name), awkward))
 
 
+def test_a_table_of_many_files_is_replayed_in_place(spark, warehouse, awkward, tmp_path):
+    source = str(tmp_path / "source")
+    entries = read_table(spark, awkward, "raw_trans")
+    entries.repartition(5).write.parquet(table_path(source, "raw_trans"))
+    balances = queries.stream_account_balances(spark, source, warehouse.root)
+    assert not warehouse.has("_inbox/raw_trans")
+    expected = run_sql(definition_sql("stream_account_balances"), awkward)
+    assert_same_rows(balances.toArrow(), expected)
+
+
 def test_ingest_drops_late_copies_and_keeps_rejects(warehouse, deliver):
     first = deliver("raw_trans", entry(1, 1, "010101", 5), entry(2, None, "010101", 5))
     ledger.ingest_entries(first, warehouse).awaitTermination()

@@ -142,10 +142,12 @@ def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://host"])
-def test_a_cluster_must_name_its_shared_folder(master):
-    session = Mock()
-    session.conf.get.return_value = None
+def test_a_cluster_never_works_in_a_folder_of_one_machine(master):
+    settings = {"spark.sql.warehouse.dir": "file:/home/analyst/spark-warehouse"}
+    session = Mock(conf=settings)
     session.sparkContext.getCheckpointDir.return_value = None
     session.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+    settings["spark.sql.warehouse.dir"] = "hdfs:///tables"
+    assert shared_folder(session) == "hdfs:///tables"
