@@ -9,6 +9,7 @@ from creditloom.cleaning import codes
 from creditloom.functions.caching import built_once
 from creditloom.functions.dates import (
     compact_date,
+    date_digits,
     date_from_birth_number,
     gender_from_birth_number,
 )
@@ -56,7 +57,8 @@ def clean_order(raw: DataFrame, *, corrected: bool = False) -> DataFrame:
     A one-byte purpose is a placeholder and becomes null. A blank one stays as empty text unless
     ``corrected`` is set.
     """
-    return _unquoted(raw, "bank_to", "account_to", "k_symbol").select(*_order_columns(corrected))
+    first_step = _unquoted("bank_to", "account_to", "k_symbol")
+    return raw.withColumns(first_step).select(*_order_columns(corrected))
 
 
 def clean_loan(raw: DataFrame) -> DataFrame:
@@ -71,7 +73,8 @@ def clean_trans(raw: DataFrame, *, exact_money: bool = False) -> DataFrame:
     ten, such as a feed's delivery details, are passed on behind them.
     """
     extras = [name for name in raw.columns if name not in RAW_COLUMNS["trans"]]
-    return _unquoted(raw, "bank", "account").select(*_trans_columns(exact_money), *extras)
+    first_step = {**_unquoted("bank", "account"), "_digits": date_digits(F.col("trans_date"))}
+    return raw.withColumns(first_step).select(*_trans_columns(exact_money), *extras)
 
 
 def clean_district(raw: DataFrame, *, corrected: bool = False) -> DataFrame:
@@ -97,9 +100,9 @@ def clean_table(kind: str, raw: DataFrame, *, corrected: bool = False) -> DataFr
     return steps[kind](raw)
 
 
-def _unquoted(raw: DataFrame, *columns: str) -> DataFrame:
-    # As a step of its own, a value is unquoted once however often the next step refers to it.
-    return raw.withColumns({name: unquote(name) for name in columns})
+def _unquoted(*columns: str) -> dict[str, Column]:
+    # In a step of its own, a value is unquoted once however often the next step refers to it.
+    return {name: unquote(name) for name in columns}
 
 
 @built_once
@@ -171,7 +174,7 @@ def _trans_columns(exact_money: bool) -> Columns:
     return (
         "trans_id",
         "account_id",
-        compact_date(F.col("trans_date")).alias("date"),
+        compact_date(F.col("trans_date"), F.col("_digits")).alias("date"),
         entry_type.alias("type"),
         recode_quoted(F.col("operation"), codes.OPERATIONS).alias("operation"),
         money("amount").alias("amount"),

@@ -14,10 +14,11 @@ from creditloom.operators.measures import (
     count_of,
     count_where,
     lowest,
+    mean_of,
     measured,
     merged,
+    parts_of_mean,
     total,
-    wide_total,
 )
 from creditloom.operators.point_in_time import totals_as_of
 from creditloom.operators.skew import spread_join
@@ -37,11 +38,7 @@ def recent_behaviour_windows(
         "inflow": total(inflow()),
         "outflow": total(outflow()),
     }
-    measures = counted | {
-        "min_balance": lowest(balance),
-        "balance_sum": wide_total(balance),
-        "balance_count": count_of(balance),
-    }
+    measures = {**counted, "min_balance": lowest(balance), **parts_of_mean("balance", balance)}
     days = (
         distinct_history_entries(trans, loan, "type", "amount", "balance", "k_symbol")
         .where(F.datediff("cutoff", "date") <= max(window_days))
@@ -65,7 +62,7 @@ def recent_behaviour_windows(
         "window_days",
         *(or_zero(name).alias(name) for name in counted),
         "min_balance",
-        ratio(F.col("balance_sum"), F.col("balance_count")).alias("avg_balance"),
+        mean_of("balance").alias("avg_balance"),
     )
 
 
@@ -91,7 +88,7 @@ def standing_order_burden(trans: DataFrame, loan: DataFrame, order: DataFrame) -
     loans = loan.distinct()
     entries = distinct_history_entries(trans, loan, "type", "amount")
     incomes = (
-        monthly_history(entries, loans, {"income": wide_total(inflow())})
+        monthly_history(entries, loans, {"income": total(inflow().cast("double"))})
         .groupBy("loan_id")
         .agg(ratio(or_zero(F.sum("income")), F.count("*")).alias("monthly_income"))
     )

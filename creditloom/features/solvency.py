@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from creditloom.features.history import history_entries, monthly_history, months_of_history
 from creditloom.functions.banking import inflow, is_overdrawn, outflow
 from creditloom.functions.numbers import flag, ratio, rounded_ratio
-from creditloom.operators.measures import Measures, count_of, highest, wide_total
+from creditloom.operators.measures import Measures, highest, mean_of, parts_of_mean
 
 RATIOS = ("loanpmtcovratio", "solvencyratio", "dpwdratio")
 
@@ -41,19 +41,16 @@ def fill_null_ratios(ratios: DataFrame) -> DataFrame:
 
 
 def _monthly_measures() -> Measures:
-    values = {"balance": F.col("balance"), "deposit": inflow(), "withdrawal": outflow()}
-    measures = {"overdrawn": highest(flag(is_overdrawn()))}
-    for name, value in values.items():
-        measures[f"{name}_sum"] = wide_total(value)
-        measures[f"{name}_count"] = count_of(value)
-    return measures
+    return {
+        "overdrawn": highest(flag(is_overdrawn())),
+        **parts_of_mean("balance", F.col("balance")),
+        **parts_of_mean("deposit", inflow()),
+        **parts_of_mean("withdrawal", outflow()),
+    }
 
 
 def _ratios(months: DataFrame) -> DataFrame:
-    balance, deposit, withdrawal = (
-        ratio(F.col(f"{name}_sum"), F.col(f"{name}_count"))
-        for name in ("balance", "deposit", "withdrawal")
-    )
+    balance, deposit, withdrawal = mean_of("balance"), mean_of("deposit"), mean_of("withdrawal")
     instalment = F.col("payments").cast("double")
     return months.groupBy("loan_id").agg(
         F.max("duration").alias("dur"),

@@ -21,12 +21,18 @@ def date_from_parts(year: Column, month: Column, day: Column) -> Column:
     return F.when(month.between(1, 12) & (day >= 1), in_month)
 
 
-def compact_date(text: Column) -> Column:
+def date_digits(text: Column) -> Column:
+    """The integer that six digits spell. Plain junk is turned away before it can fail the cast."""
+    return F.when(text.between("000000", "999999"), text.try_cast("int"))
+
+
+def compact_date(text: Column, digits: Column | None = None) -> Column:
     """Read ``YYMMDD``, where 70-99 are 19xx and 00-69 are 20xx; null unless it is a real date.
 
     Spark's own ``yyMMdd`` pattern would put every year in the 2000s, and is several times slower.
+    Passing the :func:`date_digits` of an earlier step about halves the cost again.
     """
-    short_year, month, day = _digit_pairs(text)
+    short_year, month, day = _digit_pairs(text.try_cast("int") if digits is None else digits)
     year = FIRST_YEAR + F.pmod(short_year - FIRST_YEAR, 100)
     return F.when(text.rlike(_SIX_DIGITS), date_from_parts(year, month, day))
 
@@ -40,7 +46,7 @@ def gender_from_birth_number(number: Column | str) -> Column:
 def date_from_birth_number(number: Column | str) -> Column:
     """Read ``YYMMDD`` in the 1900s, with 50 added to a woman's month, ignoring any suffix."""
     digits = F.substring(number, 1, 6)
-    short_year, month_field, day = _digit_pairs(digits)
+    short_year, month_field, day = _digit_pairs(digits.try_cast("int"))
     date = date_from_parts(1900 + short_year, month_field % _WOMENS_MONTH_OFFSET, day)
     return F.when(digits.rlike(_SIX_DIGITS), date)
 
@@ -69,6 +75,5 @@ def completed_age(on: Column | str, born: Column | str) -> Column:
     return calendar_age(on, born) - (month_and_day(on) < month_and_day(born)).cast("int")
 
 
-def _digit_pairs(digits: Column) -> tuple[Column, Column, Column]:
-    number = digits.try_cast("int")
+def _digit_pairs(number: Column) -> tuple[Column, Column, Column]:
     return (number / 10_000).cast("int"), (number / 100).cast("int") % 100, number % 100

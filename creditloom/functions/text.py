@@ -56,4 +56,4 @@ def account_number(text: Column | str) -> Column:
     digits = F.trim(text)
     # Zeros alone trim to empty text, the only result that sorts below "0".
     unpadded = F.greatest(F.ltrim(digits, F.lit("0")), F.lit("0"))
-    return F.when(digits.rlike(r"\A[0-9]{1,20}\z"), unpadded)
+    return F.when((digits != "") & digits.rlike(r"\A[0-9]{1,20}\z"), unpadded)

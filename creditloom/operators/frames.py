@@ -30,12 +30,14 @@ def own_step(rows: DataFrame) -> DataFrame:
     return rows.select(F.inline(F.array(F.struct(*rows.columns))))
 
 
-def dated(rows: DataFrame, *columns: str) -> DataFrame:
-    """The rows that have a ``date`` and a value in each of the other columns.
+def date_parsed_once(rows: DataFrame) -> DataFrame:
+    """:func:`own_step` for the ``date`` alone, so that unused columns are still never read."""
+    return rows.withColumn("date", F.explode(F.array("date")))
 
-    Spark would parse the date again in every filter on it, but it moves none past a generator.
-    """
-    return having(rows.withColumn("date", F.explode(F.array("date"))), "date", *columns)
+
+def dated(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows that have a ``date`` and a value in each of the other columns."""
+    return having(date_parsed_once(rows), "date", *columns)
 
 
 def update_where(rows: DataFrame, name: str, value: Column | None, condition: Column) -> DataFrame:

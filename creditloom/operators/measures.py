@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from creditloom.functions.numbers import wide_sum
+from creditloom.functions.numbers import ratio, wide_sum
 
 
 class Measure(NamedTuple):
@@ -49,6 +49,16 @@ def highest(value: Column | str) -> Measure:
     return Measure(F.max(value), F.max)
 
 
+def parts_of_mean(name: str, value: Column) -> Measures:
+    """The sum and count behind :func:`mean_of`. Whole numbers add up exactly to 2 ** 53."""
+    return {f"{name}_sum": total(value.cast("double")), f"{name}_count": count_of(value)}
+
+
+def mean_of(name: str) -> Column:
+    """The unrounded mean from the columns of :func:`parts_of_mean`; null without values."""
+    return ratio(F.col(f"{name}_sum"), F.col(f"{name}_count"))
+
+
 def measured(measures: Measures) -> list[Column]:
     """Named aggregates that compute the measures from rows."""
     return [measure.aggregate.alias(name) for name, measure in measures.items()]

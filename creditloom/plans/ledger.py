@@ -54,7 +54,7 @@ class StoredLedger:
         return unrevised.drop("origin").unionByName(revisions)
 
     def revise(self, feed: DataFrame) -> None:
-        """Apply a feed at a cost that follows its own size, for batches that come often."""
+        """Apply a feed without rewriting the ledger's own files, for batches that come often."""
         records = self._set_aside_unnamed(feed)
         newer = _unless_outdated(_newest(records), self._entries_near(records))
         parts = self._revisions.parts_of(records)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creditloom.cleaning.tables import clean_trans
 from creditloom.functions.numbers import or_zero
-from creditloom.operators.frames import stack
+from creditloom.operators.frames import date_parsed_once, stack
 from creditloom.operators.measures import count_of, count_where, highest, measured, merged, total
 from creditloom.plans.ledger import StoredLedger
 from creditloom.storage.keyed import KeyedTable
@@ -33,7 +33,7 @@ def ingest_entries(
     ledger.prepare(clean_trans(raw_entries))
 
     def on_batch(raw: DataFrame, batch_id: int) -> None:
-        entries = clean_trans(raw)
+        entries = date_parsed_once(clean_trans(raw))
         warehouse.put_part(REJECTED, batch_id, entries.where(_is_unusable()))
         ledger.insert_new(entries.where(~_is_unusable()))
 
