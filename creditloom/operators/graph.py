@@ -5,6 +5,7 @@ so a hub with a million nodes costs a million rows. Each pass of an iteration is
 shared storage, which keeps plans short and survives the loss of an executor.
 """
 
+from collections import defaultdict
 from itertools import count
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from creditloom.operators.frames import having, stack
 from creditloom.operators.skew import spread_join
 from creditloom.storage.scratch import materialize
 
-LINKS_PER_TASK = 200_000
+LINKS_PER_TASK = 500_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -94,21 +95,20 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _search_each_component(links: DataFrame) -> DataFrame:
     # A nested function is sent to the executors by value, so they need not have this package.
     def search(component: pa.Table) -> pa.Table:
-        hubs_of, nodes_of, frontier = {}, {}, {}
-        for link in component.to_pylist():
-            hubs_of.setdefault(link["node"], []).append(link["hub"])
-            nodes_of.setdefault(link["hub"], []).append(link["node"])
-            if link["source"] is not None:
-                frontier[link["node"]] = link["source"]
+        hubs_of, nodes_of = defaultdict(list), defaultdict(list)
+        for node, hub in zip(*component.select(["node", "hub"]).to_pydict().values(), strict=True):
+            hubs_of[node].append(hub)
+            nodes_of[hub].append(node)
+        starts = sorted(component["source"].drop_null().unique().to_pylist())
         # The queue stays ordered by hops, then source, so the first visit to a node is the best.
-        queue = [(node, node, 0) for node in sorted(frontier)]
-        seen = set(frontier)
+        queue = [(node, node, 0) for node in starts]
+        seen = set(starts)
         for node, source, hops in queue:
             for hub in hubs_of[node]:
                 reached = [other for other in nodes_of.pop(hub, ()) if other not in seen]
                 seen.update(reached)
                 queue.extend((other, source, hops + 1) for other in reached)
-        nodes, nearest, distances = zip(*queue[len(frontier) :])
+        nodes, nearest, distances = zip(*queue[len(starts) :], strict=True)
         return pa.table({"node": nodes, "source": nearest, "hops": pa.array(distances, pa.int32())})
 
     return links.groupBy("component").applyInArrow(search, "node bigint, source bigint, hops int")

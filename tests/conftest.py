@@ -8,12 +8,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from creditloom import Warehouse, build_session
-from creditloom.session import LOCAL_SETTINGS
 from tests.awkward_bank import AwkwardBank, write_tables
 from tests.helpers import AS_IF_LARGE
 
-JVM_OPTIONS = "spark.driver.extraJavaOptions"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -21,8 +18,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.log.level": "ERROR",
-        # The tests' jobs are too short to repay the optimising compiler.
-        JVM_OPTIONS: f"{LOCAL_SETTINGS[JVM_OPTIONS]} -XX:TieredStopAtLevel=1",
     }
     return build_session(8, settings)
 
