@@ -12,7 +12,10 @@ from creditloom.storage.scratch import materialize
 
 
 class StoredBehaviour:
-    """The behaviour features of a stored ledger's loans, with repeated records counting once."""
+    """The behaviour features of a stored ledger's loans, with repeated records counting once.
+
+    They stay current only if every feed reaches the ledger through :meth:`refresh`.
+    """
 
     def __init__(self, ledger: StoredLedger, loan: DataFrame):
         self._ledger = ledger

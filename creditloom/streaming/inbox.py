@@ -8,9 +8,9 @@ from creditloom.schemas import source_schema
 from creditloom.sources.tables import read_table, table_path
 from creditloom.storage.warehouse import Warehouse
 
-REPLAY_BATCHES = 3
-
-_FILES_PER_REPLAY_BATCH = 4
+_FEWEST_BATCHES = 3
+_INBOX_FILES = 12
+_MOST_FILES_PER_BATCH = 10_000
 
 
 def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -19,9 +19,7 @@ def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: in
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(
-    source: str, table: str, warehouse: Warehouse, batches: int = REPLAY_BATCHES
-) -> DataFrame:
+def replay(source: str, table: str, warehouse: Warehouse) -> DataFrame:
     """A source table as a stream of several batches, to backfill a continuous job.
 
     A table of many files is read in place. One with too few is first split into an inbox, which
@@ -29,9 +27,15 @@ def replay(
     """
     spark, inbox = warehouse.spark, f"_inbox/{table}"
     rows, folder = read_table(spark, source, table), table_path(source, table)
-    if not warehouse.has(inbox) and len(rows.inputFiles()) < max(batches, 2):
-        per_file = math.ceil(rows.count() / (batches * _FILES_PER_REPLAY_BATCH))
-        warehouse.replace(inbox, rows, rows_per_file=per_file)
+    if not warehouse.has(inbox) and len(rows.inputFiles()) < _FEWEST_BATCHES:
+        warehouse.replace(inbox, rows, rows_per_file=math.ceil(rows.count() / _INBOX_FILES))
     if warehouse.has(inbox):
         rows, folder = warehouse.read(inbox), warehouse.path(inbox)
-    return read_inbox(spark, folder, table, max(math.ceil(len(rows.inputFiles()) / batches), 1))
+    return read_inbox(spark, folder, table, _files_per_batch(len(rows.inputFiles())))
+
+
+def _files_per_batch(files: int) -> int:
+    """Even shares, but enough batches to save progress by, and none too large to repeat."""
+    leaving_a_last_batch = (files - 1) // (_FEWEST_BATCHES - 1)
+    even_share = math.ceil(files / _FEWEST_BATCHES)
+    return max(min(even_share, leaving_a_last_batch, _MOST_FILES_PER_BATCH), 1)

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from creditloom import Bank
 from creditloom.definitions import definition_sql
-from creditloom.features.training import FEATURES, corrected_training_dataset
+from creditloom.features.training import corrected_training_dataset
 from creditloom.models import default_risk, queries, segments
 from creditloom.models.classifier import fit_classifier, score
 from creditloom.models.scorecard import RIDGE_PENALTY, RISKY_FROM, Scorecard
 from creditloom.operators.frames import update_where
 from creditloom.storage.scratch import materialize
 from tests.comparison import run_sql
+from tests.scoring import area_by_pairs, log_loss, standardised_features
 
 
 @pytest.fixture(scope="module")
@@ -27,20 +28,6 @@ def scorecard(loans):
     return Scorecard.fit(loans)
 
 
-def area_by_pairs(scores):
-    bad, good = (scores.probability[scores.status == label].to_numpy() for label in (1, 0))
-    return np.mean(np.sign(bad[:, None] - good[None, :])) / 2 + 0.5
-
-
-def log_loss(labels, probabilities):
-    return -np.mean(np.log(np.where(labels == 1, probabilities, 1 - probabilities)))
-
-
-def standardised_features(loans):
-    numbers = loans.assign(gender=loans.gender == "f")[list(FEATURES)].astype(float)
-    return ((numbers - numbers.mean()) / numbers.std(ddof=0)).fillna(0)
-
-
 def test_the_holdout_model_ranks_unseen_loans_and_is_saved(loans, warehouse):
     scores = default_risk.holdout_scores(loans, warehouse).toPandas()
     held_out, seen = scores[scores.held_out], scores[~scores.held_out]
