@@ -14,25 +14,28 @@ from pyspark.sql import functions as F
 
 from creditloom.operators.frames import having, stack
 from creditloom.operators.skew import spread_join
-from creditloom.storage.scratch import materialize
+from creditloom.storage.scratch import materialize, until_settled
 
 LINKS_PER_TASK = 500_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """The lowest node of each ``node``'s ``component``, for the nodes that are not that node.
+    """The lowest node of each ``node``'s ``component``, for the nodes that are not that node."""
+    lowest = links.groupBy("hub").agg(F.min("node").alias("low"))
+    return components_of_pairs(spread_join(links, lowest, "hub").select("node", "low"))
+
+
+def components_of_pairs(pairs: DataFrame) -> DataFrame:
+    """:func:`connected_components` of a graph that is given as two columns of linked nodes.
 
     Large-star and small-star steps alternate until every component is a star (Kiveris et al.,
     "Connected Components in MapReduce and Beyond", 2014). A pass about halves every chain.
     """
-    lowest = links.groupBy("hub").agg(F.min("node").alias("low"))
-    spokes = spread_join(links, lowest, "hub").select(F.col("node").alias("high"), "low")
-    edges = materialize(spokes.where(F.col("high") > F.col("low")))
-    while True:
-        stepped = materialize(_small_star(_large_star(edges)))
-        edges = stepped.drop("moved")
-        if stepped.where("moved").isEmpty():
-            return edges.toDF("node", "component")
+    ends = pairs.toDF("one", "other").where(F.col("one") != F.col("other"))
+    high, low = F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low")
+    edges = materialize(ends.select(high, low))
+    stars = until_settled(edges, lambda edges: _small_star(_large_star(edges)), "moved")
+    return stars.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
 def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:

@@ -41,6 +41,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder another path on the same file system."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}.")
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The one line in a file; empty if it is missing or was not written to its end."""
     file_system, location = _locate(spark, path)

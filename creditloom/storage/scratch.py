@@ -1,7 +1,7 @@
 """Working space that every executor can reach and that outlives the loss of any of them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from urllib.parse import urlparse
@@ -34,10 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder in the shared one, which ends with its :func:`scratch_scope` or application."""
-    folder = files.TemporaryFolder(spark, shared_folder(spark))
-    if scope := _scope.get():
-        scope.callback(folder.remove)
-    return folder.path
+    return _scoped_folder(spark).path
 
 
 @contextmanager
@@ -56,7 +53,41 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and it gives the planner the true size of the rows for later joins.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``steps`` returns, then remove the scratch tables that it made on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        return _store(steps(), folder)
+
+
+def until_settled(rows: DataFrame, step: Callable[[DataFrame], DataFrame], flag: str) -> DataFrame:
+    """Apply ``step`` again and again, until it sets the boolean column ``flag`` in no row.
+
+    Each pass is materialized, and is removed as soon as the next one is stored.
+    """
+    previous = None
+    while True:
+        folder = _scoped_folder(rows.sparkSession)
+        with scratch_scope():
+            rows = _store(step(rows), folder.path)
+        if previous:
+            previous.remove()
+        if rows.where(flag).isEmpty():
+            return rows
+        previous = folder
+
+
+def _scoped_folder(spark: SparkSession) -> files.TemporaryFolder:
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
