@@ -1,60 +1,80 @@
 """Toxicity scores from a factorization machine over hashed terms (Rendle, 2010).
 
 Besides a weight, each term has a vector of factors, and two terms in one text add the inner product
-of theirs. An insult and the name of a group can thus be harmless apart and toxic together. Terms
-are lower-case words and their beginnings, so that a word's inflections share what is learned.
+of theirs. An insult and the name of a group can thus be harmless apart and toxic together.
 
-Training is sparse: it starts from the most frequent terms, adds those that best explain what is
-still wrong, and shrinks the useless ones to nothing. Ordinary words then add nothing up, however
-long a text is.
+Terms are lower-case words and their beginnings, so that a word's inflections share what is learned.
+A term's value grows with its count in the passage where it is densest. Length then neither dilutes
+an outburst nor turns scattered harmless uses into one.
+
+Training is sparse. It adds the terms that best explain what is still wrong, and shrinks useless
+weights and factors to nothing, so ordinary words add nothing up however long a text is.
 """
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from creditloom.llm.arrays import bytes_of, owners, runs_within
+from creditloom.llm.arrays import bounds_of, bytes_of, owners, runs_within
 from creditloom.llm.learning import Adam, balanced_weights, labelled_sample, sigmoid
 from creditloom.llm.texts import split_on_punctuation
 
 _STEM_BYTES = (4, 5, 6, 7)
+_PASSAGE_WORDS = 512
+_VALUE_OF_COUNT = np.array([0, 1, 1.7, 2.2, 2.5], np.float32)
 _SLICE_BYTES = 1 << 19
-_FILTER_BITS = 18
-_FREQUENT_TERMS = 192
+_FILTER_SHIFT = 14
+_FREQUENT_TERMS = 256
 _TERMS_PER_ROUND = 128
-_ROUNDS = 3
-_STEPS_PER_ROUND = 150
+_ROUNDS = 4
+_STEPS = 200
+
+
+class Terms(NamedTuple):
+    """A sparse matrix: the value of each hashed term in each numbered text that has it."""
+
+    text: np.ndarray
+    term: np.ndarray
+    value: np.ndarray
+
+    def columns(self, texts: int, terms: np.ndarray) -> np.ndarray:
+        """The dense columns of some sorted terms."""
+        dense = np.zeros((texts, len(terms)), np.float32)
+        likely = np.flatnonzero(_filter_for(terms)[self.term >> _FILTER_SHIFT])
+        known = likely[np.isin(self.term[likely], terms)]
+        dense[self.text[known], np.searchsorted(terms, self.term[known])] = self.value[known]
+        return dense
 
 
 @dataclass(frozen=True)
 class FactorizationMachine:
     """A bias, and a weight and a row of factors for each of some sorted 32-bit term hashes."""
 
-    bias: float
+    bias: np.ndarray
     terms: np.ndarray
     weights: np.ndarray
     factors: np.ndarray
 
-    def logits(self, present: np.ndarray) -> np.ndarray:
-        """The log-odds for rows of zeros and ones that say which of the terms a text holds."""
-        alone = self.weights - 0.5 * (self.factors**2).sum(axis=1)
-        return self.bias + present @ alone + 0.5 * ((present @ self.factors) ** 2).sum(axis=1)
+    def logits(self, values: np.ndarray) -> np.ndarray:
+        """The log-odds for rows of the terms' values."""
+        pairs = ((values @ self.factors) ** 2).sum(axis=1) - values**2 @ (self.factors**2).sum(axis=1)
+        return self.bias + values @ self.weights + pairs / 2
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each text."""
-        present = _presence(_hashed_terms(texts), len(texts), self.terms)
-        return sigmoid(self.logits(present.astype(np.float64)))
+        values = hashed_terms(texts, _filter_for(self.terms)).columns(len(texts), self.terms)
+        return sigmoid(self.logits(values.astype(np.float64)))
 
 
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     rank: int = 4,
-    penalty: float = 0.5,
+    penalty: float = 0.3,
     max_rows: int = 6000,
     max_bytes: int = 16 << 20,
     seed: int = 0,
@@ -63,7 +83,7 @@ def fit_toxicity(
 
     The model is fitted on a :func:`creditloom.llm.learning.labelled_sample` of at most
     ``max_rows`` texts and ``max_bytes``, with both labels weighing the same. ``penalty`` is the
-    loss that a term must save per unit of its parameters. Without labels every score is 0.5.
+    loss that a rare term must save per unit of its weight. Without labels every score is 0.5.
     """
     texts, targets = labelled_sample(documents, labels, max_rows, max_bytes, seed)
     return fit_machine(texts, targets, rank, penalty, seed)
@@ -72,95 +92,119 @@ def fit_toxicity(
 def fit_machine(
     texts: pa.Array, labels: np.ndarray, rank: int, penalty: float, seed: int
 ) -> FactorizationMachine:
-    """Fit a machine with ``rank`` factors per term to texts that fit in memory."""
-    model = FactorizationMachine(0.0, np.zeros(0, np.uint32), np.zeros(0), np.zeros((0, rank)))
+    """Fit a machine with ``rank`` factors per term to texts that fit in memory.
+
+    The first rounds fit weights alone, so that factors are left with what weights cannot express.
+    The last one also offers the most frequent terms, which may matter only in pairs.
+    """
+    random = np.random.default_rng(seed)
+    model = FactorizationMachine(np.zeros(1), np.zeros(0, np.uint32), np.zeros(0), np.zeros((0, 0)))
     if not len(texts):
         return model
-    random, row_weights = np.random.default_rng(seed), balanced_weights(labels)
-    text, term = _distinct_terms(texts)
-    vocabulary, frequency = np.unique(term, return_counts=True)
-    starts = np.cumsum(frequency) - frequency
-
-    errors = row_weights * (labels - 0.5).astype(np.float32)
-    frequent = vocabulary[np.argsort(-frequency, kind="stable")[:_FREQUENT_TERMS]]
-    for _ in range(_ROUNDS):
+    matrix, row_weights = _terms_in_order(texts), balanced_weights(labels)
+    starts = _run_starts(matrix.term)
+    vocabulary, frequency = matrix.term[starts], np.diff(starts, append=len(matrix.term))
+
+    for is_last in [False] * _ROUNDS + [True]:
+        logits = model.logits(matrix.columns(len(texts), model.terms))
+        errors = (row_weights * (labels - sigmoid(logits))).astype(np.float32)[matrix.text]
         # Centring keeps terms from looking useful merely because one label has longer texts.
-        centred = errors - errors[text].mean() if len(text) else errors
-        promise = np.abs(np.add.reduceat(centred[text], starts)) / np.sqrt(frequency + 4)
-        promising = vocabulary[np.argsort(-promise, kind="stable")[:_TERMS_PER_ROUND]]
-        terms = np.unique(np.concatenate([model.terms, frequent, promising]))
-        present = _presence([(text, term)], len(texts), terms)
-        model = _descend(present, labels, row_weights, terms, rank, penalty, random)
-        kept = present[:, np.searchsorted(terms, model.terms)]
-        errors = row_weights * (labels - sigmoid(model.logits(kept))).astype(np.float32)
+        errors -= errors.sum() / max(len(errors), 1)
+        promise = np.abs(np.add.reduceat(errors, starts)) / np.sqrt(frequency + 4)
+        offered = [
+            vocabulary[np.argsort(-promise, kind="stable")[:_TERMS_PER_ROUND]],
+            vocabulary[np.argsort(-frequency, kind="stable")[: _FREQUENT_TERMS * is_last]],
+        ]
+        model = _widened(model, np.concatenate(offered), rank * is_last, random)
+        _descend(model, matrix.columns(len(texts), model.terms), labels, row_weights, penalty)
+        used = (model.weights != 0) | model.factors.any(axis=1)
+        model = FactorizationMachine(
+            model.bias, model.terms[used], model.weights[used], model.factors[used]
+        )
     return model
 
 
-def _hashed_terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Text numbers and hashes of all whole words, and then of their beginnings by length."""
+def hashed_terms(texts: pa.Array, may_matter: np.ndarray | None = None) -> Terms:
+    """The terms of texts: all of them, or at least those that a term filter lets through."""
     words = split_on_punctuation(pc.utf8_lower(texts))
-    text = owners(words.bounds)
-    yield text, words.hashes().astype(np.uint32)
+    passages = bounds_of(np.diff(words.bounds) // _PASSAGE_WORDS + 1)
     leading = words.leading_bytes(8)
-    for size in _STEM_BYTES:
-        long_enough = np.flatnonzero(words.lengths >= size)
-        stems = leading[long_enough] & np.uint64((1 << 8 * size) - 1)
-        hashes = stems * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
-        yield text[long_enough], hashes.astype(np.uint32)
+    keys = []
+    for size in (0, *_STEM_BYTES):
+        stems = leading & np.uint64((1 << 8 * size) - 1)
+        hashes = stems * np.uint64(0x9E3779B97F4A7C15) if size else words.hashes()
+        terms = (hashes >> np.uint64(32)).view(np.int64)
+        counted = words.lengths >= size
+        if may_matter is not None:
+            counted &= may_matter[terms >> _FILTER_SHIFT]
+        word = np.flatnonzero(counted)
+        text = np.searchsorted(words.bounds, word, "right") - 1
+        keys.append(terms[word] << 31 | passages[text] + (word - words.bounds[text]) // _PASSAGE_WORDS)
+
+    keys, counts = np.unique(np.concatenate(keys), return_counts=True)
+    term, text = keys >> 31, owners(passages)[keys & (1 << 31) - 1]
+    starts = _run_starts(term << 31 | text)
+    values = _VALUE_OF_COUNT.take(np.maximum.reduceat(counts, starts), mode="clip")
+    return Terms(text[starts].astype(np.int32), term[starts].astype(np.uint32), values)
+
+
+def _terms_in_order(texts: pa.Array) -> Terms:
+    slices = []
+    for rows in runs_within(bytes_of(texts)[1], _SLICE_BYTES):
+        text, term, value = hashed_terms(texts[rows])
+        slices.append((text + rows.start, term, value))
+    slices = Terms(*map(np.concatenate, zip(*slices, strict=True)))
+    order = np.argsort(slices.term, kind="stable")
+    return Terms(*(column[order] for column in slices))
 
 
-def _distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text number and a term, in the order of the terms."""
-    found = []
-    for rows in runs_within(bytes_of(texts)[1], _SLICE_BYTES):
-        for text, term in _hashed_terms(texts[rows]):
-            pairs = np.sort(term.astype(np.uint64) << np.uint64(32) | np.uint64(text + rows.start))
-            found.append(np.delete(pairs, np.flatnonzero(np.diff(pairs) == 0)))
-    pairs = np.concatenate(found)
-    pairs.sort()
-    return pairs.astype(np.int32), (pairs >> np.uint64(32)).astype(np.uint32)
-
-
-def _presence(
-    occurrences: Iterable[tuple[np.ndarray, np.ndarray]], texts: int, terms: np.ndarray
-) -> np.ndarray:
-    may_be_known = np.zeros(1 << _FILTER_BITS, bool)
-    may_be_known[terms >> (32 - _FILTER_BITS)] = True
-    present = np.zeros((texts, len(terms)), np.float32)
-    for text, term in occurrences:
-        likely = np.flatnonzero(may_be_known[term >> (32 - _FILTER_BITS)])
-        column = np.minimum(np.searchsorted(terms, term[likely]), len(terms) - 1)
-        known = terms[column] == term[likely]
-        present[text[likely[known]], column[known]] = 1
-    return present
+def _run_starts(ordered: np.ndarray) -> np.ndarray:
+    is_start = np.ones(len(ordered), bool)
+    is_start[1:] = ordered[1:] != ordered[:-1]
+    return np.flatnonzero(is_start)
+
+
+def _filter_for(terms: np.ndarray) -> np.ndarray:
+    """A table, by leading bits, that lets these terms through and few others."""
+    table = np.zeros(1 << 32 - _FILTER_SHIFT, bool)
+    table[terms >> _FILTER_SHIFT] = True
+    return table
+
+
+def _widened(
+    model: FactorizationMachine, offered: np.ndarray, rank: int, random: np.random.Generator
+) -> FactorizationMachine:
+    terms = np.union1d(model.terms, offered)
+    weights = np.zeros(len(terms), np.float32)
+    weights[np.searchsorted(terms, model.terms)] = model.weights
+    factors = random.normal(0, 0.02, (len(terms), rank)).astype(np.float32)
+    return FactorizationMachine(model.bias.astype(np.float32), terms, weights, factors)
 
 
 def _descend(
-    present: np.ndarray,
+    model: FactorizationMachine,
+    values: np.ndarray,
     labels: np.ndarray,
     row_weights: np.ndarray,
-    terms: np.ndarray,
-    rank: int,
     penalty: float,
-    random: np.random.Generator,
-) -> FactorizationMachine:
-    """Proximal gradient descent on the logistic loss; terms that end at zero are left out."""
-    labels = labels.astype(np.float32)
+) -> None:
+    """Improve the model in place, by proximal descent on the logistic loss with an L1 penalty."""
+    bias, weights, factors = model.bias, model.weights, model.factors
+    labels, squares = labels.astype(np.float32), values**2
     # The gradient of a useless term is noise that grows with the root of its frequency.
-    penalties = penalty * np.sqrt(1 + present.sum(axis=0) / 16)[:, None]
-    bias = np.zeros((1, 1), np.float32)
-    weights = np.zeros((len(terms), 1), np.float32)
-    factors = random.normal(0, 0.05, (len(terms), rank)).astype(np.float32)
-    linear, pairwise = Adam([bias, weights], rate=0.3), Adam([factors], rate=0.04)
-    for _ in range(_STEPS_PER_ROUND):
-        sums = present @ np.hstack([weights - 0.5 * (factors**2).sum(1, keepdims=True), factors])
-        logits = bias[0] + sums[:, 0] + 0.5 * (sums[:, 1:] ** 2).sum(axis=1)
-        errors = row_weights * (sigmoid(logits) - labels)
-        sums[:, 0] = 1
-        pulls = present.T @ (errors[:, None] * sums)
-        _, weight_steps = linear.step([errors.sum(), pulls[:, :1]])
-        (factor_steps,) = pairwise.step([pulls[:, 1:] - pulls[:, :1] * factors])
-        weights -= np.clip(weights, -penalties * weight_steps, penalties * weight_steps)
-        factors /= 1 + penalties * factor_steps
-    used = (np.abs(np.hstack([weights, factors])) > 0.01).any(axis=1)
-    return FactorizationMachine(bias.item(), terms[used], weights[used, 0], factors[used])
+    penalties = penalty * np.sqrt(1 + squares.sum(axis=0) / 64)
+    linear, pairwise = Adam([bias, weights], rate=0.1), Adam([factors], rate=0.03)
+    for step in range(_STEPS):
+        sums = values @ factors
+        pairs = (sums**2).sum(axis=1) - (squares @ factors**2).sum(axis=1)
+        errors = row_weights * (sigmoid(bias + values @ weights + pairs / 2) - labels)
+        by_factors = values.T @ (errors[:, None] * sums) - (errors @ squares)[:, None] * factors
+        _, weight_steps = linear.step([errors.sum(), errors @ values])
+        (factor_steps,) = pairwise.step([by_factors])
+        _shrink(weights, penalties * weight_steps)
+        # Factors at zero have no gradient, so their penalty sets in once they could have grown.
+        _shrink(factors, penalties[:, None] * factor_steps * 8 * (step / _STEPS) ** 2)
+
+
+def _shrink(values: np.ndarray, amounts: np.ndarray) -> None:
+    values -= np.clip(values, -amounts, amounts)
