@@ -10,6 +10,7 @@ import io
 import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from functools import partial
 from typing import BinaryIO
 
@@ -26,6 +27,7 @@ MAX_LINE_BYTES = 1 << 20
 _BATCH_BYTES = 8 << 20
 _MEMBER_BYTES = (1 << 24) - 1
 _BLANK_LINE = re.compile(rb"\n\r?\n")
+_COMPRESSION_ERRORS = (EOFError, gzip.BadGzipFile, zlib.error)
 
 Parser = Callable[[BinaryIO], Iterator[dict]]
 
@@ -53,9 +55,10 @@ def write_records(records: DataFrame, folder: str, suffix: str, level: int) -> N
 def read_block(stream: BinaryIO, length: int) -> bytes:
     """Up to ``length`` bytes, without setting aside memory for a length that may be corrupt."""
     parts = []
-    while length and (part := stream.read(min(length, _BATCH_BYTES))):
-        parts.append(part)
-        length -= len(part)
+    with suppress(*_COMPRESSION_ERRORS):
+        while length and (part := stream.read(min(length, _BATCH_BYTES))):
+            parts.append(part)
+            length -= len(part)
     return b"".join(parts)
 
 
@@ -87,7 +90,7 @@ def _parse_file(parse: Parser, content: bytes) -> Iterator[dict]:
     stream = io.BytesIO(content)
     try:
         yield from parse(gzip.GzipFile(fileobj=stream) if content[:2] == b"\x1f\x8b" else stream)
-    except (EOFError, gzip.BadGzipFile, zlib.error):
+    except _COMPRESSION_ERRORS:
         yield {"error": "damaged compression"}
 
 
