@@ -35,6 +35,16 @@ def runs_within(bounds: np.ndarray, limit: int) -> Iterator[slice]:
         first = end
 
 
+def lowest_reachable(nodes: int, ends: np.ndarray) -> np.ndarray:
+    """For each numbered node, the lowest one that the links in the columns of ``ends`` reach."""
+    roots = np.arange(nodes)
+    while (ends := roots[ends[:, ends[0] != ends[1]]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of unsigned 64-bit values (the SplitMix64 finalizer)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -16,11 +16,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.arrays import unnest
+from creditloom.llm.arrays import lowest_reachable, unnest
 from creditloom.llm.lattice import LatticeHash
+from creditloom.llm.tiles import tiles
 from creditloom.llm.vectors import as_lists, as_matrix, directions, rescaled, usable_vectors
 from creditloom.operators.graph import components_of_pairs
 from creditloom.operators.skew import spread_join
@@ -53,8 +54,9 @@ def near_duplicate_vectors(
         blocks = max(3, math.ceil(math.log(size + 1, _SELECTIVITY_PER_BLOCK)))
         lattice = LatticeHash(dimension, threshold, recall, blocks, probes, seed)
         members = materialize(_grouped(rows, dimension, lattice, threshold, block_size))
+        pairs = _candidates(members, dimension, lattice)
         found = materialize(
-            _tiles(members, _candidates(members, dimension, lattice)).mapInArrow(
+            tiles(members, _group(), "vec_id", pairs, "vector").mapInArrow(
                 partial(_compare, dimension, threshold), "vec_id bigint, links bigint, root bigint"
             )
         )
@@ -79,6 +81,10 @@ def near_duplicate_vectors(
     return materialize_steps(embeddings.sparkSession, steps)
 
 
+def _group() -> Column:
+    return F.struct("centre", "core", "blocks")
+
+
 def _grouped(
     rows: DataFrame, dimension: int, lattice: LatticeHash, threshold: float, block_size: int
 ) -> DataFrame:
@@ -124,7 +130,7 @@ def _grouped(
 
 def _candidates(members: DataFrame, dimension: int, lattice: LatticeHash) -> DataFrame:
     """The distinct pairs of groups, ``one`` and ``other``, that need comparing."""
-    group = F.struct("centre", "core", "blocks")
+    group = _group()
     occupied = members.select(F.explode("cells").alias("cell"), group.alias("host")).distinct()
     probed = members.select("centre", "core", "blocks", "vector").mapInArrow(
         partial(_probe, dimension, lattice), "centre bigint, core boolean, blocks bigint, cell bigint"
@@ -136,28 +142,6 @@ def _candidates(members: DataFrame, dimension: int, lattice: LatticeHash) -> Dat
     return pairs.union(halos.select(group.alias("one"), group.alias("other"))).distinct()
 
 
-def _tiles(members: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The vectors of ``one`` block and of an ``other``, for each pair of blocks of those groups."""
-    group = F.struct("centre", "core", "blocks").alias("group")
-    blocks = members.groupBy(group, F.pmod(F.hash("vec_id"), "blocks").alias("block")).agg(
-        F.sort_array(F.collect_list(F.struct("vec_id", "vector"))).alias("vectors")
-    )
-    tiles = pairs
-    for side in ("one", "other"):
-        numbers = F.sequence(F.lit(0), F.col(f"{side}.blocks") - 1)
-        tiles = tiles.withColumn(f"{side}_block", F.explode(numbers))
-    same_group = F.col("one") == F.col("other")
-    tiles = tiles.where(~same_group | (F.col("one_block") <= F.col("other_block")))
-    for side in ("one", "other"):
-        keys = [side, f"{side}_block"]
-        tiles = spread_join(tiles.hint("merge"), blocks.toDF(*keys, f"{side}_vectors"), keys)
-    return tiles.select(
-        F.col("one_vectors").alias("one"),
-        F.col("other_vectors").alias("other"),
-        (same_group & (F.col("one_block") == F.col("other_block"))).alias("same"),
-    )
-
-
 def _slices(batches: Iterable[pa.RecordBatch], lattice: LatticeHash) -> Iterator[pa.RecordBatch]:
     size = max(_CELLS_AT_ONCE // lattice.tables, 1)
     return (batch[at : at + size] for batch in batches for at in range(0, len(batch), size))
@@ -221,9 +205,4 @@ def _compare(
 def _summarize(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """The ids at the ends of some links, their numbers of links, and the smallest id each reaches."""
     ids, ends, counts = np.unique([one, other], return_inverse=True, return_counts=True)
-    roots = np.arange(len(ids))
-    while (ends := roots[ends[:, ends[0] != ends[1]]]).size:
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return np.array([ids, counts, ids[roots]], np.int64)
+    return np.array([ids, counts, ids[lowest_reachable(len(ids), ends)]], np.int64)
