@@ -5,9 +5,10 @@ class is a connected component of those links. No bucket is capped or expanded i
 
 1. Exact copies are merged, and only distinct texts enter the buckets.
 2. Each text is aligned with one pivot. That joins a group of near copies at linear cost.
-3. A bucket that still holds several classes, as a shared passage causes, is cut into blocks. Each
-   pair of blocks is screened by a word-overlap bound, and what passes is aligned. Blocks of the
-   bucket's largest class are not paired with each other.
+3. Some buckets still hold several classes, as a shared passage causes. Each of their texts joins
+   the group of its heaviest such bucket, and groups that share one are compared block by block, so
+   no two texts meet twice. A word-overlap bound screens the pairs before they are aligned. A large
+   class forms groups of its own, which are not compared with each other.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,15 +20,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.arrays import as_strings, bytes_of, unnest
-from creditloom.llm.sequences import OrderMinHash, is_similar, matches_needed, overlap_bounds
+from creditloom.llm.arrays import as_strings, bytes_of, lowest_reachable, owners, unnest
+from creditloom.llm.sequences import OrderMinHash, are_similar, matches_needed, overlap_bounds
 from creditloom.llm.texts import split_on_spaces, text_slices, texts_of
+from creditloom.llm.tiles import tiles
 from creditloom.operators.graph import components_of_pairs, with_component
 from creditloom.operators.skew import spread_join
 from creditloom.storage.scratch import materialize, materialize_steps
 
 # What a text weighs in a block beyond its words, which bounds the number of texts there.
 _TEXT_OVERHEAD = 32
+_PAIRS_AT_ONCE = 4096
+_MIXED = -1
 _LINKS = "one bigint, other bigint"
 
 
@@ -129,58 +133,46 @@ def _components(
     trials = spread_join(words.where(F.col("node") != F.col("pivot")), pivots, "pivot")
     stars = components_of_pairs(trials.mapInArrow(partial(_align_with_pivots, threshold), _LINKS))
 
-    tiles = _tiles(_blocks(with_component(candidates, stars), words, block_words))
-    bridges = materialize(tiles.mapInArrow(partial(_align_in_tiles, threshold), _LINKS))
+    unresolved = materialize(_unresolved(with_component(candidates, stars), block_words))
+    if unresolved.isEmpty():
+        return stars
+    compared = _tiles(unresolved, words, block_words)
+    bridges = materialize(compared.mapInArrow(partial(_align_in_tiles, threshold), _LINKS))
     return stars if bridges.isEmpty() else components_of_pairs(stars.union(bridges))
 
 
-def _blocks(members: DataFrame, words: DataFrame, block_words: int) -> DataFrame:
-    """Cut each bucket that holds several components into ``blocks`` of about ``block_words``.
-
-    The first ``pooled`` blocks are mixed. A largest component that fills a block gets the others.
-    """
-    weights = members.groupBy("key", "component").agg(
-        F.sum(F.col("size") + _TEXT_OVERHEAD).alias("weight")
+def _unresolved(members: DataFrame, block_words: int) -> DataFrame:
+    """Each text that is in buckets of several components, with their ``keys`` and its ``home``."""
+    buckets = (
+        members.groupBy("key", "component")
+        .agg(F.sum(F.col("size") + _TEXT_OVERHEAD).alias("weight"))
+        .groupBy("key")
+        .agg(F.sum("weight").alias("total"), F.max(F.struct("weight", "component")).alias("most"))
+        .where(F.col("total") > F.col("most.weight"))
     )
-    apart = F.when(F.max("weight") > block_words, F.max("weight")).otherwise(0)
-    buckets = weights.groupBy("key").agg(
-        F.count("*").alias("components"),
-        F.max(F.struct("weight", "component"))["component"].alias("largest"),
-        F.ceil((F.sum("weight") - apart) / block_words).alias("pooled"),
-        F.ceil(apart / block_words).alias("own"),
-    )
-    draw = F.xxhash64("node")
-    is_apart = (F.col("component") == F.col("largest")) & (F.col("own") > 0)
-    block = F.when(is_apart, F.col("pooled") + F.pmod(draw, "own")).otherwise(F.pmod(draw, "pooled"))
-    placed = spread_join(members, buckets.where(F.col("components") > 1), "key")
-    return materialize(
-        placed.join(words.select("node", "words"), "node")
-        .groupBy("key", "pooled", (F.col("pooled") + F.col("own")).alias("blocks"), block.alias("block"))
-        .agg(F.collect_list(F.struct("component", "words")).alias("texts"))
+    is_large = (F.col("component") == F.col("most.component")) & (F.col("most.weight") > block_words)
+    owner = F.when(is_large, F.col("component")).otherwise(_MIXED).alias("owner")
+    return (
+        spread_join(members, buckets, "key")
+        .groupBy("node", "size", "component")
+        .agg(F.max(F.struct("total", "key", owner)).alias("home"), F.array_agg("key").alias("keys"))
     )
 
 
-def _tiles(blocks: DataFrame) -> DataFrame:
-    """The ``texts`` of each pooled block alone, and with each later block from place ``split`` on."""
-    block = F.col("block")
-    pooled = blocks.where(block < F.col("pooled"))
-    earlier = pooled.where(block < F.col("blocks") - 1).select(
-        "key",
-        block.alias("low"),
-        F.explode(F.sequence(block + 1, F.col("blocks") - 1)).alias("high"),
-        "texts",
-    )
-    later = blocks.where(block > 0).select(
-        "key",
-        F.explode(F.sequence(F.lit(0), F.least(block, "pooled") - 1)).alias("low"),
-        block.alias("high"),
-        F.col("texts").alias("later_texts"),
-    )
-    # Spark's size estimates do not see what explode adds, so neither side may be broadcast.
-    paired = earlier.join(later.hint("merge"), ["key", "low", "high"])
-    return pooled.select("texts", F.lit(0).alias("split")).union(
-        paired.select(F.concat("texts", "later_texts"), F.size("texts"))
+def _tiles(unresolved: DataFrame, words: DataFrame, block_words: int) -> DataFrame:
+    blocks = F.ceil(F.sum(F.col("size") + _TEXT_OVERHEAD) / block_words).alias("blocks")
+    members = spread_join(unresolved, unresolved.groupBy("home").agg(blocks), "home")
+    group = F.struct("home", "blocks")
+    present = members.select(F.explode("keys"), group).distinct()
+    owner, other_owner = F.col("one.home.owner"), F.col("other.home.owner")
+    pairs = (
+        present.toDF("key", "one")
+        .join(present.toDF("key", "other").hint("merge"), "key")
+        .where((F.col("one") <= F.col("other")) & ((owner == _MIXED) | (owner != other_owner)))
+        .select("one", "other")
+        .distinct()
     )
+    return tiles(members.join(words, "node"), group, "node", pairs, "component", "keys", "words")
 
 
 def _words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -213,41 +205,52 @@ def _align_with_pivots(
     threshold: float, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        linked = [
-            is_similar(*(np.frombuffer(text.as_py(), np.uint32) for text in pair), threshold)
-            for pair in zip(batch["words"], batch["pivot_words"], strict=True)
-        ]
-        links = pa.record_batch({"one": batch["node"], "other": batch["pivot"]})
-        yield links.filter(pa.array(linked, pa.bool_()))
+        both = pa.concat_arrays([batch["words"], batch["pivot_words"]])
+        linked = are_similar(*_stored_words(both), np.arange(len(both)).reshape(2, -1), threshold)
+        yield pa.record_batch({"one": batch["node"], "other": batch["pivot"]}).filter(linked)
 
 
-def _align_in_tiles(threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _align_in_tiles(
+    threshold: float, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts, tile_bounds = unnest(batch["texts"])
-        components = texts.field("component").to_numpy().copy()
-        words, bounds = _stored_words(texts.field("words"))
         links = []
-        for first, end, split in zip(tile_bounds, tile_bounds[1:], batch["split"].to_pylist()):
-            own_words, own_bounds = words[bounds[first] : bounds[end]], bounds[first : end + 1]
-            links += _bridges(
-                components[first:end], own_words, own_bounds - bounds[first], split, threshold
-            )
-        yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["one", "other"])
+        for one, other, same in zip(batch["one"], batch["other"], batch["same"], strict=True):
+            texts = one.values if same.as_py() else pa.concat_arrays([one.values, other.values])
+            links.append(_bridges(texts, len(one), len(other), threshold))
+        yield pa.record_batch(list(np.concatenate(links, axis=1)), ["one", "other"])
 
 
-def _bridges(
-    components: np.ndarray, words: np.ndarray, bounds: np.ndarray, split: int, threshold: float
-) -> Iterator[tuple[int, int]]:
-    """Merge the components of a tile's similar texts in place, and yield each pair that merges."""
-    rows, columns = slice(split or None), slice(split, None)
+def _bridges(texts: pa.StructArray, first: int, last: int, threshold: float) -> np.ndarray:
+    """Pairs of the components that links between the ``first`` and the ``last`` texts connect."""
+    rows, columns = slice(first), slice(len(texts) - last, None)
+    words, bounds = _stored_words(texts.field("words"))
+    names, component = np.unique(texts.field("component").to_numpy(), return_inverse=True)
     needed = matches_needed(np.diff(bounds), threshold).astype(np.float32)
     overlap = overlap_bounds(words, bounds, rows, columns)
     possible = (overlap >= needed[rows, None]) & (overlap >= needed[columns])
-    possible &= components[rows, None] != components[columns]
-    for one in np.flatnonzero(possible.any(axis=1)):
-        others = split + np.flatnonzero(possible[one] & (components[columns] != components[one]))
-        for other in others[others > one]:
-            pair = (words[bounds[text] : bounds[text + 1]] for text in (one, other))
-            if components[one] != components[other] and is_similar(*pair, threshold):
-                yield components[one], components[other]
-                components[components == components[other]] = components[one]
+    possible &= component[rows, None] != component[columns]
+
+    roots = np.arange(len(names))
+    if possible.any():
+        one, other = np.nonzero(possible & _share_a_key(texts.field("keys"), rows, columns))
+        pairs = np.array([one, other + columns.start])[:, one < other + columns.start]
+        # In a scattered order the first links already make most of the other pairs needless.
+        pairs = np.random.default_rng(0).permutation(pairs, axis=1)
+        while pairs.size:
+            tried, pairs = np.split(pairs, [_PAIRS_AT_ONCE], axis=1)
+            linked = tried[:, are_similar(words, bounds, tried, threshold)]
+            roots = lowest_reachable(len(names), roots[component[linked]])[roots]
+            pairs = pairs[:, np.not_equal(*roots[component[pairs]])]
+    return np.array([names, names[roots]])[:, names != names[roots]]
+
+
+def _share_a_key(lists: pa.Array, rows: slice, columns: slice) -> np.ndarray:
+    keys, bounds = unnest(lists)
+    distinct, number = np.unique(keys.to_numpy(), return_inverse=True)
+    text = owners(bounds)
+    # A bit for each text that has the key.
+    holders = np.zeros((len(distinct), len(lists) // 8 + 1), np.uint8)
+    np.bitwise_or.at(holders, (number, text // 8), np.uint8(128 >> text % 8))
+    met = np.bitwise_or.reduceat(holders[number], bounds[:-1])[rows]
+    return np.unpackbits(met, axis=1, count=len(lists))[:, columns].view(bool)

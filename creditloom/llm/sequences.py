@@ -8,8 +8,9 @@ import numpy as np
 from creditloom.llm.arrays import bounds_of, chain_hash, owners, ranges, scramble
 
 _POSITION = np.uint64(0xFFFFFFFF)
-_NARROW_SLACK = 12
-_LOOK_AHEAD = 48
+_NARROW_BAND = 32
+_CELLS_PER_STEP = 1 << 16
+_WORDS_AT_ONCE = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -72,60 +73,82 @@ def label_occurrences(values: np.ndarray, text: np.ndarray) -> np.ndarray:
     return scramble(chain_hash(earlier, values))
 
 
-def overlap_bounds(words: np.ndarray, bounds: np.ndarray, rows: slice, columns: slice) -> np.ndarray:
-    """For two ranges of texts, an upper bound on the words that an alignment of a pair can match."""
+def overlap_bounds(
+    words: np.ndarray, bounds: np.ndarray, rows: slice, columns: slice
+) -> np.ndarray:
+    """For two ranges of texts, an upper bound on the words that each pair has in common."""
     text, texts = owners(bounds), len(bounds) - 1
-    width = 16 * len(words) // texts + 1
-    column = label_occurrences(words.astype(np.uint64), text) % np.uint64(width)
-    counts = np.bincount(text * width + column.astype(np.int64), minlength=texts * width)
-    counts = counts.reshape(texts, width).astype(np.float32)
+    labelled = label_occurrences(words.astype(np.uint64), text)
+    _, number, holders = np.unique(labelled, return_inverse=True, return_counts=True)
+    is_shared = holders > 1
+    shared = np.flatnonzero(is_shared[number])
+    # Folding several words into one column bounds the memory, and can only raise the result.
+    width = min(np.count_nonzero(is_shared), 16 * len(words) // texts) + 1
+    cells = text[shared] * width + is_shared.cumsum()[number[shared]] % width
+    counts = np.bincount(cells, minlength=texts * width).reshape(texts, width).astype(np.float32)
     return counts[rows] @ counts[columns].T
 
 
-def matches_needed(sizes: np.ndarray | int, threshold: float) -> np.ndarray:
+def matches_needed(sizes: np.ndarray, threshold: float) -> np.ndarray:
     """How many of the words of a pair's longer text must be left unedited."""
-    return np.ceil(threshold * sizes - 1e-9)
-
-
-def is_similar(one: np.ndarray, other: np.ndarray, threshold: float) -> bool:
-    """Whether 1 - edit distance / longer length reaches the threshold; true of two empty texts."""
-    longer = max(len(one), len(other))
-    edits = longer - int(matches_needed(longer, threshold))
-    slack = (edits - abs(len(one) - len(other))) // 2
-    # No alignment within the edits leaves the wide band, and most fit in the narrow one.
-    bands = sorted({min(slack, _NARROW_SLACK), slack})
-    return slack >= 0 and any(_aligns(one, other, edits, band) for band in bands)
-
-
-def _aligns(one: np.ndarray, other: np.ndarray, edits: int, slack: int) -> bool:
-    """Ukkonen's furthest-reaching alignment, on the diagonals within ``slack`` of both corners."""
-    gap = len(other) - len(one)
-    diagonals = np.arange(min(gap, 0) - slack, max(gap, 0) + slack + 1)
-    last_rows = np.minimum(len(one), len(other) - diagonals)
-    ahead_one, ahead_other = _windows(one, padding=-1), _windows(other, padding=-2)
-    first_one, first_other = ahead_one[:, 0], ahead_other[:, 0]
-
-    framed = np.full(len(diagonals) + 2, -edits - 2)
-    rows = framed[1:-1]
-    rows[-diagonals[0]] = 0
-    for _ in range(edits + 1):
-        live = (rows >= 0).nonzero()[0]
-        at = rows[live]
-        live = live[first_one[at] == first_other[at + diagonals[live]]]
-        while len(live):
-            at = rows[live]
-            stops = ahead_one[at] != ahead_other[at + diagonals[live]]
-            stops[:, -1] = True
-            matched = stops.argmax(axis=1)
-            rows[live] = at + matched
-            live = live[matched == _LOOK_AHEAD - 1]
-        if rows[gap - diagonals[0]] == len(one):
-            return True
-        np.minimum(np.maximum(np.maximum(rows, framed[2:]) + 1, framed[:-2]), last_rows, out=rows)
-    return False
-
-
-def _windows(words: np.ndarray, padding: int) -> np.ndarray:
-    padded = np.full(len(words) + _LOOK_AHEAD, padding, np.int64)
-    padded[: len(words)] = words
-    return np.ndarray((len(words) + 1, _LOOK_AHEAD), np.int64, padded, strides=(8, 8))
+    return np.ceil(threshold * sizes - 1e-9).astype(np.int64)
+
+
+def are_similar(
+    words: np.ndarray, bounds: np.ndarray, pairs: np.ndarray, threshold: float
+) -> np.ndarray:
+    """Whether 1 - edit distance / longer length reaches the threshold, for each column of pairs.
+
+    A narrow band is tried first. What fails there is decided in a band as wide as the edits that
+    are allowed, which no sufficient alignment can leave. Two empty texts are similar.
+    """
+    sizes = np.diff(bounds)[pairs]
+    longer, gaps = sizes.max(axis=0), np.abs(sizes[1] - sizes[0])
+    allowed = longer - matches_needed(longer, threshold)
+    similar, undecided = np.zeros(len(gaps), bool), gaps <= allowed
+    _, magnitudes = np.frexp(longer)
+    for widths in (np.minimum(gaps + _NARROW_BAND, allowed), allowed):
+        for magnitude in np.unique(magnitudes[undecided]).tolist():
+            alike = np.flatnonzero(undecided & (magnitudes == magnitude))
+            width = int(widths[alike].max())
+            at_once = max(min(_CELLS_PER_STEP // (width // 2 + 1), _WORDS_AT_ONCE >> magnitude), 1)
+            for some in np.split(alike, range(at_once, len(alike), at_once)):
+                distances = _banded_distances(words, bounds, pairs[:, some], width)
+                similar[some] = distances <= allowed[some]
+            undecided[alike] = ~similar[alike] & (width < allowed[alike])
+    return similar
+
+
+def _banded_distances(
+    words: np.ndarray, bounds: np.ndarray, pairs: np.ndarray, width: int
+) -> np.ndarray:
+    """The edit distances of many pairs at once, on ``width + 1`` diagonals around their corners.
+
+    The table is swept by anti-diagonals, whose cells are independent: first those on the even
+    diagonals, then those on the odd ones. Equal padding around both texts leaves their distance as
+    it is, so pairs of different lengths can share the sweep.
+    """
+    sizes, pair = np.diff(bounds)[pairs], np.arange(pairs.shape[1])
+    gaps, half = sizes[1] - sizes[0], width // 2 + 1
+    lowest = np.minimum(gaps, 0) - (width - np.abs(gaps)) // 2
+    steps = int(sizes[0].max()) + half
+
+    def padded(side: int, first_rows: np.ndarray) -> np.ndarray:
+        columns = np.zeros((steps + 2 * half, len(pair)), words.dtype)
+        taken = words[ranges(bounds[pairs[side]], sizes[side])]
+        columns[ranges(first_rows, sizes[side]), pair.repeat(sizes[side])] = taken
+        return columns
+
+    one, other = padded(0, np.full(len(pair), half - 1)), padded(1, -lowest)
+    outside = steps + 2 * half
+    costs = np.full((2 * half + 2, len(pair)), outside, np.min_scalar_type(outside + 2))
+    costs[1:-1] = np.abs(np.arange(2 * half)[:, None] + lowest)
+    odd, even = costs[0::2].copy(), costs[1::2].copy()
+    sweeps = (0, even[:-1], odd[:-1], odd[1:]), (1, odd[1:], even[:-1], even[1:])
+    for step in range(steps):
+        own_words = one[step : step + half][::-1]
+        for shift, cells, left, above in sweeps:
+            cells += own_words != other[step + shift : step + shift + half]
+            np.minimum(cells, np.minimum(left, above) + 1, out=cells)
+    costs[0::2], costs[1::2] = odd, even
+    return costs[gaps - lowest + 1, pair]
