@@ -10,12 +10,22 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import bounds_of, bytes_of, ranges, runs_within, scramble
 
+BATCH_BYTES = 3 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LEADING_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
 def texts_of(documents: DataFrame) -> DataFrame:
-    """Just the ``doc_id`` and ``text`` of documents, with a null text as the empty one."""
+    """Just the ``doc_id`` and ``text`` of documents, with a null text as the empty one.
+
+    Texts go to Python in Arrow batches, of which a task holds several copies. Where the session
+    has not chosen their size, it is lowered from Spark's 64 MiB to ``BATCH_BYTES``.
+    """
+    settings = documents.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
     return documents.select(
         F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text")
     )

@@ -61,6 +61,8 @@ def split_chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 
 def encodings(tokenizer: Tokenizer, strings: pa.Array) -> Iterator[list]:
     """The library's encodings of strings, a few at a time because each takes much memory."""
+    # A task has one core, and each of the library's threads would keep a cache of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     for rows in runs_within(bytes_of(strings)[1], _BYTES_PER_CALL):
         yield tokenizer.encode_batch_fast(strings[rows].to_pylist(), add_special_tokens=False)
 
