@@ -13,9 +13,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from creditloom.llm.arrays import as_strings, bounds_of, owners, ranges
 from creditloom.llm.positions import totals_by_section
@@ -47,11 +47,12 @@ def cut_into_pieces(
     numbers of ``id_bytes`` each. A null or empty text gives one piece with just the end id. Every
     row is a document, whether its id is null or repeated, and other columns are ignored.
     """
-    tokenizer_json = read_tokenizer(tokenizer)
-    if max(end_id + 1, Tokenizer.from_str(tokenizer_json).get_vocab_size()) > 256**id_bytes:
+    vocabulary = read_tokenizer(tokenizer)
+    if max(end_id + 1, vocabulary.get_vocab_size()) > 256**id_bytes:
         raise ValueError(f"The ids of {tokenizer} do not fit in {id_bytes} bytes.")
+    shared = documents.sparkSession.sparkContext.broadcast({"tokenizer": vocabulary})
     return texts_of(documents).mapInArrow(
-        partial(_cut, tokenizer_json, end_id, capacity, id_bytes),
+        partial(_cut, shared, end_id, capacity, id_bytes),
         "doc_id bigint, piece int, start bigint, length bigint, ids binary",
     )
 
@@ -119,13 +120,14 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
 
 
 def _cut(
-    tokenizer_json: str,
+    shared: Broadcast,
     end_id: int,
     capacity: int,
     id_bytes: int,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    encoder = ChunkEncoder(Tokenizer.from_str(tokenizer_json))
+    # A worker keeps its copy of a broadcast value from task to task, and with it what was encoded.
+    encoder = shared.value.setdefault("encoder", ChunkEncoder(shared.value["tokenizer"]))
     for batch in text_slices(batches, _SLICE_BYTES):
         ids, bounds = encoder.encode(batch["text"])
         ids = np.insert(ids, bounds[1:], end_id).astype(f"<u{id_bytes}", copy=False)

@@ -12,13 +12,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from creditloom.llm.arrays import bytes_of, owners, unnest
 from creditloom.llm.texts import text_slices, texts_of
-from creditloom.llm.tokenizing import encodings, read_tokenizer, split_chunks
+from creditloom.llm.tokenizing import encode_each, places_in, read_tokenizer, split_chunks
 from creditloom.operators.skew import spread_join
 from creditloom.storage.scratch import materialize, materialize_steps
 
@@ -36,13 +37,13 @@ def count_tokens(documents: DataFrame, tokenizer: str, max_common: int = 1 << 19
     repeated, and other columns are ignored. At most ``max_common`` short pre-tokens are sent to
     every task, which changes the cost but not the counts.
     """
-    tokenizer_json = read_tokenizer(tokenizer)
+    broadcast = documents.sparkSession.sparkContext.broadcast
 
     def steps() -> DataFrame:
         vocabulary = materialize(pre_token_pieces(documents, tokenizer))
-        join_common = partial(_join_common, tokenizer_json, _most_common(vocabulary, max_common))
+        common = broadcast(_most_common(vocabulary, max_common))
         partly_counted = texts_of(documents).mapInArrow(
-            join_common,
+            partial(_join_common, broadcast(read_tokenizer(tokenizer)), common),
             "doc_id bigint, n_bytes bigint, common_tokens bigint, "
             "rare array<struct<pre_token string, frequency int>>",
         )
@@ -62,14 +63,14 @@ def count_tokens(documents: DataFrame, tokenizer: str, max_common: int = 1 << 19
 
 def pre_token_pieces(documents: DataFrame, tokenizer: str) -> DataFrame:
     """Each distinct ``pre_token`` of the corpus, its ``occurrences`` and its number of ``pieces``."""
-    tokenizer_json = read_tokenizer(tokenizer)
+    shared = documents.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
     return (
         texts_of(documents)
-        .mapInArrow(partial(_tally, tokenizer_json), "pre_token string, occurrences bigint")
+        .mapInArrow(partial(_tally, shared), "pre_token string, occurrences bigint")
         .groupBy("pre_token")
         .agg(F.sum("occurrences").alias("occurrences"))
         .mapInArrow(
-            partial(_count_pieces, tokenizer_json),
+            partial(_count_pieces, shared),
             "pre_token string, occurrences bigint, pieces bigint",
         )
     )
@@ -110,38 +111,33 @@ def _pre_tokens(tokenizer: Tokenizer, texts: pa.Array) -> tuple[pa.Array, np.nda
     return distinct.dictionary, occurrences.to_numpy(), bounds[chunk_bounds]
 
 
-def _tally(tokenizer_json: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tokenizer = Tokenizer.from_str(tokenizer_json)
+def _tally(tokenizer: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, _SLICE_BYTES):
-        distinct, occurrences, _ = _pre_tokens(tokenizer, batch["text"])
+        distinct, occurrences, _ = _pre_tokens(tokenizer.value, batch["text"])
         yield pa.record_batch({"pre_token": distinct, "occurrences": np.bincount(occurrences)})
 
 
 def _count_pieces(
-    tokenizer_json: str, batches: Iterable[pa.RecordBatch]
+    tokenizer: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    tokenizer = Tokenizer.from_str(tokenizer_json)
     for batch in batches:
-        pieces = [len(one) for some in encodings(tokenizer, batch["pre_token"]) for one in some]
-        yield batch.append_column("pieces", pa.array(pieces, pa.int64()))
+        encoded = encode_each(tokenizer.value, batch["pre_token"])
+        pieces = pa.concat_arrays([lists.value_lengths() for lists in encoded])
+        yield batch.append_column("pieces", pieces.cast(pa.int64()))
 
 
 def _join_common(
-    tokenizer_json: str, common: pa.Table, batches: Iterable[pa.RecordBatch]
+    tokenizer: Broadcast, common: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Total each text's common pre-tokens, and list the frequencies of its other ones."""
-    tokenizer = Tokenizer.from_str(tokenizer_json)
+    known_pieces = np.append(common.value["pieces"], -1)
     for batch in text_slices(batches, _SLICE_BYTES):
-        distinct, occurrences, bounds = _pre_tokens(tokenizer, batch["text"])
+        distinct, occurrences, bounds = _pre_tokens(tokenizer.value, batch["text"])
         pairs, frequency = np.unique(owners(bounds) << 32 | occurrences, return_counts=True)
         text, pre_token = pairs >> 32, pairs & 0xFFFFFFFF
 
-        places = pc.index_in(common["pre_token"], distinct)
-        pieces = np.full(len(distinct), -1)
-        pieces[places.drop_null().to_numpy()] = common["pieces"].filter(places.is_valid())
-        tokens = frequency * pieces[pre_token]
-        rare = np.flatnonzero(tokens < 0)
-        tokens[rare] = 0
+        pieces = known_pieces[places_in(common.value["pre_token"], distinct)][pre_token]
+        rare, tokens = np.flatnonzero(pieces < 0), frequency * np.maximum(pieces, 0)
 
         rare_bounds = np.searchsorted(text[rare], np.arange(len(batch) + 1)).astype(np.int32)
         rare_entries = pa.StructArray.from_arrays(

@@ -7,7 +7,6 @@ their own, and most chunks of a corpus are repeats.
 
 import os
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -18,13 +17,13 @@ from tokenizers import Tokenizer
 from creditloom.llm.arrays import as_strings, bounds_of, bytes_of, runs_within, unnest
 from creditloom.llm.texts import in_range
 
-_BYTES_PER_CALL = 1 << 15
+_BYTES_PER_CALL = 1 << 13
 _CACHE_BYTES = 32 << 20
 _PROBE_TEXT = " It's  done, isn't it?.. Café\tcosts 1,250.50.\n\n Yes   a.b,'s end.  "
 
 
-def read_tokenizer(path: str) -> str:
-    """The JSON of a tokenizer. A relative path is looked up in the folder ``$TOKENIZER_DIR``.
+def read_tokenizer(path: str) -> Tokenizer:
+    """The tokenizer in a JSON file. A relative path is looked up in the folder ``$TOKENIZER_DIR``.
 
     Raises ``ValueError`` for a tokenizer that merges across chunks, since its ids would differ.
     """
@@ -36,7 +35,7 @@ def read_tokenizer(path: str) -> str:
     ids, _ = ChunkEncoder(tokenizer).encode(pa.array([probe]))
     if ids.tolist() != tokenizer.encode(probe, add_special_tokens=False).ids:
         raise ValueError(f"The tokens of {path} cross white space or sentence marks.")
-    return tokenizer.to_str()
+    return tokenizer
 
 
 def split_chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -59,12 +58,21 @@ def split_chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return as_strings(data, cuts, pa.string()).dictionary_encode(), np.searchsorted(cuts, bounds)
 
 
-def encodings(tokenizer: Tokenizer, strings: pa.Array) -> Iterator[list]:
-    """The library's encodings of strings, a few at a time because each takes much memory."""
+def places_in(many: pa.Array, few: pa.Array) -> np.ndarray:
+    """Where each of a few distinct strings stands among many distinct ones, or -1."""
+    # Hashing the few and scanning the many is several times faster than the reverse.
+    found = pc.index_in(many, few).fill_null(len(few)).to_numpy()
+    places = np.full(len(few) + 1, -1)
+    places[found] = np.arange(len(many))
+    return places[:-1]
+
+
+def encode_each(tokenizer: Tokenizer, strings: pa.Array) -> Iterator[pa.ListArray]:
+    """The library's ids of each string, a few strings at a time as encoding takes much memory."""
     # A task has one core, and each of the library's threads would keep a cache of its own.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     for rows in runs_within(bytes_of(strings)[1], _BYTES_PER_CALL):
-        yield tokenizer.encode_batch_fast(strings[rows].to_pylist(), add_special_tokens=False)
+        yield _encode_together(tokenizer, strings[rows].to_pylist())
 
 
 class ChunkEncoder:
@@ -87,16 +95,25 @@ class ChunkEncoder:
             # Frequent chunks tend to be met first.
             half = len(self._chunks) // 2
             self._chunks, self._ids = self._chunks[:half], self._ids[:half]
-        places = pc.index_in(distinct, self._chunks).fill_null(-1).to_numpy().copy()
+        places = places_in(self._chunks, distinct)
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._chunks) + np.arange(len(unknown))
         new = distinct.take(unknown)
         self._chunks = pa.concat_arrays([self._chunks, new])
-        self._ids = pa.concat_arrays([self._ids, *map(_id_lists, encodings(self._tokenizer, new))])
+        self._ids = pa.concat_arrays([self._ids, *encode_each(self._tokenizer, new)])
         return places
 
 
-def _id_lists(encoded: list) -> pa.Array:
-    lists = [encoding.ids for encoding in encoded]
-    bounds = bounds_of(np.fromiter(map(len, lists), np.int64)).astype(np.int32)
-    return pa.ListArray.from_arrays(bounds, np.fromiter(chain.from_iterable(lists), np.uint32))
+def _encode_together(tokenizer: Tokenizer, strings: list[str]) -> pa.ListArray:
+    """One call costs far less than many, and an added token that they lack keeps strings apart."""
+    for separator, token in tokenizer.get_added_tokens_decoder().items():
+        if token.lstrip or token.rstrip:
+            continue
+        joined = [token.content.join(strings)]
+        ids = np.uint32(tokenizer.encode_batch_fast(joined, add_special_tokens=False)[0].ids)
+        cuts = np.flatnonzero(ids == separator)
+        if len(cuts) == len(strings) - 1:
+            bounds = bounds_of(np.diff(cuts, prepend=-1, append=len(ids)) - 1)
+            return pa.ListArray.from_arrays(bounds.astype(np.int32), np.delete(ids, cuts))
+    apart = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+    return pa.array([encoding.ids for encoding in apart], pa.list_(pa.uint32()))

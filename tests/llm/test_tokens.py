@@ -34,10 +34,7 @@ ROWS = with_odd_rows(
 )
 CAPACITY = 64
 
-
-@cache
-def library(name):
-    return Tokenizer.from_str(read_tokenizer(name))
+library = cache(read_tokenizer)
 
 
 def ids_of(name, text):
