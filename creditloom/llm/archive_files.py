@@ -33,7 +33,7 @@ Parser = Callable[[BinaryIO], Iterator[dict]]
 
 
 def read_records(spark: SparkSession, path: str, parse: Parser, columns: str) -> DataFrame:
-    """The ``archive`` path, the parsed ``columns`` and any ``error`` of the records in some files."""
+    """The ``archive`` path, parsed ``columns`` and any ``error`` of the records in some files."""
     schema = StructType.fromDDL(f"archive string, {columns}, error string")
     archives = spark.read.format("binaryFile").load(path).select("path", "content")
     return archives.mapInArrow(partial(_parse_files, parse, to_arrow_schema(schema)), schema)

@@ -65,7 +65,8 @@ def labelled_sample(
             .agg(F.max("text").alias("text"))
         )
         room, chosen = [max_bytes // 2] * 2, []
-        for draw, label, size in sorted(sample.withColumn("text", F.octet_length("text")).collect()):
+        sizes = sample.select("draw", "label", F.octet_length("text"))
+        for draw, label, size in sorted(sizes.collect()):
             if size <= room[label]:
                 room[label] -= size
                 chosen.append(draw)
@@ -85,7 +86,9 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def minibatches(random: np.random.Generator, rows: int, size: int, steps: int) -> Iterator[np.ndarray]:
+def minibatches(
+    random: np.random.Generator, rows: int, size: int, steps: int
+) -> Iterator[np.ndarray]:
     """The row numbers for each of ``steps`` steps of stochastic descent."""
     return (random.choice(rows, min(size, rows), replace=False) for _ in range(steps))
 

@@ -99,7 +99,8 @@ def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     tightest_first = totals_before(
         weighed, [cap / weight, "source_rank"], {"capped_words": cap, "capped_weight": weight}
     )
-    free_weight = F.greatest(weighed.select(F.sum(weight)).scalar() - F.col("capped_weight"), weight)
+    all_weight = weighed.select(F.sum(weight)).scalar()
+    free_weight = F.greatest(all_weight - F.col("capped_weight"), weight)
     levels = tightest_first.select(((budget - F.col("capped_words")) / free_weight).alias("level"))
     level = levels.agg(F.max("level")).first()[0] or 0.0
     return sizes.withColumn("target", F.least(cap.cast("double"), weight * level))
@@ -148,7 +149,8 @@ def _weight(weights: Sequence[float] | Mapping[str | None, float]) -> Column:
         names = [F.struct(F.lit(name).cast("string").alias("source")) for name in weights]
         by_name = F.map_from_arrays(F.array(*names), F.lit(list(map(float, weights.values()))))
         return F.coalesce(F.try_element_at(by_name, "origin"), F.lit(0.0))
-    return F.get(F.lit(list(map(float, weights))), (F.col("source_rank") % len(weights)).cast("int"))
+    turn = (F.col("source_rank") % len(weights)).cast("int")
+    return F.get(F.lit(list(map(float, weights))), turn)
 
 
 def _apportion(measured: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame]:

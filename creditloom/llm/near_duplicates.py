@@ -150,8 +150,9 @@ def _unresolved(members: DataFrame, block_words: int) -> DataFrame:
         .agg(F.sum("weight").alias("total"), F.max(F.struct("weight", "component")).alias("most"))
         .where(F.col("total") > F.col("most.weight"))
     )
-    is_large = (F.col("component") == F.col("most.component")) & (F.col("most.weight") > block_words)
-    owner = F.when(is_large, F.col("component")).otherwise(_MIXED).alias("owner")
+    component, most = F.col("component"), F.col("most")
+    is_large = (component == most["component"]) & (most["weight"] > block_words)
+    owner = F.when(is_large, component).otherwise(_MIXED).alias("owner")
     return (
         spread_join(members, buckets, "key")
         .groupBy("node", "size", "component")

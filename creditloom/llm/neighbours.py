@@ -27,7 +27,7 @@ Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class NeighbourIndex:
-    """All usable vectors of an embeddings table, in partitions learned from ``sample_size`` of them.
+    """All usable vectors of a table, in partitions learned from ``sample_size`` of them.
 
     :func:`creditloom.llm.vectors.usable_vectors` says which rows and queries take part; other
     columns are ignored. The number of partitions grows with the square root of the table, up to

@@ -76,7 +76,9 @@ class Router:
     def _inputs(self, vectors: np.ndarray) -> np.ndarray:
         return np.column_stack([directions(vectors) * self.dimension**0.5, np.ones(len(vectors))])
 
-    def _fit(self, inputs: np.ndarray, nearby_parts: np.ndarray, random: np.random.Generator) -> None:
+    def _fit(
+        self, inputs: np.ndarray, nearby_parts: np.ndarray, random: np.random.Generator
+    ) -> None:
         inputs = inputs.astype(np.float32)
         optimizer = Adam([self._first, self._second], rate=0.01, decay=0.3)
         for rows in minibatches(random, len(inputs), _ROWS_AT_ONCE, _TRAINING_STEPS):

@@ -1,8 +1,8 @@
 """Finding and redacting personal data, in Spark SQL functions alone and without a shuffle.
 
 A regular expression proposes spans, a checksum or range test confirms them, and words near a span
-raise or lower its score. The patterns neither backtrack nor recurse, so a long text costs time in
-proportion to its length.
+raise or lower its score. The patterns neither recurse nor rescan a run, so searching a text takes
+time in proportion to its length.
 """
 
 from collections.abc import Callable, Sequence
@@ -234,7 +234,8 @@ def _replace_spans(text: Column, spans: Column) -> Column:
             kept = F.substr(wide, reach[at + 1] * 4 + 1, until - reach[at + 1] * 4)
             # The leading space keeps the decoder from taking U+FEFF for a byte order mark.
             spaced = F.decode(F.concat(F.encode(F.lit(" "), "UTF-32"), kept), "UTF-32")
-            return F.concat_ws("", F.when(span["start"] >= reach[at], label), F.substr(spaced, F.lit(2)))
+            overlaps_none = span["start"] >= reach[at]
+            return F.concat_ws("", F.when(overlaps_none, label), F.substr(spaced, F.lit(2)))
 
         rest = F.array_join(F.transform(ordered, from_span_to_next), "")
         return F.concat(F.left(text, ordered[0]["start"]), rest)
@@ -261,7 +262,7 @@ def _scan(numbers: Column, combine: Callable[[Column, Column], Column]) -> Colum
         results = F.aggregate(
             row,
             F.array(F.element_at(done, -1)),
-            lambda so_far, next: F.array_append(so_far, combine(F.element_at(so_far, -1), next)),
+            lambda so_far, value: F.array_append(so_far, combine(F.element_at(so_far, -1), value)),
         )
         return F.concat(done, F.slice(results, 2, F.size(row)))
 

@@ -141,7 +141,7 @@ def fit_attention(texts: pa.Array, labels: np.ndarray, seed: int) -> AttentionMo
 
 
 def passage_attention(documents: DataFrame, model: AttentionModel) -> DataFrame:
-    """``doc_id, attention`` for each row: the weight of each passage in its score, in text order."""
+    """``doc_id, attention`` for each row: the weights of its passages, in text order."""
     return texts_of(documents).mapInArrow(
         partial(_attend, model), "doc_id bigint, attention array<double>"
     )

@@ -88,7 +88,7 @@ def _group() -> Column:
 def _grouped(
     rows: DataFrame, dimension: int, lattice: LatticeHash, threshold: float, block_size: int
 ) -> DataFrame:
-    """Add each vector's ``cells``, and its group's ``centre, core, size`` and number of ``blocks``."""
+    """Add each vector's ``cells``, and its group's ``centre, core, size, blocks``."""
     hashed = materialize(
         rows.mapInArrow(
             partial(_add_cells, dimension, lattice),
@@ -133,13 +133,14 @@ def _candidates(members: DataFrame, dimension: int, lattice: LatticeHash) -> Dat
     group = _group()
     occupied = members.select(F.explode("cells").alias("cell"), group.alias("host")).distinct()
     probed = members.select("centre", "core", "blocks", "vector").mapInArrow(
-        partial(_probe, dimension, lattice), "centre bigint, core boolean, blocks bigint, cell bigint"
+        partial(_probe, dimension, lattice),
+        "centre bigint, core boolean, blocks bigint, cell bigint",
     )
     # Spark's size estimates do not see how many cells a vector has, so nothing may be broadcast.
     met = probed.join(occupied.hint("shuffle_hash"), "cell").where(group != F.col("host"))
-    pairs = met.select(F.least(group, "host").alias("one"), F.greatest(group, "host").alias("other"))
+    pairs = met.select(F.least(group, "host"), F.greatest(group, "host"))
     halos = members.where(~F.col("core") & (F.col("size") > 1))
-    return pairs.union(halos.select(group.alias("one"), group.alias("other"))).distinct()
+    return halos.select(group.alias("one"), group.alias("other")).union(pairs).distinct()
 
 
 def _slices(batches: Iterable[pa.RecordBatch], lattice: LatticeHash) -> Iterator[pa.RecordBatch]:
@@ -162,12 +163,14 @@ def _probe(
         cells = lattice.probed_cells(directions(as_matrix(batch["vector"], dimension)))
         groups = batch.drop_columns("vector").take(np.arange(len(batch)).repeat(cells.shape[1]))
         probes = pa.table(groups.append_column("cell", pa.array(cells.ravel())))
-        yield from probes.group_by(probes.column_names, use_threads=False).aggregate([]).to_batches()
+        distinct = probes.group_by(probes.column_names, use_threads=False).aggregate([])
+        yield from distinct.to_batches()
 
 
 def _measure(dimension: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        own, centre = (directions(as_matrix(batch[c], dimension)) for c in ("vector", "centre_vector"))
+        own = directions(as_matrix(batch["vector"], dimension))
+        centre = directions(as_matrix(batch["centre_vector"], dimension))
         cosines = pa.array(np.einsum("ij,ij->i", own, centre))
         yield batch.select(["vec_id", "centre"]).append_column("cosine", cosines)
 
@@ -203,6 +206,6 @@ def _compare(
 
 
 def _summarize(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The ids at the ends of some links, their numbers of links, and the smallest id each reaches."""
+    """The ids at the ends of links, their link counts, and the smallest id that each reaches."""
     ids, ends, counts = np.unique([one, other], return_inverse=True, return_counts=True)
     return np.array([ids, counts, ids[lowest_reachable(len(ids), ends)]], np.int64)

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from creditloom.operators.skew import spread_join
 
 
-def tiles(members: DataFrame, group: Column, key: str, pairs: DataFrame, *carried: str) -> DataFrame:
+def tiles(
+    members: DataFrame, group: Column, key: str, pairs: DataFrame, *carried: str
+) -> DataFrame:
     """A row for every two blocks of some distinct pairs of groups, ``one`` and ``other``.
 
     A group is a struct that includes its number of ``blocks``, to which its members are dealt by

@@ -62,7 +62,7 @@ def count_tokens(documents: DataFrame, tokenizer: str, max_common: int = 1 << 19
 
 
 def pre_token_pieces(documents: DataFrame, tokenizer: str) -> DataFrame:
-    """Each distinct ``pre_token`` of the corpus, its ``occurrences`` and its number of ``pieces``."""
+    """Each distinct ``pre_token`` of the corpus, with its ``occurrences`` and ``pieces``."""
     shared = documents.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
     return (
         texts_of(documents)

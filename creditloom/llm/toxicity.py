@@ -61,7 +61,7 @@ class FactorizationMachine:
 
     def logits(self, values: np.ndarray) -> np.ndarray:
         """The log-odds for rows of the terms' values."""
-        pairs = ((values @ self.factors) ** 2).sum(axis=1) - values**2 @ (self.factors**2).sum(axis=1)
+        pairs = ((values @ self.factors) ** 2 - values**2 @ self.factors**2).sum(axis=1)
         return self.bias + values @ self.weights + pairs / 2
 
     def scores(self, texts: pa.Array) -> np.ndarray:
@@ -130,6 +130,7 @@ def hashed_terms(texts: pa.Array, may_matter: np.ndarray | None = None) -> Terms
     passages = bounds_of(np.diff(words.bounds) // _PASSAGE_WORDS + 1)
     leading = words.leading_bytes(8)
     keys = []
+    # Size 0 stands for the whole word.
     for size in (0, *_STEM_BYTES):
         stems = leading & np.uint64((1 << 8 * size) - 1)
         hashes = stems * np.uint64(0x9E3779B97F4A7C15) if size else words.hashes()
@@ -139,7 +140,8 @@ def hashed_terms(texts: pa.Array, may_matter: np.ndarray | None = None) -> Terms
             counted &= may_matter[terms >> _FILTER_SHIFT]
         word = np.flatnonzero(counted)
         text = np.searchsorted(words.bounds, word, "right") - 1
-        keys.append(terms[word] << 31 | passages[text] + (word - words.bounds[text]) // _PASSAGE_WORDS)
+        passage = passages[text] + (word - words.bounds[text]) // _PASSAGE_WORDS
+        keys.append(terms[word] << 31 | passage)
 
     keys, counts = np.unique(np.concatenate(keys), return_counts=True)
     term, text = keys >> 31, owners(passages)[keys & (1 << 31) - 1]

@@ -176,7 +176,7 @@ def _iso_date(archive_date: Column) -> Column:
 
 
 def _digest(content: Column) -> Column:
-    """``sha1:`` and the digest in base 32 (RFC 4648); ten hexadecimal digits make eight of those."""
+    """``sha1:`` and the digest in base 32 (RFC 4648), converted forty bits at a time."""
     groups = F.regexp_extract_all(F.sha1(content), F.lit(".{10}"), 0)
     digits = F.array_join(F.transform(groups, lambda ten: F.lpad(F.conv(ten, 16, 32), 8, "0")), "")
     alphabets = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"

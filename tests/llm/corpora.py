@@ -13,7 +13,7 @@ from tests.helpers import AS_IF_LARGE
 
 SYLLABLES = ["ka", "lo", "mi", "ne", "ru", "sta", "vö", "zé", "pri", "do", "fa", "gu"]
 WORDS = ["".join(parts) for size in (1, 2, 3) for parts in product(SYLLABLES, repeat=size)]
-ODD_TEXTS = [None, "", " \n\t ", "x", "\x00﻿", "日本語の文章。 😀 é", "!" * 5000]
+ODD_TEXTS = [None, "", " \n\t ", "x", "\x00\ufeff", "日本語の文章。 😀 e\u0301", "!" * 5000]
 
 # Names that the operators give to columns of their own.
 CLASHING = (
@@ -65,7 +65,7 @@ def as_if_large(spark: SparkSession) -> SparkSession:
     return session
 
 
-def collect_all(spark: SparkSession, jobs: Mapping[str, Callable[[], DataFrame]]) -> dict[str, list]:
+def collect_all(spark: SparkSession, jobs: Mapping[object, Callable[[], DataFrame]]) -> dict:
     """The rows of several small jobs, which mostly wait and so run side by side."""
     rows = side_by_side(spark, lambda job: job().collect(), jobs.values())
     return dict(zip(jobs, rows, strict=True))

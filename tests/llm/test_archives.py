@@ -34,7 +34,7 @@ VERSION_1 = [
 ]
 VERSION_2 = [
     record("filedesc://two.arc 0.0.0.0 19960923142103 text/plain 200 - - 0 two.arc", b"2 0 C\n"),
-    record("http://b.example/ 10.0.0.2 19950101000000 text/html 302 c0ffee /new 9 two", HEAD + PAGE),
+    record("http://b.example/ 10.0.0.2 19950101000000 text/html 302 c0ffee /new 9 t", HEAD + PAGE),
     record("http://b.example/big 10.0.0.2 19950101000001 a/b 200 - - 99 two", HEAD + LARGE),
 ]
 DAMAGED = [

@@ -13,7 +13,7 @@ from creditloom.operators.frames import constant_rows
 from tests.llm.corpora import as_if_large, collect_all, documents, prose, with_odd_rows
 
 CHANCE = random.Random(0)
-SOURCES = ["B", "a", "b", "tiny", "￮", "😀", None]
+SOURCES = ["B", "a", "b", "tiny", "\uffee", "😀", None]
 ROWS = [
     (key, text, CHANCE.choices(SOURCES, [2, 1, 9, 0, 4, 3, 3])[0])
     for key, text in with_odd_rows([prose(CHANCE, CHANCE.randrange(80)) for _ in range(300)])
@@ -67,8 +67,8 @@ def results(spark, small_sample):
 def test_quotas_are_those_of_awarding_blocks_one_by_one(results):
     won, quotas, firsts = Counter(), Counter(), {}
     for seat in range(9001):
-        bids = [(-votes / (2 * won[key] + 1), key) for key, votes, most in BIDDERS if won[key] < most]
-        _, winner = min(bids)
+        bidders = [(key, votes) for key, votes, supply in BIDDERS if won[key] < supply]
+        _, winner = min((-votes / (2 * won[key] + 1), key) for key, votes in bidders)
         firsts.setdefault((seat // 250, winner), won[winner])
         quotas[seat // 250, winner] += 1
         won[winner] += 1
@@ -90,7 +90,8 @@ def test_targets_follow_the_weights_up_to_the_caps(results):
 
 def test_documents_are_used_evenly_and_hardly_ever_cut(results):
     for source in SOURCES:
-        uses = [taken(row) / row.size for row in results["plan"] if row.size and row.source == source]
+        own = [row for row in results["plan"] if row.size and row.source == source]
+        uses = [taken(row) / row.size for row in own]
         assert max(uses) <= min(min(uses) + 1, 2)
         assert sum(use % 1 > 0 for use in uses) <= 1
 

@@ -103,7 +103,7 @@ def test_long_runs_and_many_spans_neither_overflow_nor_stall(spark):
 @pytest.mark.parametrize("count", [0, None])
 def test_redaction_replaces_spans_and_nothing_else(spark, count):
     changes = {
-        f"😀 a@b.c﻿ or {CARD}": "😀 [EMAIL]﻿ or [CARD]",
+        f"😀 a@b.c\ufeff or {CARD}": "😀 [EMAIL]\ufeff or [CARD]",
         "root@10.0.0.1 ü 10.0.0.2!": "[EMAIL] ü [IP]!",
         "+1 555.123.45.67 ok": "[PHONE] ok",
         "+44 20 7946 0958@b.c ok": "[PHONE] ok",

@@ -38,7 +38,8 @@ def outputs(spark, tmp_path_factory):
     corpus = documents(spark, ROWS, ", source string, n_chars bigint")
     corpus.write.parquet(table_path(source, "documents"))
     # The held-out labels are all wrong, which no stage may notice.
-    labels = [(key, int((key in TOXIC) != (zlib.crc32(b"%d" % key) % 3 == 1))) for key in range(200)]
+    held_out = {key for key in range(200) if zlib.crc32(b"%d" % key) % 3 == 1}
+    labels = [(key, int((key in TOXIC) != (key in held_out))) for key in range(200)]
     labelled = constant_rows(spark, labels, "doc_id bigint, toxic int")
     labelled.write.parquet(table_path(source, "labels"))
 

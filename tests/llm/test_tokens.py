@@ -21,9 +21,10 @@ from creditloom.sources.tables import table_path
 from tests.llm.corpora import as_if_large, collect_all, documents, prose, with_odd_rows
 
 FRAGMENTS = [
-    *" \n\t\r\x0b\x1f\x85\xa0 　 '.,!-1²Σİßéあ漢😀́",
+    *" \n\t\r\x0b\x1f\x85\xa0\u2003\u3000\u1680'.,!-1²Σİßéあ漢😀\u0301",
     *("  ", "'s", "'ll", "word", "Übung", "<|endoftext|>", "<|startoftext|>", "<|"),
 ]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join)
 CHANCE = random.Random(0)
 ROWS = with_odd_rows(
     [
@@ -74,6 +75,7 @@ def gapless_fills(placements):
 @pytest.fixture(scope="module")
 def results(spark, small_sample):
     odd, empty = documents(as_if_large(spark), ROWS), documents(spark, [])
+    sample = spark.read.parquet(table_path(small_sample, "documents"))
 
     def packed(rows):
         pieces = cut_into_pieces(rows, PACKING_TOKENIZER, 1, CAPACITY)
@@ -86,7 +88,7 @@ def results(spark, small_sample):
         "nothing counted": lambda: count_tokens(empty, COUNTING_TOKENIZER),
         "packed": lambda: packed(odd),
         "nothing packed": lambda: packed(empty),
-        "sample": lambda: spark.read.parquet(table_path(small_sample, "documents"))[["doc_id", "text"]],
+        "sample": lambda: sample.select("doc_id", "text"),
         "sample counted": lambda: queries.token_counts(spark, small_sample),
         "sample packed": lambda: queries.packed_sequences(spark, small_sample),
     }
@@ -95,7 +97,7 @@ def results(spark, small_sample):
 
 @pytest.mark.parametrize("name", [COUNTING_TOKENIZER, PACKING_TOKENIZER])
 @settings(deadline=None, derandomize=True)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_encoding_by_chunks_gives_the_ids_of_the_whole_text(name, texts):
     encoder = ChunkEncoder(library(name))
     for batch in (texts[:1], texts):
@@ -166,7 +168,8 @@ def test_every_piece_keeps_its_ids_and_takes_a_best_fit_slot(results):
 def test_the_sample_is_packed_with_checksums(results):
     packed = results["sample packed"]
     pieces = expected_pieces(results["sample"], 4096)
-    assert sorted(row[:5] for row in packed) == sorted((*at, zlib.crc32(ids)) for *at, ids in pieces)
+    expected = [(*place, zlib.crc32(ids)) for *place, ids in pieces]
+    assert sorted(row[:5] for row in packed) == sorted(expected)
     assert max(gapless_fills((row.sequence_id, row.offset, row.length) for row in packed)) <= 4096
 
 
