@@ -47,7 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the pieces of every row, repeats included, their 16-bit token ``ids`` and their places."""
+    """Return the pieces of every row, repeats included, with 16-bit ``ids`` and their places."""
     pieces = cut_into_pieces(
         docs, queries.PACKING_TOKENIZER, queries.END_ID, queries.SEQUENCE_TOKENS, id_bytes=2
     )
