@@ -5,91 +5,63 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.dates import compact_date
 from creditloom.functions.text import strip_quotes
-from creditloom.operators.frames import having, move_column, stack, update_where
-from creditloom.storage.keyed import KeyedTable
-from creditloom.storage.scratch import materialize
-from creditloom.storage.sizes import input_bytes
+from creditloom.operators.frames import having, move_column, update_where
+from creditloom.storage.keyed import GrowingTable, RevisedTable
+from creditloom.storage.scratch import materialize, scratch_scope
 from creditloom.storage.warehouse import Warehouse
 
-SETTLE_BYTES = 1 << 28
-SETTLE_SHARE = 0.1
-
 
 class StoredLedger:
-    """The ledger with one row per ``trans_id``, in which the newest delivered record stands.
+    """The table ``ledger``, with one row per ``trans_id``, in which the newest record stands.
 
     A feed is cleaned ledger records with their ``delivered_at`` and ``feed_id``, which in that
     order say which record is newer. A record replaces an entry whole. Records without a
     ``trans_id`` go to the table ``feed_rejects``. Applying a feed twice changes nothing, so a job
     that was stopped is simply run again.
-
-    Corrections fall all over the ledger, and rewriting it for each small batch would cost far
-    more than the batch. :meth:`revise` therefore upserts into a small table of revisions that take
-    precedence on reading. They are settled into the ledger's own files by :meth:`merge`, or when
-    they have outgrown both ``settle_bytes`` and a tenth of the ledger.
     """
 
-    def __init__(self, warehouse: Warehouse, settle_bytes: int = SETTLE_BYTES):
+    def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self._settle_bytes = settle_bytes
-        self._entries = KeyedTable(warehouse, "ledger", "trans_id")
-        self._revisions = KeyedTable(warehouse, "ledger_revisions", "trans_id")
-        self._rejects = KeyedTable(warehouse, "feed_rejects", "feed_id")
+        self._entries = RevisedTable(warehouse, "ledger", "trans_id")
 
     def start_from(self, trans: DataFrame) -> None:
         """Get ready for feeds. If there is no ledger yet, store the cleaned extract as one."""
-        delivery = {
-            "delivered_at": F.lit(None).cast("timestamp_ntz"),
-            "feed_id": F.lit(None).cast("bigint"),
-        }
-        entries = trans.distinct().withColumns(delivery)
+        entries = as_undelivered(trans.distinct())
         self._entries.start_from(lambda: entries.withColumn("origin", F.lit("extract")))
-        self._revisions.prepare(entries)
-        self._rejects.prepare(entries)
 
     def read(self) -> DataFrame:
-        """The current entries, each with the ``delivered_at`` and ``feed_id`` of its record."""
-        revisions = self._revisions.read()
-        unrevised = self._entries.read().join(revisions.select("trans_id"), "trans_id", "left_anti")
-        return unrevised.drop("origin").unionByName(revisions)
-
-    def revise(self, feed: DataFrame) -> None:
-        """Apply a feed without rewriting the ledger's own files, for batches that come often."""
-        records = self._set_aside_unnamed(feed)
-        newer = _unless_outdated(_newest(records), self._entries_near(records))
-        parts = self._revisions.parts_of(records)
-        self._revisions.rewrite(parts, _newest(stack([self._revisions.read(parts), newer])))
-        limit = max(self._settle_bytes, SETTLE_SHARE * input_bytes(self._entries.read()))
-        if input_bytes(self._revisions.read()) > limit:
-            self._settle(self._revisions.read())
-
-    def merge(self, feed: DataFrame) -> DataFrame:
-        """Write a feed, and any waiting revisions, into the parts of the ledger that they touch.
-
-        Returns the ledger with each entry's ``origin``: ``extract``, ``updated`` or ``inserted``.
+        """The current entries, each with the ``delivered_at`` and ``feed_id`` of its record.
+
+        An entry's ``origin`` is ``extract``, ``updated`` or ``inserted``.
         """
-        records = stack([self._revisions.read(), self._set_aside_unnamed(feed)])
-        self._settle(materialize(_newest(records)))
         return self._entries.read()
 
-    def _settle(self, records: DataFrame) -> None:
-        parts = self._entries.parts_of(records)
-        stored = self._entries.read(parts)
-        in_extract = stored.where(F.col("origin") != "inserted").select(
-            "trans_id", F.lit("updated").alias("origin")
+    @scratch_scope()
+    def merge(self, feed: DataFrame) -> None:
+        """Apply a feed. Only the entries that it changes are written."""
+        records = materialize(_newest(named_records(feed, self.warehouse)))
+        stored = self._entries.matching(records).select(
+            "trans_id", _version().alias("applied"), "origin"
         )
-        newer = _unless_outdated(records, stored)
-        changed = newer.join(in_extract, "trans_id", "left").fillna({"origin": "inserted"})
-        kept = stored.join(newer, "trans_id", "left_anti")
-        self._entries.rewrite(parts, kept.unionByName(changed))
-        self._revisions.clear()
+        is_newer = F.isnull("applied") | (_version() > F.col("applied"))
+        newer = records.join(stored, "trans_id", "left").where(is_newer)
+        origin = F.when(F.col("origin") != "inserted", "updated").otherwise("inserted")
+        self._entries.upsert(newer.withColumn("origin", origin))
 
-    def _entries_near(self, records: DataFrame) -> DataFrame:
-        return self._entries.read(self._entries.parts_of(records))
 
-    def _set_aside_unnamed(self, feed: DataFrame) -> DataFrame:
-        self._rejects.insert_new(feed.where(F.isnull("trans_id")))
-        return having(feed, "trans_id")
+def as_undelivered(trans: DataFrame) -> DataFrame:
+    """Entries of the extract in the shape of a feed, older than any delivered record."""
+    return trans.withColumns(
+        {"delivered_at": F.lit(None).cast("timestamp_ntz"), "feed_id": F.lit(None).cast("bigint")}
+    )
+
+
+def named_records(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The records that have a ``trans_id``. The others are added to ``feed_rejects``, once each."""
+    rejects = GrowingTable(warehouse, "feed_rejects", "feed_id")
+    rejects.prepare(feed)
+    rejects.insert_new(feed.where(F.isnull("trans_id")))
+    return having(feed, "trans_id")
 
 
 def tidy_stored_ledger(warehouse: Warehouse, name: str) -> DataFrame:
@@ -117,12 +89,3 @@ def _version() -> Column:
 def _newest(records: DataFrame) -> DataFrame:
     newest = F.max_by(F.struct(*records.columns), _version())
     return records.groupBy("trans_id").agg(newest.alias("record")).select("record.*")
-
-
-def _unless_outdated(records: DataFrame, entries: DataFrame) -> DataFrame:
-    """The records whose entry does not stem from the same or a newer record already."""
-    applied = having(entries, "feed_id").select(
-        F.col("trans_id").alias("applied_id"), _version().alias("applied")
-    )
-    outdated = (F.col("trans_id") == F.col("applied_id")) & (_version() <= F.col("applied"))
-    return records.join(applied, outdated, "left_anti")

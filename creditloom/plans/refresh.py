@@ -7,7 +7,7 @@ from creditloom.features.behaviour import distinct_loan_behaviour
 from creditloom.operators.frames import having, stack
 from creditloom.operators.skew import spread_join
 from creditloom.plans.ledger import StoredLedger
-from creditloom.storage.keyed import KeyedTable
+from creditloom.storage.keyed import GrowingTable, RevisedTable
 from creditloom.storage.scratch import materialize
 
 
@@ -20,12 +20,12 @@ class StoredBehaviour:
     def __init__(self, ledger: StoredLedger, loan: DataFrame):
         self._ledger = ledger
         self._loan = loan
-        self._features = KeyedTable(ledger.warehouse, "loan_behaviour", "loan_id")
-        self._stale = KeyedTable(ledger.warehouse, "stale_accounts", "account_id")
+        self._features = RevisedTable(ledger.warehouse, "loan_behaviour", "loan_id")
+        self._stale = GrowingTable(ledger.warehouse, "stale_accounts", "account_id")
 
     def start(self) -> None:
         """Get ready for refreshes. If no features are stored yet, compute them for all loans."""
-        self._features.start_from(lambda: materialize(self._compute(self._loan)))
+        self._features.start_from(lambda: self._compute(self._loan))
         self._stale.prepare(self._loan.select("account_id"))
 
     def refresh(self, feed: DataFrame) -> DataFrame:
@@ -36,12 +36,15 @@ class StoredBehaviour:
         # Once a correction is applied, the account that its entry left can no longer be told.
         # The touched accounts are stored first, so that a stop at any point forgets none.
         self._stale.insert_new(self._touched_accounts(feed))
-        self._ledger.revise(feed)
+        self._ledger.merge(feed)
 
         touched = spread_join(self._loan.distinct(), self._stale.read(), "account_id", "left_semi")
         loans = materialize(touched)
         fresh = materialize(self._with_state(self._compute(loans)))
-        self._features.upsert(fresh.drop("refresh_state"), replacing=loans)
+        self._features.upsert(
+            fresh.where(F.col("refresh_state") != "same"),
+            removing=loans.join(fresh, "loan_id", "left_anti"),
+        )
         self._stale.clear()
 
         states = fresh.select("loan_id", "refresh_state")

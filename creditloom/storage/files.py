@@ -29,10 +29,10 @@ def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.globStatus(location) or []]
 
 
-def any_matches(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches a glob pattern."""
+def count_matching(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a glob pattern."""
     file_system, location = _locate(spark, pattern)
-    return bool(file_system.globStatus(location))
+    return len(file_system.globStatus(location) or [])
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -1,112 +1,144 @@
-"""Stored tables that take inserts, updates and removals without being rewritten whole."""
+"""Stored tables with one row per key that take changes at the cost of the changed rows.
+
+The first key column is an integer id. Files hold neighbouring ids, so looking keys up reads only
+the row groups whose id range can hold them.
+"""
 
 from collections.abc import Callable
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import or_zero
+from creditloom.operators.frames import having, no_rows, stack
+from creditloom.storage.scratch import materialize, scratch_scope
 from creditloom.storage.sizes import input_bytes
-from creditloom.storage.warehouse import PARTITION, Warehouse
+from creditloom.storage.warehouse import Warehouse
 
-PART_SIZE_SETTING = "spark.creditloom.partBytes"
-KEY_RUN_BITS = 22
+COMPACTION_SETTING = "spark.creditloom.compactionBytes"
 
-_DEFAULT_PART_SIZE = 128 << 20
-_MOST_PARTS = 100_000
-# A table is split further once it has grown by this factor.
-_GROWTH = 4
-# Up to this many parts, each task may write a file to each part instead of shuffling first.
-_FEW_PARTS = 4
+_DEFAULT_COMPACTION_BYTES = 64 << 20
+_COMPACTION_SHARE = 0.2
+_MOST_ID_RANGES = 32
 
+_CURRENT_ROWS = """
+    SELECT {columns} FROM {{base}} AS base LEFT ANTI JOIN {{changes}} AS changed USING ({keys})
+    UNION ALL
+    SELECT {columns}
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY _change DESC) AS _age
+        FROM {{changes}}
+    )
+    WHERE _age = 1 AND NOT _removed
+"""
 
-class KeyedTable:
-    """A warehouse table with one row per key, whose first key column is an integer id.
 
-    Runs of about four million consecutive ids are dealt in turn to the table's parts, whose number
-    follows its size. New records have neighbouring ids, so a change reads and rewrites a few parts
-    and leaves the rest alone.
-    """
+class KeyedTable:
+    """A warehouse table or view with one row per key."""
 
     def __init__(self, warehouse: Warehouse, name: str, *keys: str):
         self.warehouse = warehouse
         self.name = name
         self.keys = list(keys)
 
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.warehouse.read(self.name)
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows that match one of some materialized rows in the key columns that those have."""
+        keys = [key for key in self.keys if key in rows.columns]
+        nearby = self.read().where(_id_ranges(rows, self.keys[0]))
+        return nearby.join(rows.select(keys), keys, "left_semi")
+
+
+class GrowingTable(KeyedTable):
+    """A plain table to which each key is added once."""
+
     def prepare(self, template: DataFrame) -> None:
         """Get ready for changes, creating a missing table with the template's columns."""
-        self.warehouse.recover(self.name)
-        self.warehouse.create(self.name, self._with_part(template, 1).schema)
-
-    def start_from(self, first_rows: Callable[[], DataFrame]) -> None:
-        """Get ready for changes, computing and storing the first rows if the table is missing."""
-        self.warehouse.recover(self.name)
-        if not self.warehouse.has(self.name):
-            rows = first_rows()
-            self.warehouse.replace(self.name, self._placed(rows, self._parts_needed(rows)))
-
-    def read(self, parts: list[int] | None = None) -> DataFrame:
-        """The rows of the listed parts, or all rows."""
-        rows = self.warehouse.read(self.name)
-        return (rows if parts is None else rows.where(F.col(PARTITION).isin(parts))).drop(PARTITION)
-
-    def parts_of(self, rows: DataFrame) -> list[int]:
-        """The parts that can hold the keys of these rows, until the table next changes."""
-        count = self._part_count()
-        if count == 1:
-            return [0]
-        # At most one small row per part comes back, however many rows there are.
-        found = self._with_part(rows, count).select(PARTITION).distinct().collect()
-        return sorted(row[PARTITION] for row in found)
-
-    def rewrite(self, parts: list[int], rows: DataFrame) -> None:
-        """Make the rows, whose keys must belong there, the whole content of the listed parts."""
-        if parts:
-            placed = self._placed(rows, self._part_count(), len(parts))
-            self.warehouse.rewrite(self.name, placed, parts)
-            self._split_if_grown()
-
-    def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
-        """Insert or update rows, which hold each key once. A repeat changes nothing.
-
-        ``replacing`` may name more keys than the rows have; those are removed from the table.
-        """
-        stale = (rows if replacing is None else replacing).select(self.keys)
-        parts = self.parts_of(stale)
-        stored = self.read(parts)
-        kept = stored.join(stale, self.keys, "left_anti").select(stored.columns)
-        self.rewrite(parts, kept.unionByName(rows))
+        self.warehouse.create(self.name, template.schema)
 
+    @scratch_scope()
     def insert_new(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. Rows that share a key must be copies."""
-        parts = self.parts_of(rows)
-        new = rows.distinct().join(self.read(parts), self.keys, "left_anti").select(rows.columns)
-        self.warehouse.append(self.name, self._placed(new, self._part_count(), len(parts)))
-        self._split_if_grown()
+        new, stored = rows.distinct(), self.read()
+        if input_bytes(stored):
+            new = materialize(new)
+            new = new.join(self.matching(new), self.keys, "left_anti")
+        self.warehouse.append(self.name, new.select(stored.columns).sortWithinPartitions(self.keys))
 
     def clear(self) -> None:
         """Remove all rows."""
-        stored = self.read()
-        if input_bytes(stored):
-            self.warehouse.rewrite(self.name, self._with_part(stored.limit(0), 1))
+        self.warehouse.replace(self.name, no_rows(self.read()))
 
-    def _part_count(self) -> int:
-        return self.warehouse.schema(self.name)[PARTITION].metadata["parts"]
 
-    def _parts_needed(self, rows: DataFrame) -> int:
-        part_size = int(self.warehouse.spark.conf.get(PART_SIZE_SETTING, str(_DEFAULT_PART_SIZE)))
-        return min(input_bytes(rows) // part_size + 1, _MOST_PARTS)
+class RevisedTable(KeyedTable):
+    """A view that takes inserts, updates and removals.
 
-    def _split_if_grown(self) -> None:
-        stored = self.read()
-        needed = self._parts_needed(stored)
-        if needed >= _GROWTH * self._part_count():
-            self.warehouse.rewrite(self.name, self._placed(stored, needed))
+    It shows a private base table as changed by a private log, so every reader sees a change as soon
+    as it is written. The log is folded into the base once it has a fifth of that size, which keeps
+    reading cheap and alters no row.
+    """
 
-    def _with_part(self, rows: DataFrame, count: int) -> DataFrame:
-        part = F.pmod(F.shiftright(or_zero(self.keys[0]), KEY_RUN_BITS), count).cast("int")
-        return rows.select("*", part.alias(PARTITION, metadata={"parts": count}))
+    def __init__(self, warehouse: Warehouse, name: str, *keys: str):
+        super().__init__(warehouse, name, *keys)
+        self._base, self._changes = f"_base/{name}", f"_changes/{name}"
 
-    def _placed(self, rows: DataFrame, count: int, touched: int | None = None) -> DataFrame:
-        placed = self._with_part(rows, count)
-        return placed if (touched or count) <= _FEW_PARTS else placed.hint("rebalance", PARTITION)
+    def start_from(self, first_rows: Callable[[], DataFrame]) -> None:
+        """Get ready for changes, computing and storing the first rows if the table is missing."""
+        self.warehouse.recover(self._base)
+        self.warehouse.recover(self._changes)
+        if self.warehouse.has(self.name):
+            return
+        base = self.warehouse.replace(self._base, first_rows().sortWithinPartitions(self.keys))
+        self.warehouse.replace(self._changes, _logged(no_rows(base), F.lit(0), removed=False))
+        columns = ", ".join(f"`{column}`" for column in base.columns)
+        sql = _CURRENT_ROWS.format(columns=columns, keys=", ".join(self.keys))
+        self.warehouse.create_view(self.name, sql, base=self._base, changes=self._changes)
+
+    def upsert(self, rows: DataFrame, removing: DataFrame | None = None) -> None:
+        """Insert or update rows, which hold each key once, and remove the keys in ``removing``.
+
+        After a stop some keys may be changed and others not. A repeat does no harm.
+        """
+        logged = self.warehouse.read(self._changes)
+        number = or_zero(logged.select(F.max("_change")).scalar()) + 1
+        changes = [_logged(rows, number, removed=False)]
+        if removing is not None:
+            changes.append(_logged(removing.select(self.keys), number, removed=True))
+        self.warehouse.append(self._changes, stack(changes).to(logged.schema))
+        if self._has_outgrown_base():
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the log into the base. After a stop in between, the log is merely applied twice."""
+        self.warehouse.rewrite(self._base, self.read().orderBy(self.keys))
+        self.warehouse.rewrite(self._changes, no_rows(self.warehouse.read(self._changes)))
+
+    def _has_outgrown_base(self) -> bool:
+        least = self.warehouse.spark.conf.get(COMPACTION_SETTING, str(_DEFAULT_COMPACTION_BYTES))
+        base, changes = (input_bytes(self.warehouse.read(t)) for t in (self._base, self._changes))
+        return changes > max(int(least), _COMPACTION_SHARE * base)
+
+
+def _logged(rows: DataFrame, number: Column, removed: bool) -> DataFrame:
+    return rows.withColumns({"_change": number.cast("bigint"), "_removed": F.lit(removed)})
+
+
+def _id_ranges(rows: DataFrame, key: str) -> Column:
+    """A few ranges, parted at the widest gaps, that hold all ids of the rows."""
+    # On this scale all 64-bit ids fall into some thousand cells, so the result is small.
+    cell = F.floor(F.asinh(key) * 128)
+    bounds = having(rows, key).groupBy(cell).agg(F.min(key), F.max(key)).collect()
+    if not bounds:
+        return F.lit(False)
+    _, lows, highs = zip(*sorted(bounds), strict=True)
+    by_gap = sorted(range(1, len(lows)), key=lambda at: highs[at - 1] - lows[at])
+    cuts = [0, *sorted(by_gap[: _MOST_ID_RANGES - 1]), len(lows)]
+    return reduce(
+        or_, (F.col(key).between(lows[first], highs[end - 1]) for first, end in pairwise(cuts))
+    )

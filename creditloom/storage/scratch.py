@@ -57,7 +57,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize what ``steps`` returns, then remove the scratch tables that it made on the way."""
+    """Materialize what ``steps`` returns, then remove the scratch tables made on the way."""
     folder = scratch_folder(spark)
     with scratch_scope():
         return _store(steps(), folder)

@@ -20,9 +20,10 @@ def skew_matters(rows: DataFrame) -> bool:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether every table behind the rows is within the session's broadcast threshold."""
+    """Whether Spark's estimate of the rows, which allows for joins that fan out, is that small."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate) <= settings.autoBroadcastJoinThreshold()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

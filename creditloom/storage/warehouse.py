@@ -2,7 +2,6 @@
 
 import json
 import secrets
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ class Warehouse:
 
     A table counts as stored once its schema has been noted, which happens last. A folder that the
     warehouse did not create is never written to. Rows that have a column named ``part`` are
-    partitioned by it.
+    partitioned by it. A view is read like a table, and names that hold a slash are private.
 
     The root is created if it is missing. Without one, the tables go to scratch space.
     """
@@ -48,16 +47,13 @@ class Warehouse:
         """Whether the table has been stored in full."""
         return bool(files.read_note(self.spark, self._schema_note(name)))
 
-    def schema(self, name: str) -> StructType:
-        """The schema of a stored table."""
-        note = files.read_note(self.spark, self._schema_note(name))
-        if not note or files.read_note(self.spark, self._pending_note(name)):
-            raise IncompleteTableError(f"{self.path(name)} is missing or only partly written.")
-        return StructType.fromJson(json.loads(note))
-
     def read(self, name: str) -> DataFrame:
-        """Scan a stored table."""
-        return self.spark.read.schema(self.schema(name)).parquet(self.path(name))
+        """Scan a stored table or view."""
+        note = self._note(name)
+        if "sql" in note:
+            tables = {alias: self.read(table) for alias, table in note["tables"].items()}
+            return self.spark.sql(note["sql"], **tables)
+        return self.spark.read.schema(StructType.fromJson(note)).parquet(self.path(name))
 
     def create(self, name: str, schema: StructType) -> None:
         """Create an empty table, unless one of that name is stored."""
@@ -66,22 +62,25 @@ class Warehouse:
             files.make_folder(self.spark, self.path(name))
             self._note_schema(name, schema)
 
+    def create_view(self, name: str, sql: str, **tables: str) -> None:
+        """Offer a statement as a table. Each ``{alias}`` in it stands for one of the ``tables``."""
+        self._claim(name)
+        note = json.dumps({"sql": sql, "tables": tables})
+        files.write_note(self.spark, self._schema_note(name), note)
+
     def withdraw(self, name: str) -> None:
         """Stop offering a table and drop any change waiting for it. Its files stay."""
         self._blank(self._schema_note(name))
         self._blank(self._pending_note(name))
 
-    def replace(self, name: str, rows: DataFrame, rows_per_file: int | None = None) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Store rows in place of any earlier content and return them as read back.
 
         The rows must not come from the table itself; :meth:`rewrite` is for that.
         """
         self._claim(name)
         self.withdraw(name)
-        writer = _writer(rows)
-        if rows_per_file:
-            writer = writer.option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(self.path(name))
+        _writer(rows).parquet(self.path(name))
         self._note_schema(name, rows.schema)
         return self.read(name)
 
@@ -91,21 +90,21 @@ class Warehouse:
         writer = _writer(rows).option(_COMMIT_ATTEMPT, secrets.randbits(31))
         writer.mode("append").parquet(self.path(name))
 
-    def put_part(self, name: str, part: int, rows: DataFrame) -> None:
-        """Store rows as one numbered part of a table, so that a retry cannot double them."""
+    def put_part(self, name: str, part: int, rows: DataFrame) -> DataFrame:
+        """Replace one numbered part of a table, so that a retry doubles nothing, and return it."""
         self.create(name, rows.withColumn(PARTITION, F.lit(part).cast("bigint")).schema)
         _writer(rows).parquet(self._part_path(name, part))
+        return self.spark.read.schema(rows.schema).parquet(self._part_path(name, part))
 
-    def rewrite(self, name: str, rows: DataFrame, parts: Sequence[int] | None = None) -> None:
-        """Replace a table, or only its listed parts, with rows that may be computed from it.
+    def rewrite(self, name: str, rows: DataFrame) -> None:
+        """Replace a table with rows that may be computed from it.
 
         The rows are staged in full before the table is touched. A stop before that point leaves
         the table as it was, and after it :meth:`recover` finishes the change.
         """
         self._claim(name)
         _writer(rows).parquet(self._staging(name))
-        change = {"schema": rows.schema.jsonValue(), "parts": parts}
-        files.write_note(self.spark, self._pending_note(name), json.dumps(change))
+        files.write_note(self.spark, self._pending_note(name), rows.schema.json())
         self.recover(name)
 
     def recover(self, name: str) -> None:
@@ -113,35 +112,50 @@ class Warehouse:
         note = files.read_note(self.spark, self._pending_note(name))
         if not note:
             return
-        change = json.loads(note)
-        schema = StructType.fromJson(change["schema"])
+        schema = StructType.fromJson(json.loads(note))
         staged = self.spark.read.schema(schema).parquet(self._staging(name))
-        if change["parts"] is None:
-            _writer(staged).parquet(self.path(name))
-            self._note_schema(name, schema)
-        else:
-            self._store_parts(name, staged, change["parts"])
+        _writer(staged).parquet(self.path(name))
+        self._note_schema(name, schema)
         self._blank(self._pending_note(name))
+        _writer(self.spark.range(0)).parquet(self._staging(name))
 
     def register(self, database: str) -> None:
         """Publish the tables in Spark's catalog, so that SQL can name them ``database.table``.
 
-        They are external tables, which own no files. Publishing again renews their entries.
+        They are external tables, which own no files; publishing again renews their entries. Views
+        list their files anew for every query.
         """
         catalog = self.spark.catalog
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
         for name in self.tables():
-            table, schema = f"{_quoted(database)}.{_quoted(name)}", self.schema(name)
+            table, note = f"{_quoted(database)}.{_quoted(name)}", self._note(name)
+            if "sql" in note:
+                scans = {
+                    alias: f"parquet.{_quoted(self._location(stored))}"
+                    for alias, stored in note["tables"].items()
+                }
+                self.spark.sql(f"CREATE OR REPLACE VIEW {table} AS {note['sql'].format(**scans)}")
+                continue
             if catalog.tableExists(table) and catalog.getTable(table).tableType == "EXTERNAL":
                 self.spark.sql(f"DROP TABLE {table}")
+            schema = StructType.fromJson(note)
             layout = f"PARTITIONED BY ({PARTITION})" if PARTITION in schema.names else ""
             self.spark.sql(
                 f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet {layout} LOCATION {{path}}",
-                path=files.qualified(self.spark, self.path(name)),
+                path=self._location(name),
             )
             if layout:
                 catalog.recoverPartitions(table)
 
+    def _note(self, name: str) -> dict:
+        note = files.read_note(self.spark, self._schema_note(name))
+        if not note or files.read_note(self.spark, self._pending_note(name)):
+            raise IncompleteTableError(f"{self.path(name)} is missing or only partly written.")
+        return json.loads(note)
+
+    def _location(self, name: str) -> str:
+        return files.qualified(self.spark, self.path(name))
+
     def _part_path(self, name: str, part: int) -> str:
         return f"{self.path(name)}/{PARTITION}={part}"
 
@@ -169,13 +183,6 @@ class Warehouse:
     def _note_schema(self, name: str, schema: StructType) -> None:
         files.write_note(self.spark, self._schema_note(name), schema.json())
 
-    def _store_parts(self, name: str, staged: DataFrame, parts: Sequence[int]) -> None:
-        _writer(staged).option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
-        # A dynamic overwrite skips the parts that have no rows left.
-        folders = files.names_matching(self.spark, f"{self._staging(name)}/{PARTITION}=*")
-        for part in set(parts) - {int(folder.partition("=")[2]) for folder in folders}:
-            _writer(staged.drop(PARTITION).limit(0)).parquet(self._part_path(name, part))
-
 
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"

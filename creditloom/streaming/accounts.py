@@ -16,7 +16,7 @@ from creditloom.functions.banking import is_overdrawn
 from creditloom.functions.dates import month_number
 from creditloom.operators.frames import dated, no_rows, stack
 from creditloom.operators.skew import spread_join
-from creditloom.storage.keyed import KeyedTable
+from creditloom.storage.keyed import GrowingTable, RevisedTable
 from creditloom.storage.scratch import materialize
 from creditloom.storage.warehouse import Warehouse
 from creditloom.streaming.batches import in_batch, of_batch, start
@@ -48,11 +48,11 @@ def track_balances(
             F.max(F.when(is_overdrawn(), F.col("date"))).alias("last_negative_date"),
         )
     )
-    table = KeyedTable(warehouse, BALANCES, "account_id")
-    table.prepare(accounts)
+    table = RevisedTable(warehouse, BALANCES, "account_id")
+    table.start_from(lambda: no_rows(accounts))
 
     def on_batch(changed: DataFrame, _batch_id: int) -> None:
-        table.upsert(materialize(changed))
+        table.upsert(changed)
 
     return start(accounts, on_batch, warehouse, BALANCES, interval)
 
@@ -63,7 +63,7 @@ def raise_overdraft_alerts(
     """Append to ``overdraft_alerts`` once per loan and month of its term that saw an overdraft."""
     overdrafts = clean_trans(raw_entries).where(is_overdrawn()).select("account_id", "date")
     loans = loan.drop("amount", "status").distinct()
-    table = KeyedTable(warehouse, ALERTS, "loan_id", "month_start")
+    table = GrowingTable(warehouse, ALERTS, "loan_id", "month_start")
     table.prepare(_alerts(no_rows(overdrafts), no_rows(loans)))
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
@@ -81,17 +81,16 @@ def track_loan_behaviour(
     reading earlier entries. Its ``batch_id`` keeps a repeated batch from being added twice.
     """
     entries = clean_trans(raw_entries).select("account_id", "date", *ENTRY_COLUMNS)
-    table = KeyedTable(warehouse, BEHAVIOUR, *BEHAVIOUR_KEY)
+    table = RevisedTable(warehouse, BEHAVIOUR, *BEHAVIOUR_KEY)
     template = _stored_behaviour(behaviour_totals(no_rows(entries), no_rows(loan)), 0)
-    table.prepare(template)
+    table.start_from(lambda: no_rows(template))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(behaviour_totals(batch, loan))
-        parts = table.parts_of(arrived)
-        stored = table.read(parts)
-        if of_batch(stored, batch_id).isEmpty():
-            totals = stack([stored.select(f"{TOTALS}.*"), arrived])
-            table.rewrite(parts, _stored_behaviour(totals, batch_id))
+        stored = materialize(table.matching(arrived))
+        totals = stack([stored.select(f"{TOTALS}.*"), arrived])
+        unapplied = totals.join(of_batch(stored, batch_id), list(BEHAVIOUR_KEY), "left_anti")
+        table.upsert(_stored_behaviour(unapplied, batch_id))
 
     return start(entries, on_batch, warehouse, BEHAVIOUR, interval)
 
@@ -109,6 +108,6 @@ def _alerts(overdrafts: DataFrame, loans: DataFrame) -> DataFrame:
 
 
 def _stored_behaviour(totals: DataFrame, batch_id: int) -> DataFrame:
-    kept_totals = F.struct(*totals.columns).alias(TOTALS)
-    features = add_behaviour_totals(totals).select(*behaviour_columns(), kept_totals)
+    added = add_behaviour_totals(totals)
+    features = added.select(*behaviour_columns(), F.struct(*added.columns).alias(TOTALS))
     return in_batch(features, batch_id)

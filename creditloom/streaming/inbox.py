@@ -6,36 +6,45 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.schemas import source_schema
 from creditloom.sources.tables import read_table, table_path
+from creditloom.storage import files
 from creditloom.storage.warehouse import Warehouse
 
 _FEWEST_BATCHES = 3
-_INBOX_FILES = 12
+_FEWEST_PIECES = 12
+_MOST_ROWS_PER_PIECE = 4_000_000
 _MOST_FILES_PER_BATCH = 10_000
 
 
 def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """A stream of the Parquet files that arrive in a folder, with a source table's schema."""
     reader = spark.readStream.schema(source_schema(table))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    # By default Spark ignores a new file whose time stamp is a week behind the newest one.
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(folder)
 
 
 def replay(source: str, table: str, warehouse: Warehouse) -> DataFrame:
-    """A source table as a stream of several batches, to backfill a continuous job.
+    """A source table as a stream of several batches, however few files it has.
 
-    A table of many files is read in place. One with too few is first split into an inbox, which
-    stays in the warehouse so that a restart finds the same files.
+    Every source file that the warehouse has not seen yet is split into pieces in its inbox, exactly
+    once. Files that are small enough already are better read in place, by :func:`read_inbox`.
     """
-    spark, inbox = warehouse.spark, f"_inbox/{table}"
-    rows, folder = read_table(spark, source, table), table_path(source, table)
-    if not warehouse.has(inbox) and len(rows.inputFiles()) < _FEWEST_BATCHES:
-        warehouse.replace(inbox, rows, rows_per_file=math.ceil(rows.count() / _INBOX_FILES))
-    if warehouse.has(inbox):
-        rows, folder = warehouse.read(inbox), warehouse.path(inbox)
-    return read_inbox(spark, folder, table, _files_per_batch(len(rows.inputFiles())))
-
-
-def _files_per_batch(files: int) -> int:
+    spark, inbox = warehouse.spark, warehouse.path(f"_inbox/{table}")
+    rows = read_table(spark, source, table).count()
+    # As a pattern, the path may name one file as well as a folder.
+    folder, _, name = table_path(source, table).rpartition("/")
+    (
+        read_inbox(spark, f"{folder}/{{{name}}}", table, _MOST_FILES_PER_BATCH)
+        .writeStream.trigger(availableNow=True)
+        .option("maxRecordsPerFile", min(rows // _FEWEST_PIECES + 1, _MOST_ROWS_PER_PIECE))
+        .start(f"{inbox}/pieces", "parquet", checkpointLocation=f"{inbox}/progress")
+        .awaitTermination()
+    )
+    pieces = files.count_matching(spark, f"{inbox}/pieces/*.parquet")
+    return read_inbox(spark, f"{inbox}/pieces", table, _files_per_batch(pieces))
+
+
+def _files_per_batch(pieces: int) -> int:
     """Even shares, but enough batches to save progress by, and none too large to repeat."""
-    leaving_a_last_batch = (files - 1) // (_FEWEST_BATCHES - 1)
-    even_share = math.ceil(files / _FEWEST_BATCHES)
+    leaving_a_last_batch = (pieces - 1) // (_FEWEST_BATCHES - 1)
+    even_share = math.ceil(pieces / _FEWEST_BATCHES)
     return max(min(even_share, leaving_a_last_batch, _MOST_FILES_PER_BATCH), 1)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creditloom.cleaning.bank import Bank
 from creditloom.plans.ledger import StoredLedger
-from creditloom.storage.warehouse import PARTITION, Warehouse
+from creditloom.storage.warehouse import Warehouse
 from creditloom.streaming import accounts, ledger
 from creditloom.streaming.batches import BATCH
 
@@ -30,7 +30,7 @@ def _apply_feed(
 
 
 def _stored(name: str) -> Callable[[Warehouse], DataFrame]:
-    return lambda warehouse: warehouse.read(name).drop(PARTITION, BATCH, accounts.TOTALS)
+    return lambda warehouse: warehouse.read(name).drop(BATCH, accounts.TOTALS)
 
 
 STREAMS = {
@@ -42,7 +42,7 @@ STREAMS = {
     "upsert": Stream(
         reads="trans_feed",
         start=_apply_feed,
-        result=lambda warehouse: StoredLedger(warehouse).read().drop("delivered_at"),
+        result=lambda warehouse: StoredLedger(warehouse).read().drop("delivered_at", "origin"),
     ),
     "lateness": Stream(
         reads="trans_feed",

@@ -9,7 +9,7 @@ from creditloom.functions.numbers import or_zero
 from creditloom.operators.frames import date_parsed_once, stack
 from creditloom.operators.measures import count_of, count_where, highest, measured, merged, total
 from creditloom.plans.ledger import StoredLedger
-from creditloom.storage.keyed import KeyedTable
+from creditloom.storage.keyed import GrowingTable
 from creditloom.storage.warehouse import Warehouse
 from creditloom.streaming.batches import in_batch, of_batch, start
 
@@ -29,7 +29,7 @@ def ingest_entries(
     Entries that lack an id, account or date go to ``ingest_rejects``. Copies are recognised by
     looking their id up in the stored ledger, so they can come any time apart and no state grows.
     """
-    ledger = KeyedTable(warehouse, INGESTED, "trans_id")
+    ledger = GrowingTable(warehouse, INGESTED, "trans_id")
     ledger.prepare(clean_trans(raw_entries))
 
     def on_batch(raw: DataFrame, batch_id: int) -> None:
@@ -46,7 +46,7 @@ def apply_feed(
     """Upsert each batch of a feed into a started ledger. No version replaces a newer one."""
 
     def on_batch(feed: DataFrame, _batch_id: int) -> None:
-        ledger.revise(feed)
+        ledger.merge(feed)
 
     return start(clean_trans(raw_feed), on_batch, ledger.warehouse, "ledger", interval)
 
@@ -77,7 +77,7 @@ def monitor_feed(
     def by_day(rows: DataFrame, aggregates: list[Column], batch_id: int) -> DataFrame:
         return in_batch(rows.groupBy("delivery_day").agg(*aggregates), batch_id)
 
-    receipts = KeyedTable(warehouse, RECEIPTS, "feed_id")
+    receipts = GrowingTable(warehouse, RECEIPTS, "feed_id")
     receipts.prepare(in_batch(records, 0))
     warehouse.recover(LATENESS)
     warehouse.create(LATENESS, by_day(records, measured(measures), 0).schema)
@@ -86,7 +86,7 @@ def monitor_feed(
         days = warehouse.read(LATENESS)
         if of_batch(days, batch_id).isEmpty():
             receipts.insert_new(in_batch(batch, batch_id))
-            first_seen = of_batch(receipts.read(receipts.parts_of(batch)), batch_id)
+            first_seen = of_batch(receipts.read(), batch_id)
             days = stack([days, by_day(first_seen, measured(measures), batch_id)])
             warehouse.rewrite(LATENESS, by_day(days, merged(measures), batch_id))
 

@@ -51,13 +51,20 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 
 @pytest.fixture(scope="session")
-def small_sample() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def large_sample() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def small_sample(samples: Path) -> str:
+    return str(samples / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def large_sample(samples: Path) -> str:
+    return str(samples / "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.operators.frames import constant_rows
-from creditloom.storage.keyed import PART_SIZE_SETTING
+from creditloom.storage.keyed import COMPACTION_SETTING
 from creditloom.storage.sizes import SKEW_THRESHOLD_SETTING
 
-# Settings that make small tables take the paths of large ones: salts, parts and no broadcasts.
+# Settings that make small tables take the paths of large ones: salts, compaction, no broadcasts.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     SKEW_THRESHOLD_SETTING: "0",
-    PART_SIZE_SETTING: "16000",
+    COMPACTION_SETTING: "0",
 }
 
 

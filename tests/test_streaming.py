@@ -1,24 +1,39 @@
 """Streams that are stopped, restarted and given records in the worst order."""
 
+import os
 from datetime import date
+from itertools import product
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from creditloom import Warehouse
 from creditloom.cleaning.tables import clean_loan
+from creditloom.concurrency import side_by_side
 from creditloom.definitions import definition_sql
 from creditloom.operators.frames import constant_rows
 from creditloom.schemas import source_schema
-from creditloom.sources.tables import read_table, table_path
+from creditloom.sources.tables import table_path
 from creditloom.streaming import accounts, ledger, queries
 from creditloom.streaming.batches import BATCH
 from creditloom.streaming.inbox import read_inbox
+from tests.awkward_bank import write_tables
 from tests.comparison import assert_same_rows, run_sql
 from tests.helpers import stopping
 from tests.ledger_rows import delivery, entry, raw_loan
 
+# Each stream's source table, and a write that its second batch makes, by method and number.
+STREAMS = {
+    "stream_ledger_ingest": ("raw_trans", "append", 2),
+    "stream_feed_upsert": ("trans_feed", "append", 4),
+    "stream_feed_lateness": ("trans_feed", "rewrite", 2),
+    "stream_account_balances": ("raw_trans", "append", 2),
+    "stream_overdraft_alerts": ("raw_trans", "append", 2),
+    "stream_loan_behaviour": ("raw_trans", "append", 2),
+}
+
 
 @pytest.fixture
 def deliver(spark, tmp_path):
@@ -32,22 +47,11 @@ def deliver(spark, tmp_path):
     return add_file
 
 
-@pytest.mark.parametrize(
-    ("name", "last_write"),
-    [
-        ("stream_ledger_ingest", "append"),
-        ("stream_feed_upsert", "rewrite"),
-        ("stream_feed_lateness", "rewrite"),
-        ("stream_account_balances", "rewrite"),
-        ("stream_overdraft_alerts", "append"),
-        ("stream_loan_behaviour", "rewrite"),
-    ],
-)
-def test_a_batch_that_was_written_but_not_confirmed_counts_once(
-    spark, warehouse, awkward, name, last_write
-):
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_batch_that_was_written_but_not_confirmed_counts_once(spark, warehouse, awkward, name):
     job = getattr(queries, name)
-    second_batch_written = stopping(Warehouse, last_write, call=2, after=True)
+    second_batch_written = stopping(Warehouse, *STREAMS[name][1:], after=True)
     with second_batch_written, pytest.raises(StreamingQueryException):
         job(spark, awkward, warehouse.root)
     [confirmed] = Path(warehouse.root).glob("_progress/*/commits")
@@ -58,14 +62,31 @@ def test_a_batch_that_was_written_but_not_confirmed_counts_once(
     assert_same_rows(result.toArrow(), run_sql(definition_sql(name), awkward))
 
 
-def test_a_table_of_many_files_is_replayed_in_place(spark, warehouse, awkward, tmp_path):
-    source = str(tmp_path / "source")
-    entries = read_table(spark, awkward, "raw_trans")
-    entries.repartition(5).write.parquet(table_path(source, "raw_trans"))
-    balances = queries.stream_account_balances(spark, source, warehouse.root)
-    assert not warehouse.has("_inbox/raw_trans")
-    expected = run_sql(definition_sql("stream_account_balances"), awkward)
-    assert_same_rows(balances.toArrow(), expected)
+def test_a_restart_sees_a_new_source_file_however_many_there_were(spark, tmp_path_factory):
+    entries = [entry(key, key % 4, f"00{key + 1:02}01", -key) for key in range(12)]
+    tables = {
+        "raw_loan": [raw_loan(account, account, "000615") for account in range(4)],
+        "raw_trans": entries,
+        "trans_feed": [delivery(key, key + 1, entry(key * 2, 9, "", 1)) for key in range(12)],
+    }
+    cases = [(*case, tmp_path_factory.mktemp("source")) for case in product(STREAMS, (1, 2, 3))]
+
+    def run_twice(case):
+        name, files, folder = case
+        source, target = write_tables(folder, tables), str(folder / "warehouse")
+        expected = run_sql(definition_sql(name), source)
+        table = Path(table_path(source, STREAMS[name][0]))
+        rows = pq.read_table(table)
+        table.unlink()
+        table.mkdir()
+        for number in range(files):
+            pq.write_table(rows[number : number + 1], table / f"{number}.parquet")
+        getattr(queries, name)(spark, source, target)
+        pq.write_table(rows[files:], table / "old_but_new.parquet")
+        os.utime(table / "old_but_new.parquet", (10**9, 10**9))
+        assert_same_rows(getattr(queries, name)(spark, source, target).toArrow(), expected)
+
+    side_by_side(spark, run_twice, cases)
 
 
 def test_ingest_drops_late_copies_and_keeps_rejects(warehouse, deliver):

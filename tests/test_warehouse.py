@@ -9,29 +9,28 @@ from pyspark.sql import functions as F
 
 from creditloom import Warehouse
 from creditloom.operators.frames import constant_rows
-from creditloom.storage.keyed import KEY_RUN_BITS, PART_SIZE_SETTING, KeyedTable
+from creditloom.storage.keyed import COMPACTION_SETTING, GrowingTable, RevisedTable
 from creditloom.storage.scratch import materialize, scratch_scope, shared_folder
 from creditloom.storage.warehouse import IncompleteTableError
-from tests.helpers import StoppedError, stopping
-
-RUN = 1 << KEY_RUN_BITS
+from tests.helpers import StoppedError, plan_of, stopping
 
 
 def values(spark, *pairs):
     return constant_rows(spark, pairs, "id long, value string")
 
 
-def data_files(warehouse, name):
-    return set(Path(warehouse.path(name)).rglob("*.parquet"))
+def data_files(warehouse):
+    return set(Path(warehouse.root).rglob("*.parquet"))
+
+
+def size_of(paths):
+    return sum(path.stat().st_size for path in paths)
 
 
 @pytest.fixture
-def keyed(spark, warehouse, configure):
-    """A table with one row in each of three parts."""
-    configure({PART_SIZE_SETTING: 10})
-    stored = KeyedTable(warehouse, "keyed", "id")
-    stored.start_from(lambda: values(spark, (0, "a"), (RUN, "b"), (2 * RUN, "c")))
-    configure({PART_SIZE_SETTING: 10**6})
+def revised(spark, warehouse):
+    stored = RevisedTable(warehouse, "revised", "id")
+    stored.start_from(lambda: values(spark, (1, "a"), (2, "b"), (3, "c")))
     return stored
 
 
@@ -77,53 +76,73 @@ def test_a_waiting_change_is_not_applied_over_a_replacement(spark, warehouse):
     assert warehouse.read("numbers").count() == 2
 
 
-@pytest.mark.usefixtures("keyed")
 def test_registered_tables_answer_sql_with_their_latest_content(spark, warehouse):
+    warehouse.put_part("monthly", 7, spark.range(2))
     for rows in (3, 4):
         warehouse.replace("order", spark.range(rows))
         warehouse.register("registered")
         assert spark.sql("SELECT * FROM registered.order").count() == rows
-    assert spark.table("registered.keyed").count() == 3
+    assert spark.table("registered.monthly").count() == 2
+
+
+def test_every_reader_sees_each_change_at_once_and_none_sees_compaction(spark, warehouse, revised):
+    warehouse.register("live")
+
+    def assert_content(*rows):
+        assert sorted(spark.sql("SELECT * FROM live.revised").collect()) == list(rows)
+        assert sorted(Warehouse(spark, warehouse.root).read("revised").collect()) == list(rows)
 
+    assert_content((1, "a"), (2, "b"), (3, "c"))
+    revised.upsert(values(spark, (1, "new"), (4, "added")), removing=values(spark, (2, "")))
+    assert_content((1, "new"), (3, "c"), (4, "added"))
+    revised.upsert(values(spark, (1, None), (2, "back")), removing=values(spark, (4, "")))
+    assert_content((1, None), (2, "back"), (3, "c"))
+    revised.compact()
+    assert_content((1, None), (2, "back"), (3, "c"))
+    assert warehouse.tables() == ["revised"]
 
-def test_an_upsert_rewrites_only_the_parts_that_it_touches(spark, warehouse, keyed):
-    before = data_files(warehouse, "keyed")
-    keyed.upsert(values(spark, (RUN, "new"), (RUN + 1, "added")))
-    assert dict(keyed.read().collect()) == {0: "a", RUN: "new", RUN + 1: "added", 2 * RUN: "c"}
-    assert {path.parent.name for path in before - data_files(warehouse, "keyed")} == {"part=1"}
 
+def test_a_scattered_change_writes_little_until_changes_have_piled_up(spark, warehouse, configure):
+    configure({COMPACTION_SETTING: 0})
+    rows = spark.range(50_000, numPartitions=2).withColumn("value", F.xxhash64("id"))
+    stored = RevisedTable(warehouse, "large", "id")
+    stored.start_from(lambda: rows)
+    before = data_files(warehouse)
+    stored.upsert(rows.where("id % 1000 = 0").withColumn("value", F.lit(0)))
+    assert before < data_files(warehouse)
+    assert size_of(data_files(warehouse) - before) < size_of(before) / 50
 
-def test_a_part_can_lose_its_last_row(spark, keyed):
-    keyed.upsert(values(spark, (0, "new")), replacing=values(spark, (0, ""), (RUN, "")))
-    assert sorted(keyed.read().collect()) == [(0, "new"), (2 * RUN, "c")]
+    stored.upsert(rows.where("id % 2 = 1"))
+    assert not before & data_files(warehouse)
+    assert stored.read().selectExpr("count(*)", "count_if(value = 0)").first() == (50_000, 50)
 
 
-def test_an_upsert_that_stops_midway_is_finished_by_the_next_writer(spark, keyed):
-    change = values(spark, (0, "new"))
-    with stopping(Warehouse, "_store_parts"), pytest.raises(StoppedError):
-        keyed.upsert(change)
-    keyed.prepare(change)
-    assert sorted(keyed.read().collect()) == [(0, "new"), (RUN, "b"), (2 * RUN, "c")]
+@pytest.mark.parametrize("call", [1, 2])
+def test_a_compaction_that_stops_midway_is_finished_by_the_next_writer(spark, revised, call):
+    revised.upsert(values(spark, (1, "new")), removing=values(spark, (2, "")))
+    with stopping(Warehouse, "_note_schema", call), pytest.raises(StoppedError):
+        revised.compact()
+    revised.start_from(lambda: values(spark))
+    assert sorted(revised.read().collect()) == [(1, "new"), (3, "c")]
 
 
-def test_what_a_killed_append_left_behind_is_never_added(spark, warehouse, keyed):
-    row = values(spark, (1, "once"))
+def test_what_a_killed_append_left_behind_is_never_added(spark, warehouse):
+    growing, row = GrowingTable(warehouse, "growing", "id"), values(spark, (1, "once"))
+    growing.prepare(row)
     finished_task = "_temporary/0/task_202001010000000000_0001_m_000000"
-    row.write.parquet(f"{warehouse.path('keyed')}/{finished_task}/part=0")
-    keyed.insert_new(row)
-    assert keyed.read().where("id = 1").count() == 1
+    row.write.parquet(f"{warehouse.path('growing')}/{finished_task}")
+    growing.insert_new(row)
+    assert growing.read().count() == 1
 
 
-def test_a_growing_table_is_split_and_still_finds_its_keys(spark, warehouse, configure):
-    configure({PART_SIZE_SETTING: 1000})
-    rows = spark.range(-5 * RUN, 5 * RUN, RUN // 128)
-    growing = KeyedTable(warehouse, "growing", "id")
+def test_a_growing_table_adds_each_key_once_and_looks_keys_up_by_ranges(spark, warehouse):
+    rows = spark.range(-62, 63).selectExpr("shiftleft(bigint(signum(id)), int(abs(id))) AS id")
+    growing = GrowingTable(warehouse, "growing", "id")
     growing.prepare(rows)
-    assert growing.parts_of(rows) == [0]
-    growing.insert_new(rows.union(rows))
-    assert len(growing.parts_of(rows)) > 1
+    growing.insert_new(rows.where("id > 0").union(rows.where("id > 9")))
     growing.insert_new(rows)
     assert sorted(growing.read().collect()) == rows.collect()
+    assert "GreaterThanOrEqual(id,4)" in plan_of(growing.matching(spark.range(4, 5)))
 
 
 def test_working_data_goes_to_the_shared_folder(spark):
