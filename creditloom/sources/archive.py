@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.schemas import KINDS
+from creditloom.sources.extracts import NOT_BLANK
 from creditloom.sources.tables import read_table
 from creditloom.storage.scratch import scratch_folder
 from creditloom.storage.sizes import input_bytes, shuffle_partitions
@@ -13,20 +14,18 @@ from creditloom.storage.sizes import input_bytes, shuffle_partitions
 _FEWEST_LINES_PER_PIECE = 20_000
 _MOST_LINES_PER_PIECE = 2_000_000
 _STORED_BYTES_PER_LINE = 16
-_STAND_IN_HEADER = "header"
-_NOT_BLANK = r"[^\x00-\x20]"
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """The archived lines that a load turns into rows: all but headers and blank lines."""
-    return lines.where((F.col("line_no") > 1) & F.col("line_text").rlike(_NOT_BLANK))
+    return lines.where((F.col("line_no") > 1) & F.col("line_text").rlike(NOT_BLANK))
 
 
 def write_extract_files(lines: DataFrame, folder: str, lines_per_piece: int) -> None:
     """Write archived lines into a new extract folder, with their order and line endings.
 
     A long file is written as several pieces, so that no task has to hold all of it. Each piece
-    starts with the file's header, or with a stand-in if that line is blank or lost.
+    starts with the file's header, or with a blank line if that is lost.
     """
     piece = ["kind", "file", "piece"]
     # File names are hashed because they need not be valid names on the target file system.
@@ -34,12 +33,12 @@ def write_extract_files(lines: DataFrame, folder: str, lines_per_piece: int) ->
     body = lines.where(F.col("line_no") > 1).withColumn(
         "piece", F.floor((F.col("line_no") - 2) / lines_per_piece)
     )
-    first_lines = lines.where((F.col("line_no") == 1) & F.col("line_text").rlike(_NOT_BLANK))
+    first_lines = lines.where(F.col("line_no") == 1)
     headers = (
         body.select(piece)
         .distinct()
         .join(first_lines, ["kind", "file"], "left")
-        .fillna({"line_no": 1, "line_text": _STAND_IN_HEADER})
+        .fillna({"line_no": 1, "line_text": ""})
     )
     ordered = headers.unionByName(body).repartition(*piece).sortWithinPartitions(*piece, "line_no")
     ordered.select(*piece, "line_text").write.partitionBy(piece).text(folder)

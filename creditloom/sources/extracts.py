@@ -1,13 +1,13 @@
 """Reading the bank's semicolon-delimited extract files.
 
 An extract folder holds, for each kind, files or subfolders named after it: ``trans.asc``,
-``trans_00001.asc``, ``trans/`` or ``kind=trans/``. Every file starts with a header line, which is
-skipped; fields bind by position to the declared columns. Large files are read in parallel splits.
+``trans_00001.asc``, ``trans/`` or ``kind=trans/``. Line 1 of every file is its header, even a
+blank one; fields bind by position to the declared columns. Large files are read in parallel splits.
 """
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import parse_number
@@ -20,6 +20,8 @@ from creditloom.storage import files
 QUOTED_KINDS = ("account", "client", "card")
 UNQUOTED_KINDS = tuple(kind for kind in KINDS if kind not in QUOTED_KINDS)
 
+NOT_BLANK = r"[^\x00-\x20]"
+
 _FIELD_AND_SEPARATOR = r'("[^"]*+(?:""[^"]*+)*+"|[^;]*+);'
 
 
@@ -83,11 +85,11 @@ def _read_lines(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     if not files.exists(spark, folder):
         raise FileNotFoundError(f"There is no extract folder {folder}.")
     pattern = f"{folder}/{{{kind},{kind}[._]*,kind={kind}}}"
-    if not files.any_matches(spark, pattern):
+    if not files.count_matching(spark, pattern):
         return constant_rows(spark, [], "line string")
-    # The CSV source skips each file's header and blank lines. It is given a separator and a
-    # quote that no line can hold, because its own splitting mishandles stray carriage returns.
-    return spark.read.csv(
+    # The CSV source skips blank lines and each file's first other line. It is given a separator
+    # and a quote that no line can hold, as its own splitting mishandles stray carriage returns.
+    lines = spark.read.csv(
         pattern,
         schema="line string",
         header=True,
@@ -96,3 +98,21 @@ def _read_lines(spark: SparkSession, folder: str, kind: str) -> DataFrame:
         quote="\n",
         recursiveFileLookup=True,
     )
+    return stack([lines, *_lines_taken_for_headers(spark, pattern)])
+
+
+def _lines_taken_for_headers(spark: SparkSession, pattern: str) -> list[DataFrame]:
+    """The first data line of each file whose line 1 is blank, if there are such files."""
+    text = spark.read.text(pattern, lineSep="\n", recursiveFileLookup=True)
+    file = F.col("_metadata.file_path")
+
+    def by_file(wanted: Column) -> GroupedData:
+        first_splits = text.where((F.col("_metadata.file_block_start") == 0) & wanted)
+        place = F.monotonically_increasing_id().alias("place")
+        return first_splits.select(file.alias("file"), place, "value").groupBy("file")
+
+    place_of_data = F.when(F.col("value").rlike(NOT_BLANK), F.col("place"))
+    starts = by_file(F.lit(True)).agg((F.min("place") < F.min(place_of_data)).alias("blank"))
+    headless = [row.file for row in starts.where("blank").collect()]
+    first_data = F.min_by("value", place_of_data).alias("line")
+    return [by_file(file.isin(headless)).agg(first_data).drop("file")] if headless else []

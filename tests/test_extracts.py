@@ -116,3 +116,13 @@ def test_a_long_archived_file_is_restored_in_pieces_with_its_header(spark, tmp_p
         b"1\r\n6\r\n",
         b"header\n7\n",
     ]
+
+
+@pytest.mark.parametrize("first_line", [b"\n", b"\r\n", b"  \n\n"])
+def test_a_blank_first_line_is_the_header(spark, tmp_path, configure, first_line):
+    configure({"spark.sql.files.maxPartitionBytes": 16})
+    (tmp_path / "disp_1.asc").write_bytes(first_line + b"1;1;1;OWNER\n\n\n\n\n\n2;2;2;OWNER\n")
+    (tmp_path / "disp_2 b.asc").write_bytes(first_line + b"3;3;3;OWNER\n")
+    (tmp_path / "disp_3.asc").write_bytes(b"0;0;0;header\n4;4;4;OWNER\n")
+    rows = read_fields(spark, str(tmp_path), "disp").collect()
+    assert sorted(row.disp_id for row in rows) == ["1", "2", "3", "4"]
