@@ -1,10 +1,12 @@
 WITH typed AS (
     SELECT
         district_id,
+        a2,
+        a3,
         map(list(measure), list(TRY_CAST(round(number) AS INTEGER))) AS whole,
         map(list(measure), list(TRY_CAST(round(number, 2) AS DECIMAL(12, 2)))) AS rate
     FROM district_numbers
-    GROUP BY district_id
+    GROUP BY line, district_id, a2, a3
 )
 SELECT
     district_id,
@@ -22,5 +24,4 @@ SELECT
     whole['a14'] AS a14,
     whole['a15'] AS a15,
     whole['a16'] AS a16
-FROM raw_district
-JOIN typed USING (district_id)
+FROM typed

@@ -7,10 +7,10 @@ from creditloom.cleaning.bank import Bank
 from creditloom.functions.banking import is_owner
 from creditloom.functions.dates import calendar_age
 from creditloom.functions.numbers import or_zero, rounded_ratio
-from creditloom.operators.frames import having
+from creditloom.operators.frames import having, stack
 from creditloom.operators.measures import count_of, total
 from creditloom.operators.point_in_time import totals_as_of, with_next_day
-from creditloom.operators.skew import spread_join
+from creditloom.operators.skew import pair_join, spread_join
 
 
 def district_demographics(district: DataFrame) -> DataFrame:
@@ -39,17 +39,20 @@ def owner_profiles(bank: Bank) -> DataFrame:
     return owners.select("account_id", *traits).distinct()
 
 
+def applicants(bank: Bank) -> DataFrame:
+    """The distinct combinations of gender, age and home district among each loan's owners."""
+    dates = bank.loan.select("loan_id", "account_id", "date")
+    loans = pair_join(dates, owner_profiles(bank), "account_id")
+    age = calendar_age("date", "born").alias("aplicant_age")
+    return loans.select("loan_id", "gender", age, "district_id").distinct()
+
+
 def applicant_features(bank: Bank, demographics: DataFrame) -> DataFrame:
     """Gender, age and home-district demographics of the owners of each loan's account.
 
     Owners who are alike in these share a row. The age ignores whether the birthday has passed.
     """
-    dates = bank.loan.select("loan_id", "account_id", "date")
-    loans = spread_join(dates, owner_profiles(bank), "account_id")
-    applicants = loans.select(
-        "loan_id", "gender", calendar_age("date", "born").alias("aplicant_age"), "district_id"
-    ).distinct()
-    return spread_join(applicants, demographics, "district_id").select(
+    return spread_join(applicants(bank), demographics, "district_id").select(
         "loan_id", "gender", "aplicant_age", *demographics.columns
     )
 
@@ -58,26 +61,29 @@ def district_debt_service(bank: Bank, demographics: DataFrame) -> DataFrame:
     """Mean instalment over average salary (``gds``) for each district with loans and residents.
 
     Loans belong to the district of their account. All of them count, whatever their date, so as
-    a feature this looks ahead; :func:`point_in_time_debt_service` does not.
+    a feature this looks ahead; :func:`point_in_time_debt_service` does not. A district on several
+    lines gets a row for each, and its ``gds`` uses the highest of their salaries.
     """
     by_account = bank.loan.groupBy("account_id").agg(
         F.sum("payments").alias("instalments"), F.count("payments").alias("loans")
     )
-    by_district = (
-        spread_join(bank.account.select("account_id", "district_id"), by_account, "account_id")
+    lent = spread_join(bank.account.select("account_id", "district_id"), by_account, "account_id")
+    residents = bank.client.select("district_id", F.lit(True).alias("inhabited"))
+    ratios = (
+        stack([lent, residents, demographics.select("district_id", "avgsal")])
         .groupBy("district_id")
-        .agg(F.sum("instalments").alias("instalments"), F.sum("loans").alias("loans"))
-    )
-    inhabited = bank.client.select("district_id").distinct()
-    return (
-        by_district.join(inhabited, "district_id", "left_semi")
-        .join(demographics, "district_id")
-        .select(
-            "district_id",
-            _debt_service().alias("gds"),
-            "urbanratio",
-            ((F.col("un95") + F.col("un96")) / 2).cast("decimal(17,6)").alias("avgunemprate"),
+        .agg(
+            *(F.sum(name).alias(name) for name in ("instalments", "loans")),
+            *(F.max(name).alias(name) for name in ("inhabited", "avgsal")),
         )
+        .where(F.isnotnull("loans") & F.col("inhabited"))
+        .select("district_id", _debt_service().alias("gds"))
+    )
+    return ratios.join(demographics, "district_id").select(
+        "district_id",
+        "gds",
+        "urbanratio",
+        ((F.col("un95") + F.col("un96")) / 2).cast("decimal(17,6)").alias("avgunemprate"),
     )
 
 

@@ -100,15 +100,16 @@ class FeatureSet:
     @_feature_table
     def training_dataset(self) -> DataFrame:
         """The label and the 27 features."""
-        return training.training_dataset(
-            behaviour=self.loan_behaviour,
-            accounts=self.account_features,
-            applicants=self.rated_applicants,
-            cards=self.cards_before_loan,
-        )
+        if self.store:
+            cards = self.cards_before_loan.groupBy("loan_id").count().toDF("loan_id", "cards")
+            accounts = self.account_features.join(cards, "loan_id", "left")
+        else:
+            accounts = holders.account_facts(self.bank)
+        return training.training_dataset(self.loan_behaviour, accounts, self.rated_applicants)
 
     @cached_property
     def rated_applicants(self) -> DataFrame:
         """The applicants whose home district has a debt-service row, with it. Never stored."""
-        ratios = self.district_debt_service.drop("urbanratio")
-        return bounded_join(self.applicant_features, ratios, "district_id", self.bank.district)
+        applicants = self.applicant_features.drop("urbanratio")
+        ratios = self.district_debt_service
+        return bounded_join(applicants, ratios, "district_id", self.bank.district)

@@ -1,13 +1,15 @@
 """A loan's history: the ledger entries of its account that are dated strictly before it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.banking import default_label, is_overdrawn
 from creditloom.functions.numbers import flag
 from creditloom.operators.measures import Measures, measured, merged
 from creditloom.operators.point_in_time import join_before, with_next_anchor
-from creditloom.operators.skew import spread_join
+from creditloom.operators.skew import salted_join
+
+_ANY_DAY = -(1 << 31)
 
 
 def transactions_before_loan(trans: DataFrame, loan: DataFrame) -> DataFrame:
@@ -56,17 +58,30 @@ def distinct_history_entries(trans: DataFrame, loan: DataFrame, *columns: str) -
 def monthly_history(entries: DataFrame, loan: DataFrame, measures: Measures) -> DataFrame:
     """The measures over history entries per loan and calendar ``month`` that has any.
 
-    Each row also has the loan's ``duration``, ``payments`` and 0/1 ``status``.
+    Each row also has the loan's ``duration``, ``payments`` and 0/1 ``status``. A loan is joined to
+    one total for each month of its account, and by its own date to that month's running total.
     """
-    month = F.trunc("date", "month").alias("month")
-    # The calendar bounds how many of these rows an account has, and so how many meet each loan.
-    months = entries.groupBy("account_id", "cutoff", month).agg(*measured(measures))
+    month, cutoff = F.trunc("date", "month").alias("month"), F.col("cutoff")
+    in_month = Window.partitionBy("account_id", "month").orderBy(cutoff)
+    so_far = {name: measure.merge(name).over(in_month) for name, measure in measures.items()}
+    last_day = F.least(F.date_sub("next_cutoff", 1), F.last_day("month"))
+    loan_days = F.when(F.isnull("next_cutoff"), F.array(F.lit(_ANY_DAY))).otherwise(
+        F.sequence(F.unix_date(cutoff), F.unix_date(last_day))
+    )
+    totals = (
+        entries.groupBy("account_id", "cutoff", month)
+        .agg(*measured(measures))
+        .withColumns({**so_far, "next_cutoff": F.lead(cutoff).over(in_month)})
+        .withColumn("day", F.explode(loan_days))
+    )
     terms = loan.select(
-        "loan_id", "account_id", "date", "duration", "payments", default_label().alias("status")
+        *("loan_id", "account_id", "date", "duration", "payments"),
+        default_label().alias("status"),
+        F.explode(F.array(F.lit(_ANY_DAY), F.unix_date("date"))).alias("day"),
     )
     return (
-        spread_join(terms, months, "account_id")
-        .where(F.col("cutoff") <= F.col("date"))
+        salted_join(terms, totals, ["account_id", "day"])
+        .where(cutoff <= F.col("date"))
         .groupBy("loan_id", "month")
         .agg(*_loan_terms(), *merged(measures))
     )

@@ -3,67 +3,78 @@
 Repeated input rows count again throughout this module.
 """
 
-from functools import partial
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.cleaning.bank import Bank
 from creditloom.functions.banking import is_owner
-from creditloom.functions.numbers import flag
-from creditloom.operators.frames import having
+from creditloom.functions.numbers import flag, or_zero
+from creditloom.operators.frames import having, repeated, stack
 from creditloom.operators.measures import total
 from creditloom.operators.point_in_time import totals_as_of, with_next_day
-from creditloom.operators.skew import salted_join, spread_join
+from creditloom.operators.skew import pair_join, spread_join
+
+_BEFORE_ALL_DATES = date(1800, 1, 1)
 
 
 def cards_before_loan(bank: Bank) -> DataFrame:
     """One row per loan and card that was issued earlier to a known holder of its account."""
-    held = spread_join(bank.card.drop("type"), bank.disp.drop("type"), "disp_id")
-    known = spread_join(held, bank.client.select("client_id"), "client_id")
-    pairs = spread_join(known, bank.loan.select("loan_id", "account_id", "date"), "account_id")
+    held = spread_join(bank.card, _holdings(_rights(bank)), "disp_id")
+    cards = repeated(held, F.col("holdings"), "copy").select("card_id", "account_id", "issued")
+    pairs = pair_join(cards, bank.loan.select("loan_id", "account_id", "date"), "account_id")
     return pairs.where(F.col("issued") < F.col("date")).select("card_id", "loan_id", "account_id")
 
 
-def prior_card_counts(bank: Bank) -> DataFrame:
-    """How many ``cards`` rows :func:`cards_before_loan` has per loan, without forming them."""
-    rights = having(_rights(bank), "client_rows").select(
-        "disp_id", "account_id", (F.col("disp_rows") * F.col("client_rows")).alias("holdings")
-    )
-    issues = bank.card.select("disp_id", F.col("issued").alias("date"))
-    cards = spread_join(issues, rights, "disp_id")
-    loans = bank.loan.select("loan_id", "account_id", "date")
-    measures = {"cards": total("holdings")}
-    counted = totals_as_of(with_next_day(cards), loans, "account_id", measures)
-    return having(counted, "cards").groupBy("loan_id").agg(F.sum("cards").alias("cards"))
-
-
 def account_features(bank: Bank) -> DataFrame:
     """The holder count and account age of each loan that has an account and a known holder.
 
     ``yearswbank`` is in days. ``acholders`` is known holders times owners times earlier cards (at
-    least one), so it is the number of holders only with one owner and at most one card. The three
-    factors are counted apart and then multiplied.
+    least one), so it is the number of holders only with one owner and at most one card.
+    """
+    return account_facts(bank).drop("cards")
+
+
+def account_facts(bank: Bank) -> DataFrame:
+    """:func:`account_features` with each loan's number of earlier ``cards``, without pairing them.
+
+    Holders, owners and cards are totalled along each account's calendar, on which holders and
+    owners count from before all dates. The loans are joined to those totals once.
     """
-    disp_rows = F.col("disp_rows")
-    holders = (
-        _rights(bank)
-        .groupBy("account_id")
+    rights, always = _rights(bank), F.lit(_BEFORE_ALL_DATES)
+    issues = bank.card.select("disp_id", F.col("issued").alias("date"))
+    cards = with_next_day(spread_join(issues, _holdings(rights), "disp_id"))
+    measures = {
+        "holders": total(F.col("disp_rows") * F.col("client_rows")),
+        "owners": total("owner_rows"),
+        "cards": total("holdings"),
+    }
+    loans = bank.loan.select("loan_id", "account_id", F.col("date").alias("granted"))
+    loans = loans.withColumn("date", F.coalesce("granted", always))
+    facts = stack([cards, rights.withColumn("cutoff", always)])
+    counted = totals_as_of(facts, loans, "account_id", measures)
+
+    # A repeated account id can have several opening dates, but no more than the calendar has.
+    openings = bank.account.groupBy("account_id", F.col("date").alias("opened")).count()
+    openings = openings.groupBy("account_id").agg(
+        F.collect_list(F.struct("opened", "count")).alias("openings")
+    )
+    ages = (
+        spread_join(counted, openings, "account_id", "left")
+        .select("*", F.posexplode_outer("openings").alias("place", "opening"))
+        .groupBy("loan_id", F.datediff("granted", "opening.opened").alias("yearswbank"))
         .agg(
-            F.sum(disp_rows * F.col("client_rows")).alias("holders"),
-            F.sum("owner_rows").alias("owners"),
+            F.sum(F.col("opening.count") * F.col("holders") * F.col("owners")).alias("holdings"),
+            F.sum(F.when(or_zero("place") == 0, F.col("cards"))).alias("cards"),
         )
     )
-    openings = bank.account.groupBy("account_id", F.col("date").alias("opened")).count()
-    accounts = spread_join(openings, having(holders, "holders"), "account_id")
-    loans = spread_join(bank.loan.select("loan_id", "account_id", "date"), accounts, "account_id")
-    holdings = loans.groupBy("loan_id", F.datediff("date", "opened").alias("yearswbank")).agg(
-        F.sum(F.col("count") * F.col("holders") * F.col("owners")).alias("holdings")
-    )
-    return holdings.join(prior_card_counts(bank), "loan_id", "left").select(
+    cards = F.when(F.isnotnull("loan_id"), F.sum("cards").over(Window.partitionBy("loan_id")))
+    return having(ages.withColumn("cards", cards), "holdings").select(
         "loan_id",
         (F.col("holdings") * F.coalesce("cards", F.lit(1))).alias("acholders"),
         "yearswbank",
+        "cards",
     )
 
 
@@ -75,10 +86,10 @@ def loan_overview(bank: Bank, cards: DataFrame) -> DataFrame:
     clients = bank.client.select("client_id", F.col("client_id").alias("c_id"))
     accounts = bank.account.select("account_id", F.col("account_id").alias("known_account"))
     rights = bank.disp.select("account_id", "client_id")
-    with_all = partial(salted_join, how="left", skewed="both")
-    holders = with_all(rights, clients, "client_id").drop("client_id")
-    loans = with_all(bank.loan, with_all(accounts, holders, "account_id"), "account_id")
-    return with_all(loans, cards.drop("account_id"), "loan_id").select(
+    holders = pair_join(rights, clients, "client_id", "left").drop("client_id")
+    held = pair_join(accounts, holders, "account_id", "left")
+    loans = pair_join(bank.loan, held, "account_id", "left")
+    return pair_join(loans, cards.drop("account_id"), "loan_id", "left").select(
         "c_id",
         F.col("known_account").alias("account_id"),
         "loan_id",
@@ -91,6 +102,12 @@ def loan_overview(bank: Bank, cards: DataFrame) -> DataFrame:
     )
 
 
+def _holdings(rights: DataFrame) -> DataFrame:
+    """The rights of known clients, each with the number of its combinations of rows."""
+    holdings = (F.col("disp_rows") * F.col("client_rows")).alias("holdings")
+    return having(rights, "client_rows").select("disp_id", "account_id", holdings)
+
+
 def _rights(bank: Bank) -> DataFrame:
     """Each right to an account once, with how many rows state it and how many its client has."""
     rights = (

@@ -1,3 +1,8 @@
-SELECT * REPLACE (CAST(selfemprate * 0.001 AS DECIMAL(13, 3)) AS selfemprate)
-FROM (SELECT district_id, a10, a11, a12, a13, a14 FROM clean_district)
-    AS measures(district_id, urbanratio, avgsal, un95, un96, selfemprate)
+SELECT
+    district_id,
+    a10 AS urbanratio,
+    a11 AS avgsal,
+    a12 AS un95,
+    a13 AS un96,
+    CAST(a14 * 0.001 AS DECIMAL(13, 3)) AS selfemprate
+FROM clean_district

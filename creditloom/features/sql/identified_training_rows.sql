@@ -1,7 +1,7 @@
 -- The standard training set, with the loan that each row stems from.
 SELECT
     behaviour.*,
-    CAST(card_id IS NOT NULL AS INTEGER) AS ccflag,
+    CAST(cards_before_loan.loan_id IS NOT NULL AS INTEGER) AS ccflag,
     opening.* EXCLUDE (loan_id),
     gender,
     aplicant_age,

@@ -9,8 +9,8 @@ from creditloom.features.districts import district_debt_service, district_demogr
 from creditloom.functions.banking import age_bracket, is_owner
 from creditloom.functions.dates import completed_age
 from creditloom.functions.numbers import flag
-from creditloom.operators.frames import own_step
-from creditloom.operators.skew import bounded_join, salted_join, spread_join
+from creditloom.operators.frames import own_step, repeated
+from creditloom.operators.skew import bounded_join, spread_join
 
 LABEL = "status"
 
@@ -47,28 +47,29 @@ FEATURES = (
 NUMERIC_FEATURES = tuple(name for name in FEATURES if name != "gender")
 
 
-def training_dataset(
-    behaviour: DataFrame, accounts: DataFrame, applicants: DataFrame, cards: DataFrame
-) -> DataFrame:
+def training_dataset(behaviour: DataFrame, accounts: DataFrame, applicants: DataFrame) -> DataFrame:
     """The label and the 27 features, from the feature tables of a ``FeatureSet``.
 
-    ``applicants`` includes the debt service of their districts. A loan has one row per applicant
-    and earlier card, and none if it lacks a history, account features or an applicant.
+    ``accounts`` includes the number of earlier ``cards``, and ``applicants`` the debt service of
+    their districts. A loan has one row per applicant and earlier card, and none if it lacks a
+    history, account features or an applicant.
     """
     loans = own_step(behaviour).join(accounts, "loan_id").join(applicants, "loan_id")
-    card_flags = cards.select("loan_id", flag(F.isnotnull("card_id")).alias("ccflag"))
-    rows = salted_join(loans, card_flags, "loan_id", "left", skewed="right").fillna({"ccflag": 0})
-    return _with_age_bracket(rows).select(LABEL, *FEATURES)
+    flagged = _with_age_bracket(loans).withColumn("ccflag", flag(F.isnotnull("cards")))
+    return repeated(flagged, F.col("cards"), "card").select(LABEL, *FEATURES)
 
 
-def corrected_training_dataset(bank: Bank) -> DataFrame:
+def corrected_training_dataset(bank: Bank, loan: DataFrame | None = None) -> DataFrame:
     """The training set with at most one row per loan, which also gives its ``loan_id``.
 
     Repeated records count once, and the applicant is the known owner with the lowest client id.
     ``acholders`` is the true number of holders, ``sact_int_count`` that of penalty entries, and
     ``aplicant_age`` is in completed years. Pass a bank that was cleaned with ``corrected=True``,
     so that junk in the district statistics is missing instead of zero.
+
+    With ``loan``, those loans are described in place of the bank's, which still decide ``gds``.
     """
+    loan = bank.loan if loan is None else loan
     once = Bank(lambda kind: bank.table(kind).distinct())
     demographics = district_demographics(bank.district)
     debt_service = district_debt_service(once, demographics).drop("urbanratio")
@@ -78,7 +79,8 @@ def corrected_training_dataset(bank: Bank) -> DataFrame:
     held = _account_holders(bank).join(openings, "account_id")
     applicants = spread_join(held, once.client, "client_id")
     accounts = bounded_join(applicants, districts, "district_id", bound=demographics)
-    loans = spread_join(once.loan.select("loan_id", "account_id", "date"), accounts, "account_id")
+    dates = loan.distinct().select("loan_id", "account_id", "date")
+    loans = spread_join(dates, accounts, "account_id")
     described = loans.withColumns(
         {
             "ccflag": flag(F.col("first_card") < F.col("date")),
@@ -86,7 +88,7 @@ def corrected_training_dataset(bank: Bank) -> DataFrame:
             "aplicant_age": completed_age("date", "birth_date"),
         }
     )
-    behaviour = distinct_loan_behaviour(bank.trans, bank.loan, count_penalties=True)
+    behaviour = distinct_loan_behaviour(bank.trans, loan, count_penalties=True)
     rows = own_step(behaviour).join(described, "loan_id")
     return _with_age_bracket(rows).select("loan_id", LABEL, *FEATURES)
 

@@ -40,6 +40,14 @@ def dated(rows: DataFrame, *columns: str) -> DataFrame:
     return having(date_parsed_once(rows), "date", *columns)
 
 
+def repeated(rows: DataFrame, times: Column, number: str) -> DataFrame:
+    """Each row ``times`` times, at least once, with its copies numbered from 0 in ``number``."""
+    last, first = F.greatest(times - 1, F.lit(0)), F.col(number)
+    # Two steps keep the arrays short even for a billion copies.
+    runs = rows.withColumn(number, F.explode(F.sequence(F.lit(0), last, F.lit(1 << 16))))
+    return runs.withColumn(number, F.explode(F.sequence(first, F.least(first + 0xFFFF, last))))
+
+
 def update_where(rows: DataFrame, name: str, value: Column | None, condition: Column) -> DataFrame:
     """Set a column in the rows where the condition is true. The column keeps its type."""
     value = F.lit(value).cast(rows.schema[name].dataType)

@@ -3,7 +3,8 @@
 :func:`spread_join` is lazy and leaves the splitting to adaptive execution. :func:`salted_join`
 first samples the keys; it is for the ledger, where an adaptive split would copy a whole partition
 of the other side to each of thousands of tasks, and for the optional side of an outer join, which
-adaptive execution cannot split at all.
+adaptive execution cannot split at all. :func:`pair_join` is for keys that repeat on both sides,
+where a few input bytes can make most of the output.
 """
 
 from collections.abc import Sequence
@@ -46,7 +47,7 @@ def salted_join(
     on: str | Sequence[str],
     how: Literal["inner", "left"] = "inner",
     *,
-    skewed: Literal["left", "right", "both"] = "left",
+    skewed: Literal["left", "both"] = "left",
     left_keys: DataFrame | None = None,
 ) -> DataFrame:
     """A join that deals the rows of each heavy key on the ``skewed`` side to several tasks.
@@ -69,16 +70,35 @@ def salted_join(
     by_key = estimates.groupBy("_heavy_key").agg(heavier)
     # Both sides, and every retry of a lost task, must see the same estimate.
     heavy = materialize(by_key.select("_heavy_key", "heavier.*"))
+    return _join_slices(*_salt_both(left, sides["right"], heavy, keys), keys, how)
 
-    split_left = F.col("_split_left")
-    salted_left = _salt(left, heavy, keys, split=split_left)
-    salted_right = _salt(sides["right"], heavy, keys, split=~split_left)
-    salted_right = salted_right.drop("_split_left").withColumn("_matched", F.lit(True))
-    joined = salted_left.join(salted_right, [*keys, "_salt"], how)
-    if how == "left":
-        # A key that was split on the right has matches, though perhaps not in every slice.
-        joined = joined.where(F.coalesce("_matched", split_left, F.lit(True)))
-    return joined.drop("_salt", "_split_left", "_matched")
+
+def pair_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    how: Literal["inner", "left"] = "inner",
+) -> DataFrame:
+    """A many-to-many join that deals each key to as many tasks as its share of the pairs needs.
+
+    Both sides are stored and counted exactly. The number of tasks is fixed, because adaptive
+    execution would merge slices that have little input however many rows they make.
+    """
+    keys = _as_list(on)
+    if not (skew_matters(left) or skew_matters(right)):
+        return left.join(right, keys, how)
+    sides = materialize(left), materialize(having(right, *keys))
+    marked = stack([sides[0].select(*keys, F.lit(1).alias("_left")), sides[1].select(*keys)])
+    lefts, rows = F.count("_left").cast("double"), F.count("*")
+    work = marked.groupBy(*keys).agg(
+        (lefts * (rows - lefts) + rows).alias("count"), (2 * lefts >= rows).alias("_split_left")
+    )
+    tasks = shuffle_partitions(left.sparkSession)
+    dealt = (
+        salted.repartition(tasks, *keys, "_salt").hint("merge")
+        for salted in _salt_both(*sides, materialize(_sliced(work, keys)), keys)
+    )
+    return _join_slices(*dealt, keys, how)
 
 
 def bounded_join(left: DataFrame, right: DataFrame, on: str, bound: DataFrame) -> DataFrame:
@@ -99,20 +119,41 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     processed, never which rows are.
     """
     counts = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(*keys).count()
-    all_slices = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    return _sliced(counts, keys)
+
+
+def mark_heavy(rows: DataFrame, heavy: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the ``_slices`` of :func:`heavy_keys` to the rows; null for an ordinary key."""
+    marked = rows.join(F.broadcast(heavy), F.struct(*keys) == F.col("_heavy_key"), "left")
+    return marked.drop("_heavy_key", "_sampled")
+
+
+def _sliced(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    all_slices = _SLICES_PER_TASK * shuffle_partitions(counts.sparkSession)
     share = F.col("count") / counts.select(F.sum("count")).scalar()
     sliced = counts.select(
         F.struct(*keys).alias("_heavy_key"),
         F.col("count").alias("_sampled"),
         F.ceil(share * all_slices).alias("_slices"),
+        *counts.drop(*keys, "count").columns,
     )
     return sliced.where(F.col("_slices") > 1)
 
 
-def mark_heavy(rows: DataFrame, heavy: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the ``_slices`` of :func:`heavy_keys` to the rows; null for an ordinary key."""
-    marked = rows.join(F.broadcast(heavy), F.struct(*keys) == F.col("_heavy_key"), "left")
-    return marked.drop("_heavy_key", "_sampled")
+def _salt_both(
+    left: DataFrame, right: DataFrame, heavy: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    split_left = F.col("_split_left")
+    return _salt(left, heavy, keys, split_left), _salt(right, heavy, keys, ~split_left)
+
+
+def _join_slices(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    right = right.drop("_split_left").withColumn("_matched", F.lit(True))
+    joined = left.join(right, [*keys, "_salt"], how)
+    if how == "left":
+        # A key that was split on the right has matches, though perhaps not in every slice.
+        joined = joined.where(F.coalesce("_matched", "_split_left", F.lit(True)))
+    return joined.drop("_salt", "_split_left", "_matched")
 
 
 def _salt(rows: DataFrame, heavy: DataFrame, keys: Sequence[str], split: Column) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from creditloom.features.districts import owner_profiles
 from creditloom.features.feature_set import FeatureSet
-from creditloom.features.holders import prior_card_counts
+from creditloom.features.holders import account_facts
 from creditloom.functions.banking import KNOWN_STATUSES, default_label, has_status
 from creditloom.functions.numbers import or_zero
 from creditloom.operators.skew import bounded_join, spread_join
@@ -40,12 +40,9 @@ def training_set_attrition(features: FeatureSet) -> DataFrame:
     bank = features.bank
     first_entries = bank.trans.groupBy("account_id").agg(F.min("date").alias("first_entry"))
     accounts = first_entries.join(_applicants_per_account(features), "account_id", "left")
-    described = features.account_features.select("loan_id", F.lit(True).alias("described"))
-    loans = (
-        spread_join(bank.loan.distinct(), accounts, "account_id", "left")
-        .join(described, "loan_id", "left")
-        .join(prior_card_counts(bank), "loan_id", "left")
-    )
+    described = account_facts(bank).select("loan_id", "cards", F.lit(True).alias("described"))
+    placed = spread_join(bank.loan.distinct(), accounts, "account_id", "left")
+    loans = placed.join(described, "loan_id", "left")
     has_history = F.coalesce(F.col("first_entry") < F.col("date"), F.lit(False))
     outcome = (
         F.when(~has_history, "no_history")

@@ -9,6 +9,7 @@ same id are copies; the extract files keep not even those.
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -133,9 +134,9 @@ class AwkwardBank:
         return feed_id, delivered, *self.trans(trans_id)
 
     def extract_lines(self, kind: str, rows: list[tuple]) -> list[tuple]:
-        texts = [self.line(kind, row) for row in rows]
-        if kind != "district":
-            texts = self.with_copies([*texts, "", ";;;"])
+        texts = self.with_copies([*(self.line(kind, row) for row in rows), "", ";;;"])
+        # In the files, unlike in the raw tables, one id can stand on different lines.
+        texts += [self.line(kind, (row[0], *other[1:])) for row, other in pairwise(rows[:6])]
         files = {f"{kind} one.asc": (texts[::2], "\r"), f"old/{kind}:2.asc": (texts[1::2], "")}
         return [
             (name, number, kind, text + ending)

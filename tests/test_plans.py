@@ -33,6 +33,7 @@ def test_the_training_set_scans_five_ledger_columns_once_and_joins_only_on_keys(
     read = re.findall(r"(\w+):", scan.partition("ReadSchema: ")[2])
     assert read == ["account_id", "trans_date", "operation", "amount", "balance"]
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan_of(training))
+    assert plan_of(training).count("Exchange hashpartitioning") <= 44
 
 
 def test_the_code_for_loading_the_ledger_is_small_enough_to_compile(spark, tmp_path, capsys):
@@ -47,8 +48,8 @@ def test_a_top_list_is_cut_before_its_shuffle(spark, small_sample):
 
 
 def test_a_loan_lookup_skips_the_files_of_other_accounts(bank, warehouse, configure):
-    configure({"spark.sql.adaptive.enabled": False})
-    trans = warehouse.replace("trans", bank.trans.orderBy("account_id"), rows_per_file=500)
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.files.maxRecordsPerFile": 500})
+    trans = warehouse.replace("trans", bank.trans.orderBy("account_id"))
     history = history_of_loan(trans, bank.loan, 5126)
     assert history.collect()
     ledger_scan = history._jdf.queryExecution().executedPlan().collectLeaves().head()

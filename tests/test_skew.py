@@ -1,14 +1,20 @@
 """Operators keep their results and spread their work when one key has a third of the rows."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from creditloom import Bank
+from creditloom.features.history import history_entries, monthly_history
+from creditloom.features.holders import cards_before_loan
 from creditloom.operators.measures import count_of, highest
 from creditloom.operators.ordered import ID_RUN_BITS, with_previous
 from creditloom.operators.point_in_time import totals_as_of, with_next_anchor
-from creditloom.operators.skew import heavy_keys, salted_join, spread_join
+from creditloom.operators.skew import heavy_keys, pair_join, salted_join, spread_join
 from creditloom.storage.scratch import materialize
+from creditloom.storage.sizes import fits_broadcast
 from tests.helpers import plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -61,6 +67,35 @@ def test_salting_both_sides_changes_no_row(spark, how, heavy_left, heavy_right):
     right = skewed(spark, heavy_right, "other", rows=600)
     salted = salted_join(left, right, "key", how, skewed="both")
     assert rows_of(salted) == rows_of(left.join(right, "key", how))
+    assert rows_of(pair_join(left, right, "key", how)) == rows_of(salted)
+
+
+def test_the_pairs_of_a_heavy_account_stay_spread_under_adaptive_execution(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 32, "spark.sql.autoBroadcastJoinThreshold": "10m"})
+    ids, heavy = spark.range(3000), skewed(spark, 0, rows=3000)
+    tables = {
+        "client": ids.toDF("client_id"),
+        "disp": ids.selectExpr("id disp_id", "id client_id", "id account_id", "'OWNER' type"),
+        "card": heavy.selectExpr("id card_id", "key disp_id", "DATE '2000-01-01' issued"),
+        "loan": heavy.selectExpr("id loan_id", "key account_id", "DATE '2001-01-01' date"),
+    }
+    assert largest_task_share(cards_before_loan(Bank(tables.get))) < 0.2
+
+
+def test_a_join_of_small_tables_is_not_taken_for_small(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    assert fits_broadcast(skewed(spark, 7))
+    assert not fits_broadcast(skewed(spark, 7).join(skewed(spark, 7, "other"), "key"))
+
+
+def test_a_loan_meets_one_total_per_month_however_many_loans_its_account_has(spark):
+    days = spark.range(366).selectExpr("id", "1 account_id", "DATE '2000-01-01' + int(id) date")
+    loans = days.selectExpr("id loan_id", "*", "1 duration", "1 payments", "'A' status")
+    with patch("creditloom.features.history.salted_join", wraps=salted_join) as join:
+        months = monthly_history(history_entries(days, loans), loans, {"entries": count_of()})
+    assert salted_join(*join.call_args.args).count() <= 366 * 13
+    earlier = months.groupBy("loan_id").sum("entries")
+    assert sorted(earlier.collect()) == [(day, day) for day in range(1, 366)]
 
 
 def test_a_spread_join_is_split_between_aggregates_on_its_key(spark, configure):
