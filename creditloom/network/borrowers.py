@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from creditloom.cleaning.bank import Bank
 from creditloom.functions.banking import BAD_STATUSES, has_status
 from creditloom.functions.numbers import or_zero
+from creditloom.operators.distances import nearest_source
 from creditloom.operators.frames import having
-from creditloom.operators.graph import connected_components, nearest_source, with_component
+from creditloom.operators.graph import connected_components, with_component
 from creditloom.operators.skew import spread_join
 from creditloom.storage.scratch import materialize
 

@@ -5,19 +5,12 @@ so a hub with a million nodes costs a million rows. Each pass of an iteration is
 shared storage, which keeps plans short and survives the loss of an executor.
 """
 
-from collections import defaultdict
-from itertools import count
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.operators.frames import having, stack
 from creditloom.operators.skew import spread_join
 from creditloom.storage.scratch import materialize, until_settled
 
-LINKS_PER_TASK = 500_000
-
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The lowest node of each ``node``'s ``component``, for the nodes that are not that node."""
@@ -44,34 +37,6 @@ def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def nearest_source(
-    links: DataFrame, sources: DataFrame, links_per_task: int = LINKS_PER_TASK
-) -> DataFrame:
-    """The fewest ``hops`` from each ``node`` to one of the distinct source nodes that it can reach.
-
-    ``source`` is the lowest source at that distance. A component of at most ``links_per_task``
-    links is searched in one go, whatever its depth. Larger ones are searched by the whole
-    cluster, one hop at a time.
-    """
-    starts = sources.select("node", F.col("node").alias("source"))
-    placed = with_component(spread_join(links, starts, "node", "left"), connected_components(links))
-    placed = materialize(placed)
-    worth_searching = (
-        placed.groupBy("component")
-        .agg(F.count("*").alias("links"), F.count("source").alias("source_links"))
-        .where(F.col("source_links").between(1, F.col("links") - 1))
-        .select("component", (F.col("links") <= links_per_task).alias("small"))
-    )
-    searched = materialize(spread_join(placed, worth_searching, "component"))
-    return stack(
-        [
-            starts.withColumn("hops", F.lit(0)),
-            _search_each_component(searched.where("small")),
-            *_search_hop_by_hop(searched.where(~F.col("small"))),
-        ]
-    )
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge to that end's lowest neighbour."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
@@ -93,42 +58,3 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
-
-
-def _search_each_component(links: DataFrame) -> DataFrame:
-    # A nested function is sent to the executors by value, so they need not have this package.
-    def search(component: pa.Table) -> pa.Table:
-        hubs_of, nodes_of = defaultdict(list), defaultdict(list)
-        for node, hub in zip(*component.select(["node", "hub"]).to_pydict().values(), strict=True):
-            hubs_of[node].append(hub)
-            nodes_of[hub].append(node)
-        starts = sorted(component["source"].drop_null().unique().to_pylist())
-        # The queue stays ordered by hops, then source, so the first visit to a node is the best.
-        queue = [(node, node, 0) for node in starts]
-        seen = set(starts)
-        for node, source, hops in queue:
-            for hub in hubs_of[node]:
-                reached = [other for other in nodes_of.pop(hub, ()) if other not in seen]
-                seen.update(reached)
-                queue.extend((other, source, hops + 1) for other in reached)
-        nodes, nearest, distances = zip(*queue[len(starts) :], strict=True)
-        return pa.table({"node": nodes, "source": nearest, "hops": pa.array(distances, pa.int32())})
-
-    return links.groupBy("component").applyInArrow(search, "node bigint, source bigint, hops int")
-
-
-def _search_hop_by_hop(links: DataFrame) -> list[DataFrame]:
-    """The nodes at each distance from 1 on, one frame per distance."""
-    if links.isEmpty():
-        return []
-    levels = [having(links, "source").select("node", "source").distinct()]
-    links = links.select("node", "hub")
-    for hops in count(1):
-        lowest_source = F.min("source").alias("source")
-        hubs = spread_join(links, levels[-1], "node").groupBy("hub").agg(lowest_source)
-        neighbours = spread_join(links, hubs, "hub").groupBy("node").agg(lowest_source)
-        # Links run both ways, so a neighbour that was reached before is in the last two levels.
-        level = materialize(neighbours.join(stack(levels[-2:]), "node", "left_anti"))
-        if level.isEmpty():
-            return levels[1:]
-        levels.append(level.withColumn("hops", F.lit(hops)))

@@ -3,8 +3,8 @@
 An item can be in several groups, and a neighbour must count once however many of them it shares.
 Inclusion and exclusion does that with totals alone: add the total of each group, subtract the
 total of each two groups' common items, and so on. That takes one term per subset of an item's
-groups, so it is applied to each item's few largest groups. Neighbours that are reached only
-through a smaller one are then listed explicitly.
+groups, so it is applied to each item's few largest groups. Items with the same shared groups are
+totalled as one class, and only the classes that a smaller group alone connects are listed in pairs.
 """
 
 from typing import NamedTuple
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.operators.frames import stack
-from creditloom.operators.skew import spread_join
+from creditloom.operators.skew import pair_join, spread_join
 from creditloom.storage.scratch import materialize
 
 MAIN_GROUPS = 4
@@ -33,7 +33,29 @@ class OverlapTerms(NamedTuple):
 
 def overlap_terms(items: DataFrame, memberships: DataFrame) -> OverlapTerms:
     """The terms for distinct ``item`` ids, given their distinct ``item, group`` memberships."""
-    shared = materialize(_shared_memberships(memberships))
+    shared = materialize(_shared(memberships))
+    classes = materialize(_classes(items, shared))
+    leaders = classes.where(F.col("item") == F.col("class")).select("item")
+    by_class = _class_terms(leaders, spread_join(shared.drop("count"), leaders, "item"))
+    return OverlapTerms._make(
+        pair_join(classes, terms.withColumnRenamed("item", "class"), "class").drop("class")
+        for terms in by_class
+    )
+
+
+def _classes(items: DataFrame, shared: DataFrame) -> DataFrame:
+    """Each item's ``class``: the lowest item with the same shared groups; itself without any."""
+    # The set of groups can be huge, so it is compared by a 128-bit hash.
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "group")).alias(half) for half in ("low", "high"))
+    signed = shared.groupBy("item").agg(*halves)
+    lowest = signed.groupBy("low", "high").agg(F.min("item").alias("class"))
+    classed = items.join(spread_join(signed, lowest, ["low", "high"]), "item", "left")
+    return classed.select("item", F.coalesce("class", "item").alias("class"))
+
+
+def _class_terms(items: DataFrame, memberships: DataFrame) -> OverlapTerms:
+    """The terms for items that each stand for a class."""
+    shared = materialize(_with_main_groups(_shared(memberships)))
     main_groups = shared.select("item", "main").distinct()
     by_subset = _subset_terms(main_groups)
 
@@ -46,10 +68,14 @@ def overlap_terms(items: DataFrame, memberships: DataFrame) -> OverlapTerms:
     )
 
 
-def _shared_memberships(memberships: DataFrame) -> DataFrame:
-    """Memberships of groups with several items, each with the item's ``main`` groups, sorted."""
+def _shared(memberships: DataFrame) -> DataFrame:
+    """The memberships of groups with several items, each with their ``count``."""
     sizes = memberships.groupBy("group").count().where(F.col("count") > 1)
-    shared = spread_join(memberships, sizes, "group")
+    return spread_join(memberships, sizes, "group")
+
+
+def _with_main_groups(shared: DataFrame) -> DataFrame:
+    """Add the item's largest groups, sorted, as ``main``."""
     largest_first = Window.partitionBy("item").orderBy(F.desc("count"), "group")
     main = (
         shared.withColumn("place", F.row_number().over(largest_first))

@@ -3,14 +3,19 @@
 import random
 import statistics
 from collections import defaultdict
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from creditloom.operators import distances
+from creditloom.operators.distances import nearest_source
 from creditloom.operators.frames import constant_rows, move_column, update_where
-from creditloom.operators.graph import connected_components, nearest_source
+from creditloom.operators.graph import connected_components
 from creditloom.operators.overlap import MAIN_GROUPS, overlap_terms
 from creditloom.operators.quantiles import exact_median
+from creditloom.storage.scratch import shared_folder
 from tests.helpers import table
 
 LINKS = "node bigint, hub bigint"
@@ -54,21 +59,28 @@ def test_components_are_named_by_their_lowest_node(spark):
     assert sorted(connected_components(constant_rows(spark, links, LINKS)).collect()) == expected
 
 
-def test_a_chain_of_thousands_is_followed_to_its_end(spark):
+def test_a_chain_of_thousands_on_a_large_star_takes_few_rounds_and_leaves_no_scratch(spark):
     nodes = random.Random(2).sample(range(10**12), 2000)
+    star = [(node, -1) for node in [nodes[-1], *range(-12_000, 0)]]
+    links = constant_rows(spark, [*chain(nodes), *star], LINKS)
     sources = constant_rows(spark, [(nodes[0],)], "node bigint")
-    reached = nearest_source(constant_rows(spark, chain(nodes), LINKS), sources)
-    assert {row.node: row.hops for row in reached.collect()} == dict(zip(nodes, range(2000)))
+    before = set(Path(shared_folder(spark)).iterdir())
+    with patch.object(distances, "_round", wraps=distances._round) as rounds:
+        reached = nearest_source(links, sources, block_links=8_500)
+    expected = dict(zip(nodes, range(2000))) | dict.fromkeys(range(-12_000, 0), 2000)
+    assert {row.node: row.hops for row in reached.collect()} == expected
+    assert rounds.call_count < 40
+    assert len(set(Path(shared_folder(spark)).iterdir()) - before) == 1
 
 
-@pytest.mark.parametrize("links_per_task", [10, 10_000])
-def test_the_nearest_source_is_the_lowest_at_the_least_distance(spark, links_per_task):
+@pytest.mark.parametrize("block_links", [10, 10_000])
+def test_the_nearest_source_is_the_lowest_at_the_least_distance(spark, block_links):
     links = random_links(3, nodes=150, hubs=120, links=230)
     sources = [*range(0, 150, 9), 1000]
     reached = nearest_source(
         constant_rows(spark, links, LINKS),
         constant_rows(spark, [(node,) for node in sources], "node bigint"),
-        links_per_task,
+        block_links,
     )
     expected = [(node, *nearest) for node, nearest in search(links, sources).items()]
     assert sorted(reached.collect()) == sorted(expected)
@@ -99,6 +111,14 @@ def test_large_shared_groups_are_never_paired_up(spark):
     assert terms.formula.count() == 5000 * (2**MAIN_GROUPS - 1)
 
 
+def test_a_minor_group_across_two_crowds_adds_a_term_per_item_not_per_pair(spark):
+    halves = [(item, 4 * (item % 2) + owner) for item in range(4000) for owner in range(4)]
+    across = [(item, 8) for item in range(1600)]
+    memberships = constant_rows(spark, halves + across, "item bigint, group bigint")
+    terms = overlap_terms(spark.range(4000).toDF("item"), memberships)
+    assert terms.formula.count() <= 4000 * 2**MAIN_GROUPS
+
+
 @pytest.mark.parametrize("accuracy", [10, 100_000])
 def test_the_median_is_exact_however_coarse_the_sketch(spark, accuracy):
     chance = random.Random(5)
