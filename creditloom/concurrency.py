@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_JOBS_AT_ONCE = 8
+_JOBS_AT_ONCE = 10
 
 
 def side_by_side(

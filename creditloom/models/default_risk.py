@@ -4,19 +4,23 @@ The jobs read the loans many times, so pass a stored table.
 """
 
 import logging
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
+from decimal import Decimal
 from itertools import product
-from typing import get_args
+from typing import NamedTuple, get_args
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.cleaning.bank import Bank
 from creditloom.concurrency import side_by_side
-from creditloom.features.training import LABEL
+from creditloom.features.training import LABEL, corrected_training_dataset
 from creditloom.functions.banking import FINISHED_STATUSES, KNOWN_STATUSES, has_status
 from creditloom.models.classifier import ModelKind, area_under_roc, fit_classifier, score
-from creditloom.operators.frames import constant_rows, stack
+from creditloom.models.scorecard import Scorecard
+from creditloom.operators.frames import constant_rows, own_step, stack
+from creditloom.schemas import MONEY
 from creditloom.storage.scratch import materialize
 from creditloom.storage.warehouse import Warehouse
 
@@ -25,13 +29,24 @@ FOLDS = 5
 _log = logging.getLogger(__name__)
 
 
+class Offer(NamedTuple):
+    """The terms of a loan that has not been granted yet."""
+
+    day: date
+    duration: int
+    payments: Decimal
+
+
 def with_known_outcome(training: DataFrame, loan: DataFrame) -> DataFrame:
-    """The training rows whose loan has a valid status, with its ``amount`` and if it ``finished``.
+    """The training rows whose loan has a valid status, with its ``amount, loan_year, finished``.
 
     The training set labels an unknown status as a default, which a model should not learn from.
     """
     outcomes = loan.where(has_status(KNOWN_STATUSES)).select(
-        "loan_id", "amount", has_status(FINISHED_STATUSES).alias("finished")
+        "loan_id",
+        "amount",
+        F.year("date").alias("loan_year"),
+        has_status(FINISHED_STATUSES).alias("finished"),
     )
     return training.join(outcomes.distinct(), "loan_id")
 
@@ -93,9 +108,54 @@ def running_loan_scores(loans: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.replace("running_loan_scores", scores)
 
 
+def backtest_scores(loans: DataFrame) -> DataFrame:
+    """Score each year's loans with a model of the earlier years' loans, and rate it by its area."""
+    spark, loan_year = loans.sparkSession, F.col("loan_year")
+    # The calendar has a hundred years.
+    counts = dict(loans.groupBy(loan_year).count().collect())
+
+    def score_year(year: int) -> DataFrame:
+        model = fit_classifier(loans.where(loan_year < year))
+        scored = score(model, loans.where(loan_year == year))
+        seen = sum(count for earlier, count in counts.items() if earlier < year)
+        return scored.select(
+            *("loan_id", "loan_year", LABEL),
+            F.lit(seen).cast("bigint").alias("training_loans"),
+            "probability",
+            F.lit(area_under_roc(scored)).cast("double").alias("year_auc"),
+        )
+
+    return stack(side_by_side(spark, score_year, sorted(counts)[1:]) or [score_year(0)])
+
+
+def offer_scores(bank: Bank, offer: Offer, warehouse: Warehouse) -> DataFrame:
+    """The features and default risk that the offered loan would have on each account.
+
+    A scorecard of the real loans is saved under ``models/offers`` and applied as loaded back. The
+    result replaces the table ``offer_scores``. Pass a bank cleaned with ``corrected=True``.
+    """
+    spark, path = warehouse.spark, _new_model_path(warehouse, "offers")
+    Scorecard.fit(materialize(corrected_training_dataset(bank))).save(spark, path)
+    offers = bank.account.select(
+        F.col("account_id").alias("loan_id"),
+        "account_id",
+        F.lit(offer.day).alias("date"),
+        F.lit(offer.duration).alias("duration"),
+        F.lit(offer.payments).cast(MONEY).alias("payments"),
+        F.lit(None).cast("string").alias("status"),
+    )
+    features = corrected_training_dataset(bank, offers).drop(LABEL)
+    scores = own_step(features).withColumn("probability", Scorecard.load(spark, path).probability())
+    return warehouse.replace("offer_scores", scores.withColumnRenamed("loan_id", "account_id"))
+
+
+def _new_model_path(warehouse: Warehouse, name: str) -> str:
+    """A place beside a model's earlier versions, which past scores may have to be traced to."""
+    return warehouse.path(f"models/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+
+
 def _save(model: PipelineModel, warehouse: Warehouse, name: str) -> str:
-    """Save a model beside its earlier versions, which past scores may have to be traced to."""
-    path = warehouse.path(f"models/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+    path = _new_model_path(warehouse, name)
     model.save(path)
     _log.info("Saved the model as %s", path)
     return path

@@ -3,12 +3,16 @@
 Those that take a ``target`` keep their model and tables in that warehouse.
 """
 
+from datetime import date
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.cleaning.bank import Bank
 from creditloom.features.training import corrected_training_dataset
-from creditloom.models import default_risk, segments
+from creditloom.models import default_risk, repayment, segments
 from creditloom.models.scorecard import RISKY_FROM, Scorecard
+from creditloom.reports.queries import loan_arrears_by_month
 from creditloom.storage.scratch import materialize
 from creditloom.storage.warehouse import Warehouse
 
@@ -23,6 +27,42 @@ def default_model_selection(spark: SparkSession, source: str) -> DataFrame:
     return default_risk.cross_validated_scores(_labelled_loans(spark, source))
 
 
+def default_model_backtest(spark: SparkSession, source: str) -> DataFrame:
+    """Score each year's loans with a model that saw only those of earlier years."""
+    return default_risk.backtest_scores(_labelled_loans(spark, source))
+
+
+def score_loan_offers(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    day: str = "2002-01-01",
+    duration: int = 24,
+    payments: Decimal = Decimal(3000),
+) -> DataFrame:
+    """Store the features and default risk that an offered loan would have on every account."""
+    offer = default_risk.Offer(date.fromisoformat(day), duration, payments)
+    bank = Bank.from_raw(spark, source, corrected=True)
+    return default_risk.offer_scores(bank, offer, Warehouse(spark, target))
+
+
+def early_warning_dataset(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Store ``early_warnings``: borrowers' months, labelled by a default within the next six."""
+    trans = Bank.from_raw(spark, source).trans
+    rows = repayment.early_warning_dataset(loan_arrears_by_month(spark, source), trans)
+    return Warehouse(spark, target).replace("early_warnings", rows)
+
+
+def loan_loss_provisions(
+    spark: SparkSession, source: str, target: str | None = None, month: str = "2001-12"
+) -> DataFrame:
+    """Store a month's exposures and provisions as the part ``yyyymm`` of ``provisions``."""
+    closing, warehouse = date.fromisoformat(f"{month}-01"), Warehouse(spark, target)
+    arrears = materialize(loan_arrears_by_month(spark, source))
+    rows = repayment.loan_loss_provisions(arrears, Bank.from_raw(spark, source).loan, closing)
+    return warehouse.put_part("provisions", closing.year * 100 + closing.month, rows)
+
+
 def score_running_loans(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Learn from the finished loans, and store the amount at risk in each running one."""
     loans = _labelled_loans(spark, source)

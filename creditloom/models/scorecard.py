@@ -1,6 +1,7 @@
 """A logistic scorecard whose weights and single scores can be explained to a borrower."""
 
-from dataclasses import dataclass, replace
+import json
+from dataclasses import asdict, dataclass, replace
 from typing import Self
 
 from pyspark.ml.classification import LogisticRegression
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from creditloom.features.training import FEATURES, LABEL
 from creditloom.operators.frames import constant_rows
+from creditloom.storage import files
 
 # The fit minimises the mean log loss plus half of this times the sum of squared weights.
 RIDGE_PENALTY = 0.01
@@ -39,6 +41,7 @@ class Scorecard:
     """A term per feature and an intercept. Weights are None if the loans had only one label."""
 
     terms: tuple[Term, ...]
+    default_rate: float
     intercept: float | None = None
 
     @classmethod
@@ -48,14 +51,31 @@ class Scorecard:
         default_rate, *moments = summary
         terms = tuple(Term(name, *moment) for name, moment in zip(FEATURES, moments, strict=True))
         if default_rate in (None, 0, 1):
-            return cls(terms)
+            return cls(terms, 0.5 if default_rate is None else default_rate)
 
         features = array_to_vector(F.array(*(term.standardised() for term in terms)))
         model = LogisticRegression(
             labelCol=LABEL, regParam=RIDGE_PENALTY, standardization=False, maxIter=200
         ).fit(training.select(features.alias("features"), LABEL))
         weights = zip(terms, model.coefficients.toArray().tolist(), strict=True)
-        return cls(tuple(replace(term, weight=weight) for term, weight in weights), model.intercept)
+        weighted = tuple(replace(term, weight=weight) for term, weight in weights)
+        return cls(weighted, default_rate, model.intercept)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read back what :meth:`save` wrote."""
+        saved = json.loads(files.read_note(spark, path))
+        return cls(**saved | {"terms": tuple(Term(**term) for term in saved["terms"])})
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the scorecard as one line of JSON."""
+        files.write_note(spark, path, json.dumps(asdict(self)))
+
+    def probability(self) -> Column:
+        """The chance of default of a row with the features; the default rate without weights."""
+        if self.intercept is None:
+            return F.lit(self.default_rate)
+        return _probability(self.intercept + sum(t.standardised() * t.weight for t in self.terms))
 
     def weights(self, spark: SparkSession) -> DataFrame:
         """The scorecard as a table, with one row per feature and one for the ``intercept``."""

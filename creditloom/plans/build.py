@@ -5,6 +5,7 @@ and new ones. After a stop, run it again; with ``resume`` it keeps the tables th
 """
 
 from collections.abc import Callable, Iterable
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame
 
@@ -14,18 +15,6 @@ from creditloom.features.feature_set import STORED_NAMES, FeatureSet, Store
 from creditloom.schemas import KINDS
 from creditloom.storage.warehouse import Warehouse
 
-# The feature tables in steps. Those of one step need only earlier steps and are built side by side.
-_FEATURE_STEPS = (
-    ("transactions_before_loan", "account_features", "cards_before_loan", "district_demographics"),
-    (
-        "loan_behaviour",
-        "monthly_solvency_ratios",
-        "applicant_features",
-        "district_debt_service",
-        "client_demographics",
-    ),
-)
-
 
 def load_bank(
     extracts: str, warehouse: Warehouse, *, corrected: bool = False, resume: bool = False
@@ -38,10 +27,9 @@ def load_bank(
 
 
 def build_features(bank: Bank, warehouse: Warehouse, *, resume: bool = False) -> DataFrame:
-    """Store the ten feature tables, each after those it needs, and return the training set."""
+    """Store the ten feature tables, each once those it needs are there; return the training set."""
     features = FeatureSet(bank, _begin(warehouse, STORED_NAMES.values(), resume))
-    for tables in _FEATURE_STEPS:
-        side_by_side(warehouse.spark, lambda table: getattr(features, table), tables)
+    side_by_side(warehouse.spark, lambda table: getattr(features, table), STORED_NAMES)
     return features.training_dataset
 
 
@@ -52,12 +40,25 @@ def build_training_set(extracts: str, warehouse: Warehouse, *, resume: bool = Fa
 
 
 def _begin(warehouse: Warehouse, names: Iterable[str], resume: bool) -> Store:
-    """Withdraw the tables unless resuming, and return a function that stores a missing one."""
+    """Withdraw the tables unless resuming, and return a function that stores a missing one.
+
+    Threads that ask for the same table wait for the first of them and share its outcome.
+    """
     if not resume:
         for name in names:
             warehouse.withdraw(name)
+    outcomes: dict[str, Future] = {}
 
     def store(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        return warehouse.read(name) if warehouse.has(name) else warehouse.replace(name, compute())
+        outcome = Future()
+        if outcomes.setdefault(name, outcome) is outcome:
+            try:
+                if not warehouse.has(name):
+                    warehouse.replace(name, compute())
+                outcome.set_result(None)
+            except BaseException as failure:
+                outcome.set_exception(failure)
+        outcomes[name].result()
+        return warehouse.read(name)
 
     return store

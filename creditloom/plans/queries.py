@@ -9,9 +9,11 @@ from creditloom.plans.build import build_features, build_training_set, load_bank
 from creditloom.plans.ledger import StoredLedger, tidy_stored_ledger
 from creditloom.plans.refresh import StoredBehaviour
 from creditloom.plans.summaries import column_summary, table_summary
+from creditloom.plans.validation import outcome_totals, publish_valid_records
+from creditloom.plans.versions import LedgerHistory
 from creditloom.schemas import KINDS
 from creditloom.sources.archive import restore_extracts
-from creditloom.sources.tables import read_table
+from creditloom.sources.tables import read_raw_tables, read_table
 from creditloom.storage.warehouse import Warehouse
 
 
@@ -36,12 +38,19 @@ def extracts_to_training_set(
     return build_training_set(restore_extracts(spark, source), Warehouse(spark, target))
 
 
+def publish_validated_bank(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Store the sound records, quarantine all other rows, and return totals for each outcome."""
+    warehouse = Warehouse(spark, target)
+    publish_valid_records(read_raw_tables(spark, source), warehouse)
+    return outcome_totals(warehouse)
+
+
 def rewrite_stored_ledger(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store the raw ledger as ``ledger_copy``, unless that is there, and tidy it in place."""
+    """Store the raw ledger as ``ledger_copy`` and tidy it in place."""
     warehouse, name = Warehouse(spark, target), "ledger_copy"
-    warehouse.recover(name)
-    if not warehouse.has(name):
-        warehouse.replace(name, read_table(spark, source, "raw_trans"))
+    warehouse.replace(name, read_table(spark, source, "raw_trans"))
     return tidy_stored_ledger(warehouse, name)
 
 
@@ -49,7 +58,8 @@ def merge_ledger_feed(spark: SparkSession, source: str, target: str | None = Non
     """Upsert the ledger feed into the stored ledger, and return it with each entry's origin."""
     ledger = StoredLedger(Warehouse(spark, target))
     ledger.start_from(Bank.from_raw(spark, source).trans)
-    return ledger.merge(_feed(spark, source)).drop("delivered_at", "feed_id")
+    ledger.merge(_feed(spark, source))
+    return ledger.read().drop("delivered_at", "feed_id")
 
 
 def refresh_loan_behaviour(
@@ -64,5 +74,15 @@ def refresh_loan_behaviour(
     return features.refresh(_feed(spark, source))
 
 
+def ledger_version_history(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Add the ledger feed to the stored history of every entry, and return all versions."""
+    history = LedgerHistory(Warehouse(spark, target))
+    history.start_from(Bank.from_raw(spark, source).trans)
+    history.add(_feed(spark, source))
+    return history.read()
+
+
 def _feed(spark: SparkSession, source: str) -> DataFrame:
     return clean_trans(read_table(spark, source, "trans_feed"))

@@ -1,15 +1,18 @@
 """What a build left in the warehouse, read back from the stored tables."""
 
 from collections.abc import Iterable
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DateType, DecimalType, IntegralType, NumericType, StructField
 
 from creditloom.functions.numbers import or_zero
 from creditloom.operators.frames import constant_rows, stack
 from creditloom.storage.warehouse import Warehouse
 
+_CELL_TYPES = {"whole": "bigint", "fraction": "decimal(18,2)", "text": "string"}
+
 
 def table_summary(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
     """Per table, its numbers of rows and columns and, if it has a ``loan_id``, of loans."""
@@ -41,16 +44,17 @@ def column_summary(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
     )
     column = ["table_name", "place"]
     cells = stack(_cells(tables[name]).withColumn("table_name", F.lit(name)) for name in tables)
-    values = cells.groupBy(*column, "value").count()
+    values = cells.groupBy(*column, *_CELL_TYPES).count()
     copies = F.col("count")
-    number = F.when(F.col("numeric"), F.col("value").cast("decimal(22,2)"))
+    number = F.when(F.col("numeric"), F.coalesce("whole", "fraction").cast("decimal(22,2)"))
+    is_null = F.isnull("whole") & F.isnull("fraction") & F.isnull("text")
     totals = (
         values.join(F.broadcast(columns), column)
         .groupBy(column)
         .agg(
             F.sum(copies).alias("row_count"),
-            F.sum(F.when(F.isnull("value"), copies)).alias("null_count"),
-            F.count("value").alias("distinct_count"),
+            F.sum(F.when(is_null, copies)).alias("null_count"),
+            F.count_if(~is_null).alias("distinct_count"),
             F.sum(number * copies).alias("total"),
         )
     )
@@ -64,5 +68,18 @@ def column_summary(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
 
 
 def _cells(table: DataFrame) -> DataFrame:
-    as_text = F.array(*(F.col(name).cast("string") for name in table.columns))
-    return table.select(F.posexplode(as_text).alias("place", "value"))
+    """A row for each cell, with its ``place`` and its value in the column that fits its type."""
+    return table.select(F.inline(F.array(*map(_cell, count(), table.schema))))
+
+
+def _cell(place: int, field: StructField) -> Column:
+    value = F.unix_date(field.name) if field.dataType == DateType() else F.col(field.name)
+    if isinstance(field.dataType, IntegralType | DateType):
+        slot = "whole"
+    else:
+        slot = "fraction" if isinstance(field.dataType, DecimalType) else "text"
+    slots = (
+        (value if name == slot else F.lit(None)).cast(kind).alias(name)
+        for name, kind in _CELL_TYPES.items()
+    )
+    return F.struct(F.lit(place).alias("place"), *slots)

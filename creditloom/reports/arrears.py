@@ -53,20 +53,32 @@ def loan_arrears_by_month(loan: DataFrame, trans: DataFrame) -> DataFrame:
     return months.withColumn("arrears", arrears.cast("decimal(24,2)"))
 
 
-def arrears_roll_rates(arrears: DataFrame) -> DataFrame:
-    """How often accounts move between stages in successive months of :func:`loan_arrears_by_month`.
+def repayable_loans(loan: DataFrame) -> DataFrame:
+    """The loans that have an account, a date and instalments to pay, once each."""
+    has_instalments = (F.col("duration") > 0) & (F.col("payments") > 0)
+    loans = having(loan, "account_id", "date").where(has_instalments)
+    return loans.drop("amount", "status").distinct()
+
+
+def staged(arrears: DataFrame) -> DataFrame:
+    """The months of :func:`loan_arrears_by_month` in which something was due, with their ``stage``.
 
-    The stage is the number of whole instalments that an account is behind, from 0 to 3.
+    That is the number of whole instalments that the account is behind, from 0 to 3.
     """
     due = F.col("due")
     stage = sum(flag(F.col("arrears") >= due * behind) for behind in range(1, WORST_STAGE + 1))
+    return arrears.where(due > 0).withColumn("stage", stage)
+
+
+def arrears_roll_rates(arrears: DataFrame) -> DataFrame:
+    """How often accounts move between the stages of :func:`staged` in successive months."""
     in_order = Window.partitionBy("account_id").orderBy("month_start")
     successive = F.lag("month_start").over(in_order) == F.add_months("month_start", -1)
     moves = (
-        arrears.where(due > 0)
+        staged(arrears)
         .select(
-            F.lag(stage).over(in_order).alias("from_stage"),
-            stage.alias("to_stage"),
+            F.lag("stage").over(in_order).alias("from_stage"),
+            F.col("stage").alias("to_stage"),
             successive.alias("successive"),
         )
         .where("successive")
@@ -108,5 +120,4 @@ def _changes_in_due(loan: DataFrame) -> DataFrame:
         F.struct(first_month.alias("since"), payments.alias("change")),
         F.struct((first_month + duration).alias("since"), (-payments).alias("change")),
     )
-    loans = having(loan, "account_id", "date").where((duration > 0) & (payments > 0))
-    return loans.drop("amount", "status").distinct().select("account_id", F.inline(changes))
+    return repayable_loans(loan).select("account_id", F.inline(changes))

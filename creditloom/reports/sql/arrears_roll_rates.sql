@@ -1,15 +1,10 @@
-WITH staged AS (
-    SELECT *, CAST(least(greatest(floor(arrears * 100 / (due * 100)), 0), 3) AS INTEGER) AS stage
-    FROM loan_arrears_by_month
-    WHERE due > 0
-)
 SELECT
     earlier.stage AS from_stage,
     later.stage AS to_stage,
     count(*) AS moves,
     count(*) / sum(count(*)) OVER (PARTITION BY earlier.stage) AS share
-FROM staged AS earlier
-JOIN staged AS later
+FROM staged_arrears AS earlier
+JOIN staged_arrears AS later
     ON later.account_id = earlier.account_id
     AND later.month_start = earlier.month_start + INTERVAL 1 MONTH
 GROUP BY earlier.stage, later.stage

@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 partitions Spark averages block sizes, which would hide skew from the planner.
     "spark.shuffle.accurateBlockSkewedFactor": "5.0",
+    # Sketches per group would otherwise sort their input once a task has seen 128 groups.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # One feature build generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # No job adds code to its session, and isolation would have each stream compile its own classes.

@@ -18,6 +18,8 @@ WITH_STEPS_THAT_COULD_NEED_ROWS = [
     "stream_ledger_ingest",
     "stream_feed_lateness",
     "distance_to_default",
+    "ledger_version_history",
+    "loan_loss_provisions",
 ]
 CASES = [
     *((name, "small_sample") for name in DEFINED),

@@ -1,6 +1,7 @@
 """Whole jobs that are run again, stopped midway or given one feed after another."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -8,12 +9,15 @@ from creditloom import Bank, Warehouse
 from creditloom.cleaning.tables import clean_trans
 from creditloom.definitions import definition_sql
 from creditloom.features.feature_set import STORED_NAMES, FeatureSet
+from creditloom.models.queries import loan_loss_provisions
 from creditloom.operators.frames import constant_rows
 from creditloom.plans import queries
 from creditloom.plans.build import build_features
 from creditloom.plans.ledger import StoredLedger
+from creditloom.plans.versions import LedgerHistory
 from creditloom.schemas import source_schema
 from creditloom.sources.archive import restore_extracts
+from creditloom.storage.keyed import COMPACTION_SETTING
 from tests.awkward_bank import write_tables
 from tests.comparison import assert_same_rows, run_sql
 from tests.helpers import StoppedError, stopping
@@ -45,7 +49,8 @@ def feed(spark, *deliveries):
 def test_a_resumed_build_keeps_finished_tables_and_no_older_ones(spark, warehouse, awkward):
     warehouse.replace("mldataset_1", spark.range(3))
     bank = Bank.from_raw(spark, awkward)
-    with stopping(Warehouse, "_note_schema", call=5), pytest.raises(StoppedError):
+    no_cards = patch("creditloom.features.holders.cards_before_loan", side_effect=StoppedError)
+    with no_cards, pytest.raises(StoppedError):
         build_features(bank, warehouse)
     finished = [next(Path(warehouse.path(name)).glob("*.parquet")) for name in warehouse.tables()]
     assert len(finished) == 8
@@ -69,8 +74,15 @@ def test_a_stopped_rewrite_is_finished_and_a_repeat_alters_nothing(spark, wareho
     assert_same_rows(rewritten.toArrow(), run_sql(definition_sql("rewrite_stored_ledger"), awkward))
 
 
-def test_a_stopped_merge_neither_loses_nor_doubles_entries(spark, warehouse, source):
-    with stopping(Warehouse, "_store_parts", after=True), pytest.raises(StoppedError):
+def test_a_rewrite_into_a_used_warehouse_reads_its_source_again(spark, warehouse, source, empty):
+    assert queries.rewrite_stored_ledger(spark, empty, warehouse.root).count() == 0
+    assert queries.rewrite_stored_ledger(spark, source, warehouse.root).count() == 4
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("write", "call"), [("append", 2), ("rewrite", 1)])
+def test_a_stopped_merge_neither_loses_nor_doubles_entries(spark, warehouse, source, write, call):
+    with stopping(Warehouse, write, call, after=True), pytest.raises(StoppedError):
         queries.merge_ledger_feed(spark, source, warehouse.root)
     merged = queries.merge_ledger_feed(spark, source, warehouse.root)
     assert sorted(merged.select("trans_id", "account_id", "balance", "origin").collect()) == [
@@ -82,30 +94,47 @@ def test_a_stopped_merge_neither_loses_nor_doubles_entries(spark, warehouse, sou
     assert warehouse.read("feed_rejects").select("feed_id").collect() == [(4,)]
 
 
-def test_an_older_record_never_wins_whether_or_not_the_newer_is_settled(spark, warehouse, source):
+def test_an_older_record_never_wins_before_or_after_compaction(spark, warehouse, source, configure):
     ledger = StoredLedger(warehouse)
     ledger.start_from(Bank.from_raw(spark, source).trans)
-    ledger.revise(feed(spark, delivery(5, 9, entry(1, 1, "", 11))))
-    ledger.merge(feed(spark, delivery(6, 9, entry(8, 1, "", 88))))
-    ledger.revise(feed(spark, delivery(7, 9, entry(3, 1, "", None))))
+    configure({COMPACTION_SETTING: 0})
+    first = delivery(5, 9, entry(1, 1, "", 11)), delivery(6, 9, entry(8, 1, "", 8))
+    ledger.merge(feed(spark, *first))
+    configure({COMPACTION_SETTING: 10**9})
+    ledger.merge(feed(spark, delivery(7, 9, entry(3, 1, "", None))))
     older = [delivery(-trans_id, 9, entry(trans_id, 1, "", -1)) for trans_id in (1, 3, 8)]
-    ledger.revise(feed(spark, *older))
-    balances = ledger.read().select("trans_id", "balance")
-    assert sorted(balances.collect()) == [(1, 11), (3, None), (4, 50), (8, 88)]
+    ledger.merge(feed(spark, *older, delivery(8, 9, entry(8, 1, "", 88))))
+    assert sorted(warehouse.read("ledger").select("trans_id", "balance", "origin").collect()) == [
+        (1, 11, "updated"),
+        (3, None, "updated"),
+        (4, 50, "extract"),
+        (8, 88, "inserted"),
+    ]
 
 
-def test_revisions_are_settled_once_they_are_large(spark, warehouse, source):
-    ledger = StoredLedger(warehouse, settle_bytes=0)
-    ledger.start_from(Bank.from_raw(spark, source).trans)
-    for version in (1, 2):
-        ledger.revise(feed(spark, delivery(version, 9, entry(8, 1, "", version))))
-    assert warehouse.read("ledger_revisions").isEmpty()
-    added = warehouse.read("ledger").where("trans_id = 8")
-    assert added.select("balance", "origin").collect() == [(2, "inserted")]
+def test_a_late_record_turns_a_repeat_into_a_version(spark, warehouse, source, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    history = LedgerHistory(warehouse)
+    history.start_from(Bank.from_raw(spark, source).trans)
+    repeat = delivery(1, 9, entry(3, 3, "990101", 50))
+    late = delivery(2, 5, entry(3, 3, "990101", 7))
+    history.add(feed(spark, repeat))
+    history.add(feed(spark, late, repeat))
+    versions = history.read().selectExpr("version", "balance", "day(valid_to)")
+    expected = [(1, 50, 5), (2, 7, 9), (3, 50, None)]
+    assert sorted(versions.where("trans_id = 3").collect()) == expected
+
+
+def test_closing_a_month_again_replaces_only_that_month(spark, warehouse, source):
+    for month in ("2000-01", "2000-11", "2000-01"):
+        loan_loss_provisions(spark, source, warehouse.root, month)
+    exposures = warehouse.read("provisions").groupBy("part").sum("exposure")
+    assert sorted(exposures.collect()) == [(200001, 4 * 1200), (200011, 4 * 200)]
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_a_refresh_stopped_after_the_merge_still_finds_the_account_left(spark, warehouse, source):
-    with stopping(StoredLedger, "revise", after=True), pytest.raises(StoppedError):
+    with stopping(StoredLedger, "merge", after=True), pytest.raises(StoppedError):
         queries.refresh_loan_behaviour(spark, source, warehouse.root)
     stale = warehouse.read("stale_accounts")
     assert sorted(row.account_id for row in stale.collect()) == [1, 2, 3]

@@ -16,6 +16,8 @@ MODEL_QUERIES = (
     queries.score_running_loans,
     queries.default_scorecard_weights,
     queries.default_score_reasons,
+    queries.default_model_backtest,
+    queries.score_loan_offers,
 )
 
 
@@ -29,7 +31,7 @@ def results(spark, awkward):
 def loans(awkward):
     """The corrected training set by its SQL definition, with each loan's status ``letter``."""
     sql = f"""
-        SELECT training.*, upper(granted.status) AS letter
+        SELECT training.*, upper(granted.status) AS letter, year(granted.date) AS loan_year
         FROM ({definition_sql("corrected_training_dataset")}) AS training
         JOIN ({definition_sql("distinct_loans")}) AS granted USING (loan_id)
     """
@@ -57,6 +59,30 @@ def test_cross_validation_reports_the_exact_area_of_both_models(results, loans):
         np.testing.assert_allclose(scores.model_auc, area_by_pairs(scores))
 
 
+def test_the_backtest_learns_from_earlier_years_and_reports_exact_areas(results, loans):
+    known = loans[loans.letter.isin(list("ABCD"))]
+    by_year = results[queries.default_model_backtest].groupby("loan_year")
+    assert list(by_year.groups) == sorted(set(known.loan_year))[1:]
+    for year, scores in by_year:
+        assert_scores_each_loan_once(scores, loans[loans.loan_year == year], "ABCD")
+        assert set(scores.training_loans) == {(known.loan_year < year).sum()}
+        np.testing.assert_allclose(scores.year_auc, area_by_pairs(scores))
+
+
+def test_offers_are_scored_by_the_scorecard_of_the_real_loans(results, awkward):
+    offers = results[queries.score_loan_offers].set_index("account_id")
+    terms = results[queries.default_scorecard_weights].set_index("term")
+    scaled = (numeric_features(offers) - terms.mean_value) / terms.stddev_value.replace(0, np.nan)
+    log_odds = (scaled * terms.weight).sum(axis=1) + terms.weight["intercept"]
+    np.testing.assert_allclose(offers.probability, np.exp(-np.logaddexp(0, -log_odds)), atol=1e-9)
+
+    entries = run_sql(definition_sql("distinct_entries"), awkward).to_pandas(date_as_object=False)
+    earlier = entries[entries.date < "2002-01-01"].groupby("account_id").balance
+    assert offers.index.is_unique
+    assert set(zip(offers.dur, offers.loanpmt)) == {(24, 3000)}
+    np.testing.assert_array_equal(offers.maxbal, earlier.max()[offers.index])
+
+
 def test_only_running_loans_get_an_amount_at_risk(results, loans):
     scores = results[queries.score_running_loans]
     assert_scores_each_loan_once(scores, loans, "CD")
