@@ -1,10 +1,10 @@
 """Distances to the nearest source in a graph of ``node, hub`` links, at any depth.
 
-The links of each component are dealt into blocks of bounded size. In a round, a task spreads the
+The links of each component are dealt into blocks of bounded size. In a sweep, a task spreads the
 known distances through its whole block, and the blocks then exchange what they found for the
 vertices that they share. Links that nothing can improve any more leave the search. Connected
 pieces of a block move together, to where a piece next to them goes, so the pieces of a long chain
-grow geometrically and it takes far fewer rounds than hops.
+grow geometrically and it takes far fewer sweeps than hops.
 """
 
 import heapq
@@ -42,7 +42,7 @@ def nearest_source(links: DataFrame, sources: DataFrame, block_links: int = 100_
     """
     start = F.struct(F.lit(0).cast("bigint").alias("steps"), F.col("node").alias("source"))
     starts = sources.select("node", start.alias("node_best"))
-    rounds = count()
+    sweeps = count()
 
     def search() -> DataFrame:
         placed = with_component(links, connected_components(links))
@@ -56,7 +56,7 @@ def nearest_source(links: DataFrame, sources: DataFrame, block_links: int = 100_
             }
         )
         last = until_settled(
-            materialize(first), lambda state: _round(state, next(rounds), block_links), "improved"
+            materialize(first), lambda state: _sweep(state, next(sweeps), block_links), "improved"
         )
         reached = stack([starts, having(last, "node_best").select("node", "node_best")])
         best = F.min("node_best")
@@ -67,7 +67,7 @@ def nearest_source(links: DataFrame, sources: DataFrame, block_links: int = 100_
     return materialize_steps(links.sparkSession, search)
 
 
-def _round(state: DataFrame, number: int, block_links: int) -> DataFrame:
+def _sweep(state: DataFrame, number: int, block_links: int) -> DataFrame:
     """Relax the open links. Settled nodes are passed on as rows without a ``component``."""
     searched = having(state, "component")
     nearest_news = F.when(F.col("improved"), F.least("node_best.steps", "hub_best.steps"))
@@ -102,7 +102,7 @@ def _exchange(relaxed: DataFrame) -> DataFrame:
     return links
 
 
-def _relax(block: pa.Table, round_number: int, piece_links: int) -> pa.Table:
+def _relax(block: pa.Table, sweep: int, piece_links: int) -> pa.Table:
     rows = block.sort_by([(end, "ascending") for end in _ENDS]).to_pylist()
     links_at: dict[Vertex, list[dict]] = defaultdict(list)
     for row in rows:
@@ -113,7 +113,7 @@ def _relax(block: pa.Table, round_number: int, piece_links: int) -> pa.Table:
         for row in links_at[vertex]:
             row[f"{vertex[0]}_best"] = path
     for piece in _pieces(links_at, piece_links):
-        meeting = _meeting_point(piece, round_number)
+        meeting = _meeting_point(piece, sweep)
         for row in piece:
             row["meeting"] = meeting
     return pa.Table.from_pylist(rows, block.schema)
@@ -148,12 +148,12 @@ def _pieces(links_at: dict[Vertex, list[dict]], size: int) -> Iterator[list[dict
         yield from (walked[first : first + size] for first in range(0, len(walked), size))
 
 
-def _meeting_point(piece: list[dict], round_number: int) -> int:
+def _meeting_point(piece: list[dict], sweep: int) -> int:
     """A number drawn from one of the vertices that the piece shares with only a few others."""
     inside = Counter(((end, row[end]), row[f"{end}_links"]) for row in piece for end in _ENDS)
     shared = [at for (at, links), here in inside.items() if here < links <= _MOST_PIECES_MEETING]
     own = piece[0]["node"], piece[0]["hub"]
-    draws = (blake2b(f"{round_number} {at}".encode(), digest_size=7) for at in shared or [own])
+    draws = (blake2b(f"{sweep} {at}".encode(), digest_size=7) for at in shared or [own])
     return int.from_bytes(min(draw.digest() for draw in draws))
 
 

@@ -51,7 +51,7 @@ def plan_of(frame: DataFrame) -> str:
 
 
 @contextmanager
-def stopping(owner: type, method: str, call: int = 1, *, after: bool = False) -> Iterator[None]:
+def stopping(owner: object, method: str, call: int = 1, *, after: bool = False) -> Iterator[None]:
     """Raise ``StoppedError`` at the numbered call of a method, before or after it does its work."""
     original, calls = getattr(owner, method), count(1)
 

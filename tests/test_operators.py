@@ -59,17 +59,17 @@ def test_components_are_named_by_their_lowest_node(spark):
     assert sorted(connected_components(constant_rows(spark, links, LINKS)).collect()) == expected
 
 
-def test_a_chain_of_thousands_on_a_large_star_takes_few_rounds_and_leaves_no_scratch(spark):
+def test_a_chain_of_thousands_on_a_large_star_takes_few_sweeps_and_leaves_no_scratch(spark):
     nodes = random.Random(2).sample(range(10**12), 2000)
     star = [(node, -1) for node in [nodes[-1], *range(-12_000, 0)]]
     links = constant_rows(spark, [*chain(nodes), *star], LINKS)
     sources = constant_rows(spark, [(nodes[0],)], "node bigint")
     before = set(Path(shared_folder(spark)).iterdir())
-    with patch.object(distances, "_round", wraps=distances._round) as rounds:
+    with patch.object(distances, "_sweep", wraps=distances._sweep) as sweeps:
         reached = nearest_source(links, sources, block_links=8_500)
     expected = dict(zip(nodes, range(2000))) | dict.fromkeys(range(-12_000, 0), 2000)
     assert {row.node: row.hops for row in reached.collect()} == expected
-    assert rounds.call_count < 40
+    assert sweeps.call_count < 40
     assert len(set(Path(shared_folder(spark)).iterdir()) - before) == 1
 
 

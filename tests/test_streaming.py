@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from creditloom import Warehouse
+from creditloom import Bank, Warehouse
 from creditloom.cleaning.tables import clean_loan
 from creditloom.concurrency import side_by_side
 from creditloom.definitions import definition_sql
@@ -18,20 +18,21 @@ from creditloom.schemas import source_schema
 from creditloom.sources.tables import table_path
 from creditloom.streaming import accounts, ledger, queries
 from creditloom.streaming.batches import BATCH
-from creditloom.streaming.inbox import read_inbox
+from creditloom.streaming.inbox import read_inbox, replay
+from creditloom.streaming.jobs import STREAMS
 from tests.awkward_bank import write_tables
 from tests.comparison import assert_same_rows, run_sql
 from tests.helpers import stopping
 from tests.ledger_rows import delivery, entry, raw_loan
 
-# Each stream's source table, and a write that its second batch makes, by method and number.
-STREAMS = {
-    "stream_ledger_ingest": ("raw_trans", "append", 2),
-    "stream_feed_upsert": ("trans_feed", "append", 4),
-    "stream_feed_lateness": ("trans_feed", "rewrite", 2),
-    "stream_account_balances": ("raw_trans", "append", 2),
-    "stream_overdraft_alerts": ("raw_trans", "append", 2),
-    "stream_loan_behaviour": ("raw_trans", "append", 2),
+# Each query's stream, and the last write of its second batch, by method and number.
+QUERIES = {
+    "stream_ledger_ingest": (STREAMS["ingest"], "append", 2),
+    "stream_feed_upsert": (STREAMS["upsert"], "append", 4),
+    "stream_feed_lateness": (STREAMS["lateness"], "rewrite", 2),
+    "stream_account_balances": (STREAMS["balances"], "append", 2),
+    "stream_overdraft_alerts": (STREAMS["alerts"], "append", 2),
+    "stream_loan_behaviour": (STREAMS["behaviour"], "append", 2),
 }
 
 
@@ -48,18 +49,21 @@ def deliver(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", STREAMS)
-def test_a_batch_that_was_written_but_not_confirmed_counts_once(spark, warehouse, awkward, name):
-    job = getattr(queries, name)
-    second_batch_written = stopping(Warehouse, *STREAMS[name][1:], after=True)
-    with second_batch_written, pytest.raises(StreamingQueryException):
-        job(spark, awkward, warehouse.root)
-    [confirmed] = Path(warehouse.root).glob("_progress/*/commits")
-    assert [path.name for path in confirmed.glob("[0-9]*")] == ["0"]
+def test_a_batch_that_was_written_but_not_confirmed_counts_once(spark, awkward, tmp_path):
+    def stop_and_restart(name):
+        stream, write, call = QUERIES[name]
+        warehouse, bank = Warehouse(spark, str(tmp_path / name)), Bank.from_raw(spark, awkward)
+        arriving = replay(awkward, stream.reads, warehouse)
+        with stopping(warehouse, write, call, after=True), pytest.raises(StreamingQueryException):
+            stream.start(arriving, bank, warehouse, None).awaitTermination()
+        [confirmed] = Path(warehouse.root).glob("_progress/*/commits")
+        assert [path.name for path in confirmed.glob("[0-9]*")] == ["0"]
 
-    result = job(spark, awkward, warehouse.root)
-    assert len(list(confirmed.glob("[0-9]*"))) == 3
-    assert_same_rows(result.toArrow(), run_sql(definition_sql(name), awkward))
+        result = getattr(queries, name)(spark, awkward, warehouse.root)
+        assert len(list(confirmed.glob("[0-9]*"))) == 3
+        assert_same_rows(result.toArrow(), run_sql(definition_sql(name), awkward))
+
+    side_by_side(spark, stop_and_restart, QUERIES)
 
 
 def test_a_restart_sees_a_new_source_file_however_many_there_were(spark, tmp_path_factory):
@@ -69,13 +73,13 @@ def test_a_restart_sees_a_new_source_file_however_many_there_were(spark, tmp_pat
         "raw_trans": entries,
         "trans_feed": [delivery(key, key + 1, entry(key * 2, 9, "", 1)) for key in range(12)],
     }
-    cases = [(*case, tmp_path_factory.mktemp("source")) for case in product(STREAMS, (1, 2, 3))]
+    cases = [(*case, tmp_path_factory.mktemp("source")) for case in product(QUERIES, (1, 2, 3))]
 
     def run_twice(case):
         name, files, folder = case
         source, target = write_tables(folder, tables), str(folder / "warehouse")
         expected = run_sql(definition_sql(name), source)
-        table = Path(table_path(source, STREAMS[name][0]))
+        table = Path(table_path(source, QUERIES[name][0].reads))
         rows = pq.read_table(table)
         table.unlink()
         table.mkdir()
