@@ -29,8 +29,8 @@ _VALUE_OF_COUNT = np.array([0, 1, 1.7, 2.2, 2.5], np.float32)
 _SLICE_BYTES = 1 << 19
 _FILTER_SHIFT = 14
 _FREQUENT_TERMS = 256
-_TERMS_PER_ROUND = 128
-_ROUNDS = 4
+_TERMS_PER_PASS = 128
+_LINEAR_PASSES = 4
 _STEPS = 200
 
 
@@ -94,7 +94,7 @@ def fit_machine(
 ) -> FactorizationMachine:
     """Fit a machine with ``rank`` factors per term to texts that fit in memory.
 
-    The first rounds fit weights alone, so that factors are left with what weights cannot express.
+    The first passes fit weights alone, so that factors are left with what weights cannot express.
     The last one also offers the most frequent terms, which may matter only in pairs.
     """
     random = np.random.default_rng(seed)
@@ -105,14 +105,14 @@ def fit_machine(
     starts = _run_starts(matrix.term)
     vocabulary, frequency = matrix.term[starts], np.diff(starts, append=len(matrix.term))
 
-    for is_last in [False] * _ROUNDS + [True]:
+    for is_last in [False] * _LINEAR_PASSES + [True]:
         logits = model.logits(matrix.columns(len(texts), model.terms))
         errors = (row_weights * (labels - sigmoid(logits))).astype(np.float32)[matrix.text]
         # Centring keeps terms from looking useful merely because one label has longer texts.
         errors -= errors.sum() / max(len(errors), 1)
         promise = np.abs(np.add.reduceat(errors, starts)) / np.sqrt(frequency + 4)
         offered = [
-            vocabulary[np.argsort(-promise, kind="stable")[:_TERMS_PER_ROUND]],
+            vocabulary[np.argsort(-promise, kind="stable")[:_TERMS_PER_PASS]],
             vocabulary[np.argsort(-frequency, kind="stable")[: _FREQUENT_TERMS * is_last]],
         ]
         model = _widened(model, np.concatenate(offered), rank * is_last, random)
