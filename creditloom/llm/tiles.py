@@ -12,11 +12,11 @@ def tiles(
     """A row for every two blocks of some distinct pairs of groups, ``one`` and ``other``.
 
     A group is a struct that includes its number of ``blocks``, to which its members are dealt by
-    their ``key``. Returns the key and ``carried`` columns of the members as the lists ``one`` and
-    ``other``, and whether these are the ``same`` block.
+    their ``key``. Returns the key and ``carried`` columns of the members as the sorted lists
+    ``one`` and ``other``, and whether these are the ``same`` block.
     """
     blocks = members.groupBy(group.alias("group"), F.pmod(F.hash(key), group["blocks"])).agg(
-        F.collect_list(F.struct(key, *carried))
+        F.sort_array(F.collect_list(F.struct(key, *carried)))
     )
     for side in ("one", "other"):
         numbers = F.sequence(F.lit(0), F.col(f"{side}.blocks") - 1)
