@@ -164,13 +164,14 @@ def _apportion(measured: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFram
     sources = source_targets(weighed, recipe)
 
     cap = recipe.max_epochs * F.col("source_size")
-    supply, budget = (total or 0 for total in sources.agg(F.sum(cap), F.sum("target")).first())
-    block_words = min(max(supply // recipe.min_blocks, 1), recipe.max_block_words)
-    quotas = shard_quotas(
-        sources.withColumn("supply", _div(cap + block_words - 1, block_words)),
-        round(round(budget, 1) / block_words),
-        recipe.blocks_per_shard,
-    )
+    words_on_offer = sources.agg(F.sum(cap)).first()[0] or 0
+    block_words = min(max(words_on_offer // recipe.min_blocks, 1), recipe.max_block_words)
+    supply = _div(cap + block_words - 1, block_words)
+    # A source at its cap bids for its last, short block too, so even a tiny one is taken in full.
+    votes = F.when(F.col("target") < cap, F.col("target") / block_words).otherwise(supply)
+    bidders = sources.select("source_rank", votes.alias("target"), supply.alias("supply"))
+    blocks = bidders.agg(F.round(F.sum("target"), 3)).first()[0] or 0
+    quotas = shard_quotas(bidders, round(blocks), recipe.blocks_per_shard)
 
     placed = totals_before(
         spread_join(measured, sources, "origin"),

@@ -86,6 +86,7 @@ def test_targets_follow_the_weights_up_to_the_caps(results):
     assert {row.source: row.target for row in plan} == pytest.approx(targets)
     assert 1 < sum(targets[name] == 2 * sizes[name] for name in sizes) < len(sizes)
     assert totals(plan, taken) == pytest.approx(targets, abs=RECIPE.max_block_words)
+    assert totals(plan, taken)["tiny"] == 4
 
 
 def test_documents_are_used_evenly_and_hardly_ever_cut(results):
