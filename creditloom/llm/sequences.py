@@ -8,7 +8,8 @@ import numpy as np
 from creditloom.llm.arrays import bounds_of, chain_hash, owners, ranges, scramble
 
 _POSITION = np.uint64(0xFFFFFFFF)
-_NARROW_BAND = 32
+_SLACKS = (32, 1024, 1 << 40)
+_TRIMMED_FROM_WORDS = 2048
 _CELLS_PER_STEP = 1 << 16
 _WORDS_AT_ONCE = 1 << 21
 
@@ -99,28 +100,45 @@ def are_similar(
 ) -> np.ndarray:
     """Whether 1 - edit distance / longer length reaches the threshold, for each column of pairs.
 
-    A narrow band is tried first. What fails there is decided in a band as wide as the edits that
+    Narrow bands are tried first. What fails there is decided in a band as wide as the edits that
     are allowed, which no sufficient alignment can leave. Two empty texts are similar.
     """
-    sizes = np.diff(bounds)[pairs]
+    starts, sizes = bounds[pairs], np.diff(bounds)[pairs]
     longer, gaps = sizes.max(axis=0), np.abs(sizes[1] - sizes[0])
     allowed = longer - matches_needed(longer, threshold)
     similar, undecided = np.zeros(len(gaps), bool), gaps <= allowed
-    _, magnitudes = np.frexp(longer)
-    for widths in (np.minimum(gaps + _NARROW_BAND, allowed), allowed):
+    for pair in np.flatnonzero(undecided & (longer >= _TRIMMED_FROM_WORDS)):
+        _trim(words, starts[:, pair], sizes[:, pair])
+        similar[pair] = sizes[:, pair].max() <= allowed[pair]
+    undecided &= ~similar
+
+    _, magnitudes = np.frexp(sizes.max(axis=0))
+    for widths in (np.minimum(gaps + slack, allowed) for slack in _SLACKS):
         for magnitude in np.unique(magnitudes[undecided]).tolist():
             alike = np.flatnonzero(undecided & (magnitudes == magnitude))
             width = int(widths[alike].max())
             at_once = max(min(_CELLS_PER_STEP // (width // 2 + 1), _WORDS_AT_ONCE >> magnitude), 1)
             for some in np.split(alike, range(at_once, len(alike), at_once)):
-                distances = _banded_distances(words, bounds, pairs[:, some], width)
+                distances = _banded_distances(words, starts[:, some], sizes[:, some], width)
                 similar[some] = distances <= allowed[some]
             undecided[alike] = ~similar[alike] & (width < allowed[alike])
     return similar
 
 
+def _trim(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> None:
+    """Leave out the words with which two texts both begin and end, which need no edit."""
+
+    def equal_run(one: np.ndarray, other: np.ndarray) -> int:
+        return int(np.append(one[: len(other)] != other[: len(one)], True).argmax())
+
+    one, other = (words[start : start + size] for start, size in zip(starts, sizes, strict=True))
+    head = equal_run(one, other)
+    starts += head
+    sizes -= head + equal_run(one[head:][::-1], other[head:][::-1])
+
+
 def _banded_distances(
-    words: np.ndarray, bounds: np.ndarray, pairs: np.ndarray, width: int
+    words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, width: int
 ) -> np.ndarray:
     """The edit distances of many pairs at once, on ``width + 1`` diagonals around their corners.
 
@@ -128,14 +146,13 @@ def _banded_distances(
     diagonals, then those on the odd ones. Equal padding around both texts leaves their distance as
     it is, so pairs of different lengths can share the sweep.
     """
-    sizes, pair = np.diff(bounds)[pairs], np.arange(pairs.shape[1])
-    gaps, half = sizes[1] - sizes[0], width // 2 + 1
+    pair, gaps, half = np.arange(sizes.shape[1]), sizes[1] - sizes[0], width // 2 + 1
     lowest = np.minimum(gaps, 0) - (width - np.abs(gaps)) // 2
     steps = int(sizes[0].max()) + half
 
     def padded(side: int, first_rows: np.ndarray) -> np.ndarray:
         columns = np.zeros((steps + 2 * half, len(pair)), words.dtype)
-        taken = words[ranges(bounds[pairs[side]], sizes[side])]
+        taken = words[ranges(starts[side], sizes[side])]
         columns[ranges(first_rows, sizes[side]), pair.repeat(sizes[side])] = taken
         return columns
 

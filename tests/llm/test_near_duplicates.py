@@ -110,13 +110,20 @@ def test_banded_alignment_agrees_with_the_full_table(pairs, tenths):
     assert similar(pairs, tenths / 10) == expected
 
 
-@pytest.mark.parametrize("size", [200, 1000])
+@pytest.mark.parametrize("size", [200, 6000])
 def test_an_alignment_at_the_edge_of_the_band_is_found(size):
     text, edge = np.arange(size), size // 10
     pairs = [(text, text + edge), (text + edge, text), (text, text + edge + 1), (text, text + size)]
     assert similar(pairs, 0.8) == [True, True, False, False]
 
 
+def test_equal_ends_of_long_texts_are_not_aligned():
+    huge, text = np.arange(2_000_000), np.arange(3000)
+    assert similar([(huge, huge), (huge, huge[:1_600_000])], 0.8) == [True, True]
+    spoiled = [np.where((text % 2 == 1) & (text < edits * 2), 0, text) for edits in (600, 601)]
+    assert similar([(text, other) for other in spoiled], 0.8) == [True, False]
+
+
 @settings(deadline=None, derandomize=True)
 @given(SEQUENCES, SEQUENCES)
 def test_the_overlap_bound_is_never_too_low(one, other):
@@ -156,8 +163,8 @@ def test_small_blocks_lose_no_link_of_a_crowded_bucket(results):
     hashes, bounds = hashed(BORDERLINE)
     keys, words = OrderMinHash().keys(hashes, bounds), np.split(np.uint32(hashes), bounds[1:-1])
     classes = list(range(len(words)))
-    verdicts = similar(combinations(words, 2), 0.8)
-    for (one, other), is_similar in zip(combinations(classes, 2), verdicts, strict=True):
+    outcomes = similar(combinations(words, 2), 0.8)
+    for (one, other), is_similar in zip(combinations(classes, 2), outcomes, strict=True):
         if is_similar and (keys[one] == keys[other]).any():
             low, high = sorted((classes[one], classes[other]))
             classes = [low if name == high else name for name in classes]
