@@ -57,8 +57,8 @@ def labelled_sample(
     )
     with scratch_scope():
         known = materialize(known)
-        halves = (known.where(F.col("label") == label).orderBy("draw") for label in (0, 1))
-        drawn = stack(half.limit(max_rows // 2) for half in halves)
+        halves = (known.where(F.col("label") == label) for label in (0, 1))
+        drawn = stack(lowest_draws(half, max_rows // 2, half.count()) for half in halves)
         sample = materialize(
             texts.join(F.broadcast(drawn), "doc_id")
             .groupBy("draw", "label")
@@ -75,6 +75,13 @@ def labelled_sample(
     return rows["text"].combine_chunks(), rows["label"].to_numpy()
 
 
+def lowest_draws(rows: DataFrame, wanted: int, total: int) -> DataFrame:
+    """Of about ``total`` rows, the ``wanted`` ones with the lowest 64-bit hash in ``draw``."""
+    # Without a cutoff, every partition would send its own lowest rows to one task.
+    cutoff = min(((4 * wanted + 100) << 64) // (total + 1), (1 << 64) - 1) - (1 << 63)
+    return rows.where(F.col("draw") <= cutoff).orderBy("draw").limit(wanted)
+
+
 def balanced_weights(labels: np.ndarray) -> np.ndarray:
     """Row weights with a mean of one that give each label the same total."""
     counts = np.bincount(labels)

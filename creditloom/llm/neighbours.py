@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import bounds_of, unnest
+from creditloom.llm.learning import lowest_draws
 from creditloom.llm.partitions import Router
-from creditloom.llm.vectors import as_matrix, usable_vectors
+from creditloom.llm.vectors import Vectors, as_matrix, usable_vectors
 from creditloom.storage.scratch import materialize
 
 _MATCHES = "query_id bigint, vec_id bigint, score double"
@@ -35,13 +36,13 @@ class NeighbourIndex:
     """
 
     def __init__(self, embeddings: DataFrame, sample_size: int = 8192, seed: int = 0):
-        rows, dimension, size = usable_vectors(embeddings)
-        _, sample = _draw(rows, dimension, sample_size, seed)
-        wanted = min(math.sqrt(size) / 3, len(sample) / _SAMPLE_ROWS_PER_PARTITION)
+        vectors = usable_vectors(embeddings)
+        _, sample = _draw(vectors, sample_size, seed)
+        wanted = min(math.sqrt(vectors.size) / 3, len(sample) / _SAMPLE_ROWS_PER_PARTITION)
         self._seed = seed
         self.router = Router(sample, int(math.log2(max(wanted, 1))), seed)
         self.rows = materialize(
-            rows.mapInArrow(
+            vectors.rows.mapInArrow(
                 partial(_assign, self.router), "vec_id bigint, vector array<double>, part bigint"
             )
         )
@@ -79,8 +80,7 @@ class NeighbourIndex:
 
         It is measured on up to ``trials`` of the queries, by brute force over the whole index.
         """
-        dimension = self.router.dimension
-        trial = _draw(usable_vectors(queries, dimension).rows, dimension, trials, self._seed + 1)
+        trial = _draw(usable_vectors(queries, self.router.dimension), trials, self._seed + 1)
         exact = _ranked(self.rows.mapInArrow(partial(_scan, trial, k), _MATCHES), k)
         truth = self.rows.join(F.broadcast(exact), "vec_id").select("query_id", "part").toArrow()
         if not truth.num_rows:
@@ -95,10 +95,12 @@ class NeighbourIndex:
         return np.array([counts.get(part, 0) for part in range(self.router.partitions)])
 
 
-def _draw(rows: DataFrame, dimension: int, size: int, seed: int) -> Block:
+def _draw(vectors: Vectors, size: int, seed: int) -> Block:
     """The ids, in order, and the vectors of a repeatable sample."""
-    drawn = rows.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(size).toArrow().sort_by("vec_id")
-    return drawn["vec_id"].to_numpy(), as_matrix(drawn["vector"].combine_chunks(), dimension)
+    hashed = vectors.rows.withColumn("draw", F.xxhash64(F.lit(seed), "vec_id"))
+    drawn = lowest_draws(hashed, size, vectors.size).toArrow().sort_by("vec_id")
+    matrix = as_matrix(drawn["vector"].combine_chunks(), vectors.dimension)
+    return drawn["vec_id"].to_numpy(), matrix
 
 
 def _copied_blocks(rows: DataFrame, blocks: Column, copies: Column) -> DataFrame:

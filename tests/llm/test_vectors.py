@@ -64,6 +64,7 @@ def results(spark, large_sample):
         "exact search": lambda: search(odd, recall=1, block_size=16),
         "search": lambda: search(odd),
         "few": lambda: search(few),
+        "no queries": lambda: search(few, "false"),
         "no search": lambda: search(empty),
         "sample": lambda: spark.read.parquet(table_path(large_sample, "embeddings")).sort("vec_id"),
         "sample search": lambda: queries.nearest_neighbours(spark, large_sample),
@@ -144,4 +145,4 @@ def test_fewer_candidates_than_asked_for_are_all_returned(results):
 
 
 def test_empty_tables_give_no_rows(results):
-    assert results["no duplicates"] == results["no search"] == []
+    assert results["no duplicates"] == results["no queries"] == results["no search"] == []
