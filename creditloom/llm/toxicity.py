@@ -151,13 +151,14 @@ def hashed_terms(texts: pa.Array, may_matter: np.ndarray | None = None) -> Terms
 
 
 def _terms_in_order(texts: pa.Array) -> Terms:
-    slices = []
+    """All terms of the texts, sorted by term. Working column by column saves memory."""
+    columns = [[], [], []]
     for rows in runs_within(bytes_of(texts)[1], _SLICE_BYTES):
         text, term, value = hashed_terms(texts[rows])
-        slices.append((text + rows.start, term, value))
-    slices = Terms(*map(np.concatenate, zip(*slices, strict=True)))
-    order = np.argsort(slices.term, kind="stable")
-    return Terms(*(column[order] for column in slices))
+        for slices, part in zip(columns, (text + rows.start, term, value), strict=True):
+            slices.append(part)
+    order = np.argsort(np.concatenate(columns[1]), kind="stable").astype(np.int32)
+    return Terms(*(np.concatenate(columns.pop(0))[order] for _ in Terms._fields))
 
 
 def _run_starts(ordered: np.ndarray) -> np.ndarray:
