@@ -5,7 +5,8 @@ A dense group of vectors is never expanded into pairs:
 1. Each vector joins a *group* around the pivot of one of its cells. The pivot's *core* holds the
    vectors within half the threshold angle; by the triangle inequality they are all linked. Its
    *halo* holds those somewhat further out.
-2. Two groups are candidates if a member of one probes the cell of a member of the other.
+2. Two groups are candidates if a member of one probes the cell of a member of the other, and
+   their centres are near enough for any link.
 3. Candidate groups are compared block by block, and a task returns a count and a component for
    each vector rather than the links.
 """
@@ -54,7 +55,8 @@ def near_duplicate_vectors(
         blocks = max(3, math.ceil(math.log(size + 1, _SELECTIVITY_PER_BLOCK)))
         lattice = LatticeHash(dimension, threshold, recall, blocks, probes, seed)
         members = materialize(_grouped(rows, dimension, lattice, threshold, block_size))
-        pairs = _candidates(members, dimension, lattice)
+        met = _candidates(members, dimension, lattice)
+        pairs = _within_reach(met, members, dimension, threshold)
         found = materialize(
             tiles(members, _group(), "vec_id", pairs, "vector").mapInArrow(
                 partial(_compare, dimension, threshold), "vec_id bigint, links bigint, root bigint"
@@ -88,7 +90,7 @@ def _group() -> Column:
 def _grouped(
     rows: DataFrame, dimension: int, lattice: LatticeHash, threshold: float, block_size: int
 ) -> DataFrame:
-    """Add each vector's ``cells``, and its group's ``centre, core, size, blocks``."""
+    """Add each vector's ``cells``, its group's ``centre, core, size, blocks`` and its ``angle``."""
     hashed = materialize(
         rows.mapInArrow(
             partial(_add_cells, dimension, lattice),
@@ -106,12 +108,13 @@ def _grouped(
     measured = (
         spread_join(offers.select("vec_id", "centre").distinct(), centres, "centre")
         .join(hashed.drop("cells"), "vec_id")
+        .select("vec_id", "centre", "vector", "centre_vector")
         .mapInArrow(partial(_measure, dimension), "vec_id bigint, centre bigint, cosine double")
     )
 
     angle = math.acos(threshold)
     is_halo = F.col("cosine") < math.cos(angle / 2) + 1e-9
-    choice = F.struct(is_halo.alias("halo"), F.xxhash64("centre"), "centre")
+    choice = F.struct(is_halo.alias("halo"), F.xxhash64("centre"), "centre", "cosine")
     choices = (
         measured.where(F.col("cosine") >= math.cos(1.5 * angle))
         .groupBy("vec_id")
@@ -121,6 +124,7 @@ def _grouped(
         *hashed.columns,
         F.coalesce("choice.centre", "vec_id").alias("centre"),
         F.coalesce(~F.col("choice.halo"), F.lit(True)).alias("core"),
+        F.acos(F.least("choice.cosine", F.lit(1.0))).alias("angle"),
     )
     sizes = placed.groupBy("centre", "core").agg(
         F.count("*").alias("size"), F.ceil(F.count("*") / block_size).alias("blocks")
@@ -143,6 +147,26 @@ def _candidates(members: DataFrame, dimension: int, lattice: LatticeHash) -> Dat
     return halos.select(group.alias("one"), group.alias("other")).union(pairs).distinct()
 
 
+def _within_reach(
+    pairs: DataFrame, members: DataFrame, dimension: int, threshold: float
+) -> DataFrame:
+    """The pairs of groups that the triangle inequality does not keep apart.
+
+    Without this, a large group would be copied for every stray vector in one of its cells.
+    """
+    radii = members.groupBy("centre", _group().alias("group")).agg(F.max("angle").alias("radius"))
+    centres = members.select(F.col("vec_id").alias("centre"), "vector")
+    balls = radii.join(centres, "centre").select("group", "radius", "vector")
+    for side in ("one", "other"):
+        pairs = spread_join(pairs, balls.toDF(side, f"{side}_radius", f"{side}_centre"), side)
+    reach = F.col("one_radius") + F.col("other_radius") + math.acos(threshold) + 1e-6
+    spanned = pairs.select("one", "other", reach.alias("reach"), "one_centre", "other_centre")
+    schema = spanned.schema[:-2].add("cosine", "double")
+    measured = spanned.mapInArrow(partial(_measure, dimension), schema)
+    is_near = F.col("cosine") >= F.cos(F.least("reach", F.pi())) - 1e-12
+    return measured.where(is_near).select("one", "other")
+
+
 def _slices(batches: Iterable[pa.RecordBatch], lattice: LatticeHash) -> Iterator[pa.RecordBatch]:
     size = max(_CELLS_AT_ONCE // lattice.tables, 1)
     return (batch[at : at + size] for batch in batches for at in range(0, len(batch), size))
@@ -168,11 +192,11 @@ def _probe(
 
 
 def _measure(dimension: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the last two columns, which hold vectors, by their ``cosine``."""
     for batch in batches:
-        own = directions(as_matrix(batch["vector"], dimension))
-        centre = directions(as_matrix(batch["centre_vector"], dimension))
-        cosines = pa.array(np.einsum("ij,ij->i", own, centre))
-        yield batch.select(["vec_id", "centre"]).append_column("cosine", cosines)
+        one, other = (directions(as_matrix(column, dimension)) for column in batch.columns[-2:])
+        cosines = pa.array(np.einsum("ij,ij->i", one, other))
+        yield batch.select(batch.column_names[:-2]).append_column("cosine", cosines)
 
 
 def _compare(
