@@ -63,6 +63,12 @@ def _has_byte_parts(match: Column) -> Column:
     return F.forall(parts, lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
 
 
+def _has_eight_groups(match: Column) -> Column:
+    """Whether an IPv6 address lists all eight groups, or fewer around a single ``::``."""
+    groups, gaps = (F.regexp_count(match, F.lit(part)) for part in ("[^:]+", "::"))
+    return F.when(gaps == 0, groups == 8).otherwise((gaps == 1) & (groups < 8))
+
+
 def _has_phone_length(match: Column) -> Column:
     return F.length(_digits(match)).between(9, 15)
 
@@ -75,10 +81,30 @@ def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
 
 
+_CARD_WORDS = ("card", "credit", "debit", "visa", "mastercard", "karte", "carte", "tarjeta")
 _PHONE_WORDS = ("phone", "telephone", "tel", "mobile", "cell", "call", "fax", "telefon", "teléfono")
 _NUMBERING_WORDS = ("order", "invoice", "serial", "tracking", "isbn", "part")
 
-# The first five are sure enough to be reported in any context; the last two need support.
+# Countries whose IBAN is written as whole groups of four, by the number of groups after the first.
+# Only the length tells such an IBAN from a short word or number that follows it.
+_IBAN_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+}
+_WHOLE_IBAN_GROUPS = "|".join(
+    f"(?<=(?:{countries})..)(?: [A-Z0-9]{{4}}){{{groups}}}"
+    for groups, countries in _IBAN_GROUPS.items()
+)
+
+
+def _beside_digits(number: str) -> str:
+    """A number that a space or dash joins to further digits, such as a card's expiry date."""
+    return rf"(?=[2-6])(?<![0-9])(?:(?<=[0-9][ -]){number}(?![0-9])|{number}(?=[ -][0-9]))"
+
+
+# Kinds that start from 0.7 or more are reported in any context; those at 0.3 need support.
 RECOGNIZERS = (
     Recognizer(
         "email",
@@ -101,7 +127,7 @@ RECOGNIZERS = (
         r"[0-9](?:[ -]?[0-9]){12,}+",
         is_card_number,
         0.7,
-        supporting=("card", "credit", "debit", "visa", "mastercard", "karte", "carte", "tarjeta"),
+        supporting=_CARD_WORDS,
         opposing=_NUMBERING_WORDS,
     ),
     Recognizer(
@@ -116,7 +142,8 @@ RECOGNIZERS = (
     Recognizer(
         "iban",
         r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}"
-        r"(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?![A-Za-z0-9])",
+        rf"(?:{_WHOLE_IBAN_GROUPS}"
+        r"|[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?![A-Za-z0-9])",
         passes_mod_97,
         0.7,
         supporting=("iban", "account", "bank", "transfer", "konto", "compte", "cuenta"),
@@ -138,6 +165,41 @@ RECOGNIZERS = (
         supporting=_PHONE_WORDS,
         opposing=_NUMBERING_WORDS,
     ),
+    Recognizer(
+        "ipv6",
+        r"[23](?<![0-9A-Za-z].)\p{XDigit}{3}(?:::?\p{XDigit}{1,4}){2,}+(?![0-9A-Za-z])",
+        _has_eight_groups,
+        0.7,
+        supporting=("ip", "ipv6", "address", "host", "server", "client", "login"),
+        marker=":",
+    ),
+    # These three find what "card" and "phone" reject because more digits adjoin the number.
+    Recognizer(
+        "unbroken_card",
+        _beside_digits("[0-9]{15,16}"),
+        is_card_number,
+        0.6,
+        supporting=_CARD_WORDS,
+        opposing=_NUMBERING_WORDS,
+    ),
+    Recognizer(
+        "grouped_card",
+        _beside_digits("[0-9]{4}(?:(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5})"),
+        is_card_number,
+        0.3,
+        supporting=_CARD_WORDS,
+        opposing=_NUMBERING_WORDS,
+    ),
+    Recognizer(
+        "grouped_phone",
+        r"\+[0-9]{1,3} (?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-][0-9]{3,4}[ .-][0-9]{4}"
+        r"(?![0-9])(?=(?:[ ().-]{0,3}[0-9]){4})",
+        _has_phone_length,
+        0.6,
+        supporting=_PHONE_WORDS,
+        opposing=_NUMBERING_WORDS,
+        marker="+",
+    ),
 )
 
 

@@ -92,6 +92,34 @@ def test_checksums_confirm_spans_and_context_moves_their_scores(spark):
     assert found_in(spark, list(expected)) == expected
 
 
+def test_numbers_are_found_beside_further_digits_and_words(spark):
+    unbroken, phone, iban = CARD.replace(" ", ""), "+1 (555) 555-0123", "BE68 5390 0754 7034"
+    expected = {
+        f"{unbroken} 12/27": [("unbroken_card", unbroken, 0.6)],
+        f"{unbroken} {unbroken}": [("unbroken_card", unbroken, 0.6)] * 2,
+        f"{phone} {unbroken}": [("unbroken_card", unbroken, 0.6), ("grouped_phone", phone, 0.6)],
+        f"card {CARD} 12/27": [("grouped_card", CARD, 0.6)],
+        f"figures {CARD} 2027": [],
+        f"invoice 2027 {unbroken}": [],
+        "card 4111111111111112 2027": [],
+        f"{iban} BIC ABCDBEBB": [("iban", iban, 0.7)],
+        f"{iban} 2027": [("iban", iban, 0.7)],
+    }
+    assert found_in(spark, list(expected)) == expected
+
+
+def test_ipv6_addresses_need_the_right_number_of_groups(spark):
+    short, full = "2001:db8::8a2e:370:7334", "2001:db8:0:0:0:8a2e:370:7334"
+    expected = {
+        f"[{short}]:443": [("ipv6", short, 0.7)],
+        f"host {full}.": [("ipv6", full, 1.0)],
+        f"{full}:1": [],
+        "2001:db8::1::2": [],
+        "10/Oct/2000:13:55:36": [],
+    }
+    assert found_in(spark, list(expected)) == expected
+
+
 def test_long_runs_and_many_spans_neither_overflow_nor_stall(spark):
     runs = [piece * 200_000 for piece in ("a", "1", "1 ", "+1")]
     domain, many = "a@b" + ".c" * 100_000, "é a@b.c" * 20_000
