@@ -90,6 +90,22 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     return placed.select(row.alias("row")).select("row.*")
 
 
+def assemble_sequences(
+    packed: DataFrame, capacity: int, pad_id: int, id_bytes: int = 4
+) -> DataFrame:
+    """One row per sequence of :func:`pack`, as a trainer reads it: ``sequence_id, ids, pieces``.
+
+    ``ids`` is filled up to ``capacity`` with ``pad_id``. ``pieces`` lists ``offset, length, doc_id,
+    piece`` in order, from which attention masks and positions follow. Other columns are ignored.
+    """
+    padding = F.lit(pad_id.to_bytes(id_bytes, "little"))
+    ids = F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset)")
+    pieces = F.collect_list(F.struct("offset", "length", "doc_id", "piece"))
+    return packed.groupBy("sequence_id").agg(
+        F.rpad(ids, capacity * id_bytes, padding).alias("ids"), F.sort_array(pieces).alias("pieces")
+    )
+
+
 def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
     """Best-fit decreasing for ``histogram[length]`` pieces of each length.
 

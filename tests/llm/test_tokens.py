@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
 from creditloom.llm import queries
-from creditloom.llm.packing import cut_into_pieces, pack, plan_slots
+from creditloom.llm.packing import assemble_sequences, cut_into_pieces, pack, plan_slots
 from creditloom.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER
 from creditloom.llm.token_counts import count_tokens, pre_token_pieces
 from creditloom.llm.tokenizing import ChunkEncoder, read_tokenizer
@@ -34,6 +34,7 @@ ROWS = with_odd_rows(
     ]
 )
 CAPACITY = 64
+PAD_ID = 0xFFFE
 
 library = cache(read_tokenizer)
 
@@ -87,6 +88,8 @@ def results(spark, small_sample):
         "none common": lambda: count_tokens(odd, PACKING_TOKENIZER, max_common=0),
         "nothing counted": lambda: count_tokens(empty, COUNTING_TOKENIZER),
         "packed": lambda: packed(odd),
+        "assembled": lambda: assemble_sequences(packed(odd), CAPACITY, PAD_ID),
+        "nothing assembled": lambda: assemble_sequences(packed(empty), CAPACITY, PAD_ID),
         "nothing packed": lambda: packed(empty),
         "sample": lambda: sample.select("doc_id", "text"),
         "sample counted": lambda: queries.token_counts(spark, small_sample),
@@ -165,6 +168,16 @@ def test_every_piece_keeps_its_ids_and_takes_a_best_fit_slot(results):
     assert fills == best_fit_fills([row.length for row in packed], CAPACITY)
 
 
+def test_assembled_sequences_give_back_every_piece_and_end_in_padding(results):
+    expected = Counter((key, piece, ids) for key, piece, *_, ids in expected_pieces(ROWS, CAPACITY))
+    found = Counter()
+    for _, ids, pieces in results["assembled"]:
+        *parts, padding = np.split(np.frombuffer(ids, "<u4"), [at + n for at, n, *_ in pieces])
+        found.update((*piece[2:], part.tobytes()) for piece, part in zip(pieces, parts, strict=True))
+        assert padding.tolist() == [PAD_ID] * (CAPACITY - sum(map(len, parts)))
+    assert found == expected
+
+
 def test_the_sample_is_packed_with_checksums(results):
     packed = results["sample packed"]
     pieces = expected_pieces(results["sample"], 4096)
@@ -182,3 +195,4 @@ def test_pieces_and_ids_that_cannot_fit_are_refused(spark):
 
 def test_empty_tables_give_no_rows(results):
     assert results["nothing counted"] == results["nothing packed"] == []
+    assert results["nothing assembled"] == []
