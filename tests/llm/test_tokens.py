@@ -173,7 +173,8 @@ def test_assembled_sequences_give_back_every_piece_and_end_in_padding(results):
     found = Counter()
     for _, ids, pieces in results["assembled"]:
         *parts, padding = np.split(np.frombuffer(ids, "<u4"), [at + n for at, n, *_ in pieces])
-        found.update((*piece[2:], part.tobytes()) for piece, part in zip(pieces, parts, strict=True))
+        for piece, part in zip(pieces, parts, strict=True):
+            found[piece.doc_id, piece.piece, part.tobytes()] += 1
         assert padding.tolist() == [PAD_ID] * (CAPACITY - sum(map(len, parts)))
     assert found == expected
 
