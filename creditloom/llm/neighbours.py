@@ -11,42 +11,42 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import bounds_of, unnest
 from creditloom.llm.learning import lowest_draws
-from creditloom.llm.partitions import Router
+from creditloom.llm.partitions import Router, RouterTree
 from creditloom.llm.vectors import Vectors, as_matrix, usable_vectors
-from creditloom.storage.scratch import materialize
+from creditloom.storage.scratch import materialize, scratch_scope
 
 _MATCHES = "query_id bigint, vec_id bigint, score double"
+_ROUTERS = "part bigint, first array<array<double>>, second array<array<double>>"
 _SAMPLE_ROWS_PER_PARTITION = 32
+_SCORES_AT_ONCE = 1 << 21
 
 Block = tuple[np.ndarray, np.ndarray]
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class NeighbourIndex:
-    """All usable vectors of a table, in partitions learned from ``sample_size`` of them.
+    """All usable vectors of a table, in learned partitions.
 
     :func:`creditloom.llm.vectors.usable_vectors` says which rows and queries take part; other
-    columns are ignored. The number of partitions grows with the square root of the table, up to
-    one for every 32 sampled vectors.
+    columns are ignored. The number of partitions grows with the square root of the table. A router
+    learns from at most ``sample_size`` vectors and has one partition for every 32 of them at most.
+    Each of the first router's partitions that is too large gets its own, fitted on an executor.
     """
 
     def __init__(self, embeddings: DataFrame, sample_size: int = 8192, seed: int = 0):
         vectors = usable_vectors(embeddings)
+        partition_size = 3 * math.sqrt(max(vectors.size, 1))
         _, sample = _draw(vectors, sample_size, seed)
-        wanted = min(math.sqrt(vectors.size) / 3, len(sample) / _SAMPLE_ROWS_PER_PARTITION)
+        root = _fit(sample, vectors.size / partition_size, seed)
         self._seed = seed
-        self.router = Router(sample, int(math.log2(max(wanted, 1))), seed)
-        self.rows = materialize(
-            vectors.rows.mapInArrow(
-                partial(_assign, self.router), "vec_id bigint, vector array<double>, part bigint"
-            )
-        )
-        self.sizes = self._counts(self.rows)
+        self.router = RouterTree(root, _branches(vectors, root, partition_size, sample_size, seed))
+        self.rows = materialize(_assigned(vectors.rows, self.router))
+        self.sizes = _counts(self.rows, self.router.partitions)
 
     def search(
         self, queries: DataFrame, k: int, recall: float = 0.97, block_size: int = 1024
@@ -64,13 +64,15 @@ class NeighbourIndex:
                 "vec_id bigint, vector array<double>, parts array<bigint>",
             )
         ).select("vec_id", "vector", F.explode("parts").alias("part"))
-
-        def blocks_in_part(counts: np.ndarray) -> Column:
-            return F.get(F.lit(np.maximum(-(-counts // block_size), 1)), F.col("part").cast("int"))
-
-        rows, columns = blocks_in_part(self._counts(routed)), blocks_in_part(self.sizes)
-        asking = _copied_blocks(routed, rows, columns).toDF("part", "row", "column", "queries")
-        stored = _copied_blocks(self.rows, columns, rows).toDF("part", "column", "row", "vectors")
+        counts = {"rows": _counts(routed, self.router.partitions), "columns": self.sizes}
+        blocks = {name: np.maximum(-(-count // block_size), 1) for name, count in counts.items()}
+        grid = pa.table({"part": np.arange(self.router.partitions), **blocks})
+        grid = F.broadcast(queries.sparkSession.createDataFrame(grid))
+
+        asking = _copied_blocks(routed.join(grid, "part"), "rows", "columns")
+        stored = _copied_blocks(self.rows.join(grid, "part"), "columns", "rows")
+        asking = asking.toDF("part", "row", "column", "queries")
+        stored = stored.toDF("part", "column", "row", "vectors")
         # Spark's size estimates do not see what explode adds, so neither side may be broadcast.
         tiles = asking.join(stored.hint("merge"), ["part", "row", "column"])
         return _ranked(tiles.mapInArrow(partial(_rerank, self.router.dimension, k), _MATCHES), k)
@@ -90,9 +92,48 @@ class NeighbourIndex:
         found_at = places[np.searchsorted(ids, truth["query_id"]), truth["part"].to_numpy()]
         return np.bincount(found_at, minlength=self.router.partitions).cumsum() / len(found_at)
 
-    def _counts(self, rows: DataFrame) -> np.ndarray:
-        counts = dict(rows.groupBy("part").count().collect())
-        return np.array([counts.get(part, 0) for part in range(self.router.partitions)])
+
+def _fit(sample: np.ndarray, partitions: float, seed: int) -> Router:
+    possible = min(partitions, len(sample) / _SAMPLE_ROWS_PER_PARTITION)
+    return Router.fit(sample, int(math.log2(max(possible, 1))), seed)
+
+
+@scratch_scope()
+def _branches(
+    vectors: Vectors, root: Router, partition_size: float, sample_size: int, seed: int
+) -> dict[int, Router]:
+    """A router for each of the root's partitions that holds twice ``partition_size`` or more."""
+    draw = F.xxhash64(F.lit(seed + 2), "vec_id") / 2.0**64 + 0.5
+    rate = min(root.partitions * sample_size / max(vectors.size, 1), 1.0)
+    drawn = materialize(_assigned(vectors.rows.where(draw <= rate), RouterTree(root, {})))
+    sizes = _counts(drawn, root.partitions) / rate
+
+    def fit_branch(members: pa.Table) -> pa.Table:
+        ordered = members.sort_by("vec_id")["vector"].combine_chunks()[:sample_size]
+        part = members["part"][0].as_py()
+        branch = _fit(as_matrix(ordered, len(ordered[0])), sizes[part] / partition_size, seed)
+        layers = {name: [layer.tolist()] for name, layer in vars(branch).items()}
+        return pa.table({"part": [part], **layers})
+
+    size = F.get(F.lit(sizes), F.col("part").cast("int"))
+    fitted = (
+        drawn.where((size >= 2 * partition_size) & (draw * size <= sample_size))
+        .groupBy("part")
+        .applyInArrow(fit_branch, _ROUTERS)
+        .toArrow()
+    )
+    layers = ((np.float32(layer.as_py()) for layer in fitted[name]) for name in ("first", "second"))
+    return dict(zip(fitted["part"].to_pylist(), map(Router, *layers), strict=True))
+
+
+def _assigned(rows: DataFrame, router: RouterTree) -> DataFrame:
+    schema = "vec_id bigint, vector array<double>, part bigint"
+    return rows.mapInArrow(partial(_assign, router), schema)
+
+
+def _counts(rows: DataFrame, partitions: int) -> np.ndarray:
+    counts = dict(rows.groupBy("part").count().collect())
+    return np.array([counts.get(part, 0) for part in range(partitions)])
 
 
 def _draw(vectors: Vectors, size: int, seed: int) -> Block:
@@ -103,12 +144,12 @@ def _draw(vectors: Vectors, size: int, seed: int) -> Block:
     return drawn["vec_id"].to_numpy(), matrix
 
 
-def _copied_blocks(rows: DataFrame, blocks: Column, copies: Column) -> DataFrame:
+def _copied_blocks(rows: DataFrame, blocks: str, copies: str) -> DataFrame:
     """Each partition's rows in ``blocks`` lists, and each list once for every copy number."""
     return (
-        rows.groupBy("part", F.pmod(F.hash("vec_id"), blocks).alias("block"))
+        rows.groupBy("part", copies, F.pmod(F.hash("vec_id"), blocks).alias("block"))
         .agg(F.collect_list(F.struct("vec_id", "vector")).alias("members"))
-        .select("part", "block", F.explode(F.sequence(F.lit(0), copies - 1)), "members")
+        .select("part", "block", F.explode(F.sequence(F.lit(0), F.col(copies) - 1)), "members")
     )
 
 
@@ -118,16 +159,17 @@ def _ranked(matches: DataFrame, k: int) -> DataFrame:
     return ranked.where(F.col("rank") <= k)
 
 
-def _assign(router: Router, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _assign(router: RouterTree, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        scores = router.scores(as_matrix(batch["vector"], router.dimension))
-        yield batch.append_column("part", pa.array(scores.argmax(axis=1)))
+        homes = router.homes(as_matrix(batch["vector"], router.dimension))
+        yield batch.append_column("part", pa.array(homes))
 
 
 def _route(
-    router: Router, sizes: np.ndarray, probes: int, k: int, batches: Iterable[pa.RecordBatch]
+    router: RouterTree, sizes: np.ndarray, probes: int, k: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    rows = max(_SCORES_AT_ONCE // router.partitions, 1)
+    for batch in (whole[at : at + rows] for whole in batches for at in range(0, len(whole), rows)):
         ranking = router.ranking(as_matrix(batch["vector"], router.dimension))
         held = sizes[ranking]
         is_needed = (np.arange(router.partitions) < probes) | (held.cumsum(axis=1) - held <= k)

@@ -2,17 +2,24 @@
 
 The sample's neighbour graph is cut into parts of equal size, and a small network learns to predict
 the parts of a vector's neighbours (Dong et al., "Learning Space Partitions for Nearest Neighbor
-Search", 2020).
+Search", 2020). Each part can be cut again in the same way, from a sample of its own.
 """
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+from typing import Self
+
 import numpy as np
 
+from creditloom.llm.arrays import bounds_of
 from creditloom.llm.learning import Adam, minibatches, random_layer
 from creditloom.llm.vectors import directions
 
 _GRAPH_DEGREE = 12
 _ROWS_AT_ONCE = 256
 _SMOOTHING_STEPS = 60
+_REFINING_STEPS = 30
+_BALANCING_STEPS = 3
 _HIDDEN_UNITS = 128
 _TRAINING_STEPS = 500
 
@@ -52,41 +59,106 @@ def balanced_parts(graph: np.ndarray, levels: int, random: np.random.Generator)
     return parts
 
 
+def refined_parts(graph: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """Parts of the same sizes with fewer edges between them, as bisection cannot undo a cut.
+
+    Nodes hold shares in all parts and keep moving them to where their neighbours have theirs,
+    while every part's total is held equal. Each part then takes the nodes that want it most.
+    """
+    room = np.bincount(parts)
+    shares = np.eye(len(room), dtype=np.float32)[parts]
+    for _ in range(_REFINING_STEPS):
+        shares = sum((shares[neighbours] for neighbours in graph.T), shares) ** 2 + 1e-6
+        for axis in (1, *(0, 1) * _BALANCING_STEPS):
+            shares /= shares.sum(axis=axis, keepdims=True)
+
+    refined = np.full(len(parts), -1)
+    while len(waiting := np.flatnonzero(refined < 0)):
+        bids = np.where(room > 0, shares[waiting], -1)
+        order = np.lexsort((-bids.max(axis=1), bids.argmax(axis=1)))
+        waiting, wanted = waiting[order], bids.argmax(axis=1)[order]
+        fits = np.arange(len(wanted)) - np.searchsorted(wanted, wanted) < room[wanted]
+        refined[waiting[fits]] = wanted[fits]
+        room -= np.bincount(wanted[fits], minlength=len(room))
+    return refined
+
+
+@dataclass(frozen=True)
 class Router:
-    """A network with one hidden layer that scores ``2**levels`` partitions for a vector."""
+    """A network with one hidden layer that tells in which partitions a vector's neighbours lie."""
 
-    def __init__(self, sample: np.ndarray, levels: int, seed: int):
+    first: np.ndarray
+    second: np.ndarray
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, levels: int, seed: int) -> Self:
+        """Learn ``2**levels`` partitions from the rows of a sample."""
         random = np.random.default_rng(seed)
-        self.dimension, self.partitions = sample.shape[1], 1 << levels
-        self._first = random_layer(random, self.dimension + 1, _HIDDEN_UNITS)
-        self._second = random_layer(random, _HIDDEN_UNITS, self.partitions)
+        router = cls(
+            random_layer(random, sample.shape[1] + 1, _HIDDEN_UNITS),
+            random_layer(random, _HIDDEN_UNITS, 1 << levels),
+        )
         if levels:
             graph = neighbour_graph(sample)
-            parts = balanced_parts(graph, levels, random)
-            self._fit(self._inputs(sample), np.column_stack([parts, parts[graph]]), random)
-
-    def scores(self, vectors: np.ndarray) -> np.ndarray:
-        """A row of log-probabilities, up to a constant, for each vector."""
-        return np.maximum(self._inputs(vectors) @ self._first, 0) @ self._second
+            parts = refined_parts(graph, balanced_parts(graph, levels, random))
+            router._train(_inputs(sample), np.column_stack([parts, parts[graph]]), random)
+        return router
 
-    def ranking(self, vectors: np.ndarray) -> np.ndarray:
-        """A row of all partitions, the most probable first, for each vector."""
-        return np.argsort(-self.scores(vectors), axis=1, kind="stable")
+    @property
+    def partitions(self) -> int:
+        """The number of partitions to choose from."""
+        return self.second.shape[1]
 
-    def _inputs(self, vectors: np.ndarray) -> np.ndarray:
-        return np.column_stack([directions(vectors) * self.dimension**0.5, np.ones(len(vectors))])
+    def scores(self, vectors: np.ndarray) -> np.ndarray:
+        """A row of the partitions' log-probabilities for each vector."""
+        logits = np.maximum(_inputs(vectors) @ self.first, 0) @ self.second
+        logits -= logits.max(axis=1, keepdims=True)
+        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
-    def _fit(
+    def _train(
         self, inputs: np.ndarray, nearby_parts: np.ndarray, random: np.random.Generator
     ) -> None:
         inputs = inputs.astype(np.float32)
-        optimizer = Adam([self._first, self._second], rate=0.01, decay=0.3)
+        optimizer = Adam([self.first, self.second], rate=0.01, decay=0.3)
         for rows in minibatches(random, len(inputs), _ROWS_AT_ONCE, _TRAINING_STEPS):
-            hidden = np.maximum(inputs[rows] @ self._first, 0)
-            logits = hidden @ self._second
+            hidden = np.maximum(inputs[rows] @ self.first, 0)
+            logits = hidden @ self.second
             error = np.exp(logits - logits.max(axis=1, keepdims=True))
             error /= error.sum(axis=1, keepdims=True)
             targets = np.arange(len(rows))[:, None], nearby_parts[rows]
             np.subtract.at(error, targets, np.float32(1 / nearby_parts.shape[1]))
-            hidden_error = error @ self._second.T * (hidden > 0)
+            hidden_error = error @ self.second.T * (hidden > 0)
             optimizer.step([inputs[rows].T @ hidden_error, hidden.T @ error])
+
+
+class RouterTree:
+    """A ``root`` router, and ``branches`` that divide some of its partitions further.
+
+    The partitions that result are numbered in the order of the root's.
+    """
+
+    def __init__(self, root: Router, branches: Mapping[int, Router]):
+        self._root, self._branches = root, branches
+        widths = np.ones(root.partitions, np.int64)
+        widths[list(branches)] = [branch.partitions for branch in branches.values()]
+        self._bounds = bounds_of(widths)
+        self.dimension, self.partitions = len(root.first) - 1, int(self._bounds[-1])
+
+    def homes(self, vectors: np.ndarray) -> np.ndarray:
+        """The partition that each vector reaches by the most probable choice at both steps."""
+        coarse = self._root.scores(vectors).argmax(axis=1)
+        homes = self._bounds[coarse]
+        for part, branch in self._branches.items():
+            homes[coarse == part] += branch.scores(vectors[coarse == part]).argmax(axis=1)
+        return homes
+
+    def ranking(self, vectors: np.ndarray) -> np.ndarray:
+        """A row of all partitions, the most probable first, for each vector."""
+        scores = self._root.scores(vectors).repeat(np.diff(self._bounds), axis=1)
+        for part, branch in self._branches.items():
+            scores[:, self._bounds[part] : self._bounds[part + 1]] += branch.scores(vectors)
+        return np.argsort(-scores, axis=1, kind="stable")
+
+
+def _inputs(vectors: np.ndarray) -> np.ndarray:
+    return np.column_stack([directions(vectors) * vectors.shape[1] ** 0.5, np.ones(len(vectors))])

@@ -8,7 +8,7 @@ import pytest
 from creditloom.llm import queries
 from creditloom.llm.lattice import LatticeHash, e8_roots, nearest_e8
 from creditloom.llm.neighbours import NeighbourIndex
-from creditloom.llm.partitions import Router, balanced_parts, neighbour_graph
+from creditloom.llm.partitions import Router, balanced_parts, neighbour_graph, refined_parts
 from creditloom.llm.similar_vectors import near_duplicate_vectors
 from creditloom.llm.vectors import directions
 from creditloom.sources.tables import table_path
@@ -123,11 +123,36 @@ def test_parts_are_balanced_and_keep_neighbours_together():
     parts = balanced_parts(graph, 3, random)
     assert np.bincount(parts).tolist() == [128] * 8
     assert (parts[graph] == parts[:, None]).mean() > 0.9
-    routed = Router(sample[::2], levels=3, seed=0).ranking(sample)[:, 0]
+    routed = Router.fit(sample[::2], levels=3, seed=0).scores(sample).argmax(axis=1)
     assert (routed[graph] == routed[:, None]).mean() > 0.9
     assert np.bincount(routed).max() <= 192
 
 
+def test_refining_keeps_the_sizes_of_parts_and_cuts_fewer_edges():
+    random = np.random.default_rng(3)
+    graph = neighbour_graph(random.normal(size=(2000, DIMENSION)))
+    parts = balanced_parts(graph, 5, random)
+    refined = refined_parts(graph, parts)
+    assert np.bincount(refined).tolist() == np.bincount(parts).tolist()
+    assert (refined[graph] == refined[:, None]).sum() > 1.1 * (parts[graph] == parts[:, None]).sum()
+
+
+def test_a_table_that_outgrows_one_router_is_divided_further(spark):
+    random = np.random.default_rng(4)
+    vectors = np.concatenate([cloud(random, 100, 0.3) for _ in range(160)])
+    rows = embeddings(spark, list(enumerate(vectors.tolist())))
+    asked = rows.where("vec_id % 100 = 0")
+    # A sample of this size allows a router 16 partitions.
+    index = NeighbourIndex(rows, sample_size=512)
+    assert np.count_nonzero(index.sizes) > 24
+    assert index.sizes.sum() == len(vectors)
+    assert index.recall_by_probes(asked, 20)[3] >= 0.97
+
+    found = {(row.query_id, row.vec_id) for row in index.search(asked, 20).collect()}
+    truth = [row for query in range(0, 16_000, 100) for row in true_neighbours(vectors, query, 20)]
+    assert np.mean([(query, other) in found for query, _, other, _ in truth]) >= 0.95
+
+
 def test_full_recall_gives_the_exact_order_with_ties_to_the_smaller_id(results):
     queried = range(0, len(VECTORS), 20)
     expected = [row for query in queried for row in true_neighbours(VECTORS, query, 20)]
