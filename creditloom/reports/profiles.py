@@ -1,13 +1,15 @@
 """Statistics of the training set's numeric columns, for choosing among the features."""
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.features.training import LABEL, NUMERIC_FEATURES
 from creditloom.functions.numbers import or_zero
-from creditloom.operators.frames import having
+from creditloom.operators.correlation import pairwise_correlations
+from creditloom.operators.frames import constant_rows
 from creditloom.operators.quantiles import exact_median, feature_values
 
 _NEGLIGIBLE_CORRELATION = 1e-9
@@ -38,34 +40,17 @@ def feature_profile_by_label(
 def feature_correlations(
     training: DataFrame, columns: Sequence[str] = (LABEL, *NUMERIC_FEATURES)
 ) -> DataFrame:
-    """The Pearson correlation of each two columns over the rows where both have a value.
-
-    Each row is unfolded into its pairs of columns and folded into running moments in the same
-    task, so only one small row per task and pair is shuffled.
-    """
-    first = F.col("first")
-    later_positions = F.explode(F.sequence(first + 1, F.lit(len(columns) - 1))).alias("second")
-    values = (
-        training.select(F.array(*(F.col(name).cast("double") for name in columns)).alias("row"))
-        .select("row", F.posexplode(F.slice("row", 1, len(columns) - 1)).alias("first", "a"))
-        .select("*", later_positions)
-        .withColumn("b", F.get("row", "second"))
-    )
-    # Rounding can give a constant column a tiny variance, so its range decides.
-    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    measured = (
-        having(values, "a", "b")
-        .groupBy("first", "second")
-        .agg(F.count("*").alias("rows"), F.when(both_vary, pearson).alias("r"))
+    """The Pearson correlation of each two columns over the rows where both have a value."""
+    pairs = constant_rows(
+        training.sparkSession,
+        [(*one, *other) for one, other in combinations(enumerate(columns), 2)],
+        "first bigint, column_a string, second bigint, column_b string",
     )
-    positions = training.sparkSession.range(len(columns) - 1, numPartitions=1)
-    pairs = positions.select(F.col("id").cast("int").alias("first")).select("*", later_positions)
-    names = F.lit(list(columns))
-    correlation = F.when(F.abs("r") <= _NEGLIGIBLE_CORRELATION, 0.0).otherwise(F.col("r"))
-    return pairs.join(measured, ["first", "second"], "left").select(
-        F.get(names, "first").alias("column_a"),
-        F.get(names, "second").alias("column_b"),
+    correlation = F.col("correlation")
+    is_negligible = F.abs(correlation) <= _NEGLIGIBLE_CORRELATION
+    return pairs.join(pairwise_correlations(training, columns), ["first", "second"], "left").select(
+        "column_a",
+        "column_b",
         or_zero("rows").alias("pair_count"),
-        correlation.alias("correlation"),
+        F.when(is_negligible, 0.0).otherwise(correlation).alias("correlation"),
     )

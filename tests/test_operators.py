@@ -1,8 +1,9 @@
-"""Graph, overlap and median operators, against brute force in Python."""
+"""Graph, overlap, median and correlation operators, against brute force in Python."""
 
 import random
 import statistics
 from collections import defaultdict
+from itertools import combinations
 from pathlib import Path
 from unittest.mock import patch
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditloom.operators import distances
+from creditloom.operators.correlation import pairwise_correlations
 from creditloom.operators.distances import nearest_source
 from creditloom.operators.frames import constant_rows, move_column, update_where
 from creditloom.operators.graph import connected_components
@@ -136,3 +138,26 @@ def test_an_update_skips_rows_whose_condition_is_null(spark):
     rows = table(spark, "amount int, limit int", "1,5\n2,\n3,0")
     updated = update_where(rows, "amount", F.lit(9.7), F.col("limit") > 0)
     assert move_column(updated, "amount", after="limit").collect() == [(5, 9), (None, 2), (0, 3)]
+
+
+def test_correlations_skip_missing_values_pair_by_pair_and_survive_large_means(spark):
+    chance = random.Random(0)
+
+    def row():
+        x, noise = chance.gauss(), chance.gauss()
+        # The third column is constant wherever the fourth has a value.
+        values = (1e9 + x, x + noise, max(x, 0.1), noise if x < 0 else None, None)
+        return tuple(None if chance.random() < 0.3 else value for value in values)
+
+    rows, names = [row() for _ in range(3000)], list("abcde")
+    expected = {}
+    for pair in combinations(range(4), 2):
+        both = ([values[place] for place in pair] for values in rows)
+        one, other = zip(*(values for values in both if None not in values), strict=True)
+        pearson = None if pair == (2, 3) else statistics.correlation(one, other)
+        expected[pair] = len(one), pytest.approx(pearson, abs=1e-7)
+
+    frame = constant_rows(spark, rows, ", ".join(f"{name} double" for name in names))
+    found = pairwise_correlations(frame.repartitionByRange(5, "b"), names).collect()
+    assert {result[:2]: result[2:] for result in found} == expected
+    assert pairwise_correlations(frame.limit(0), names).isEmpty()
