@@ -12,7 +12,7 @@ from creditloom.cleaning.bank import Bank
 from creditloom.functions.banking import is_owner
 from creditloom.functions.numbers import flag, or_zero
 from creditloom.operators.frames import having, repeated, stack
-from creditloom.operators.measures import total
+from creditloom.operators.measures import Measure, total
 from creditloom.operators.point_in_time import totals_as_of, with_next_day
 from creditloom.operators.skew import pair_join, spread_join
 
@@ -39,29 +39,31 @@ def account_features(bank: Bank) -> DataFrame:
 def account_facts(bank: Bank) -> DataFrame:
     """:func:`account_features` with each loan's number of earlier ``cards``, without pairing them.
 
-    Holders, owners and cards are totalled along each account's calendar, on which holders and
-    owners count from before all dates. The loans are joined to those totals once.
+    Everything known about an account is totalled along its calendar, on which all but the cards
+    counts from before all dates. The loans are joined to those totals once.
     """
-    rights, always = _rights(bank), F.lit(_BEFORE_ALL_DATES)
-    issues = bank.card.select("disp_id", F.col("issued").alias("date"))
-    cards = with_next_day(spread_join(issues, _holdings(rights), "disp_id"))
+    always = F.lit(_BEFORE_ALL_DATES)
+    issues = with_next_day(bank.card.select("disp_id", F.col("issued").alias("date")))
+    # The row without a cutoff stands for the right itself, so the rights are joined only once.
+    days = stack([having(issues, "cutoff"), bank.disp.select("disp_id")])
+    days = days.groupBy("disp_id", "cutoff").agg(F.count("cutoff").alias("issues"))
+    rights = spread_join(_rights(bank), days, "disp_id", "left")
+    # A repeated account id can have several opening dates, but no more than the calendar has.
+    openings = bank.account.groupBy("account_id", F.col("date").alias("opened")).count()
+    openings = openings.select("account_id", F.struct("opened", "count").alias("opening"))
+    facts = stack([rights, openings]).withColumn("cutoff", F.coalesce("cutoff", always))
+
+    is_card, holdings = or_zero("issues") > 0, F.col("disp_rows") * F.col("client_rows")
     measures = {
-        "holders": total(F.col("disp_rows") * F.col("client_rows")),
-        "owners": total("owner_rows"),
-        "cards": total("holdings"),
+        "holders": total(F.when(~is_card, holdings)),
+        "owners": total(F.when(~is_card, F.col("owner_rows"))),
+        "cards": total(F.when(is_card, holdings * F.col("issues"))),
+        "openings": Measure(F.collect_list("opening"), F.max),
     }
     loans = bank.loan.select("loan_id", "account_id", F.col("date").alias("granted"))
     loans = loans.withColumn("date", F.coalesce("granted", always))
-    facts = stack([cards, rights.withColumn("cutoff", always)])
-    counted = totals_as_of(facts, loans, "account_id", measures)
-
-    # A repeated account id can have several opening dates, but no more than the calendar has.
-    openings = bank.account.groupBy("account_id", F.col("date").alias("opened")).count()
-    openings = openings.groupBy("account_id").agg(
-        F.collect_list(F.struct("opened", "count")).alias("openings")
-    )
     ages = (
-        spread_join(counted, openings, "account_id", "left")
+        totals_as_of(facts, loans, "account_id", measures)
         .select("*", F.posexplode_outer("openings").alias("place", "opening"))
         .groupBy("loan_id", F.datediff("granted", "opening.opened").alias("yearswbank"))
         .agg(

@@ -33,7 +33,7 @@ def test_the_training_set_scans_five_ledger_columns_once_and_joins_only_on_keys(
     read = re.findall(r"(\w+):", scan.partition("ReadSchema: ")[2])
     assert read == ["account_id", "trans_date", "operation", "amount", "balance"]
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan_of(training))
-    assert plan_of(training).count("Exchange hashpartitioning") <= 44
+    assert plan_of(training).count("Exchange hashpartitioning") <= 38
 
 
 def test_the_code_for_loading_the_ledger_is_small_enough_to_compile(spark, tmp_path, capsys):
