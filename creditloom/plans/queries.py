@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.cleaning.bank import Bank
 from creditloom.cleaning.tables import clean_trans
-from creditloom.features.feature_set import STORED_NAMES
+from creditloom.features.feature_set import STORED_NAMES, FeatureSet
 from creditloom.plans.build import build_features, build_training_set, load_bank
 from creditloom.plans.ledger import StoredLedger, tidy_stored_ledger
 from creditloom.plans.refresh import StoredBehaviour
@@ -78,10 +78,26 @@ def ledger_version_history(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Add the ledger feed to the stored history of every entry, and return all versions."""
+    return _history(spark, source, target).read()
+
+
+def training_set_as_of(
+    spark: SparkSession, source: str, target: str | None = None, moment: str = "2002-01-15"
+) -> DataFrame:
+    """Rebuild the training set from the stored ledger as it stood at an earlier ``moment``.
+
+    This gives the input of a model that was fitted then, whatever was corrected or delivered since.
+    """
+    bank, ledger = Bank.from_raw(spark, source), _history(spark, source, target).as_of(moment)
+    then = Bank(lambda kind: ledger if kind == "trans" else bank.table(kind))
+    return FeatureSet(then).training_dataset
+
+
+def _history(spark: SparkSession, source: str, target: str | None) -> LedgerHistory:
     history = LedgerHistory(Warehouse(spark, target))
     history.start_from(Bank.from_raw(spark, source).trans)
     history.add(_feed(spark, source))
-    return history.read()
+    return history
 
 
 def _feed(spark: SparkSession, source: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Every version of each ledger entry, with the period in which it stood."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +39,14 @@ class LedgerHistory:
         """All versions. ``valid_from`` is null for the extract's, and ``valid_to`` for the last."""
         return self._versions.read()
 
+    def as_of(self, moment: str) -> DataFrame:
+        """The ledger as it stood at an ISO date or time, with the records delivered just then."""
+        then = F.lit(datetime.fromisoformat(moment).isoformat()).cast("timestamp_ntz")
+        has_begun = F.isnull("valid_from") | (F.col("valid_from") <= then)
+        still_stands = F.isnull("valid_to") | (F.col("valid_to") > then)
+        standing = self.read().where(has_begun & still_stands)
+        return standing.drop("version", "feed_id", "valid_from", "valid_to")
+
     @scratch_scope()
     def add(self, feed: DataFrame) -> None:
         """Number the versions of the entries that a feed names anew, and leave all others alone."""

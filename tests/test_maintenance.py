@@ -1,5 +1,6 @@
 """Whole jobs that are run again, stopped midway or given one feed after another."""
 
+from datetime import timedelta
 from pathlib import Path
 from unittest.mock import patch
 
@@ -124,6 +125,11 @@ def test_a_late_record_turns_a_repeat_into_a_version(spark, warehouse, source, c
     expected = [(1, 50, 5), (2, 7, 9), (3, 50, None)]
     assert sorted(versions.where("trans_id = 3").collect()) == expected
 
+    corrected_at = late[1]
+    for shift, balance in (-1, 50), (0, 7), (3, 7), (4, 50):
+        then = history.as_of(str(corrected_at + timedelta(days=shift)))
+        assert [row.balance for row in then.where("trans_id = 3").collect()] == [balance]
+
 
 def test_closing_a_month_again_replaces_only_that_month(spark, warehouse, source):
     for month in ("2000-01", "2000-11", "2000-01"):
