@@ -4,23 +4,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.features.history import history_entries
-from creditloom.functions.banking import is_overdrawn
+from creditloom.functions.banking import booking_order, is_overdrawn
 from creditloom.functions.numbers import WIDE_INTEGER, flag, ratio
-from creditloom.operators.frames import having
-from creditloom.operators.measures import highest, lowest, total
+from creditloom.operators.frames import having, own_step
+from creditloom.operators.measures import Measure, highest, lowest, total
 from creditloom.operators.point_in_time import totals_as_of
 
 
 def balance_at_loan_date(trans: DataFrame, loan: DataFrame) -> DataFrame:
     """For every loan, the last entry with a balance before it and the idle days since then."""
-    last_entry = highest(F.struct("date", "trans_id", "balance"))
-    loans = totals_as_of(_balances(trans, loan), _loans(loan), "account_id", {"last": last_entry})
-    return loans.select(
+    entries = own_step(_balances(trans, loan).withColumn("booked", booking_order()))
+    measures = {"booked": highest("booked"), "entry_date": highest("date")}
+    for name in ("trans_id", "balance"):
+        measures[name] = Measure(_last_booked(name), _last_booked)
+    return totals_as_of(entries, _loans(loan), "account_id", measures).select(
         "loan_id",
-        "last.trans_id",
-        F.col("last.date").alias("entry_date"),
-        "last.balance",
-        F.datediff("date", "last.date").alias("idle_days"),
+        "trans_id",
+        "entry_date",
+        "balance",
+        F.datediff("date", "entry_date").alias("idle_days"),
     )
 
 
@@ -59,6 +61,10 @@ def time_weighted_balance(trans: DataFrame, loan: DataFrame) -> DataFrame:
     )
 
 
+def _last_booked(name: str) -> Column:
+    return F.max_by(name, "booked")
+
+
 def _balances(trans: DataFrame, loan: DataFrame) -> DataFrame:
     return history_entries(having(trans, "balance"), loan, "trans_id", "balance")
 

@@ -1,5 +1,7 @@
 """The bank's definitions, stated once as expressions over the columns of the cleaned tables."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,6 +39,15 @@ def age_bracket(age: Column) -> Column:
     return band(age, AGE_BRACKET_LIMITS)
 
 
+def booking_order() -> Column:
+    """A number that orders ledger entries as they were booked: by date, then by id.
+
+    Unlike a struct of the two, it has a fixed width, so an aggregate of it needs no sort.
+    """
+    day = F.unix_date("date").cast("decimal(7,0)")
+    return day * Decimal(1 << 64) + F.coalesce("trans_id", F.lit(-1 << 63))
+
+
 def is_overdrawn() -> Column:
     """Whether a ledger entry left its account below zero."""
     return F.col("balance") < 0

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.functions.banking import inflow, outflow
+from creditloom.functions.banking import booking_order, inflow, outflow
 from creditloom.functions.dates import month_number, month_start
 from creditloom.functions.numbers import or_zero, whole_units
 from creditloom.operators.frames import dated, having, own_step
@@ -15,15 +15,15 @@ def monthly_account_cashflow(trans: DataFrame) -> DataFrame:
     entries = dated(trans, "account_id").select(
         "trans_id", "account_id", "date", "balance", inflow().alias("in"), outflow().alias("out")
     )
-    booked_balance = F.when(F.isnotnull("balance"), F.struct("date", "trans_id", "balance"))
+    booked = F.when(F.isnotnull("balance"), booking_order())
     active = (
-        entries.distinct()
+        own_step(entries.distinct().withColumn("booked", booked))
         .groupBy("account_id", month_number("date").alias("active_month"))
         .agg(
             F.count("*").alias("entries"),
             F.sum("in").alias("inflow"),
             F.sum("out").alias("outflow"),
-            F.max(booked_balance)["balance"].alias("closing_balance"),
+            F.max_by("balance", "booked").alias("closing_balance"),
             F.min("balance").alias("lowest_balance"),
         )
     )
