@@ -59,8 +59,12 @@ def salted_join(
     keys = _as_list(on)
     sides = {"left": left if left_keys is None else left_keys, "right": having(right, *keys)}
     suspects = [side for side in sides if skewed in (side, "both") and skew_matters(sides[side])]
-    if not suspects or fits_broadcast(right):
+    if not suspects:
         return left.join(right, keys, how)
+    if fits_broadcast(right):
+        # Without the hint, adaptive execution may trade the broadcast for a shuffle by the bare key
+        # that later aggregates share, and one task then joins and aggregates a heavy key alone.
+        return left.join(F.broadcast(right), keys, how)
 
     estimates = stack(
         heavy_keys(sides[side], keys).withColumn("_split_left", F.lit(side == "left"))
