@@ -14,6 +14,7 @@ from tests.test_skew import largest_task_share
 JOBS = [
     "standing_order_burden",
     "corrected_training_dataset",
+    "default_model_backtest",
 ]
 
 # The loans look small enough to broadcast when a job is planned, and too large once it runs.
