@@ -15,6 +15,7 @@ JOBS = [
     "standing_order_burden",
     "corrected_training_dataset",
     "default_model_backtest",
+    "default_model_holdout",
 ]
 
 # The loans look small enough to broadcast when a job is planned, and too large once it runs.
