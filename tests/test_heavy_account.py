@@ -16,6 +16,7 @@ JOBS = [
     "corrected_training_dataset",
     "default_model_backtest",
     "default_model_holdout",
+    "default_model_selection",
 ]
 
 # The loans look small enough to broadcast when a job is planned, and too large once it runs.
