@@ -17,6 +17,7 @@ JOBS = [
     "default_model_backtest",
     "default_model_holdout",
     "default_model_selection",
+    "default_rate_by_decile",
 ]
 
 # The loans look small enough to broadcast when a job is planned, and too large once it runs.
