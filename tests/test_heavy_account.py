@@ -18,6 +18,7 @@ JOBS = [
     "default_model_holdout",
     "default_model_selection",
     "default_rate_by_decile",
+    "default_rate_by_segment",
 ]
 
 # The loans look small enough to broadcast when a job is planned, and too large once it runs.
