@@ -19,6 +19,7 @@ JOBS = [
     "default_model_selection",
     "default_rate_by_decile",
     "default_rate_by_segment",
+    "default_scorecard_weights",
 ]
 
 # The loans look small enough to broadcast when a job is planned, and too large once it runs.
