@@ -20,6 +20,7 @@ JOBS = [
     "default_rate_by_decile",
     "default_rate_by_segment",
     "default_scorecard_weights",
+    "feature_stability_by_year",
 ]
 
 # The loans look small enough to broadcast when a job is planned, and too large once it runs.
