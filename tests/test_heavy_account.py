@@ -21,6 +21,7 @@ JOBS = [
     "default_rate_by_segment",
     "default_scorecard_weights",
     "feature_stability_by_year",
+    "score_running_loans",
 ]
 
 # The loans look small enough to broadcast when a job is planned, and too large once it runs.
