@@ -22,6 +22,7 @@ JOBS = [
     "default_scorecard_weights",
     "feature_stability_by_year",
     "score_running_loans",
+    "default_score_reasons",
 ]
 
 # The loans look small enough to broadcast when a job is planned, and too large once it runs.
