@@ -23,6 +23,7 @@ JOBS = [
     "feature_stability_by_year",
     "score_running_loans",
     "default_score_reasons",
+    "weight_of_evidence",
 ]
 
 # The loans look small enough to broadcast when a job is planned, and too large once it runs.
