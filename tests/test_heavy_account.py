@@ -24,6 +24,7 @@ JOBS = [
     "score_running_loans",
     "default_score_reasons",
     "weight_of_evidence",
+    "score_loan_offers",
 ]
 
 # The loans look small enough to broadcast when a job is planned, and too large once it runs.
