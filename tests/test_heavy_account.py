@@ -25,6 +25,7 @@ JOBS = [
     "default_score_reasons",
     "weight_of_evidence",
     "score_loan_offers",
+    "payment_purpose_profile",
 ]
 
 # The loans look small enough to broadcast when a job is planned, and too large once it runs.
