@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.dates import compact_date
 from creditloom.functions.text import strip_quotes
+from creditloom.operators.copies import without_copies
 from creditloom.operators.frames import having, move_column, update_where
 from creditloom.storage.keyed import GrowingTable, RevisedTable
 from creditloom.storage.scratch import materialize, scratch_scope
@@ -26,8 +27,8 @@ class StoredLedger:
 
     def start_from(self, trans: DataFrame) -> None:
         """Get ready for feeds. If there is no ledger yet, store the cleaned extract as one."""
-        entries = as_undelivered(trans.distinct())
-        self._entries.start_from(lambda: entries.withColumn("origin", F.lit("extract")))
+        origin = F.lit("extract")
+        self._entries.start_from(lambda: extract_records(trans).withColumn("origin", origin))
 
     def read(self) -> DataFrame:
         """The current entries, each with the ``delivered_at`` and ``feed_id`` of its record.
@@ -56,6 +57,11 @@ def as_undelivered(trans: DataFrame) -> DataFrame:
     )
 
 
+def extract_records(trans: DataFrame) -> DataFrame:
+    """Each entry of the cleaned extract once, :func:`as_undelivered`."""
+    return as_undelivered(without_copies(trans, "trans_id"))
+
+
 def named_records(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The records that have a ``trans_id``. The others are added to ``feed_rejects``, once each."""
     rejects = GrowingTable(warehouse, "feed_rejects", "feed_id")

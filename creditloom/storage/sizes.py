@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 SKEW_THRESHOLD_SETTING = "spark.creditloom.skewThresholdBytes"
 _DEFAULT_SKEW_THRESHOLD = 1 << 20
 
+# The stored bytes whose rows one task may hold. In memory they take over ten times as much.
+TASK_BYTES_SETTING = "spark.creditloom.taskBytes"
+_DEFAULT_TASK_BYTES = 8 << 20
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the largest table that the rows are computed from; huge if Spark can't tell."""
@@ -26,6 +30,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(estimate) <= settings.autoBroadcastJoinThreshold()
 
 
+def tasks_to_hold(rows: DataFrame) -> int:
+    """How many tasks it takes to hold the rows in memory; a shuffle's if Spark can't tell."""
+    spark, size = rows.sparkSession, input_bytes(rows)
+    if size >= spark._jsparkSession.sessionState().conf().defaultSizeInBytes():
+        return shuffle_partitions(spark)
+    return size // int(spark.conf.get(TASK_BYTES_SETTING, str(_DEFAULT_TASK_BYTES))) + 1
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

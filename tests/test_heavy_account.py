@@ -26,6 +26,7 @@ JOBS = [
     "weight_of_evidence",
     "score_loan_offers",
     "payment_purpose_profile",
+    "refresh_loan_behaviour",
 ]
 
 # The loans look small enough to broadcast when a job is planned, and too large once it runs.
