@@ -27,6 +27,7 @@ JOBS = [
     "score_loan_offers",
     "payment_purpose_profile",
     "refresh_loan_behaviour",
+    "recent_behaviour_windows",
 ]
 
 # The loans look small enough to broadcast when a job is planned, and too large once it runs.
