@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import or_zero
-from creditloom.plans.ledger import as_undelivered, named_records
+from creditloom.plans.ledger import as_undelivered, extract_records, named_records
 from creditloom.storage.keyed import GrowingTable, RevisedTable
 from creditloom.storage.scratch import materialize, scratch_scope
 from creditloom.storage.warehouse import Warehouse
@@ -30,10 +30,10 @@ class LedgerHistory:
 
     def start_from(self, trans: DataFrame) -> None:
         """Get ready for feeds. If there is no history yet, store the extract as first versions."""
-        first = as_undelivered(trans.distinct()).withColumns(
-            {"version": F.lit(1), "valid_to": F.col("delivered_at")}
+        first = {"version": F.lit(1), "valid_to": F.col("delivered_at")}
+        self._versions.start_from(
+            lambda: _as_stored(extract_records(trans).withColumns(first), trans.columns[1:])
         )
-        self._versions.start_from(lambda: _as_stored(first, trans.columns[1:]))
 
     def read(self) -> DataFrame:
         """All versions. ``valid_from`` is null for the extract's, and ``valid_to`` for the last."""

@@ -1,7 +1,8 @@
 """Stored tables with one row per key that take changes at the cost of the changed rows.
 
 The first key column is an integer id. Files hold neighbouring ids, so looking keys up reads only
-the row groups whose id range can hold them.
+the row groups whose id range can hold them. Before stored rows are joined to many keys, a broadcast
+sieve of those keys' ids sets aside the rows that cannot match, and only the rest are shuffled.
 """
 
 from collections.abc import Callable
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from creditloom.functions.numbers import or_zero
 from creditloom.operators.frames import having, no_rows, stack
 from creditloom.storage.scratch import materialize, scratch_scope
-from creditloom.storage.sizes import input_bytes
+from creditloom.storage.sizes import fits_broadcast, input_bytes
 from creditloom.storage.warehouse import Warehouse
 
 COMPACTION_SETTING = "spark.creditloom.compactionBytes"
@@ -23,9 +24,17 @@ COMPACTION_SETTING = "spark.creditloom.compactionBytes"
 _DEFAULT_COMPACTION_BYTES = 64 << 20
 _COMPACTION_SHARE = 0.2
 _MOST_ID_RANGES = 32
+# A sieve has at most this many rows, however many ids it holds. A fuller one lets more rows pass.
+_SIEVE_WORDS = 1 << 20
 
 _CURRENT_ROWS = """
-    SELECT {columns} FROM {{base}} AS base LEFT ANTI JOIN {{changes}} AS changed USING ({keys})
+    WITH sieve AS (SELECT {word} AS _word, bit_or({bits}) AS _bits FROM {{changes}} GROUP BY ALL)
+    SELECT /*+ BROADCAST(sieve) */ {columns} FROM {{base}} AS base LEFT ANTI JOIN sieve ON {passes}
+    UNION ALL
+    SELECT /*+ BROADCAST(sieve) */ {columns}
+    FROM {{base}} AS base
+    LEFT SEMI JOIN sieve ON {passes}
+    LEFT ANTI JOIN {{changes}} AS changed USING ({keys})
     UNION ALL
     SELECT {columns}
     FROM (
@@ -52,7 +61,10 @@ class KeyedTable:
         """The rows that match one of some materialized rows in the key columns that those have."""
         keys = [key for key in self.keys if key in rows.columns]
         nearby = self.read().where(_id_ranges(rows, self.keys[0]))
-        return nearby.join(rows.select(keys), keys, "left_semi")
+        wanted = rows.select(keys)
+        if not fits_broadcast(wanted):
+            nearby = _sifted(nearby, wanted, self.keys[0])
+        return nearby.join(wanted, keys, "left_semi")
 
 
 class GrowingTable(KeyedTable):
@@ -97,7 +109,8 @@ class RevisedTable(KeyedTable):
         base = self.warehouse.replace(self._base, first_rows().sortWithinPartitions(self.keys))
         self.warehouse.replace(self._changes, _logged(no_rows(base), F.lit(0), removed=False))
         columns = ", ".join(f"`{column}`" for column in base.columns)
-        sql = _CURRENT_ROWS.format(columns=columns, keys=", ".join(self.keys))
+        sieve = _sieve_terms(self.keys[0])
+        sql = _CURRENT_ROWS.format(columns=columns, keys=", ".join(self.keys), **sieve)
         self.warehouse.create_view(self.name, sql, base=self._base, changes=self._changes)
 
     def upsert(self, rows: DataFrame, removing: DataFrame | None = None) -> None:
@@ -129,6 +142,22 @@ def _logged(rows: DataFrame, number: Column, removed: bool) -> DataFrame:
     return rows.withColumns({"_change": number.cast("bigint"), "_removed": F.lit(removed)})
 
 
+def _sieve_terms(key: str) -> dict[str, str]:
+    """SQL for the sieve's ``word`` in which an id sets two ``bits``, and whether it ``passes``."""
+    hashed = f"xxhash64(CAST(`{key}` AS BIGINT))"
+    word = f"pmod(shiftright({hashed}, 12), {_SIEVE_WORDS})"
+    low, high = (f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (0, 6))
+    bits = f"({low} | {high})"
+    return {"word": word, "bits": bits, "passes": f"_word = {word} AND ({bits} & ~_bits) = 0"}
+
+
+def _sifted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows that have one of the wanted ids, and some others, found without shuffling them."""
+    terms = {name: F.expr(sql) for name, sql in _sieve_terms(key).items()}
+    sieve = wanted.groupBy(terms["word"].alias("_word")).agg(F.bit_or(terms["bits"]).alias("_bits"))
+    return rows.join(F.broadcast(sieve), terms["passes"], "left_semi")
+
+
 def _id_ranges(rows: DataFrame, key: str) -> Column:
     """A few ranges, parted at the widest gaps, that hold all ids of the rows."""
     # On this scale all 64-bit ids fall into some thousand cells, so the result is small.
