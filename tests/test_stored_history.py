@@ -64,3 +64,10 @@ def test_rows_that_pass_a_crowded_sieve_by_chance_are_neither_lost_nor_found(spa
         stored.upsert(changed)
         assert rows_of(stored.matching(changed)) == rows_of(changed)
     assert rows_of(stored.read()) == rows_of(rows.where("NOT id % 100 <=> 0").union(changed))
+
+
+def test_all_versions_are_read_without_shuffling_unchanged_entries(history):
+    versions = history.read().select("trans_id", "version", "balance")
+    expected = [(at, 1, 0) for at in range(ENTRIES)] + [(at, 2, 1) for at in range(0, ENTRIES, 100)]
+    assert sorted(versions.collect()) == sorted(expected)
+    assert shuffled_rows(versions) < ENTRIES / 10
