@@ -28,6 +28,7 @@ JOBS = [
     "payment_purpose_profile",
     "refresh_loan_behaviour",
     "recent_behaviour_windows",
+    "fill_null_ratios",
 ]
 
 # The loans look small enough to broadcast when a job is planned, and too large once it runs.
