@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.banking import default_label, is_overdrawn
 from creditloom.functions.numbers import flag
+from creditloom.operators.copies import distinct_in_place
 from creditloom.operators.measures import Measures, measured, merged
 from creditloom.operators.point_in_time import join_before, with_next_anchor
 from creditloom.operators.skew import salted_join
@@ -52,7 +53,8 @@ def history_entries(trans: DataFrame, loan: DataFrame, *columns: str) -> DataFra
 
 def distinct_history_entries(trans: DataFrame, loan: DataFrame, *columns: str) -> DataFrame:
     """Like :func:`history_entries`, but an entry that was sent repeatedly counts once."""
-    return history_entries(trans, loan, "trans_id", *columns).distinct()
+    once = distinct_in_place(trans.select("trans_id", "account_id", "date", *columns), "trans_id")
+    return history_entries(once, loan, "trans_id", *columns)
 
 
 def monthly_history(entries: DataFrame, loan: DataFrame, measures: Measures) -> DataFrame:

@@ -3,11 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.functions.numbers import or_zero
 from creditloom.operators.skew import heavy_keys, mark_heavy
+from creditloom.storage.keyed import passes_sieve, sieve_of
 from creditloom.storage.scratch import materialize
 from creditloom.storage.sizes import tasks_to_hold
 
 _ID_RUN_BITS = 10
+# A tally counts 2 ** _TALLY_BITS neighbouring ids in one bigint, with _COUNT_BITS for each.
+_TALLY_BITS = 4
+_COUNT_BITS = 3
+
+
+def distinct_in_place(rows: DataFrame, key: str) -> DataFrame:
+    """The rows of ``rows.distinct()``, without moving those whose integer ``key`` occurs once.
+
+    Such a row has no copy, so it streams on and no task holds it. A scan of the key alone finds the
+    repeated ids, and only the rows that pass a broadcast sieve of those are stored and compared.
+    """
+    if tasks_to_hold(rows) == 1:
+        return rows.distinct()
+    numbered = rows.withColumn("_id", or_zero(key).cast("bigint"))
+    sieve = F.broadcast(materialize(sieve_of(_repeated_ids(numbered), "_id")))
+    suspects, singles = (
+        numbered.join(sieve, passes_sieve("_id"), how).drop("_id")
+        for how in ("left_semi", "left_anti")
+    )
+    return singles.unionByName(without_copies(materialize(suspects), key))
 
 
 def without_copies(rows: DataFrame, key: str) -> DataFrame:
@@ -29,6 +51,23 @@ def without_copies(rows: DataFrame, key: str) -> DataFrame:
     return _distinct_by_run(ordinary, key, tasks).unionByName(crowded.distinct())
 
 
+def _repeated_ids(rows: DataFrame) -> DataFrame:
+    """Every ``_id`` that occurs repeatedly, and its neighbours where their tally has run over."""
+    last_place, most_copies = (1 << _TALLY_BITS) - 1, (1 << _COUNT_BITS) - 1
+    unit = F.expr(f"shiftleft(1L, int(_id & {last_place}) * {_COUNT_BITS})")
+    tallies = rows.groupBy(F.col("_id").bitwiseAND(~last_place).alias("first")).agg(
+        (F.count("*") - F.bit_count(F.bit_or(unit))).alias("copies"),
+        (F.try_sum(unit) - F.bit_or(unit)).alias("by_place"),
+    )
+    own_copies = F.expr(f"shiftright(by_place, place * {_COUNT_BITS}) & {most_copies}")
+    return (
+        tallies.where(F.col("copies") > 0)
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(last_place))))
+        .where((F.col("copies") > most_copies) | (own_copies > 0))
+        .select((F.col("first") + F.col("place")).alias("_id"))
+    )
+
+
 def _distinct_by_run(rows: DataFrame, key: str, tasks: int) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     runs = rows.withColumn("_run", F.shiftright(key, _ID_RUN_BITS))

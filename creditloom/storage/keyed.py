@@ -138,6 +138,17 @@ class RevisedTable(KeyedTable):
         return changes > max(int(least), _COMPACTION_SHARE * base)
 
 
+def sieve_of(rows: DataFrame, key: str) -> DataFrame:
+    """A summary of the rows' ids that is small enough to broadcast, however many there are."""
+    word, bits = (F.expr(_sieve_terms(key)[name]) for name in ("word", "bits"))
+    return rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+
+
+def passes_sieve(key: str) -> Column:
+    """The join condition that matches all ids of a :func:`sieve_of`, and a few others."""
+    return F.expr(_sieve_terms(key)["passes"])
+
+
 def _logged(rows: DataFrame, number: Column, removed: bool) -> DataFrame:
     return rows.withColumns({"_change": number.cast("bigint"), "_removed": F.lit(removed)})
 
@@ -153,9 +164,7 @@ def _sieve_terms(key: str) -> dict[str, str]:
 
 def _sifted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """All rows that have one of the wanted ids, and some others, found without shuffling them."""
-    terms = {name: F.expr(sql) for name, sql in _sieve_terms(key).items()}
-    sieve = wanted.groupBy(terms["word"].alias("_word")).agg(F.bit_or(terms["bits"]).alias("_bits"))
-    return rows.join(F.broadcast(sieve), terms["passes"], "left_semi")
+    return rows.join(F.broadcast(sieve_of(wanted, key)), passes_sieve(key), "left_semi")
 
 
 def _id_ranges(rows: DataFrame, key: str) -> Column:

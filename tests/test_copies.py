@@ -1,9 +1,12 @@
 """Copies are dropped in tasks whose number follows the size of the table."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
-from creditloom.operators.copies import without_copies
+from creditloom.operators.copies import distinct_in_place, without_copies
+from creditloom.operators.frames import constant_rows
 from creditloom.plans.ledger import StoredLedger
 from creditloom.storage.scratch import materialize
 from creditloom.storage.sizes import TASK_BYTES_SETTING, input_bytes, tasks_to_hold
@@ -38,3 +41,14 @@ def test_a_ledger_is_stored_in_pieces_however_few_tasks_a_shuffle_has(spark, war
     sizes = [row["count"] for row in by_file.collect()]
     assert sum(sizes) == 90_000
     assert max(sizes) < 15_000
+
+
+@pytest.mark.parametrize("sieve_words", [2, 1 << 20])
+def test_any_number_of_copies_of_any_id_is_dropped_in_place(spark, configure, sieve_words):
+    configure({TASK_BYTES_SETTING: 2000})
+    times = {key: 1 for key in range(-500, 500)} | {37 * at: abs(at) + 1 for at in range(-12, 13)}
+    times |= {None: 2, 2**63 - 1: 2, -(2**63): 3, 480: 5, 481: 5, 490: 3000}
+    records = [(key, 0) for key, count in times.items() for _ in range(count)] + [(5, 1), (6, None)]
+    rows = materialize(constant_rows(spark, records, "key long, value int"))
+    with patch("creditloom.storage.keyed._SIEVE_WORDS", sieve_words):
+        assert rows_of(distinct_in_place(rows, "key")) == dict.fromkeys(records, 1)
