@@ -2,11 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import or_zero
-from creditloom.plans.ledger import as_undelivered, extract_records, named_records
+from creditloom.operators.copies import distinct_in_place
+from creditloom.plans.ledger import as_undelivered, named_records
 from creditloom.storage.keyed import GrowingTable, RevisedTable
 from creditloom.storage.scratch import materialize, scratch_scope
 from creditloom.storage.warehouse import Warehouse
@@ -30,10 +31,13 @@ class LedgerHistory:
 
     def start_from(self, trans: DataFrame) -> None:
         """Get ready for feeds. If there is no history yet, store the extract as first versions."""
-        first = {"version": F.lit(1), "valid_to": F.col("delivered_at")}
-        self._versions.start_from(
-            lambda: _as_stored(extract_records(trans).withColumns(first), trans.columns[1:])
-        )
+
+        def first_versions() -> DataFrame:
+            records = as_undelivered(distinct_in_place(trans, "trans_id"))
+            first = {"version": F.lit(1), "valid_to": F.col("delivered_at")}
+            return _as_stored(records.withColumns(first), trans.columns[1:])
+
+        self._versions.start_from(first_versions, sort=False)
 
     def read(self) -> DataFrame:
         """All versions. ``valid_from`` is null for the extract's, and ``valid_to`` for the last."""
@@ -65,31 +69,37 @@ class LedgerHistory:
 def _versions(records: DataFrame, values: list[str]) -> DataFrame:
     """The records that start a ``version``, each with its ``valid_to``.
 
-    Windows see one range partition of an entry's records, or one row for each of those.
+    Windows see one range partition of an entry's records, or one row for each of those. Only the
+    first and last entry of a partition can reach into another, so just those carry anything over.
     """
     in_section = Window.partitionBy(_SECTION).orderBy(*_DELIVERY)
     by_section = Window.partitionBy("trans_id").orderBy("section")
     content = F.struct(*values)
     ordered = records.repartitionByRange("trans_id", *_DELIVERY)
     sectioned = materialize(ordered.withColumn("section", F.spark_partition_id()))
+    outermost = F.explode(F.array(F.min("trans_id"), F.max("trans_id"))).alias("trans_id")
+    edges = F.broadcast(sectioned.groupBy("section").agg(outermost))
+
+    def at_edges(rows: DataFrame) -> GroupedData:
+        return rows.join(edges, _SECTION, "left_semi").groupBy(_SECTION)
 
     last_content = F.max_by(content, F.struct(*_DELIVERY))
-    carried = sectioned.groupBy(_SECTION).agg(F.lag(last_content).over(by_section).alias("before"))
+    carried = at_edges(sectioned).agg(F.lag(last_content).over(by_section).alias("before"))
     starts = materialize(
-        sectioned.join(carried, _SECTION)
+        sectioned.join(F.broadcast(carried), _SECTION, "left")
         .withColumn("before", F.coalesce(F.lag(content).over(in_section), "before"))
         .where(~content.eqNullSafe(F.col("before")))
         .drop("before")
     )
 
     earlier = by_section.rowsBetween(Window.unboundedPreceding, -1)
-    around = starts.groupBy(_SECTION).agg(
-        or_zero(F.sum(F.count("*")).over(earlier)).alias("version"),
+    around = at_edges(starts).agg(
+        F.sum(F.count("*")).over(earlier).alias("version"),
         F.lead(F.min("delivered_at")).over(by_section).alias("valid_to"),
     )
-    return starts.join(around, _SECTION).withColumns(
+    return starts.join(F.broadcast(around), _SECTION, "left").withColumns(
         {
-            "version": (F.col("version") + F.row_number().over(in_section)).cast("int"),
+            "version": (or_zero("version") + F.row_number().over(in_section)).cast("int"),
             "valid_to": F.coalesce(F.lead("delivered_at").over(in_section), "valid_to"),
         }
     )

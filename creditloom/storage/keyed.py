@@ -100,13 +100,17 @@ class RevisedTable(KeyedTable):
         super().__init__(warehouse, name, *keys)
         self._base, self._changes = f"_base/{name}", f"_changes/{name}"
 
-    def start_from(self, first_rows: Callable[[], DataFrame]) -> None:
-        """Get ready for changes, computing and storing the first rows if the table is missing."""
+    def start_from(self, first_rows: Callable[[], DataFrame], *, sort: bool = True) -> None:
+        """Get ready for changes, computing and storing the first rows if the table is missing.
+
+        Without ``sort`` they are stored as they come, and lookups skip what that order allows.
+        """
         self.warehouse.recover(self._base)
         self.warehouse.recover(self._changes)
         if self.warehouse.has(self.name):
             return
-        base = self.warehouse.replace(self._base, first_rows().sortWithinPartitions(self.keys))
+        rows = first_rows().sortWithinPartitions(self.keys) if sort else first_rows()
+        base = self.warehouse.replace(self._base, rows)
         self.warehouse.replace(self._changes, _logged(no_rows(base), F.lit(0), removed=False))
         columns = ", ".join(f"`{column}`" for column in base.columns)
         sieve = _sieve_terms(self.keys[0])

@@ -6,7 +6,8 @@ import pytest
 
 from creditloom.plans.versions import LedgerHistory
 from creditloom.storage.keyed import RevisedTable
-from tests.helpers import rows_of
+from creditloom.storage.sizes import TASK_BYTES_SETTING
+from tests.helpers import plan_of, rows_of
 
 ENTRIES = 20_000
 
@@ -71,3 +72,29 @@ def test_all_versions_are_read_without_shuffling_unchanged_entries(history):
     expected = [(at, 1, 0) for at in range(ENTRIES)] + [(at, 2, 1) for at in range(0, ENTRIES, 100)]
     assert sorted(versions.collect()) == sorted(expected)
     assert shuffled_rows(versions) < ENTRIES / 10
+
+
+def test_first_versions_without_copies_are_neither_shuffled_nor_sorted(spark, warehouse, configure):
+    configure({TASK_BYTES_SETTING: 10_000, "spark.sql.adaptive.enabled": False})
+    ids = spark.range(ENTRIES).union(spark.range(0, ENTRIES, 100))
+    with patch.object(warehouse, "replace", wraps=warehouse.replace) as replace:
+        LedgerHistory(warehouse).start_from(ids.selectExpr("id trans_id", "0 balance"))
+    _, first = replace.call_args_list[0].args
+    assert sorted(row.trans_id for row in first.collect()) == list(range(ENTRIES))
+    assert shuffled_rows(first) < ENTRIES / 10
+    assert "Sort" not in plan_of(first)
+
+
+def test_versions_are_numbered_across_and_inside_range_partitions(spark, warehouse, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    history = LedgerHistory(warehouse)
+    history.start_from(spark.range(100).selectExpr("id trans_id", "0L balance"))
+    # A made-up feed that changes every entry once, and then entry 50 with every third record.
+    record = "if(id < 100, id, 50) trans_id", "if(id < 100, 1, (id - 94) div 3) balance"
+    delivery = "timestampadd(DAY, id, TIMESTAMP_NTZ '2002-01-10') delivered_at", "id feed_id"
+    history.add(spark.range(400).selectExpr(*record, *delivery))
+    versions = history.read().collect()
+    expected = [(at, n + 1, n) for at in range(100) for n in range(102 if at == 50 else 2)]
+    assert sorted(row[:3] for row in versions) == expected
+    begins = {row[:2]: row.valid_from for row in versions}
+    assert all(row.valid_to == begins.get((row.trans_id, row.version + 1)) for row in versions)
