stream_feed_upsert: scan the stored ledger once per batch

Symptom: Every batch after the first read the stored ledger twice to find the entries it changes.
Evidence: On 6.6 million entries those lookups read 14.0 and 14.5 million rows in 14 stages each. They went through the table's view, which scans its base twice, and through a semi join that the merge's own join repeats.
Fix: A lookup now searches base and log once and applies the log to the rows it finds. The merge leaves out the semi join, with matching(exactly=False).
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1351 -> 994 s, shuffle 3.14 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 5.55 -> 5.07 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6684 -> 4738 s, shuffle 24.23 -> 22.95 GB, spill 0.00 -> 0.00 GB, read 34.22 -> 30.62 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 881 -> 805 MB; with hot keys, at 1 GB of input CPU 1406 -> 1278 s, shuffle 3.24 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 4.99 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -41,7 +41,7 @@ class StoredLedger:
     def merge(self, feed: DataFrame) -> None:
         """Apply a feed. Only the entries that it changes are written."""
         records = materialize(_newest(named_records(feed, self.warehouse)))
-        stored = self._entries.matching(records).select(
+        stored = self._entries.matching(records, exactly=False).select(
             "trans_id", _version().alias("applied"), "origin"
         )
         is_newer = F.isnull("applied") | (_version() > F.col("applied"))

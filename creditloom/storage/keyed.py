@@ -10,7 +10,7 @@ from functools import reduce
 from itertools import pairwise
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import or_zero
@@ -57,14 +57,26 @@ class KeyedTable:
         """The current rows."""
         return self.warehouse.read(self.name)
 
-    def matching(self, rows: DataFrame) -> DataFrame:
-        """The rows that match one of some materialized rows in the key columns that those have."""
+    def matching(self, rows: DataFrame, *, exactly: bool = True) -> DataFrame:
+        """The rows that match one of some materialized rows in the key columns that those have.
+
+        Without ``exactly`` others may come too, which saves a join if the caller joins them anyway.
+        """
         keys = [key for key in self.keys if key in rows.columns]
-        nearby = self.read().where(_id_ranges(rows, self.keys[0]))
+        nearby = self._stored().where(_id_ranges(rows, self.keys[0]))
         wanted = rows.select(keys)
-        if not fits_broadcast(wanted):
-            nearby = _sifted(nearby, wanted, self.keys[0])
-        return nearby.join(wanted, keys, "left_semi")
+        if fits_broadcast(wanted):
+            return self._current(nearby.join(wanted, keys, "left_semi"))
+        found = self._current(_sifted(nearby, wanted, self.keys[0]))
+        return found.join(wanted, keys, "left_semi") if exactly else found
+
+    def _stored(self) -> DataFrame:
+        """The rows that a lookup searches."""
+        return self.read()
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        """The current rows of some keys, given all of their :meth:`_stored` rows."""
+        return stored
 
 
 class GrowingTable(KeyedTable):
@@ -136,6 +148,22 @@ class RevisedTable(KeyedTable):
         self.warehouse.rewrite(self._base, self.read().orderBy(self.keys))
         self.warehouse.rewrite(self._changes, no_rows(self.warehouse.read(self._changes)))
 
+    def _stored(self) -> DataFrame:
+        # The view scans the base twice, to keep unchanged rows out of its shuffle. A lookup leaves
+        # few rows anyway, so it scans base and log once and applies the log to what it finds.
+        base = _logged(self.warehouse.read(self._base), F.lit(0), removed=False)
+        return base.unionByName(self.warehouse.read(self._changes))
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(self.keys).orderBy(F.desc("_change"))
+        is_newest = F.row_number().over(newest_first) == 1
+        never_changed = F.max("_change").over(newest_first) == 0
+        return (
+            stored.withColumn("_stands", is_newest | never_changed)
+            .where(F.col("_stands") & ~F.col("_removed"))
+            .drop("_stands", "_change", "_removed")
+        )
+
     def _has_outgrown_base(self) -> bool:
         least = self.warehouse.spark.conf.get(COMPACTION_SETTING, str(_DEFAULT_COMPACTION_BYTES))
         base, changes = (input_bytes(self.warehouse.read(t)) for t in (self._base, self._changes))
