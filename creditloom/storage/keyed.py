@@ -26,6 +26,9 @@ _COMPACTION_SHARE = 0.2
 _MOST_ID_RANGES = 32
 # A sieve has at most this many rows, however many ids it holds. A fuller one lets more rows pass.
 _SIEVE_WORDS = 1 << 20
+# Making a sieve takes a scan and shuffles up to two numbers per wanted id, to save one per stored
+# id. So it only pays if the table is over this many times as large as the wanted rows.
+_SIEVE_BREAK_EVEN = 2
 
 _CURRENT_ROWS = """
     WITH sieve AS (SELECT {word} AS _word, bit_or({bits}) AS _bits FROM {{changes}} GROUP BY ALL)
@@ -67,7 +70,9 @@ class KeyedTable:
         wanted = rows.select(keys)
         if fits_broadcast(wanted):
             return self._current(nearby.join(wanted, keys, "left_semi"))
-        found = self._current(_sifted(nearby, wanted, self.keys[0]))
+        if exactly or input_bytes(nearby) > _SIEVE_BREAK_EVEN * input_bytes(rows):
+            nearby = _sifted(nearby, wanted, self.keys[0])
+        found = self._current(nearby)
         return found.join(wanted, keys, "left_semi") if exactly else found
 
     def _stored(self) -> DataFrame:
@@ -92,7 +97,7 @@ class GrowingTable(KeyedTable):
         new, stored = rows.distinct(), self.read()
         if input_bytes(stored):
             new = materialize(new)
-            new = new.join(self.matching(new), self.keys, "left_anti")
+            new = new.join(self.matching(new, exactly=False), self.keys, "left_anti")
         self.warehouse.append(self.name, new.select(stored.columns).sortWithinPartitions(self.keys))
 
     def clear(self) -> None:

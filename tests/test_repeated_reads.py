@@ -7,14 +7,19 @@ import pytest
 
 from creditloom.operators.frames import constant_rows
 from creditloom.plans.ledger import StoredLedger
-from creditloom.storage.keyed import RevisedTable
+from creditloom.schemas import source_schema
+from creditloom.storage.keyed import GrowingTable, RevisedTable
+from creditloom.streaming.inbox import read_inbox
+from creditloom.streaming.ledger import INGESTED, REJECTED, ingest_entries
 from tests.helpers import plan_of, rows_of, table
+from tests.ledger_rows import entry
 
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
 # All entries and feed records in this module are made up for the tests.
 ENTRY = "trans_id long, balance long"
 RECORD = f"{ENTRY}, delivered_at timestamp_ntz, feed_id long"
+RAW_ENTRY = source_schema("raw_trans")
 
 
 @pytest.fixture(params=["broadcast", "crowded sieve"])
@@ -26,6 +31,19 @@ def either_lookup(request, configure):
         yield
 
 
+@pytest.fixture
+def ingest(spark, warehouse, tmp_path):
+    """Ingests raw entries as one more batch."""
+
+    def run_batch(*entries):
+        inbox, rows = str(tmp_path / "inbox"), constant_rows(spark, entries, RAW_ENTRY)
+        rows.coalesce(1).write.parquet(inbox, "append")
+        arriving = read_inbox(spark, inbox, "raw_trans", files_per_batch=1)
+        ingest_entries(arriving, warehouse).awaitTermination()
+
+    return run_batch
+
+
 def test_a_merge_scans_the_stored_ledger_once(spark, warehouse, configure):
     configure({BROADCAST_SETTING: -1, "spark.sql.maxMetadataStringLength": 10_000})
     ledger = StoredLedger(warehouse)
@@ -64,3 +82,33 @@ def test_a_merge_takes_null_ids_shared_ids_and_an_empty_feed(spark, warehouse):
         (3, 6, "inserted"): 1,
     }
     assert warehouse.read("feed_rejects").select("feed_id").collect() == [(3,)]
+
+
+@pytest.mark.parametrize(("stored_ids", "sieves"), [(1000, 0), (50_000, 1)])
+def test_an_insert_joins_once_and_sifts_only_a_far_larger_table(
+    spark, warehouse, configure, stored_ids, sieves
+):
+    configure({BROADCAST_SETTING: -1})
+    growing = GrowingTable(warehouse, "growing", "id")
+    growing.prepare(spark.range(0))
+    growing.insert_new(spark.range(stored_ids))
+    with patch.object(warehouse, "append", wraps=warehouse.append) as append:
+        growing.insert_new(spark.range(-500, 500))
+    _, new = append.call_args.args
+    assert plan_of(new).count("SortMergeJoin") == 1
+    assert plan_of(new).count("BroadcastHashJoin") == sieves
+    assert plan_of(new).count("FileScan") == 2 + sieves
+    assert rows_of(growing.read()) == rows_of(spark.range(-500, stored_ids))
+
+
+@pytest.mark.usefixtures("either_lookup")
+def test_ingest_takes_null_ids_shared_ids_and_empty_batches(warehouse, ingest):
+    ingest()
+    ingest(entry(None, 1, "010101", 0), *[entry(9, 1, None, 0)] * 2)
+    ingest(*[entry(1, 1, "010101", 0)] * 2, entry(2, 1, "010101", 0))
+    shared = [entry(3, 1, "010101", balance) for balance in (None, None, 1)]
+    ingest(entry(1, 1, "010101", 7), *shared, entry(2, None, "010101", 0))
+    stored = warehouse.read(INGESTED).select("trans_id", "balance")
+    assert rows_of(stored) == Counter([(1, 0), (2, 0), (3, None), (3, 1)])
+    rejected = warehouse.read(REJECTED).select("trans_id", "part")
+    assert rows_of(rejected) == Counter([(None, 1), (9, 1), (9, 1), (2, 3)])
