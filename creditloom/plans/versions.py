@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import or_zero
@@ -73,31 +73,23 @@ def _versions(records: DataFrame, values: list[str]) -> DataFrame:
     first and last entry of a partition can reach into another, so just those carry anything over.
     """
     in_section = Window.partitionBy(_SECTION).orderBy(*_DELIVERY)
-    by_section = Window.partitionBy("trans_id").orderBy("section")
-    content = F.struct(*values)
     ordered = records.repartitionByRange("trans_id", *_DELIVERY)
-    sectioned = materialize(ordered.withColumn("section", F.spark_partition_id()))
-    outermost = F.explode(F.array(F.min("trans_id"), F.max("trans_id"))).alias("trans_id")
-    edges = F.broadcast(sectioned.groupBy("section").agg(outermost))
-
-    def at_edges(rows: DataFrame) -> GroupedData:
-        return rows.join(edges, _SECTION, "left_semi").groupBy(_SECTION)
-
-    last_content = F.max_by(content, F.struct(*_DELIVERY))
-    carried = at_edges(sectioned).agg(F.lag(last_content).over(by_section).alias("before"))
-    starts = materialize(
-        sectioned.join(F.broadcast(carried), _SECTION, "left")
-        .withColumn("before", F.coalesce(F.lag(content).over(in_section), "before"))
-        .where(~content.eqNullSafe(F.col("before")))
-        .drop("before")
-    )
+    section, content = F.spark_partition_id().alias("section"), F.struct(*values).alias("content")
+    sectioned = ordered.select("trans_id", section, *_DELIVERY, content)
+    # ``differs`` stays null for an entry's first record in a section, until the others are known.
+    previous = F.lag("content").over(in_section)
+    differs = F.when(previous.isNotNull(), ~previous.eqNullSafe(F.col("content")))
+    compared = materialize(sectioned.withColumn("differs", differs))
 
-    earlier = by_section.rowsBetween(Window.unboundedPreceding, -1)
-    around = at_edges(starts).agg(
-        F.sum(F.count("*")).over(earlier).alias("version"),
-        F.lead(F.min("delivered_at")).over(by_section).alias("valid_to"),
+    outermost = F.explode(F.array(F.min("trans_id"), F.max("trans_id"))).alias("trans_id")
+    edges = F.broadcast(compared.groupBy("section").agg(outermost))
+    around = _around_sections(compared.join(edges, _SECTION, "left_semi"))
+    starts = (
+        compared.join(F.broadcast(around), _SECTION, "left")
+        .where(F.coalesce("differs", ~F.col("content").eqNullSafe(F.col("before"))))
+        .select(*_SECTION, *_DELIVERY, "version", "valid_to", "content.*")
     )
-    return starts.join(F.broadcast(around), _SECTION, "left").withColumns(
+    return starts.withColumns(
         {
             "version": (or_zero("version") + F.row_number().over(in_section)).cast("int"),
             "valid_to": F.coalesce(F.lead("delivered_at").over(in_section), "valid_to"),
@@ -105,6 +97,33 @@ def _versions(records: DataFrame, values: list[str]) -> DataFrame:
     )
 
 
+def _around_sections(compared: DataFrame) -> DataFrame:
+    """What each section of an entry's records has to know of the others.
+
+    That is the content and ``version`` that stood ``before`` it, and as ``valid_to`` the time at
+    which a later section first starts a version.
+    """
+    sections = compared.groupBy(_SECTION).agg(
+        F.min_by("content", F.struct(*_DELIVERY)).alias("first"),
+        F.max_by("content", F.struct(*_DELIVERY)).alias("last"),
+        F.count_if("differs").alias("changes"),
+        F.min("delivered_at").alias("opened_at"),
+        F.min(F.when(F.col("differs"), F.col("delivered_at"))).alias("changed_at"),
+    )
+
+    by_entry = Window.partitionBy("trans_id")
+    earlier = by_entry.orderBy("section").rowsBetween(Window.unboundedPreceding, -1)
+    later = by_entry.orderBy(F.desc("section")).rowsBetween(Window.unboundedPreceding, -1)
+    opens_anew = ~F.col("first").eqNullSafe(F.col("before"))
+    first_start = F.when(opens_anew, F.col("opened_at")).otherwise(F.col("changed_at"))
+    return sections.withColumn("before", F.lag("last").over(by_entry.orderBy("section"))).select(
+        *_SECTION,
+        "before",
+        F.sum(F.col("changes") + opens_anew.cast("int")).over(earlier).alias("version"),
+        F.min(first_start).over(later).alias("valid_to"),
+    )
+
+
 def _as_stored(versions: DataFrame, values: list[str]) -> DataFrame:
     valid_from = F.col("delivered_at").alias("valid_from")
     return versions.select("trans_id", "version", *values, "feed_id", valid_from, "valid_to")

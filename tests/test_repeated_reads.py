@@ -1,14 +1,18 @@
 """Changes to stored tables read their input and the tables no more often than they must."""
 
 from collections import Counter
+from datetime import datetime, timedelta
+from itertools import groupby, zip_longest
 from unittest.mock import patch
 
 import pytest
 
 from creditloom.operators.frames import constant_rows
 from creditloom.plans.ledger import StoredLedger
+from creditloom.plans.versions import LedgerHistory
 from creditloom.schemas import source_schema
 from creditloom.storage.keyed import GrowingTable, RevisedTable
+from creditloom.storage.scratch import materialize
 from creditloom.streaming.inbox import read_inbox
 from creditloom.streaming.ledger import INGESTED, REJECTED, ingest_entries
 from tests.helpers import plan_of, rows_of, table
@@ -112,3 +116,40 @@ def test_ingest_takes_null_ids_shared_ids_and_empty_batches(warehouse, ingest):
     assert rows_of(stored) == Counter([(1, 0), (2, 0), (3, None), (3, 1)])
     rejected = warehouse.read(REJECTED).select("trans_id", "part")
     assert rows_of(rejected) == Counter([(None, 1), (9, 1), (9, 1), (2, 3)])
+
+
+def test_versions_are_numbered_from_one_stored_copy_of_their_records(spark, warehouse):
+    history = LedgerHistory(warehouse)
+    history.start_from(table(spark, ENTRY, "1,0"))
+    with patch("creditloom.plans.versions.materialize", wraps=materialize) as store:
+        history.add(table(spark, RECORD, "1,5,2002-01-10,1"))
+    assert sum("feed_id" in call.args[0].columns for call in store.call_args_list) == 1
+
+
+def test_a_history_takes_null_ids_shared_ids_and_an_empty_feed(spark, warehouse):
+    history = LedgerHistory(warehouse)
+    history.start_from(table(spark, ENTRY, ",0\n1,0\n1,1\n2,\n2,"))
+    history.add(constant_rows(spark, [], RECORD))
+    feed = table(spark, RECORD, "2,,2002-01-10,1\n3,,2002-01-10,2\n,5,2002-01-10,3")
+    history.add(feed.union(feed))
+    versions = history.read().select("trans_id", "version", "balance", "feed_id")
+    extracted = [(None, 1, 0, None), (1, 1, 0, None), (1, 1, 1, None), (2, 1, None, None)]
+    assert rows_of(versions) == Counter([*extracted, (3, 1, None, 2)])
+    assert warehouse.read("feed_rejects").select("feed_id").collect() == [(3,)]
+
+
+def test_a_version_stands_through_whole_partitions_of_repeats(spark, warehouse, configure):
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 16})
+    balances = [0] * 40 + [None] * 50 + [1, 2] * 20 + [2] * 45 + [0] * 35
+    first_day = datetime(2002, 1, 1)
+    feed = [(1, value, first_day + timedelta(at // 3), at) for at, value in enumerate(balances)]
+    history = LedgerHistory(warehouse)
+    history.start_from(table(spark, ENTRY, "1,0"))
+    history.add(constant_rows(spark, feed, RECORD))
+
+    runs = groupby([(1, 0, None, None), *feed], key=lambda record: record[1])
+    starts = [next(run)[1:] for _, run in runs]
+    periods = zip_longest(starts, [delivered_at for _, delivered_at, _ in starts[1:]])
+    expected = [(number, *start, end) for number, (start, end) in enumerate(periods, 1)]
+    versions = history.read().select("version", "balance", "valid_from", "feed_id", "valid_to")
+    assert rows_of(versions) == Counter(expected)
